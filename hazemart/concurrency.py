@@ -1,5 +1,6 @@
 """Submitting independent Spark actions together, so that small ones do not leave the cluster idle."""
 
+import operator
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -21,3 +22,8 @@ def map_concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]
         return [call.result() for call in calls]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call several different actions at once, and return their results in order."""
+    return map_concurrently(spark, operator.call, actions)

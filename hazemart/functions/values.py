@@ -21,10 +21,11 @@ def column(value: Column | str) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """For ``withColumn``: a costly value that later filters should read instead of computing it again.
+    """For ``withColumn``: a costly value that later steps should read instead of computing it again.
 
-    Spark moves a filter below the projection that it depends on by copying the expression into it. It cannot
-    move one below the generator that this wraps the value in.
+    Spark moves a filter below the projection that it depends on by copying the expression into it, but it
+    cannot move one below a generator. What follows a generator also gets its own generated method, which
+    keeps work across dozens of band columns small enough for the JVM to compile.
     """
     return F.explode(F.array(value))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.geometry import POSITION, earth_axes_km, grid_corner
 from hazemart.operators.joins import lookup
-from hazemart.operators.proximity import pairs_within
+from hazemart.operators.proximity import close_pairs, pairs_within
 from hazemart.plans.observations import daily_site_aod, site_positions
 from hazemart.scratch import materialize
 
@@ -152,8 +152,8 @@ def _learn_covariance(anomalies: DataFrame) -> Covariance:
     lagged = lagged.select(a, F.explode("earlier").alias("apart", "other_anomaly")).dropna()
     signal_share, per_day = _fit_fading(lagged.groupBy("apart").agg(*summary).collect(), unknown_rate=0.2)
 
-    pairs = pairs_within(anomalies, anomalies, REACH_KM, same=["obs_date"]).withColumnRenamed("distance_km", "apart")
-    bins = pairs.where(F.col("apart") > 0).groupBy(F.floor(F.col("apart") / _DISTANCE_BIN_KM))
+    pairs = close_pairs(anomalies, POSITION, REACH_KM, same=["obs_date"]).withColumnRenamed("distance_km", "apart")
+    bins = pairs.groupBy(F.floor(F.col("apart") / _DISTANCE_BIN_KM))
     regional_share, per_km = _fit_fading(bins.agg(*summary).collect(), unknown_rate=2 / REACH_KM)
 
     variance = anomalies.agg(F.avg(a * a)).first()[0] or 1.0

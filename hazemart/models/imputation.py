@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.functions.values import finite_or_null, is_usable, usable_or_null
+from hazemart.functions.values import computed_once, finite_or_null, is_usable, usable_or_null
 from hazemart.models.fitting import fit_least_squares, fold
 from hazemart.plans.observations import dated
 
@@ -28,8 +28,8 @@ def impute_standard_band(raw: DataFrame) -> DataFrame:
     rows = dated(raw.where(is_usable(blue) & is_usable(red) & is_usable(infrared)))
     power_law = F.when((blue > 0) & (red > 0), blue ** (1 - _SHARE_OF_WAY) * red**_SHARE_OF_WAY)
     straight_line = blue * (1 - _SHARE_OF_WAY) + red * _SHARE_OF_WAY
-    rows = rows.withColumns({"actual": usable_or_null("aod_500nm"), "start": power_law.otherwise(straight_line)})
-    rows = rows.withColumn("fold", fold("actual"))
+    rows = rows.withColumn("start", computed_once(power_law.otherwise(straight_line)))
+    rows = rows.withColumn("actual", usable_or_null("aod_500nm")).withColumn("fold", fold("actual"))
 
     training = rows.where(F.col("fold") == "train")
     actual = F.col("actual")

@@ -7,10 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.functions.values import is_positive, is_usable
+from hazemart.functions.values import MISSING_CODE, computed_once
 
 _BAND_NAME = re.compile(r"aod_([0-9]+)nm")
 
+# Tests that repeat for every band are SQL text, which costs one call into the JVM instead of hundreds.
+_IS_USABLE = f"({{0}} != {MISSING_CODE} AND abs({{0}}) < double('inf'))".format
+_IS_POSITIVE = "({0} > 0 AND {0} < double('inf'))".format
+
 
 def find_bands(rows: DataFrame) -> dict[str, int]:
     """Each band column with its wavelength in nanometres, in table order. There must be at least one."""
@@ -20,14 +24,33 @@ def find_bands(rows: DataFrame) -> dict[str, int]:
     return bands
 
 
-def has_usable_band(rows: DataFrame) -> Column:
-    """True where at least one band of the row is usable, else null."""
-    return F.coalesce(*[F.when(is_usable(band), True) for band in find_bands(rows)])
+def clear_unusable_bands(rows: DataFrame) -> DataFrame:
+    """Turn every band cell that is not finite, or is the missing code, into null."""
+    return rows.withColumns({band: F.expr(f"if({_IS_USABLE(band)}, {band}, NULL)") for band in find_bands(rows)})
+
+
+def band_pattern(rows: DataFrame) -> Column:
+    """A text with one digit per band, in table order: 1 where the row's cell is usable, else 0."""
+    digits = [f"if({_IS_USABLE(band)}, '1', '0')" for band in find_bands(rows)]
+    return F.expr(f"concat({', '.join(digits)})")
+
+
+def wavelengths_in(patterns: DataFrame, bands: Mapping[str, int]) -> DataFrame:
+    """The distinct ``wavelength_nm`` values that some row's ``band_pattern`` marks as usable."""
+    digits = F.posexplode(F.split("band_pattern", "")).alias("position", "digit")
+    marked = patterns.select("band_pattern").distinct().select(digits).where(F.col("digit") == "1")
+    return marked.select(band_wavelength(bands, F.col("position")).alias("wavelength_nm")).distinct()
+
+
+def first_positive(bands: Mapping[str, int]) -> Column:
+    """The wavelength ``nm`` and value ``aod`` of a row's first finite, positive cell among ``bands``."""
+    cells = [f"if({_IS_POSITIVE(band)}, struct({nm} AS nm, {band} AS aod), NULL), " for band, nm in bands.items()]
+    return F.expr(f"coalesce({''.join(cells)}CAST(NULL AS struct<nm: int, aod: double>))")
 
 
 def band_wavelength(bands: Mapping[str, int], position: Column) -> Column:
     """The wavelength of the band at a position, counted from 0."""
-    return F.lit([float(wavelength) for wavelength in bands.values()])[position]
+    return F.expr(f"array({', '.join(f'{wavelength}D' for wavelength in bands.values())})")[position]
 
 
 def unpivot_bands(rows: DataFrame, carried: Sequence[Column | str]) -> DataFrame:
@@ -52,12 +75,11 @@ def with_fitted_exponent(rows: DataFrame, bands: Mapping[str, int], exponent: st
     centre = sum(map(math.log, bands.values())) / len(bands)
     offsets = {f"_ln_{band}": math.log(wavelength) - centre for band, wavelength in bands.items()}
 
-    def total(term: str) -> Column:
+    rows = rows.withColumns({f"_ln_{band}": F.expr(f"if({_IS_POSITIVE(band)}, ln({band}), NULL)") for band in bands})
+    sums = {count: "1", "_x": "{x}", "_y": "{y}", "_xx": "{x} * {x}", "_xy": "{x} * {y}"}
+    for name, term in sums.items():
         terms = (f"nvl2({y}, {term.format(x=f'({x!r}D)', y=y)}, 0)" for y, x in offsets.items())
-        return F.expr(" + ".join(terms))
-
-    logs = rows.withColumns({f"_ln_{band}": F.when(is_positive(band), F.ln(band)) for band in bands})
-    sums = {"_x": total("{x}"), "_y": total("{y}"), "_xx": total("{x} * {x}"), "_xy": total("{x} * {y}")}
-    n, x, y, xx, xy = map(F.col, (count, *sums))
+        rows = rows.withColumn(name, computed_once(F.expr(" + ".join(terms))))
+    n, x, y, xx, xy = map(F.col, sums)
     fitted = F.when(n >= 2, F.try_divide(x * y - n * xy, n * xx - x * x))
-    return logs.withColumns({count: total("1"), **sums}).withColumn(exponent, fitted).drop(*offsets, *sums)
+    return rows.withColumn(exponent, fitted).drop(*offsets, *sums.keys() - {count})

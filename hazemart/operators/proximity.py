@@ -23,6 +23,9 @@ _CUBE = ("_cube_x", "_cube_y", "_cube_z")
 # Added to search distances, so that rounding cannot lose a pair at the very limit.
 _SLACK_KM = 1e-7
 
+# Larger cubes copy a row to fewer of them, smaller ones offer it fewer partners that are too far away.
+_RADII_PER_CUBE = 3.0
+
 # Cube sides for the nearest-neighbour search are powers of four, from a metre to beyond the Earth's size.
 _FINEST_LEVEL = -5
 _COARSEST_LEVEL = 7
@@ -36,11 +39,22 @@ def pairs_within(rows: DataFrame, others: DataFrame, radius_km: float, same: Seq
 
     The other row's remaining columns get the prefix ``other_``, and ``distance_km`` is added.
     """
-    side = F.lit(3.0 * radius_km)
-    probes = _in_cubes_around(rows, F.lit(radius_km), side)
-    homes = _as_other(_in_own_cube(others, side), keep=[*same, *_CUBE])
-    pairs = _with_distance(probes.join(homes, [*same, *_CUBE]).drop(*_CUBE))
-    return pairs.where(F.col("distance_km") <= radius_km)
+    probes = _in_cubes_around(rows, F.lit(radius_km), F.lit(_RADII_PER_CUBE * radius_km))
+    return _meet(probes, others, radius_km, same, F.lit(True))
+
+
+def close_pairs(rows: DataFrame, identity: Sequence[str], radius_km: float, same: Sequence[str] = ()) -> DataFrame:
+    """Like ``pairs_within`` for a table with itself, but each pair of rows comes once, in either order.
+
+    ``identity`` tells apart the rows that agree in ``same``. A row looks only into its own cube and later
+    ones, which halves the shuffle.
+    """
+    side = F.lit(_RADII_PER_CUBE * radius_km)
+    probes = _with_axes(_in_cubes_around(rows, F.lit(radius_km), side))
+    probed, own = F.struct(*_CUBE), _cube_of(side)
+    probes = probes.where(probed >= own).withColumn("_is_away", probed > own).drop(*_AXES)
+    comes_first = F.struct(*identity) < F.struct(*[F.col(f"other_{name}").alias(name) for name in identity])
+    return _meet(probes, rows, radius_km, same, F.col("_is_away") | comes_first).drop("_is_away")
 
 
 def nearest_neighbours(points: DataFrame, name: str, count: int, tie_km: float) -> DataFrame:
@@ -92,6 +106,12 @@ def chain_clusters(points: DataFrame, name: str, hop_km: float) -> DataFrame:
     return lookup(placed, clusters, ["_node"]).drop("_node", *_AXES)
 
 
+def _meet(probes: DataFrame, others: DataFrame, radius_km: float, same: Sequence[str], wanted: Column) -> DataFrame:
+    homes = _as_other(_in_own_cube(others, F.lit(_RADII_PER_CUBE * radius_km)), keep=[*same, *_CUBE])
+    pairs = _with_distance(probes.join(homes, [*same, *_CUBE]).where(wanted).drop(*_CUBE))
+    return pairs.where(F.col("distance_km") <= radius_km)
+
+
 def _linked_cubes(spots: DataFrame, side: float, hop_km: float) -> DataFrame:
     """The pairs of cubes (``node``) that have two positions at most a hop apart.
 
@@ -102,7 +122,7 @@ def _linked_cubes(spots: DataFrame, side: float, hop_km: float) -> DataFrame:
     cubes = ["node", "other_node"]
     grouping = _cube_of(side)
     groups = _stand_ins(spots, grouping, ["node"])
-    pairs = pairs_within(groups, groups, 3 * hop_km).where(F.col("node") < F.col("other_node"))
+    pairs = close_pairs(groups, ["node"], 3 * hop_km)
     links = []
     while True:
         closest_possible = F.col("distance_km") - F.col("width_km") - F.col("other_width_km")

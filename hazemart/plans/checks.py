@@ -1,6 +1,7 @@
 """The warehouse's rules as jobs that list what breaks them. Parquet tables enforce none by themselves."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.values import is_finite
 from hazemart.operators.joins import lookup
-from hazemart.schema import FACT_AOD, Star, Table
+from hazemart.schema import DIMENSIONS, FACT_AOD, TABLES, Star, Table
 
 
 class RuleViolation(ValueError):
@@ -43,10 +44,11 @@ def broken_columns(star: Star) -> DataFrame:
     return broken_rows.groupBy(finding).agg(F.count("*").alias("occurrences"))
 
 
-def repeated_keys(star: Star) -> DataFrame:
+def repeated_keys(star: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
     """One row per value of a primary or unique key that stands in several rows. Null and NaN never repeat."""
     counts = [
-        rows.dropna(subset=field.name)
+        star.rows(table.name)
+        .dropna(subset=field.name)
         .groupBy(field.name)
         .agg(
             F.lit(table.name).alias("table_name"),
@@ -56,7 +58,7 @@ def repeated_keys(star: Star) -> DataFrame:
             F.count("*").alias("occurrences"),
         )
         .drop(field.name)
-        for table, rows in star.tables()
+        for table in tables
         for field in table.fields
         if field.unique
     ]
@@ -89,10 +91,23 @@ def validate(star: Star) -> None:
     findings = (
         broken_columns(star)
         .select(*place, "rule")
-        .union(repeated_keys(star).select(*place, F.lit("unique")))
+        .union(repeated_keys(star, DIMENSIONS).select(*place, F.lit("unique")))
+        .union(_words_with_repeats(star.fact_aod).select(*map(F.lit, (FACT_AOD.name, FACT_AOD.key, "unique"))))
         .union(missing_parents(star).select(F.lit(FACT_AOD.name), "column_name", F.lit("foreign_key")))
     )
     broken_rules = sorted(findings.groupBy(*place, "rule").count().collect())
     if broken_rules:
         listed = ", ".join(f"{table}.{name} {rule} ({count}x)" for table, name, rule, count in broken_rules)
         raise RuleViolation(f"The star breaks rules of the warehouse: {listed}")
+
+
+def _words_with_repeats(facts: DataFrame) -> DataFrame:
+    """One row per run of 64 fact ids in which some id repeats.
+
+    Each id sets a bit in its run's word, and a repeat leaves fewer bits than rows. Ids are dense, so this
+    exact test shuffles a sixty-fourth of the rows that grouping by id would.
+    """
+    key = FACT_AOD.key
+    words = facts.groupBy(F.shiftright(key, 6))
+    bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({key} & 63))")))
+    return words.agg((bits < F.count(key)).alias("has_repeat")).where("has_repeat")

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.concurrency import map_concurrently
 from hazemart.functions.values import missing_to_null
 from hazemart.operators.bands import find_bands
 from hazemart.plans.loading import store
@@ -57,8 +56,7 @@ def run_etl(settings: EtlSettings) -> LoadResult:
 def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str) -> LoadResult:
     """Replace the warehouse with the builder's star, and the quarantine with the readings it leaves out."""
     star = builder.storable_star()
-    sites, facts = map_concurrently(warehouse.spark, materialize, [star.dim_site, star.fact_aod])
-    store(star._replace(dim_site=sites, fact_aod=facts), warehouse)
+    store(star._replace(fact_aod=materialize(star.fact_aod)), warehouse)
     return LoadResult(warehouse.read(), quarantine_readings(builder, quarantine_dir))
 
 

@@ -7,14 +7,20 @@ larger ``message_id``, so neither arrival order nor redelivery matters.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazemart.concurrency import run_concurrently
 from hazemart.functions.dates import parse_date, year_month
 from hazemart.functions.geometry import POSITION
 from hazemart.functions.values import usable_or_null
-from hazemart.operators.bands import find_bands, has_usable_band, unpivot_bands
+from hazemart.operators.bands import clear_unusable_bands, find_bands, wavelengths_in
 from hazemart.operators.numbering import number_rows
 from hazemart.operators.ranking import first_rows
-from hazemart.plans.observations import OPTIONAL_COLUMNS, STANDARD_BAND, dated, named_and_dated, usable_columns
-from hazemart.scratch import materialize
+from hazemart.plans.observations import (
+    OPTIONAL_COLUMNS,
+    STANDARD_BAND,
+    dimension_members,
+    named_and_dated,
+    usable_columns,
+)
 from hazemart.sources.releases import PartitionedTable
 
 OBSERVATION_KEY = ("site_name", "instrument_no", "obs_date")
@@ -73,17 +79,24 @@ class ObservationStore:
     def initialize(self, raw: DataFrame) -> None:
         """Start again from the raw table, in which an observation's last row counts."""
         no_message = {"message_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-        rows = named_and_dated(raw).select("src_row", *_stored_columns(raw))
+        rows = named_and_dated(clear_unusable_bands(raw)).select("src_row", *_stored_columns(raw))
         last = first_rows(rows, OBSERVATION_KEY, [F.desc("src_row")])
-        self._table.overwrite(last.drop("src_row").withColumns(no_message))
-        self._quarantine.overwrite(_skipped(raw, "src_row", from_feed=0))
+        run_concurrently(
+            raw.sparkSession,
+            lambda: self._table.overwrite(last.drop("src_row").withColumns(no_message)),
+            lambda: self._quarantine.overwrite(_skipped(raw, "src_row", from_feed=0)),
+        )
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the messages, rewriting only the years they touch. A new band becomes a new column."""
-        changes = valid_changes(feed).select(*_stored_columns(feed), "message_id", "issued_at", "withdrawn")
-        self._table.merge(changes, latest_versions)
-        unknown_kind = F.when(~is_known_change(), "unknown_change_kind")
-        self._quarantine.merge(_skipped(feed, "message_id", 1, unknown_kind), DataFrame.distinct, partitions=[1])
+        changes = valid_changes(clear_unusable_bands(feed))
+        changes = changes.select(*_stored_columns(feed), "message_id", "issued_at", "withdrawn")
+        skipped = _skipped(feed, "message_id", 1, F.when(~is_known_change(), "unknown_change_kind"))
+        run_concurrently(
+            feed.sparkSession,
+            lambda: self._table.merge(changes, latest_versions),
+            lambda: self._quarantine.merge(skipped, lambda rows: rows.distinct(), partitions=[1]),
+        )
 
     def read(self) -> DataFrame:
         return self._table.read().where(~F.col("withdrawn")).drop("withdrawn")
@@ -144,7 +157,7 @@ class DimensionKeys:
 def _stored_columns(rows: DataFrame) -> list[Column | str]:
     numbers = [name for name in (*POSITION, *OPTIONAL_COLUMNS) if name in rows.columns]
     texts = [name for name in ("quality_level",) if name in rows.columns]
-    return [*OBSERVATION_KEY, F.year("obs_date").alias("year"), *texts, *usable_columns(*find_bands(rows), *numbers)]
+    return [*OBSERVATION_KEY, F.year("obs_date").alias("year"), *texts, *find_bands(rows), *usable_columns(*numbers)]
 
 
 def _skipped(rows: DataFrame, row_id: str, from_feed: int, *first_reasons: Column) -> DataFrame:
@@ -170,16 +183,12 @@ def _summarize(observations: DataFrame, refreshed: bool) -> DataFrame:
 
 def _members(rows: DataFrame, arrival: str) -> DataFrame:
     """The dates, wavelengths and site names that have a reading, each with the ``rank`` it is numbered by."""
-    readings = dated(rows.where(has_usable_band(rows)))
-    groups = readings.groupingSets([["site_name"], ["obs_date"]], "site_name", "obs_date")
-    bands = [F.max(usable_or_null(band)).alias(band) for band in find_bands(rows)]
-    condensed = materialize(groups.agg(F.min(arrival).alias("arrival"), *bands))
-
-    cells = unpivot_bands(condensed.dropna(subset="obs_date"), []).dropna(subset="aod_value")
-    wavelengths = cells.select(F.col("wavelength_nm").cast("bigint").alias("nm")).distinct()
+    gathered = dimension_members(rows, ["site_name"], arrival)
+    sites = gathered.groupBy("site_name").agg(F.min(arrival).alias("arrival"))
+    wavelengths = wavelengths_in(gathered, find_bands(rows)).selectExpr("bigint(wavelength_nm) AS nm")
     members = (
-        condensed.selectExpr("'site'", "site_name", "arrival")
-        .union(condensed.selectExpr("'date'", "string(obs_date)", "unix_date(obs_date)"))
+        sites.selectExpr("'site'", "site_name", "arrival")
+        .union(gathered.selectExpr("'date'", "string(obs_date)", "unix_date(obs_date)"))
         .union(wavelengths.selectExpr("'wavelength'", "string(nm)", "nm"))
     )
     return members.toDF("dimension", "member", "rank").dropna(subset="member")

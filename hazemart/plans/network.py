@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemart.operators.proximity import chain_clusters, nearest_neighbours, pairs_within
+from hazemart.operators.proximity import chain_clusters, close_pairs, nearest_neighbours
 from hazemart.plans.observations import daily_site_aod, reading_days, site_positions
 from hazemart.scratch import materialize
 from hazemart.sources.releases import publish_table
@@ -15,6 +15,9 @@ _CONSTANT_SPAN = 1e-9
 # 2^15 registers per sketch give a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 
+# Every input task makes a sketch per year. This many tasks share the merging of one year's sketches.
+_MERGE_SHARDS = 256
+
 
 def nearest_sites(raw: DataFrame, count: int = 3) -> DataFrame:
     """Each site's nearest other sites, however far away they are."""
@@ -39,11 +42,10 @@ def neighbour_agreement(raw: DataFrame, radius_km: float = 50.0, min_days: int =
 
     days = materialize(daily_site_aod(raw).join(site_positions(raw), "site_name"))
     pearson = F.try_divide(F.covar_pop("aod", "other_aod"), F.stddev_pop("aod") * F.stddev_pop("other_aod"))
+    names = ["site_name", "other_site_name"]
     return (
-        pairs_within(days, days, radius_km, same=["obs_date"])
-        .withColumnsRenamed({"site_name": "site_a", "other_site_name": "site_b"})
-        .where(F.col("site_a") < F.col("site_b"))
-        .groupBy("site_a", "site_b")
+        close_pairs(days, ["site_name"], radius_km, same=["obs_date"])
+        .groupBy(F.least(*names).alias("site_a"), F.greatest(*names).alias("site_b"))
         .agg(
             F.min("distance_km").alias("distance_km"),
             F.count("*").alias("common_days"),
@@ -56,12 +58,15 @@ def neighbour_agreement(raw: DataFrame, radius_km: float = 50.0, min_days: int =
 
 def store_yearly_sketches(raw: DataFrame, target_dir: str) -> DataFrame:
     """Replace the stored summaries, one per year with mergeable sketches of its sites and site-days."""
-    years = reading_days(raw).groupBy(F.year("obs_date").alias("year"))
-    sketches = years.agg(
+    shard = F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS))
+    shards = reading_days(raw).withColumns({"year": F.year("obs_date"), "shard": shard}).groupBy("year", "shard")
+    partial = shards.agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(F.xxhash64("site_name"), _SKETCH_BITS).alias("site_sketch"),
         F.hll_sketch_agg(F.xxhash64("site_name", "obs_date"), _SKETCH_BITS).alias("site_day_sketch"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("site_sketch", "site_day_sketch")]
+    sketches = partial.groupBy("year").agg(F.sum("row_count").alias("row_count"), *merged)
     return publish_table(sketches, target_dir, "yearly_sketches")
 
 

@@ -1,5 +1,7 @@
 """Cleaning the raw wide table, and the views of it that many jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from hazemart.functions.dates import parse_date
 from hazemart.functions.geometry import POSITION
 from hazemart.functions.labels import particle_type, wavelength_labels
 from hazemart.functions.values import computed_once, is_usable, missing_text_to_null, missing_to_null, usable_or_null
-from hazemart.operators.bands import find_bands, has_usable_band, unpivot_bands
+from hazemart.operators.bands import band_pattern, clear_unusable_bands, find_bands, unpivot_bands
 from hazemart.operators.cleaning import keep_valid_positions
+from hazemart.scratch import materialize
 
 # The wavelength at which sites are usually compared.
 STANDARD_NM = 500
@@ -34,11 +37,12 @@ def day_particle_type() -> Column:
 
 def clean_observations(raw: DataFrame) -> DataFrame:
     """Every row with missing codes and non-finite numbers as null, its date and its particle type."""
-    return raw.select(
+    return with_obs_date(clear_unusable_bands(raw)).select(
         "src_row",
         missing_text_to_null("site_name").alias("site_name"),
-        parse_date("date_text").alias("obs_date"),
-        *usable_columns(*find_bands(raw), *DAY_MEASURES),
+        "obs_date",
+        *find_bands(raw),
+        *usable_columns(*DAY_MEASURES),
         day_particle_type(),
         *usable_columns(*POSITION, "elevation"),
     )
@@ -52,9 +56,14 @@ def unpivot_readings(raw: DataFrame) -> DataFrame:
     return readings.select("src_row", "wavelength_nm", "site_name", "obs_date", *labels, "aod_value", *DAY_MEASURES)
 
 
+def with_obs_date(raw: DataFrame) -> DataFrame:
+    """Add ``obs_date``, the day that ``date_text`` names or null."""
+    return raw.withColumn("obs_date", computed_once(parse_date("date_text")))
+
+
 def dated(raw: DataFrame) -> DataFrame:
     """The rows whose ``date_text`` is a real day, with that day as ``obs_date``."""
-    return raw.withColumn("obs_date", computed_once(parse_date("date_text"))).where(F.col("obs_date").isNotNull())
+    return with_obs_date(raw).where(F.col("obs_date").isNotNull())
 
 
 def named_and_dated(raw: DataFrame) -> DataFrame:
@@ -62,9 +71,28 @@ def named_and_dated(raw: DataFrame) -> DataFrame:
     return dated(raw.where(F.col("site_name").isNotNull()))
 
 
+def reading_rows(raw: DataFrame) -> DataFrame:
+    """The dated rows that have a usable value in some band, with the ``band_pattern`` that says in which."""
+    patterned = raw.withColumn("band_pattern", computed_once(band_pattern(raw)))
+    return dated(patterned.where(F.col("band_pattern").contains("1")))
+
+
 def reading_days(raw: DataFrame) -> DataFrame:
-    """The site and day of every named, dated row that has a usable value in some band."""
-    return named_and_dated(raw.where(has_usable_band(raw))).select("site_name", "obs_date")
+    """The site and day of every named row that has a reading."""
+    return reading_rows(raw.where(F.col("site_name").isNotNull())).select("site_name", "obs_date")
+
+
+def dimension_members(raw: DataFrame, site: Sequence[str], arrival: str) -> DataFrame:
+    """All that dimensions are built from, gathered in one scan of the rows that have a reading.
+
+    There is a row per ``obs_date``, a row per ``band_pattern``, and a row per distinct ``site`` and
+    ``first_band`` (the position of a row's first reading). Each has the lowest ``arrival`` of its source
+    rows, and null in the columns of the other two kinds.
+    """
+    rows = reading_rows(raw).withColumn("first_band", F.instr("band_pattern", "1"))
+    kinds = [[*site, "first_band"], ["obs_date"], ["band_pattern"]]
+    grouped = rows.groupingSets(kinds, *[name for kind in kinds for name in kind])
+    return materialize(grouped.agg(F.min(arrival).alias(arrival)))
 
 
 def daily_site_aod(raw: DataFrame, band: str = STANDARD_BAND) -> DataFrame:

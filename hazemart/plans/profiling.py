@@ -31,9 +31,6 @@ PREVIEW_COLUMNS = (
 )
 COUNTED_COLUMNS = ("site_name", "time_text", "quality_level")
 
-_CELL_STATES = ("null_count", "nan_count", "sentinel_count", "present_count")
-_NULL, _NAN, _SENTINEL, _PRESENT = range(len(_CELL_STATES))
-
 
 def write_profile(raw: DataFrame, target_dir: str) -> dict[str, DataFrame]:
     """Replace the stored profile, the tables ``columns``, ``value_counts`` and ``preview``, and return it."""
@@ -48,11 +45,14 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column of any table: its type, and how many cells are null, NaN, the missing code or present."""
-    states = F.array(*[_cell_state(column(field.name), field.dataType) for field in rows.schema])
-    cells = rows.select(F.posexplode(states).alias("index", "state"))
-    counts = cells.groupBy("index").agg(
-        F.count("*").alias("row_count"),
-        *[F.count_if(F.col("state") == state).alias(name) for state, name in enumerate(_CELL_STATES)],
+    cell = F.col("cell")
+    states = {"null_count": cell.isNull(), "nan_count": cell.isNaN(), "sentinel_count": cell == MISSING_CODE}
+    stand_ins = F.array(*[_as_number(field.name, field.dataType) for field in rows.schema])
+    counts = (
+        rows.select(F.posexplode(stand_ins).alias("index", "cell"))
+        .groupBy("index")
+        .agg(F.count("*").alias("row_count"), *[F.count_if(test).alias(name) for name, test in states.items()])
+        .withColumn("present_count", F.col("row_count") - sum(map(F.col, states)))
     )
     names, types = map(list, zip(*rows.dtypes))
     index = F.col("id").cast("int")
@@ -116,22 +116,27 @@ def measurement_counts(raw: DataFrame) -> DataFrame:
     """Per site and wavelength: its readings, their share of the site's rows, and the measurements behind them."""
     counters = [f"n_{band}" for band in find_bands(raw)]
     counts = F.array(*[name if name in raw.columns else F.lit(0) for name in counters])
-    cells = unpivot_bands(raw, ["site_name", counts.alias("counts")])
-    usable = is_usable("aod_value")
-    measured = F.greatest(F.when(usable, F.col("counts")[F.col("band_position")]), F.lit(0))
-    per_band = cells.groupBy("site_name", "wavelength_nm").agg(
+    cells = unpivot_bands(raw, ["site_name", counts.alias("counts")]).withColumn("usable", is_usable("aod_value"))
+    usable, position = F.col("usable"), F.col("band_position")
+    measured = F.greatest(F.when(usable, F.col("counts")[position]), F.lit(0))
+    # Of the empty cells only the first band's are needed: that band then has one for every row of the site.
+    per_band = cells.where(usable | (position == 0)).groupBy("site_name", "wavelength_nm")
+    per_band = per_band.agg(
+        F.count("*").alias("cells"),
         F.count_if(usable).alias("readings"),
-        (F.count_if(usable) / F.count("*")).alias("share"),
         F.sum(measured).alias("measurements"),
         F.max(measured).alias("max_measurements"),
     )
-    return per_band.where(F.col("readings") > 0)
+    share = F.col("readings") / F.max("cells").over(Window.partitionBy("site_name"))
+    return per_band.select(
+        "site_name", "wavelength_nm", "readings", share.alias("share"), "measurements", "max_measurements"
+    ).where(F.col("readings") > 0)
 
 
-def _cell_state(cell: Column, data_type: DataType) -> Column:
-    state = F.when(cell.isNull(), _NULL)
+def _as_number(name: str, data_type: DataType) -> Column:
+    """A double that is null, NaN or the missing code exactly where the cell is, whatever the cell's type."""
+    cell = column(name)
     if isinstance(data_type, NumericType):
-        state = state.when(cell.isNaN(), _NAN).when(cell == MISSING_CODE, _SENTINEL)
-    elif isinstance(data_type, StringType):
-        state = state.when(cell.isin(*MISSING_CODE_TEXTS), _SENTINEL)
-    return state.otherwise(_PRESENT)
+        return cell.cast("double")
+    is_code = cell.isin(*MISSING_CODE_TEXTS) if isinstance(data_type, StringType) else F.lit(False)
+    return F.when(is_code, float(MISSING_CODE)).when(cell.isNotNull(), 0.0)

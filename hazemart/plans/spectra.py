@@ -1,13 +1,11 @@
 """What each row's own spectrum says. These jobs only project, so they run at the speed of the scan."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.labels import particle_type
-from hazemart.functions.values import is_positive, usable_or_null
-from hazemart.operators.bands import find_bands, with_fitted_exponent
+from hazemart.functions.values import computed_once, usable_or_null
+from hazemart.operators.bands import find_bands, first_positive, with_fitted_exponent
 
 # The wavelengths over which the reported Ångström exponent is defined, ends included.
 EXPONENT_RANGE_NM = (440, 870)
@@ -35,24 +33,16 @@ def refit_exponents(raw: DataFrame) -> DataFrame:
 
 def aod_at(raw: DataFrame, wavelength_nm: int) -> DataFrame:
     """AOD at one wavelength, on the power law through the row's nearest positive band on either side."""
-    by_wavelength = sorted((wavelength, band) for band, wavelength in find_bands(raw).items())
-    lower = _first_positive((nm, band) for nm, band in reversed(by_wavelength) if nm < wavelength_nm)
-    upper = _first_positive((nm, band) for nm, band in by_wavelength if nm > wavelength_nm)
-    bracketed = raw.select("src_row", lower.alias("lower"), upper.alias("upper")).dropna()
+    nearest_first = sorted(find_bands(raw).items(), key=lambda band: abs(band[1] - wavelength_nm))
+    below = first_positive({band: nm for band, nm in nearest_first if nm < wavelength_nm})
+    above = first_positive({band: nm for band, nm in nearest_first if nm > wavelength_nm})
+    bracketed = raw.withColumn("lower", computed_once(below)).withColumn("upper", computed_once(above))
 
     lower, upper = F.col("lower"), F.col("upper")
     share = F.ln(wavelength_nm / lower.nm) / F.ln(upper.nm / lower.nm)
     on_line = F.exp((1 - share) * F.ln(lower.aod) + share * F.ln(upper.aod))
     # The trip through logarithms may leave the two values' range by a last digit.
     between = F.greatest(F.least(lower.aod, upper.aod), F.least(on_line, F.greatest(lower.aod, upper.aod)))
-    return bracketed.select(
+    return bracketed.dropna(subset=["lower", "upper"]).select(
         "src_row", lower.nm.alias("lower_nm"), upper.nm.alias("upper_nm"), between.alias(f"aod_{wavelength_nm}")
     )
-
-
-def _first_positive(bands: Iterable[tuple[int, str]]) -> Column:
-    cells = [
-        F.when(is_positive(band), F.struct(F.lit(wavelength).alias("nm"), F.col(band).alias("aod")))
-        for wavelength, band in bands
-    ]
-    return F.coalesce(*cells, F.lit(None).cast("struct<nm: int, aod: double>"))

@@ -5,16 +5,18 @@ order of the unpivoted source, band by band and then row by row, however the inp
 """
 
 import logging
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemart.concurrency import run_concurrently
 from hazemart.functions.dates import calendar_fields, parse_date
 from hazemart.functions.geometry import POSITION
 from hazemart.functions.labels import wavelength_labels
-from hazemart.functions.values import finite_or_null, is_finite, missing_to_null, usable_or_null
-from hazemart.operators.bands import band_wavelength, find_bands, unpivot_bands
+from hazemart.functions.values import finite_or_null, is_finite, missing_to_null
+from hazemart.operators.bands import band_wavelength, clear_unusable_bands, find_bands, unpivot_bands, wavelengths_in
 from hazemart.operators.cleaning import keep_valid_positions, require_columns
 from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import number_cells, number_rows, number_small_domain
@@ -25,6 +27,7 @@ from hazemart.plans.observations import (
     REQUIRED_COLUMNS,
     dated,
     day_particle_type,
+    dimension_members,
     usable_columns,
 )
 from hazemart.schema import DIM_SITE, FACT_AOD, MAX_SITE_NAME_LENGTH, Star
@@ -46,6 +49,17 @@ def source_columns(raw: DataFrame) -> DataFrame:
     return raw.select("src_row", *REQUIRED_COLUMNS, *optional, *find_bands(raw))
 
 
+def wavelength_dimension(readings: DataFrame, bands: Mapping[str, int]) -> DataFrame:
+    """From ``reading_rows`` or ``dimension_members``: the wavelengths in use, numbered ascending and labelled."""
+    numbered = number_small_domain(wavelengths_in(readings, bands), "wavelength_nm", "id_wavelength")
+    return numbered.withColumns(wavelength_labels("wavelength_nm"))
+
+
+def date_dimension(readings: DataFrame) -> DataFrame:
+    """From ``reading_rows`` or ``dimension_members``: the days in use, numbered ascending, with calendar fields."""
+    return number_small_domain(readings, "obs_date", "id_date").withColumns(calendar_fields("obs_date"))
+
+
 class StarBuilder:
     """Builds each table of the star when it is first asked for, and shares the work between them.
 
@@ -57,6 +71,7 @@ class StarBuilder:
     def __init__(self, raw: DataFrame, shapes: DataFrame | None = None, site_match: str = "name"):
         if site_match not in SITE_MATCHES:
             raise ValueError(f"site_match must be one of {', '.join(SITE_MATCHES)}, not {site_match!r}")
+        self._spark = raw.sparkSession
         self._site_keys = SITE_MATCHES[site_match]
         self._shapes = shapes
         self._bands = find_bands(raw)
@@ -65,23 +80,18 @@ class StarBuilder:
 
     @cached_property
     def dim_wavelength(self) -> DataFrame:
-        """The wavelengths that have a reading, numbered ascending, with their labels."""
-        cells = unpivot_bands(self._members.dropna(subset="obs_date"), []).dropna(subset="aod_value")
-        numbered = number_small_domain(cells, "wavelength_nm", "id_wavelength")
-        return materialize(numbered.withColumns(wavelength_labels("wavelength_nm")))
+        return materialize(wavelength_dimension(self._members, self._bands))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        """The days that have a reading, numbered ascending, with their calendar fields."""
-        numbered = number_small_domain(self._members, "obs_date", "id_date")
-        return materialize(numbered.withColumns(calendar_fields("obs_date")))
+        return materialize(date_dimension(self._members))
 
     @cached_property
     def dim_site(self) -> DataFrame:
         """The sites with a reading and a valid position, numbered by first reading, with their countries."""
         sites = self._sites.withColumn("elevation", finite_or_null("written_elevation"))
         if self._shapes is not None:
-            return CountryMap(self._shapes).locate(sites).select(DIM_SITE.columns)
+            return materialize(CountryMap(self._shapes).locate(sites).select(DIM_SITE.columns))
         log.warning("No boundaries were given, so geographic enrichment is skipped: sites get no country")
         unknown = F.lit(None).cast("string")
         return sites.withColumns({"country": unknown, "continent": unknown}).select(DIM_SITE.columns)
@@ -92,13 +102,17 @@ class StarBuilder:
         return self._facts.select(FACT_AOD.columns)
 
     def star(self) -> Star:
-        """All four tables."""
-        return Star(self.dim_wavelength, self.dim_date, self.dim_site, self.fact_aod)
+        """All four tables. Sites are placed in countries while the facts are being numbered."""
+        self._build_keys()
+        sites, facts = run_concurrently(self._spark, lambda: self.dim_site, lambda: self.fact_aod)
+        return Star(self.dim_wavelength, self.dim_date, sites, facts)
 
     def storable_star(self) -> Star:
         """The star without the sites whose name is too long to store, or their facts. Keys stay as they are."""
-        facts = self._facts.where(~F.col("long_name")).select(FACT_AOD.columns)
-        return Star(self.dim_wavelength, self.dim_date, self.dim_site.where(~_has_long_name()), facts)
+        return self.star()._replace(
+            dim_site=self.dim_site.where(~_has_long_name()),
+            fact_aod=self._facts.where(~F.col("long_name")).select(FACT_AOD.columns),
+        )
 
     def rejected_readings(self) -> DataFrame:
         """Every measured cell that is in no fact of the storable star, with the first reason why."""
@@ -128,25 +142,14 @@ class StarBuilder:
         keys = self._sites.select(*self._site_keys, "id_site")
         return lookup(rows, keys, self._site_keys, "left", null_safe=True, traffic=self._source)
 
-    @cached_property
-    def _readings(self) -> DataFrame:
-        """The dated rows, still wide, with null in each cell that is no reading."""
-        return dated(self._source).withColumns({band: usable_or_null(band) for band in self._bands})
+    def _build_keys(self) -> None:
+        """Scan the source for the dimensions' members, then number all three kinds at once."""
+        spark = self._members.sparkSession
+        run_concurrently(spark, lambda: self._sites, lambda: self.dim_date, lambda: self.dim_wavelength)
 
     @cached_property
     def _members(self) -> DataFrame:
-        """The readings condensed, in one scan, to what the three dimensions need.
-
-        There is a row per day and a row per site and leading band. Each has the first of its source rows,
-        and a value in every band in which any of them has one.
-        """
-        filled = [F.when(F.col(band).isNotNull(), position) for position, band in enumerate(self._bands)]
-        rows = self._readings.withColumn("first_band", F.coalesce(*filled)).dropna(subset="first_band")
-        site, day = [*_SITE, "first_band"], ["obs_date"]
-        condensed = rows.groupingSets([site, day], *site, *day).agg(
-            F.min("src_row").alias("src_row"), *[F.max(band).alias(band) for band in self._bands]
-        )
-        return materialize(condensed)
+        return dimension_members(self._source, _SITE, "src_row")
 
     @cached_property
     def _sites(self) -> DataFrame:
@@ -156,9 +159,11 @@ class StarBuilder:
 
     @cached_property
     def _facts(self) -> DataFrame:
+        self._build_keys()
         if self._site_keys == SITE_MATCHES["name"]:
             self._warn_about_shared_names()
-        keyed = self.with_site_key(self.with_date_key(self._readings)).where(F.col("id_site").isNotNull())
+        readings = dated(clear_unusable_bands(self._source))
+        keyed = self.with_site_key(self.with_date_key(readings)).where(F.col("id_site").isNotNull())
         wide = keyed.select(
             "src_row",
             "id_site",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazemart.operators.bands import find_bands
 from hazemart.plans import etl, maps, observations
 from hazemart.plans.facts import denormalize
-from hazemart.plans.star_build import StarBuilder
+from hazemart.plans.star_build import StarBuilder, date_dimension, wavelength_dimension
 from hazemart.queries import sql_parts as sql
 from hazemart.scratch import scratch_path
 from hazemart.sources.tables import country_shapes, daily_obs
@@ -54,7 +55,8 @@ FROM cells WHERE {sql.is_usable("aod_value")}"""
 
 def build_dim_wavelength(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wavelength dimension, with its spectral and sensitivity labels."""
-    return StarBuilder(daily_obs(spark, data_dir)).dim_wavelength
+    raw = daily_obs(spark, data_dir)
+    return wavelength_dimension(observations.reading_rows(raw), find_bands(raw))
 
 
 BUILD_DIM_WAVELENGTH_SQL = f"""WITH {_KEYED}
@@ -65,7 +67,7 @@ FROM keyed"""
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension, from the days that have readings."""
-    return StarBuilder(daily_obs(spark, data_dir)).dim_date
+    return date_dimension(observations.reading_rows(daily_obs(spark, data_dir)))
 
 
 BUILD_DIM_DATE_SQL = f"""WITH {_KEYED}

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from hazemart.files import Location
 from hazemart.functions.values import column, marker_to_null, parse_number
@@ -16,7 +16,7 @@ from hazemart.sources.headers import DEFAULT_NETWORK, UNKNOWN_PREFIX, header_of,
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
-_VERBATIM = {"multiLine": True, "lineSep": "\n", "nullValue": "\0\0"}
+_VERBATIM = {"multiLine": True, "lineSep": "\n", "nullValue": "\0\0", "mode": "FAILFAST"}
 
 _TEXT_COLUMNS = ("site_name", "date_text", "time_text", "quality_level", "remarks")
 
@@ -32,9 +32,10 @@ def read_observation_csv(
 ) -> DataFrame:
     """Read a wide observation file, or a folder of files with one header, as a typed table.
 
-    Nothing is inferred: a column's name declares its type, and junk in a number column becomes null. Of a
-    repeated header the first counts. Text that is a missing marker, such as ``NA``, becomes null unless the
-    read is ``verbatim``. Without a ``Source_Row`` column, ``src_row`` numbers the records in file order.
+    Nothing is inferred: a column's name declares its type, and of a repeated header the first counts. Junk
+    in a number column and missing markers such as ``NA`` become null. A ``verbatim`` read, for exported
+    files, keeps all text and fails on junk. Without a ``Source_Row`` column, ``src_row`` numbers the records
+    in file order.
     """
     first_line = spark.read.text(path).first()
     if first_line is None:
@@ -42,10 +43,15 @@ def read_observation_csv(
     headers = next(csv.reader([first_line.value]))
     names = {position: name_of(headers[position], network) for position in _usable_positions(headers, network)}
 
-    fields = [header if position in names else f"_unread_{position}" for position, header in enumerate(headers)]
-    reader = spark.read.schema(StructType([StructField(field, StringType()) for field in fields]))
-    scan = reader.options(**_DIALECT, **(_VERBATIM if verbatim else {}), enforceSchema=False).csv(path)
-    typed = [_typed(column(headers[position]), name, verbatim).alias(name) for position, name in names.items()]
+    schema = StructType()
+    for position, header in enumerate(headers):
+        declared = _declared_type(names[position]) if verbatim and position in names else "string"
+        schema.add(header if position in names else f"_unread_{position}", declared)
+    scan = spark.read.options(**_DIALECT, **(_VERBATIM if verbatim else {}), enforceSchema=False).csv(path, schema)
+    typed = [
+        (column(headers[position]) if verbatim else _coerced(headers[position], _declared_type(name))).alias(name)
+        for position, name in names.items()
+    ]
     if "src_row" in names.values():
         return scan.select(typed)
     return _number_in_file_order(scan, typed, "src_row").select("src_row", *map(column, names.values()))
@@ -77,15 +83,18 @@ def _usable_positions(headers: list[str], network: str) -> list[int]:
     return sorted(position for header, position in chosen.items() if header)
 
 
-def _typed(text: Column, name: str, verbatim: bool) -> Column:
+def _declared_type(name: str) -> str:
     if name in _TEXT_COLUMNS or name.startswith(UNKNOWN_PREFIX):
-        return text if verbatim else marker_to_null(text)
+        return "string"
     if name in ("src_row", "instrument_no"):
-        return text.try_cast("bigint")
-    if name == "day_of_year" or name.startswith("n_"):
-        return parse_number(text).try_cast("int")
-    number = parse_number(text)
-    return F.when(text == "NaN", float("nan")).otherwise(number) if verbatim else number
+        return "long"
+    return "integer" if name == "day_of_year" or name.startswith("n_") else "double"
+
+
+def _coerced(header: str, data_type: str) -> Column:
+    if data_type in ("string", "long"):
+        return marker_to_null(header).try_cast(data_type)
+    return parse_number(header).try_cast(data_type)
 
 
 def _number_in_file_order(

@@ -1,6 +1,8 @@
 """Helpers that the tests share: comparing results, and reading plans."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,10 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer", "array<array<array<double>>>": "double[][][]"}
 
+# What a job meets on large data: nothing fits a broadcast, and shuffles end in several partitions.
+AS_IF_LARGE = {
+    "spark.hazemart.broadcastLimitBytes": -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows, or just some of their columns, as sorted tuples."""
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
+    """The rows, or just some of their columns, as sorted tuples with nulls last."""
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -58,17 +68,32 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.set(name, value)
 
 
-# What a job meets on large data: nothing fits a broadcast, and shuffles end in many partitions.
-AS_IF_LARGE = {
-    "spark.hazemart.broadcastLimitBytes": -1,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+def session_with(spark: SparkSession, values: dict[str, object]) -> SparkSession:
+    """A separate session with other settings."""
+    session = spark.newSession()
+    for name, value in values.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+@contextmanager
+def checks_in_flight(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    Queries on small tables mostly wait for the scheduler, so running several at once saves much time.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests if item.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    floats = [(True, 0.0) if math.isnan(value) else (False, round(value, 8)) for value in row if isinstance(value, float)]
+    floats = [math.inf if math.isnan(value) else round(value, 8) for value in row if isinstance(value, float)]
     return exact, [value is None for value in row], floats
 
 

@@ -90,7 +90,8 @@ def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the four standard reports of the warehouse, and show the numbers behind their charts."""
-    _deliver(reports.write_reports(_warehouse(spark, arguments).read(), arguments.output).orderBy("report", "x", "label"))
+    summary = reports.write_reports(_warehouse(spark, arguments).read(), arguments.output)
+    _deliver(summary.orderBy("report", "x", "label"))
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:

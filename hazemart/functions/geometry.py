@@ -15,7 +15,7 @@ def is_swapped(latitude: Column | str, longitude: Column | str) -> Column:
 
 
 def unswapped(latitude: Column | str, longitude: Column | str) -> tuple[Column, Column]:
-    """Latitude and longitude, exchanged where they were written the wrong way round."""
+    """Latitude and longitude, exchanged where each was written in the other's place."""
     latitude, longitude = column(latitude), column(longitude)
     swapped = is_swapped(latitude, longitude)
     return F.when(swapped, longitude).otherwise(latitude), F.when(swapped, latitude).otherwise(longitude)

@@ -26,9 +26,6 @@ REACH_KM = 1200.0
 
 _CELL_DAY = (*POSITION, "obs_date")
 
-# AOD at or below the instruments' noise is raised to it, so that it has a logarithm.
-_LOWEST_AOD = 0.005
-
 # A cell's or month's own level is believed as far as its days outweigh this many days at the wider level.
 _CELL_PRIOR_DAYS = 10
 _MONTH_PRIOR_DAYS = 60
@@ -49,12 +46,15 @@ class Covariance(NamedTuple):
 
 
 def cell_days(raw: DataFrame) -> DataFrame:
-    """The mean ``ln_aod`` of each grid cell's sites per day, at the cell's centre."""
+    """The mean ``ln_aod`` of each grid cell's sites per day, at the cell's centre.
+
+    A daily value that is not positive is an instrument fault and has no logarithm, so it counts as a gap.
+    """
     centres = {
         name: grid_corner(name, GRID_DEGREES, limit) + GRID_DEGREES / 2 for name, limit in zip(POSITION, (90, 180))
     }
-    days = daily_site_aod(raw).join(site_positions(raw).withColumns(centres), "site_name")
-    return days.groupBy(*_CELL_DAY).agg(F.avg(F.ln(F.greatest("aod", F.lit(_LOWEST_AOD)))).alias("ln_aod"))
+    days = daily_site_aod(raw).where(F.col("aod") > 0).join(site_positions(raw).withColumns(centres), "site_name")
+    return days.groupBy(*_CELL_DAY).agg(F.avg(F.ln("aod")).alias("ln_aod"))
 
 
 class AodField:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
@@ -22,6 +23,11 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"The input lacks required columns: {', '.join(absent)}")
 
 
+def fill_absent_columns(rows: DataFrame, names: Iterable[str], data_type: str) -> DataFrame:
+    """Add those of the named columns that do not exist, as null."""
+    return rows.withColumns({name: F.lit(None).cast(data_type) for name in names if name not in rows.columns})
+
+
 def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Those of the named columns that exist, in the order given."""
     return rows.select([column(name) for name in names if name in rows.columns])
@@ -50,7 +56,7 @@ def coerce_numbers(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def unswap_positions(rows: DataFrame) -> DataFrame:
-    """Exchange ``latitude`` and ``longitude`` where they were written the wrong way round."""
+    """Exchange ``latitude`` and ``longitude`` where each was written in the other's place."""
     return rows.withColumns(dict(zip(POSITION, unswapped(*POSITION))))
 
 

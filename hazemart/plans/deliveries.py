@@ -153,9 +153,9 @@ class Deliveries:
         places = {f"_at_{name}": F.array_position("header", header_of(name, self._network)) for name in names}
         headers = self._headers if of_files is None else self._headers.where(of_files)
         layouts = materialize(headers.withColumns({"_width": F.size("header"), **places, **of_header}).drop("header"))
-        lines = lookup(self._lines.where(_is_data_line()), layouts, ["file_id"], "left" if of_files is None else "inner")
         return (
-            lines.withColumn("fields", computed_once(split_fields("line_text")))
+            lookup(self._lines.where(_is_data_line()), layouts, ["file_id"], "left" if of_files is None else "inner")
+            .withColumn("fields", computed_once(split_fields("line_text")))
             .withColumn("malformed", _is_malformed(F.array_size("fields"), F.col("_width")))
             .withColumn("fields", F.when(~F.col("malformed"), F.col("fields")))
             .withColumns({name: marker_to_null(_field_at(f"_at_{name}")) for name in names})

@@ -12,6 +12,7 @@ from hazemart.functions.dates import parse_date, year_month
 from hazemart.functions.geometry import POSITION
 from hazemart.functions.values import usable_or_null
 from hazemart.operators.bands import clear_unusable_bands, find_bands, wavelengths_in
+from hazemart.operators.cleaning import fill_absent_columns
 from hazemart.operators.numbering import number_rows
 from hazemart.operators.ranking import first_rows
 from hazemart.plans.observations import (
@@ -77,7 +78,8 @@ class ObservationStore:
         self._quarantine = PartitionedTable(spark, f"{folder}/quarantine", "from_feed")
 
     def initialize(self, raw: DataFrame) -> None:
-        """Start again from the raw table, in which an observation's last row counts."""
+        """Start again from the raw table, in which an observation's last row counts. It may name no instruments."""
+        raw = fill_absent_columns(raw, ["instrument_no"], "bigint")
         no_message = {"message_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
         rows = named_and_dated(clear_unusable_bands(raw)).select("src_row", *_stored_columns(raw))
         last = first_rows(rows, OBSERVATION_KEY, [F.desc("src_row")])

@@ -17,7 +17,7 @@ from hazemart.functions.geometry import POSITION
 from hazemart.functions.labels import wavelength_labels
 from hazemart.functions.values import finite_or_null, is_finite, missing_to_null
 from hazemart.operators.bands import band_wavelength, clear_unusable_bands, find_bands, unpivot_bands, wavelengths_in
-from hazemart.operators.cleaning import keep_valid_positions, require_columns
+from hazemart.operators.cleaning import fill_absent_columns, keep_valid_positions, require_columns
 from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import number_cells, number_rows, number_small_domain
 from hazemart.plans.countries import CountryMap
@@ -45,8 +45,8 @@ SITE_MATCHES = {"name": _SITE[:1], "full": _SITE}
 def source_columns(raw: DataFrame) -> DataFrame:
     """The columns that the star is built from. Fails by name if a required one, or every band, is absent."""
     require_columns(raw, ["src_row", *REQUIRED_COLUMNS])
-    optional = [name if name in raw.columns else F.lit(None).cast("double").alias(name) for name in OPTIONAL_COLUMNS]
-    return raw.select("src_row", *REQUIRED_COLUMNS, *optional, *find_bands(raw))
+    complete = fill_absent_columns(raw, OPTIONAL_COLUMNS, "double")
+    return complete.select("src_row", *REQUIRED_COLUMNS, *OPTIONAL_COLUMNS, *find_bands(raw))
 
 
 def wavelength_dimension(readings: DataFrame, bands: Mapping[str, int]) -> DataFrame:

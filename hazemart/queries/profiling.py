@@ -28,7 +28,8 @@ described AS (
     FROM (DESCRIBE daily_obs)),
 cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM daily_obs) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*))))
-SELECT column_name, position, column_count, data_type, count(name) AS row_count, count(name) - count(cell) AS null_count,
+SELECT column_name, position, column_count, data_type, count(name) AS row_count,
+    count(name) - count(cell) AS null_count,
     count(*) FILTER (data_type = 'double' AND cell LIKE '%nan') AS nan_count,
     count(*) FILTER (cell IN ('-999', '-999.0')) AS sentinel_count,
     count(cell) - nan_count - sentinel_count AS present_count

@@ -152,8 +152,10 @@ class PartitionedTable(_Released):
             return
         if not release["number"]:
             self.overwrite(combine(changes), batch_id)
-        elif touched := list(self.partitions_of(changes) if partitions is None else partitions):
-            stored = self.read().where(F.col(self.partition).isin(touched))
+            return
+        touched = list(self.partitions_of(changes) if partitions is None else partitions)
+        stored = self.read().where(F.col(self.partition).isin(touched))
+        if touched or set(changes.columns) - set(stored.columns):
             self.replace(touched, combine(stored.unionByName(changes, allowMissingColumns=True)), batch_id)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:

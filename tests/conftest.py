@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.driver.memory": "6g",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.hazemart.statePartitions": "2",

@@ -12,7 +12,7 @@ from hazemart.queries.sql_parts import FEED_NM, OBS_NM
 
 NAN, INF = float("nan"), float("inf")
 ODD_NUMBERS = [None, NAN, INF, -INF, -999.0, -998.9, 0.0, -0.25, 1.0, 1.5, 0.1, 3e5]
-BAD_DATES = [None, "", "-999", "31:02:2020", "1:1:20", "01:01:2020 ", "01:01:2020\n", "١:١:2020", "1:1:0000", "+1:1:2020"]
+BAD_DATES = [None, "", "-999", "31:02:2020", "1:1:20", "1:1:2020 ", "1:1:2020\n", "١:١:2020", "1:1:0000", "+1:1:2020"]
 TIMES = [None, "", "12:0:0", "9:5:7", "23:59:59", "24:00:00", "12:00:60", "12:00", " 12:00:00", "noon"]
 YEARS = (2012, 2013, 2014, 2015, 2017, 2019)
 
@@ -107,20 +107,34 @@ CSV_FILES = {
     5: ['Bad"header,AOD_500nm', "1,2"],
     6: [f"{_HEADER},AOD_1240nm"],
     7: [_HEADER, None, None, "After a gap,29:2:2020,-90,180,-0.0"],
-    8: ["NETWORK_Site,Date(dd:mm:yyyy),Site_Latitude(Degrees),Site_Longitude(Degrees),AOD_Empty", "Bandless,1:1:2020,1,1,1"],
+    8: [_HEADER.replace("AOD_500nm", "AOD_Empty"), "Bandless,1:1:2020,1,1,1"],
     9: [""],
 }
 
+WORKED_EXAMPLE = """\
+EXAMPLE_Site,Date(dd:mm:yyyy),Time(hh:mm:ss),Day_of_Year,AOD_1020nm,AOD_675nm,AOD_340nm,AOD_779nm,N[AOD_675nm],\
+Precipitable_Water(cm),440-870_Angstrom_Exponent,Data_Quality_Level,\
+Site_Latitude(Degrees),Site_Longitude(Degrees),Site_Elevation(m)
+Inland,31:12:2019,12:00:00,365,-999.,0.25,0.5,-999.,10,1.5,1.5,lev20,2,2,100
+Swapped,29:02:2020,12:00:00,1,0.125,0.25,-999.,-999.,12,-999.,1.0,lev20,105,25,50
+Coast,29:02:2020,12:00:00,60,0.5,-999.,1.0,-999.,0,2.0,1.25,lev20,5,0,0
+Ocean,1:3:2020,12:00:00,61,-999.,-0.125,-999.,-999.,3,3.0,-999.,lev20,-40,-30,-999.
+Silent,02:03:2020,12:00:00,62,-999.,junk,NA,-999.000000,0,1.0,2.0,lev20,3,3,10
+Inland,29:02:2020,12:00:00,60,-999.,4.25,-999.,-999.,8,1.0,0.5,lev20,2,2,100
+Inland,30:02:2020,12:00:00,61,-999.,0.5,-999.,-999.,8,1.0,0.5,lev20,2,2,100
+Nowhere,29:02:2020,12:00:00,60,inf,0.5,-999.,-999.,8,1.0,0.5,lev20,95,100,100
+"""
+
 
 def write(folder: Path, empty: bool = False) -> None:
     """Write all eight tables, or with ``empty`` just their columns."""
     chance = random.Random(7)
     observations = _observations(chance)
-    lines = [(file, no, text) for file, texts in CSV_FILES.items() for no, text in enumerate(texts, 1) if text is not None]
+    lines = [(file, no, text) for file, texts in CSV_FILES.items() for no, text in enumerate(texts, 1)]
     tables = {
         "daily_obs": observations,
         "obs_feed": _messages(chance, observations),
-        "csv_lines": _named("file_id line_no line_text", lines),
+        "csv_lines": _named("file_id line_no line_text", [line for line in lines if None not in line]),
         "country_shapes": _named("shape_id admin_name continent geojson", SHAPES),
         **_staged(chance),
     }
@@ -211,7 +225,8 @@ def _staged(chance: random.Random) -> dict[str, list[dict]]:
     wavelengths = [None, NAN, NAN, INF, INF, 340.0, 400.0, 500.0, 500.0, 500.0, 700.0, 701.0, 799.0, 800.0, 1020.0]
     countries = [("Westland", "Alpha"), ("WESTLAND", "Alpha"), (None, "Beta"), ("Isles", None), ("c" * 121, "d" * 60)]
     sites = [(2**35 + index, *site, *chance.choice(countries)) for index, site in enumerate(SITES)]
-    sites += [(-1, "Off the scale", 1000.0, -999.9999996, 0.0, "Isles", "Beta"), (0, "Verbose", 0.0, 0.0, 0.0, "", "d" * 61)]
+    sites.append((-1, "Off the scale", 1000.0, -999.9999996, 0.0, "Isles", "Beta"))
+    sites.append((0, "Verbose", 0.0, 0.0, 0.0, "", "d" * 61))
     site_ids = [site[0] for site in sites]
     facts = [
         (

@@ -16,6 +16,7 @@ from hazemart.sources.boundaries import read_shapes
 from hazemart.sources.csv_files import read_delivery_lines, read_observation_csv
 from hazemart.sources.database import DatabaseSettings, DatabaseUnavailable, DatabaseWarehouse
 from hazemart.sources.headers import DEFAULT_NETWORK
+from hazemart.sources.releases import ReleasedFolder
 from hazemart.sources.tables import staged_star
 from hazemart.sources.warehouses import CatalogWarehouse, FolderWarehouse, Warehouse
 from hazemart.streaming.alerts import ExtremeAlerts, HeavyEpisodes
@@ -133,6 +134,12 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(find_queries()[arguments.name](spark, arguments.data), arguments.output)
 
 
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the subfolders of a warehouse or other output folder that its current release no longer uses."""
+    for folder in ReleasedFolder(spark, arguments.folder).superseded():
+        print(folder)
+
+
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     if arguments.database:
         return DatabaseWarehouse(spark, DatabaseSettings.from_environment())
@@ -183,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile, source, stored)
     add("report", _report, warehouse, stored)
     add("sql", _sql, warehouse, shown).add_argument("query", help="the query's text")
+    add("superseded", _superseded).add_argument("folder", help="the folder that holds releases/")
 
     merge = add("merge", _merge)
     merge.add_argument("feed", help="the Parquet table of messages")

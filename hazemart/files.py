@@ -22,6 +22,10 @@ class Location:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def names(self) -> list[str]:
+        """What the folder holds."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

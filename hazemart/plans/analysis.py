@@ -16,6 +16,9 @@ from hazemart.scratch import materialize
 # The wavelengths that most instruments measure.
 COMMON_WAVELENGTHS_NM = (340, 380, 440, 500, 675, 870, 1020, 1640)
 
+# The last class of precipitable water also holds everything wetter.
+_WETTEST_CLASS_CM = 6.0
+
 # Means and sums that differ by no more than this are equal.
 _TIE = 1e-12
 
@@ -141,6 +144,22 @@ def sky_class_shares(star: Star, wavelength_nm: float = STANDARD_NM) -> DataFram
     return months.agg(F.sum("n").alias("readings"), *map(_share_of, skies))
 
 
+def aod_by_water_vapour(star: Star, wavelength_nm: float = STANDARD_NM) -> DataFrame:
+    """Mean AOD per continent, particle type and half centimetre of precipitable water, from ``water_from_cm``.
+
+    Particles that take up water swell and dim more light, so a rise with humidity tells haze from dust.
+    """
+    water = F.col("precipitable_water")
+    readings = dated_at(star, wavelength_nm).where(is_finite("angstrom_exponent") & is_finite(water) & (water >= 0))
+    classes = {
+        "particle_type": particle_type("angstrom_exponent"),
+        "water_from_cm": F.floor(F.least(water, F.lit(_WETTEST_CLASS_CM)) * 2) / 2,
+    }
+    per_site = readings.withColumns(classes).groupBy("id_site", *classes).agg(*_count_and_total())
+    groups = with_site(star, per_site).groupBy("continent", *classes)
+    return groups.agg(F.count("*").alias("sites"), F.sum("readings").alias("readings"), _pooled_mean().alias("avg_aod"))
+
+
 def haziest_sites(star: Star, count: int = 3, wavelength_nm: float = STANDARD_NM) -> DataFrame:
     """The sites with the highest mean AOD in each continent and year; ties go to the smaller id."""
     group, shown = ["continent", "year"], ["id_site", "site_name", "readings", "avg_aod"]

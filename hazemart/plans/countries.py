@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazemart.functions.geometry import POSITION
-from hazemart.operators.cleaning import keep_valid_positions
+from hazemart.concurrency import run_concurrently
+from hazemart.functions.geometry import POSITION, is_on_globe
+from hazemart.operators.cleaning import keep_valid_positions, unswap_positions
 from hazemart.operators.joins import lookup
 from hazemart.operators.polygons import index_edges, nearest_shapes, shapes_holding
 from hazemart.operators.ranking import first_rows
@@ -57,7 +58,33 @@ class CountryMap:
         return lookup(held, self._names, ["shape_id"])
 
 
+def prepare_to_locate(rows: DataFrame, shapes: DataFrame) -> tuple[DataFrame, CountryMap]:
+    """Store ``rows``, which the map will read twice, while the map is being built."""
+    return tuple(run_concurrently(rows.sparkSession, lambda: materialize(rows), lambda: CountryMap(shapes)))
+
+
 def site_points(raw: DataFrame) -> DataFrame:
     """Each distinct name and valid position, with the first source row that has it."""
     points = keep_valid_positions(raw).groupBy("site_name", *POSITION).agg(F.min("src_row").alias("first_row"))
-    return materialize(points.select("first_row", "site_name", *POSITION))
+    return points.select("first_row", "site_name", *POSITION)
+
+
+def declared_countries(sites: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each site's declared country beside the one its position lies in, with a ``verdict``.
+
+    It is ``no_position``, ``offshore``, ``undeclared``, ``agrees``, ``other_spelling`` (differs only in case)
+    or ``differs``, whichever applies first.
+    """
+    declared = unswap_positions(sites).select("id_site", *POSITION, F.col("country").alias("declared_country"))
+    on_globe = {name: F.when(is_on_globe(*POSITION), F.col(name)) for name in POSITION}
+    said, found = F.col("declared_country"), F.col("country")
+    verdict = (
+        F.when(F.col("latitude").isNull(), "no_position")
+        .when(found.isNull(), "offshore")
+        .when(said.isNull(), "undeclared")
+        .when(said == found, "agrees")
+        .when(F.lower(said) == F.lower(found), "other_spelling")
+        .otherwise("differs")
+    )
+    located = CountryMap(shapes).locate(declared.withColumns(on_globe))
+    return located.select("id_site", said, found.alias("located_country"), verdict.alias("verdict"))

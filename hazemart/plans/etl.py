@@ -7,9 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.functions.values import missing_to_null
-from hazemart.operators.bands import find_bands
+from hazemart.concurrency import run_concurrently
+from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
+from hazemart.functions.values import is_usable, missing_to_null
+from hazemart.operators.bands import find_bands, unpivot_bands
+from hazemart.operators.joins import lookup
 from hazemart.plans.loading import store
+from hazemart.plans.observations import dated
 from hazemart.plans.star_build import StarBuilder, source_columns
 from hazemart.schema import Star
 from hazemart.scratch import materialize, scratch_scope
@@ -56,8 +60,11 @@ def run_etl(settings: EtlSettings) -> LoadResult:
 def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str) -> LoadResult:
     """Replace the warehouse with the builder's star, and the quarantine with the readings it leaves out."""
     star = builder.storable_star()
-    store(star._replace(fact_aod=materialize(star.fact_aod)), warehouse)
-    return LoadResult(warehouse.read(), quarantine_readings(builder, quarantine_dir))
+    facts, rejected = run_concurrently(
+        warehouse.spark, lambda: materialize(star.fact_aod), lambda: quarantine_readings(builder, quarantine_dir)
+    )
+    store(star._replace(fact_aod=facts), warehouse)
+    return LoadResult(warehouse.read(), rejected)
 
 
 def quarantine_readings(builder: StarBuilder, quarantine_dir: str) -> DataFrame:
@@ -94,3 +101,26 @@ def reconcile(raw: DataFrame, loaded: LoadResult) -> DataFrame:
         .drop("id_wavelength")
     )
     return source.join(rejected, "wavelength_nm", "left").join(stored, "wavelength_nm", "left").fillna(0)
+
+
+def site_match_effect(raw: DataFrame) -> DataFrame:
+    """Per year, the facts and the mean AOD that a load gives under each way of matching readings to sites.
+
+    Matching by name counts a reading once for every site of its name; matching in full counts it once if its
+    own position is valid. The gap between the two means is the bias in the long-term trend report.
+    """
+    site = ["site_name", *POSITION, "elevation"]
+    rows = dated(source_columns(raw)).withColumns({name: missing_to_null(name) for name in site[1:]})
+    readings = unpivot_bands(rows, [*site, F.year("obs_date").alias("year")]).where(is_usable("aod_value"))
+    sums = readings.groupBy(*site, "year").agg(F.count("*").alias("n"), F.sum("aod_value").alias("total"))
+    sums = materialize(sums.withColumn("in_full", is_on_globe(*unswapped(*POSITION)).cast("int")))
+
+    sites = sums.where(F.col("in_full") == 1).select(site).distinct()
+    sites_of_name = materialize(sites.groupBy("site_name").agg(F.count("*").alias("by_name")))
+    outcomes = []
+    for times in ("by_name", "in_full"):
+        facts = F.coalesce(F.sum(F.col("n") * F.col(times)), F.lit(0))
+        mean = F.try_divide(F.sum(F.col("total") * F.col(times)), facts)
+        outcomes += [facts.alias(f"facts_{times}"), mean.alias(f"avg_aod_{times}")]
+    years = lookup(sums, sites_of_name, ["site_name"], "left", null_safe=True).groupBy("year")
+    return years.agg(F.sum("n").alias("readings"), *outcomes)

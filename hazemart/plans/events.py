@@ -12,7 +12,7 @@ from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import number_rows
 from hazemart.operators.proximity import pairs_within
 from hazemart.operators.quantiles import QUARTILES, box_fences
-from hazemart.plans.countries import CountryMap
+from hazemart.plans.countries import prepare_to_locate
 from hazemart.plans.observations import STANDARD_BAND, named_and_dated, site_positions
 from hazemart.plans.spectra import exponent_bands
 from hazemart.scratch import materialize
@@ -52,7 +52,7 @@ def regional_events(raw: DataFrame, shapes: DataFrame, link_km: float = 500.0) -
     Extreme days belong together if their grid cells lie within ``link_km`` on the same or the next day, so
     an event can travel with the wind. The graph has a node per cell and day, never a pair of sites.
     """
-    days = materialize(extreme_days(raw).join(site_positions(raw), "site_name"))
+    days, countries = prepare_to_locate(extreme_days(raw).join(site_positions(raw), "site_name"), shapes)
     corners = [grid_corner(name, _CELL_DEGREES, limit) for name, limit in zip(POSITION, (90, 180))]
     node = (F.unix_date("obs_date").cast("bigint") * 180 + corners[0] + 90) * 360 + corners[1] + 180
     centres = [corner + _CELL_DEGREES / 2 for corner in corners]
@@ -61,7 +61,7 @@ def regional_events(raw: DataFrame, shapes: DataFrame, link_km: float = 500.0) -
     links = pairs_within(reaching, nodes, link_km, same=["obs_date"]).where(F.col("node") < F.col("other_node"))
     components = connected_components(links.select("node", "other_node"))
 
-    members = lookup(CountryMap(shapes).locate(days).withColumn("node", node), components, ["node"], "left")
+    members = lookup(countries.locate(days).withColumn("node", node), components, ["node"], "left")
     aod, exponent = F.col("aod"), F.col("exponent")
     events = members.groupBy(F.coalesce("component", "node").alias("first_node")).agg(
         F.min("obs_date").alias("start_date"),

@@ -175,7 +175,8 @@ def _skipped(rows: DataFrame, row_id: str, from_feed: int, *first_reasons: Colum
 
 def _summarize(observations: DataFrame, refreshed: bool) -> DataFrame:
     month = [year_month("obs_date").alias("year_month"), "year", F.month("obs_date").alias("month")]
-    return observations.groupBy(month).agg(
+    months = fill_absent_columns(observations, [STANDARD_BAND], "double").groupBy(month)
+    return months.agg(
         F.count("*").alias("observations"),
         F.count_distinct("site_name").alias("sites"),
         F.avg(STANDARD_BAND).alias("avg_aod"),

@@ -10,7 +10,7 @@ from hazemart.functions.labels import spectral_band
 from hazemart.functions.values import computed_once, is_usable
 from hazemart.operators.bands import unpivot_bands
 from hazemart.operators.cleaning import keep_valid_positions
-from hazemart.plans.countries import CountryMap
+from hazemart.plans.countries import prepare_to_locate
 from hazemart.plans.observations import (
     STANDARD_BAND,
     daily_site_aod,
@@ -20,7 +20,6 @@ from hazemart.plans.observations import (
     site_positions,
     yearly_site_aod,
 )
-from hazemart.scratch import materialize
 
 
 def continent_trend(raw: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -37,8 +36,9 @@ def continent_trend(raw: DataFrame, shapes: DataFrame) -> DataFrame:
         .groupBy("site_name", *POSITION, *classes)
         .agg(F.count("*").alias("readings"), F.sum("aod_value").alias("total"))
     )
-    located = CountryMap(shapes).locate(materialize(per_site))
-    return located.groupBy("continent", *classes).agg(
+    per_site, countries = prepare_to_locate(per_site, shapes)
+    groups = countries.locate(per_site).groupBy("continent", *classes)
+    return groups.agg(
         F.sum("readings").alias("readings"),
         F.count_distinct("site_name").alias("sites"),
         (F.sum("total") / F.sum("readings")).alias("avg_aod"),

@@ -5,6 +5,7 @@ order of the unpivoted source, band by band and then row by row, however the inp
 """
 
 import logging
+import math
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.concurrency import run_concurrently
-from hazemart.functions.dates import calendar_fields, parse_date
+from hazemart.functions.dates import calendar_fields
 from hazemart.functions.geometry import POSITION
 from hazemart.functions.labels import wavelength_labels
 from hazemart.functions.values import finite_or_null, is_finite, missing_to_null
@@ -29,6 +30,7 @@ from hazemart.plans.observations import (
     day_particle_type,
     dimension_members,
     usable_columns,
+    with_obs_date,
 )
 from hazemart.schema import DIM_SITE, FACT_AOD, MAX_SITE_NAME_LENGTH, Star
 from hazemart.scratch import materialize
@@ -89,12 +91,11 @@ class StarBuilder:
     @cached_property
     def dim_site(self) -> DataFrame:
         """The sites with a reading and a valid position, numbered by first reading, with their countries."""
-        sites = self._sites.withColumn("elevation", finite_or_null("written_elevation"))
-        if self._shapes is not None:
-            return materialize(CountryMap(self._shapes).locate(sites).select(DIM_SITE.columns))
-        log.warning("No boundaries were given, so geographic enrichment is skipped: sites get no country")
-        unknown = F.lit(None).cast("string")
-        return sites.withColumns({"country": unknown, "continent": unknown}).select(DIM_SITE.columns)
+        if self._shapes is None:
+            log.warning("No boundaries were given, so geographic enrichment is skipped: sites get no country")
+            return fill_absent_columns(self._sites, ["country", "continent"], "string").select(DIM_SITE.columns)
+        countries, sites = run_concurrently(self._spark, lambda: self._countries, lambda: self._sites)
+        return materialize(countries.locate(sites).select(DIM_SITE.columns))
 
     @property
     def fact_aod(self) -> DataFrame:
@@ -103,7 +104,7 @@ class StarBuilder:
 
     def star(self) -> Star:
         """All four tables. Sites are placed in countries while the facts are being numbered."""
-        self._build_keys()
+        run_concurrently(self._spark, self._build_keys, lambda: self._countries)
         sites, facts = run_concurrently(self._spark, lambda: self.dim_site, lambda: self.fact_aod)
         return Star(self.dim_wavelength, self.dim_date, sites, facts)
 
@@ -119,13 +120,12 @@ class StarBuilder:
         known = self._sites.select(*self._site_keys, F.lit(True).alias("has_site")).distinct()
         rows = lookup(self._source, known, self._site_keys, "left", null_safe=True)
         site_fault = F.when(F.col("has_site").isNull(), "invalid_site").when(_has_long_name(), "long_name")
-        faults = [parse_date("date_text").isNull().alias("bad_date"), site_fault.alias("site_fault")]
-        cells = unpivot_bands(rows, ["src_row", "site_name", "date_text", *faults])
-        reason = (
-            F.when(F.col("bad_date"), "bad_date")
-            .when(~is_finite("aod_value"), "nonfinite_aod")
-            .otherwise(F.col("site_fault"))
-        )
+        is_undated = F.col("obs_date").isNull()
+        has_infinity = F.array_contains(F.array(*map(F.abs, self._bands)), math.inf)
+        suspects = with_obs_date(rows).where(is_undated | site_fault.isNotNull() | has_infinity)
+
+        cells = unpivot_bands(suspects, ["src_row", "site_name", "date_text", "obs_date", "has_site"])
+        reason = F.when(is_undated, "bad_date").when(~is_finite("aod_value"), "nonfinite_aod").otherwise(site_fault)
         rejected = cells.where(missing_to_null("aod_value").isNotNull() & reason.isNotNull())
         return rejected.select("src_row", "wavelength_nm", "site_name", "date_text", reason.alias("reason"))
 
@@ -147,6 +147,10 @@ class StarBuilder:
         spark = self._members.sparkSession
         run_concurrently(spark, lambda: self._sites, lambda: self.dim_date, lambda: self.dim_wavelength)
 
+    @cached_property
+    def _countries(self) -> CountryMap | None:
+        return None if self._shapes is None else CountryMap(self._shapes)
+
     @cached_property
     def _members(self) -> DataFrame:
         return dimension_members(self._source, _SITE, "src_row")
@@ -154,7 +158,7 @@ class StarBuilder:
     @cached_property
     def _sites(self) -> DataFrame:
         sites = self._members.groupBy(*_SITE).agg(F.min(F.struct("first_band", "src_row")).alias("first_reading"))
-        placed = keep_valid_positions(sites.withColumns({name: F.col(f"written_{name}") for name in POSITION}))
+        placed = keep_valid_positions(sites.withColumns({name: finite_or_null(f"written_{name}") for name in _PLACE}))
         return materialize(number_rows(placed, ["first_reading"], "id_site").drop("first_reading"))
 
     @cached_property

@@ -76,6 +76,19 @@ SELECT country, month(obs_date)::INT AS month, count(*) AS readings, avg((aod_va
 FROM at_500 GROUP BY ALL"""
 
 
+def aod_by_water_vapour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How AOD at 500 nm changes with precipitable water, per continent and particle type."""
+    return analysis.aod_by_water_vapour(staged_star(spark, data_dir))
+
+
+AOD_BY_WATER_VAPOUR_SQL = f"""WITH {sql.FACTS}
+SELECT continent, {sql.particle("angstrom_exponent")} AS particle_type,
+    least(floor(precipitable_water / 0.5) * 0.5, 6) AS water_from_cm,
+    count(DISTINCT id_site) AS sites, count(*) AS readings, avg(aod_value) AS avg_aod
+FROM at_500 WHERE isfinite(angstrom_exponent) AND isfinite(precipitable_water) AND precipitable_water >= 0
+GROUP BY ALL"""
+
+
 def haziest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sites with the highest mean AOD at 500 nm in each continent and year."""
     return analysis.haziest_sites(staged_star(spark, data_dir))

@@ -3,14 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazemart.plans import maps, network
-from hazemart.plans.countries import CountryMap, site_points
+from hazemart.plans.countries import declared_countries, prepare_to_locate, site_points
 from hazemart.queries import sql_parts as sql
 from hazemart.scratch import scratch_path
 from hazemart.sources.boundaries import polygons_of, shapes_without_geometry
-from hazemart.sources.tables import country_shapes, daily_obs
+from hazemart.sources.tables import country_shapes, daily_obs, staged_star
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +22,7 @@ _POINT = "first_row, site_name, lat AS latitude, lon AS longitude"
 def boundary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country boundaries as one row per polygon; a warning names the shapes without usable geometry."""
     shapes = country_shapes(spark, data_dir)
-    for shape in shapes_without_geometry(shapes).orderBy(F.col("shape_id")).toLocalIterator():
+    for shape in shapes_without_geometry(shapes).orderBy("shape_id").toLocalIterator():
         log.warning("Shape %d (%s) has no usable geometry", shape.shape_id, shape.admin_name)
     return polygons_of(shapes)
 
@@ -37,7 +36,8 @@ FROM polygons WHERE len(rings) > 0"""
 
 def sites_within_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site position with every country whose interior holds it."""
-    return CountryMap(country_shapes(spark, data_dir)).interiors(site_points(daily_obs(spark, data_dir)))
+    points, countries = prepare_to_locate(site_points(daily_obs(spark, data_dir)), country_shapes(spark, data_dir))
+    return countries.interiors(points)
 
 
 SITES_WITHIN_COUNTRY_SQL = f"""WITH {_POINTS}
@@ -47,7 +47,8 @@ FROM points LEFT JOIN (FROM holders WHERE NOT on_boundary) USING (lat, lon)"""
 
 def sites_boundary_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """One country per site position, falling back to boundaries for sites exactly on a coast or border."""
-    return CountryMap(country_shapes(spark, data_dir)).locate(site_points(daily_obs(spark, data_dir)))
+    points, countries = prepare_to_locate(site_points(daily_obs(spark, data_dir)), country_shapes(spark, data_dir))
+    return countries.locate(points)
 
 
 SITES_BOUNDARY_FALLBACK_SQL = f"""WITH {_POINTS}
@@ -58,7 +59,8 @@ FROM points LEFT JOIN places USING (lat, lon)"""
 
 def offshore_nearest_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest country for the coastal, lake and ocean sites that no country holds."""
-    return CountryMap(country_shapes(spark, data_dir)).nearest_to_offshore(site_points(daily_obs(spark, data_dir)))
+    points, countries = prepare_to_locate(site_points(daily_obs(spark, data_dir)), country_shapes(spark, data_dir))
+    return countries.nearest_to_offshore(points)
 
 
 OFFSHORE_NEAREST_COUNTRY_SQL = f"""WITH {_POINTS},
@@ -75,6 +77,20 @@ SELECT * EXCLUDE (shape_id, distance) FROM shapes
 QUALIFY row_number() OVER (PARTITION BY first_row ORDER BY distance - distance_deg > 1e-9, country, shape_id) = 1"""
 
 
+def declared_country_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each staged site lies in the country it declares, on which every regional report depends."""
+    return declared_countries(staged_star(spark, data_dir).dim_site, country_shapes(spark, data_dir))
+
+
+DECLARED_COUNTRY_AUDIT_SQL = f"""WITH
+sites AS {sql.parsed("(SELECT *, '' AS date_text FROM staged_sites)")}, {sql.located("sites WHERE on_globe")}
+SELECT id_site, s.country AS declared_country, p.country AS located_country,
+    CASE WHEN NOT on_globe THEN 'no_position' WHEN p.country IS NULL THEN 'offshore'
+        WHEN s.country IS NULL THEN 'undeclared' WHEN s.country = p.country THEN 'agrees'
+        WHEN lower(s.country) = lower(p.country) THEN 'other_spelling' ELSE 'differs' END AS verdict
+FROM sites s LEFT JOIN places p USING (lat, lon)"""
+
+
 def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's three nearest neighbours, to find stand-ins and isolated sites."""
     return network.nearest_sites(daily_obs(spark, data_dir))

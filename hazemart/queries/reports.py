@@ -7,14 +7,15 @@ from hazemart.queries import sql_parts as sql
 from hazemart.scratch import scratch_path
 from hazemart.sources.tables import staged_star
 
+# The site dimension grows with the facts, so the facts are summed per site before they are joined to it.
 AOD_BY_COUNTRY_YEAR_AND_BAND = """
-SELECT s.country, d.year, w.spectral_band, count(*) AS readings, avg(f.aod_value) AS avg_aod,
-    max(f.aod_value) AS max_aod
-FROM fact_aod f
-JOIN dim_date d USING (id_date)
-JOIN dim_wavelength w USING (id_wavelength)
-JOIN dim_site s USING (id_site)
-WHERE abs(f.aod_value) < double('Infinity') AND d.obs_date IS NOT NULL AND w.spectral_band IS NOT NULL
+WITH per_site AS (
+    SELECT id_site, year, spectral_band, count(*) AS n, sum(aod_value) AS total, max(aod_value) AS highest
+    FROM fact_aod JOIN dim_date USING (id_date) JOIN dim_wavelength USING (id_wavelength)
+    WHERE abs(aod_value) < double('Infinity') AND year IS NOT NULL AND spectral_band IS NOT NULL
+    GROUP BY ALL)
+SELECT country, year, spectral_band, sum(n) AS readings, sum(total) / sum(n) AS avg_aod, max(highest) AS max_aod
+FROM per_site JOIN dim_site USING (id_site)
 GROUP BY ALL"""
 
 

@@ -158,6 +158,25 @@ FROM (SELECT unnest({list(sql.OBS_NM)})::DOUBLE AS wavelength_nm) LEFT JOIN judg
 GROUP BY ALL"""
 
 
+def site_match_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facts matching sites by name alone adds per year, and how far that moves the yearly mean AOD."""
+    return etl.site_match_effect(daily_obs(spark, data_dir))
+
+
+SITE_MATCH_EFFECT_SQL = f"""WITH {sql.READINGS},
+dates AS ({BUILD_DIM_DATE_SQL}),
+loads AS (
+    SELECT 'name' AS site_match, year, aod_value FROM ({BUILD_FACT_AOD_SQL}) JOIN dates USING (id_date)
+    UNION ALL SELECT 'full', year, aod_value FROM ({BUILD_FACT_BY_FULL_SITE_SQL}) JOIN dates USING (id_date)
+    UNION ALL SELECT NULL, year(obs_date)::INT, aod_value FROM readings)
+SELECT year, count(*) FILTER (site_match IS NULL) AS readings,
+    count(*) FILTER (site_match = 'name') AS facts_by_name,
+    avg(aod_value) FILTER (site_match = 'name') AS avg_aod_by_name,
+    count(*) FILTER (site_match = 'full') AS facts_in_full,
+    avg(aod_value) FILTER (site_match = 'full') AS avg_aod_in_full
+FROM loads GROUP BY year"""
+
+
 def etl_to_continent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw table to how AOD evolves by continent, year, spectral band and particle type."""
     return maps.continent_trend(daily_obs(spark, data_dir), country_shapes(spark, data_dir))

@@ -54,9 +54,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and return them as a Parquet table of ``spark`` (by default their own session).
 
     This cuts the lineage, survives lost executors, lets later passes read only the columns they need
-    and gives the planner the table's real size.
+    and gives the planner the table's real size. Without dictionary encoding the table is quicker to write and
+    read, and its size on disk is closer to its size in memory, which is what a broadcast is judged by.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, ten times slower. Tables with very many bands reach this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default cache holds, so each rerun would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every message id, which should not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

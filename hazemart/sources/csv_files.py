@@ -18,13 +18,18 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # With a null marker that never occurs, a bare empty field is still null but a quoted one is empty text.
 _VERBATIM = {"multiLine": True, "lineSep": "\n", "nullValue": "\0\0", "mode": "FAILFAST"}
 
+# Exported text may hold line breaks, so one task reads a whole file. This many rows are about 100 MB.
+ROWS_PER_FILE = 250_000
+
 _TEXT_COLUMNS = ("site_name", "date_text", "time_text", "quality_level", "remarks")
 
 
-def write_observation_csv(observations: DataFrame, path: str, network: str = DEFAULT_NETWORK) -> None:
+def write_observation_csv(
+    observations: DataFrame, path: str, network: str = DEFAULT_NETWORK, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Export a wide table under the file headers, into a new folder. A ``verbatim`` read restores it."""
     headed = observations.toDF(*[header_of(name, network) for name in observations.columns])
-    headed.write.options(**_DIALECT).csv(path)
+    headed.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_observation_csv(

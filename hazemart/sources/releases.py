@@ -18,7 +18,7 @@ from hazemart.concurrency import map_concurrently
 from hazemart.files import Location
 
 
-class _Released:
+class ReleasedFolder:
     """A folder with release files numbered from 1. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,6 +28,18 @@ class _Released:
     def exists(self) -> bool:
         return not self._is_absent(1)
 
+    def superseded(self) -> list[str]:
+        """The folders that the current release does not use: old revisions, and those of unfinished writes.
+
+        Whoever runs the storage may expire them once no job is writing and no reader still has them open.
+        """
+        folders = {f"{self.root}/{name}" for name in Location(self.spark, self.root).names()}
+        in_use = set(map(self._folder, self._current()["revisions"]))
+        return sorted(folder for folder in folders - in_use if folder.startswith(self._folder("")))
+
+    def _folder(self, revision: str) -> str:
+        return f"{self.root}/revision={revision}"
+
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/releases/{number:010d}.json")
 
@@ -53,16 +65,16 @@ class _Released:
         self._release_file(number).create_text(json.dumps({"number": number, **content}))
 
 
-class TableSet(_Released):
+class TableSet(ReleasedFolder):
     """Named tables that are replaced together: a reader sees all the old ones or all the new ones."""
 
     def publish(self, *steps: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace all tables and return them as stored. Steps run in order, a step's tables at once."""
-        previous, revision = self._latest(), uuid.uuid4().hex
+        previous, revision = self._latest(), _new_revision()
 
         def write(table: tuple[str, DataFrame]) -> None:
             name, rows = table
-            rows.write.parquet(f"{self.root}/{name}/{revision}")
+            rows.write.parquet(f"{self._folder(revision)}/{name}")
 
         for step in steps:
             map_concurrently(self.spark, write, step.items())
@@ -79,7 +91,7 @@ class TableSet(_Released):
         release = self._current()
         return {
             name: self.spark.read.schema(StructType.fromJson(schema)).parquet(
-                *[f"{self.root}/{name}/{revision}" for revision in release["revisions"]]
+                *[f"{self._folder(revision)}/{name}" for revision in release["revisions"]]
             )
             for name, schema in release["schemas"].items()
         }
@@ -90,7 +102,7 @@ def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     return TableSet(rows.sparkSession, root).publish({name: rows})[name]
 
 
-class PartitionedTable(_Released):
+class PartitionedTable(ReleasedFolder):
     """A table whose partitions, the values of a non-null integer column, can be replaced one by one.
 
     The partitions should be few, such as years or months. Without ``subfolders``, those written together
@@ -106,23 +118,20 @@ class PartitionedTable(_Released):
         """All rows. A filter on the partition column skips the other partitions' files."""
         release = self._current()
         partition, revision = F.col(self.partition), F.col("revision")
-        owned: dict[str, list[int]] = {}
-        for value, owner in release["replaced"].items():
-            owned.setdefault(owner, []).append(int(value))
-        current = F.when(revision == release["base"], ~partition.isin([*map(int, release["replaced"])]))
-        for owner, values in owned.items():
-            current = current.when(revision == owner, partition.isin(values))
+        current = F.when(revision == release["revisions"][0], ~partition.isin([*map(int, release["replaced"])]))
+        for name in release["revisions"][1:]:
+            owned = [int(value) for value, owner in release["replaced"].items() if owner == name]
+            current = current.when(revision == name, partition.isin(owned))
 
         schema = StructType.fromJson(release["schema"])
-        reader = self.spark.read.schema(StructType([*schema]).add("revision", "string"))
-        folders = [self._folder(name) for name in (release["base"], *owned)]
-        return reader.option("basePath", self.root).parquet(*folders).where(current).select(schema.names)
+        reader = self.spark.read.schema(StructType([*schema]).add("revision", "string")).option("basePath", self.root)
+        return reader.parquet(*map(self._folder, release["revisions"])).where(current).select(schema.names)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table."""
         previous = self._latest()
-        base = self._write(rows)
-        self._release(previous, base=base, replaced={}, schema=rows.schema.jsonValue(), batch_id=batch_id)
+        revisions = [self._write(rows)]
+        self._release(previous, revisions=revisions, replaced={}, schema=rows.schema.jsonValue(), batch_id=batch_id)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of these partitions; one that gets no row is gone afterwards.
@@ -130,10 +139,11 @@ class PartitionedTable(_Released):
         ``rows`` may bring new columns, which read as null in the other partitions.
         """
         previous = self._current()
-        revision = self._write(rows)
-        replaced = previous["replaced"] | {str(value): revision for value in partitions}
+        replaced = previous["replaced"] | dict.fromkeys(map(str, partitions), self._write(rows))
+        # The first revision holds every partition that has not been replaced since.
+        revisions = [previous["revisions"][0], *sorted(set(replaced.values()))]
         schema = rows.schema.jsonValue()
-        self._release(previous, base=previous["base"], replaced=replaced, schema=schema, batch_id=batch_id)
+        self._release(previous, revisions=revisions, replaced=replaced, schema=schema, batch_id=batch_id)
 
     def merge(
         self,
@@ -161,12 +171,13 @@ class PartitionedTable(_Released):
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
 
-    def _folder(self, revision: str) -> str:
-        return f"{self.root}/revision={revision}"
-
     def _write(self, rows: DataFrame) -> str:
         """Write a new revision. Rebalancing gives a small partition one file and splits a large one."""
-        revision = f"r{uuid.uuid4().hex}"
+        revision = _new_revision()
         writer = rows.hint("rebalance", self.partition).write
         (writer.partitionBy(self.partition) if self.subfolders else writer).parquet(self._folder(revision))
         return revision
+
+
+def _new_revision() -> str:
+    return f"r{uuid.uuid4().hex}"

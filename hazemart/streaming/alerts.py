@@ -32,15 +32,13 @@ class ExtremeAlerts(FeedJob):
         self._fences = materialize(boxes.select("site_name", box_fences()[1].alias("fence")))
 
     def appended(self, messages):
-        readings = upserts(messages).where(is_usable(STANDARD_BAND))
-        judged = lookup(readings, self._fences, ["site_name"], "left", traffic=self._history).select(
-            "message_id",
-            "site_name",
-            STANDARD_BAND,
+        readings = upserts(messages).where(is_usable(STANDARD_BAND)).select("message_id", "site_name", STANDARD_BAND)
+        judged = lookup(once_each(readings), self._fences, ["site_name"], "left", traffic=self._history).select(
+            *readings.columns,
             F.coalesce("fence", F.lit(HEAVY_ABOVE_AOD)).alias("threshold"),
             F.when(F.col("fence").isNull(), "default").otherwise("site").alias("basis"),
         )
-        return {"alerts": once_each(judged.where(F.col(STANDARD_BAND) - F.col("threshold") > FENCE_SLACK))}
+        return {"alerts": judged.where(F.col(STANDARD_BAND) - F.col("threshold") > FENCE_SLACK)}
 
     def read(self) -> DataFrame:
         return self.read_appended("alerts")

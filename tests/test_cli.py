@@ -31,6 +31,7 @@ def test_etl_then_reports_and_sql(run, odd_dir):
 def test_profile_and_deliveries(run):
     assert "sentinel_count" in run("profile @/in/daily.csv --network EXAMPLE --output @/profile")
     assert "readings: 8" in run("deliveries @/in --network EXAMPLE --output @/readings")
+    assert run("superseded @/readings") == ""
 
 
 def test_convert_then_query_merge_and_stream(run, spark, tmp_path):

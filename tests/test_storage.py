@@ -45,6 +45,9 @@ def test_partitions_are_replaced_emptied_and_widened_without_touching_the_others
     table.replace([2004], wider.limit(0))
     assert rows_of(table.read()) == [(2001, 1, None), (2002, 20, "a")]
     assert rows_of(old_reader) == [(2001, 1), (2002, 2), (2003, 3)]
+    assert table.superseded() == []
+    table.replace([2002, 2003], wider.limit(0))
+    assert [spark.read.parquet(folder).count() for folder in table.superseded()] == [2]
 
 
 def test_a_filter_on_the_partition_prunes_folders(spark, tmp_path):

@@ -1,4 +1,7 @@
-"""The band columns of a wide table, ``aod_<n>nm``: finding them, unpivoting them and fitting their slope."""
+"""The band columns of a wide table, ``aod_<n>nm``: finding them, unpivoting them and fitting their slope.
+
+Expressions that repeat for every band are written as SQL text, which is one call into the JVM, not hundreds.
+"""
 
 import math
 import re
@@ -11,10 +14,6 @@ from hazemart.functions.values import MISSING_CODE, computed_once
 
 _BAND_NAME = re.compile(r"aod_([0-9]+)nm")
 
-# Tests that repeat for every band are SQL text, which costs one call into the JVM instead of hundreds.
-_IS_USABLE = f"({{0}} != {MISSING_CODE} AND abs({{0}}) < double('inf'))".format
-_IS_POSITIVE = "({0} > 0 AND {0} < double('inf'))".format
-
 
 def find_bands(rows: DataFrame) -> dict[str, int]:
     """Each band column with its wavelength in nanometres, in table order. There must be at least one."""
@@ -26,12 +25,12 @@ def find_bands(rows: DataFrame) -> dict[str, int]:
 
 def clear_unusable_bands(rows: DataFrame) -> DataFrame:
     """Turn every band cell that is not finite, or is the missing code, into null."""
-    return rows.withColumns({band: F.expr(f"if({_IS_USABLE(band)}, {band}, NULL)") for band in find_bands(rows)})
+    return rows.withColumns({band: F.expr(f"if({_is_usable(band)}, {band}, NULL)") for band in find_bands(rows)})
 
 
 def band_pattern(rows: DataFrame) -> Column:
     """A text with one digit per band, in table order: 1 where the row's cell is usable, else 0."""
-    digits = [f"if({_IS_USABLE(band)}, '1', '0')" for band in find_bands(rows)]
+    digits = [f"if({_is_usable(band)}, '1', '0')" for band in find_bands(rows)]
     return F.expr(f"concat({', '.join(digits)})")
 
 
@@ -44,7 +43,7 @@ def wavelengths_in(patterns: DataFrame, bands: Mapping[str, int]) -> DataFrame:
 
 def first_positive(bands: Mapping[str, int]) -> Column:
     """The wavelength ``nm`` and value ``aod`` of a row's first finite, positive cell among ``bands``."""
-    cells = [f"if({_IS_POSITIVE(band)}, struct({nm} AS nm, {band} AS aod), NULL), " for band, nm in bands.items()]
+    cells = [f"if({_is_positive(band)}, struct({nm} AS nm, {band} AS aod), NULL), " for band, nm in bands.items()]
     return F.expr(f"coalesce({''.join(cells)}CAST(NULL AS struct<nm: int, aod: double>))")
 
 
@@ -74,8 +73,7 @@ def with_fitted_exponent(rows: DataFrame, bands: Mapping[str, int], exponent: st
         return rows.withColumns({exponent: F.lit(None).cast("double"), count: F.lit(0)})
     centre = sum(map(math.log, bands.values())) / len(bands)
     offsets = {f"_ln_{band}": math.log(wavelength) - centre for band, wavelength in bands.items()}
-
-    rows = rows.withColumns({f"_ln_{band}": F.expr(f"if({_IS_POSITIVE(band)}, ln({band}), NULL)") for band in bands})
+    rows = rows.withColumns({f"_ln_{band}": F.expr(f"if({_is_positive(band)}, ln({band}), NULL)") for band in bands})
     sums = {count: "1", "_x": "{x}", "_y": "{y}", "_xx": "{x} * {x}", "_xy": "{x} * {y}"}
     for name, term in sums.items():
         terms = (f"nvl2({y}, {term.format(x=f'({x!r}D)', y=y)}, 0)" for y, x in offsets.items())
@@ -83,3 +81,11 @@ def with_fitted_exponent(rows: DataFrame, bands: Mapping[str, int], exponent: st
     n, x, y, xx, xy = map(F.col, sums)
     fitted = F.when(n >= 2, F.try_divide(x * y - n * xy, n * xx - x * x))
     return rows.withColumn(exponent, fitted).drop(*offsets, *sums.keys() - {count})
+
+
+def _is_usable(band: str) -> str:
+    return f"({band} != {MISSING_CODE} AND abs({band}) < double('inf'))"
+
+
+def _is_positive(band: str) -> str:
+    return f"({band} > 0 AND {band} < double('inf'))"

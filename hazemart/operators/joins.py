@@ -55,6 +55,14 @@ def lookup(
     return _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
+def rereadable(joined: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows that were looked up in ``table``, ready for several passes.
+
+    A broadcast join is cheaper to repeat than to store, and a shuffled one is not.
+    """
+    return joined if fits_broadcast(table) else materialize(joined)
+
+
 def _salts_of_hot_slots(slots: DataFrame) -> DataFrame:
     """The slots that hold more than one task's share of the rows, with the number of shares they hold."""
     tasks = min(int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLOTS // 8)

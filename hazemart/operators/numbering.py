@@ -1,6 +1,8 @@
 """Dense, repeatable numbers in a given order, without sending the rows through one task."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,16 +27,14 @@ def total_before(
             {"_range": F.spark_partition_id(), "_weight": weight.cast("bigint")}
         )
     )
-
-    def earlier(group: Sequence[str], by: Sequence[Column | str]) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("_weight").over(so_far) - F.col("_weight")
-
     piece = ["_range", *within]
-    totals = ranged.groupBy(piece).agg(F.sum("_weight").alias("_weight"))
-    shifts = totals.select(*piece, earlier(within, ["_range"]).alias("_shift"))
-    shifted = ranged.withColumn("_local", earlier(piece, order)).join(shifts, piece)
-    return shifted.select(*rows.columns, (F.col("_shift") + F.col("_local")).alias(name))
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranged.withColumn(name, F.sum("_weight").over(so_far) - F.col("_weight"))
+    if carries := _carried_into_ranges(ranged, within):
+        carried = rows.sparkSession.createDataFrame(carries, ranged.select(piece).schema.add("_carried", "long"))
+        totals = totals.join(F.broadcast(carried), piece, "left")
+        totals = totals.withColumn(name, F.col(name) + F.zeroifnull("_carried"))
+    return totals.select(*rows.columns, name)
 
 
 def number_rows(
@@ -81,8 +81,22 @@ def number_cells(
 def number_small_domain(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Number the distinct non-null values of a column 1..N, ascending.
 
-    One task numbers the distinct values, so this is only for domains that do not grow with the data, such
-    as calendar days or a header's wavelengths.
+    The distinct values are sorted in one array, so this is only for domains that do not grow with the data,
+    such as calendar days or a header's wavelengths.
+    """
+    domain = rows.select(value).distinct().agg(F.sort_array(F.collect_list(value)).alias("domain"))
+    return domain.select(F.posexplode("domain").alias(name, value)).withColumn(name, F.col(name) + 1)
+
+
+def _carried_into_ranges(ranged: DataFrame, within: Sequence[str]) -> list[tuple]:
+    """``(range, *group, weight)``: what the group that may continue into a range weighs in the earlier ones.
+
+    Only a range's last group can continue, so there is one entry per range, however many groups there are.
     """
-    values = rows.select(value).where(F.col(value).isNotNull()).distinct()
-    return values.select(F.row_number().over(Window.orderBy(value)).alias(name), value)
+    pieces = ranged.groupBy("_range", *within).agg(F.sum("_weight").alias("_weight"))
+    last_pieces = sorted(pieces.groupBy("_range").agg(F.max(F.struct(*within, "_weight"))).collect())
+    weights, carries = Counter(), []
+    for (_, (*group, weight)), (next_range, _) in pairwise(last_pieces):
+        weights[tuple(group)] += weight
+        carries.append((next_range, *group, weights[tuple(group)]))
+    return carries

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazemart.functions.labels import CLEAR_BELOW_AOD, HEAVY_ABOVE_AOD, PARTICLE_TYPES, particle_type
 from hazemart.functions.values import is_finite
-from hazemart.operators.joins import lookup
+from hazemart.operators.moments import partial_moments, pool_moments, pooled_correlation
 from hazemart.operators.quantiles import exact_quantiles
 from hazemart.operators.ranking import contenders, keep_lowest, rank_lowest
 from hazemart.plans.facts import dated_at, measured, spectral, with_date, with_site, with_wavelength
@@ -54,40 +54,18 @@ def spectra_by_particle_type(star: Star) -> DataFrame:
 
 
 def load_size_correlation(star: Star) -> DataFrame:
-    """Per continent and sensitivity class, how AOD correlates with the exponent, and its mean under heavy load.
-
-    Moments are taken per site and then pooled about the group's mean, which is as exact as a single pass.
-    """
-    aod, exponent = F.col("aod_value"), F.col("angstrom_exponent")
-    heavy_exponent = F.when(aod > HEAVY_ABOVE_AOD, exponent)
-    per_axis = {"{0}": F.avg, "{0}{0}": F.var_pop, "min_{0}": F.min, "max_{0}": F.max}
-    moments = spectral(star).groupBy("id_site", "sensitive_aerosol")
-    moments = moments.agg(
-        F.count("*").alias("n"),
-        *[statistic(aod).alias(name.format("x")) for name, statistic in per_axis.items()],
-        *[statistic(exponent).alias(name.format("y")) for name, statistic in per_axis.items()],
-        F.covar_pop(aod, exponent).alias("xy"),
+    """Per continent and sensitivity class, how AOD correlates with the exponent, and its mean under heavy load."""
+    heavy_exponent = F.when(F.col("aod_value") > HEAVY_ABOVE_AOD, F.col("angstrom_exponent"))
+    per_site = spectral(star).groupBy("id_site", "sensitive_aerosol")
+    per_site = per_site.agg(
+        *partial_moments("aod_value", "angstrom_exponent"),
         F.count(heavy_exponent).alias("heavy_n"),
         F.sum(heavy_exponent).alias("heavy_total"),
     )
-    group = ["continent", "sensitive_aerosol"]
-    sites = materialize(with_site(star, moments).select("continent", *moments.columns))
-
-    def pooled(value: Column) -> Column:
-        return F.sum(F.col("n") * value) / F.sum("n")
-
-    def covariance(a: str, b: str) -> Column:
-        return pooled(F.col(a + b) + (F.col(a) - F.col(f"mean_{a}")) * (F.col(b) - F.col(f"mean_{b}")))
-
-    def varies(axis: str) -> Column:
-        return F.min(f"min_{axis}") < F.max(f"max_{axis}")
-
-    means = sites.groupBy(group).agg(*[pooled(F.col(axis)).alias(f"mean_{axis}") for axis in "xy"])
-    pearson = F.try_divide(covariance("x", "y"), F.sqrt(covariance("x", "x")) * F.sqrt(covariance("y", "y")))
-    groups = lookup(sites, materialize(means), group, null_safe=True).groupBy(group)
-    return groups.agg(
+    sites = with_site(star, per_site).select("continent", *per_site.columns)
+    return pool_moments(sites, ["continent", "sensitive_aerosol"]).agg(
         F.sum("n").alias("readings"),
-        F.when(varies("x") & varies("y"), pearson).alias("correlation"),
+        pooled_correlation().alias("correlation"),
         F.try_divide(F.sum("heavy_total"), F.sum("heavy_n")).alias("heavy_mean_exponent"),
     )
 

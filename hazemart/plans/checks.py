@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemart.concurrency import map_concurrently
 from hazemart.functions.values import is_finite
 from hazemart.operators.joins import lookup
-from hazemart.schema import DIMENSIONS, FACT_AOD, TABLES, Star, Table
+from hazemart.schema import DIMENSIONS, FACT_AOD, FOREIGN_KEYS, TABLES, Star, Table
+from hazemart.scratch import materialize
 
 
 class RuleViolation(ValueError):
@@ -65,37 +67,48 @@ def repeated_keys(star: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
     return reduce(DataFrame.union, counts).where(F.col("occurrences") > 1)
 
 
-def with_parent_flags(star: Star, facts: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """``facts`` joined to their dimensions, and for each foreign key the test that it matches no row."""
-    orphaned = {}
-    for field in FACT_AOD.fields:
-        if field.parent:
-            flag = f"_has_{field.parent}"
-            parents = star.rows(field.parent).select(field.name, F.lit(True).alias(flag)).distinct()
-            facts = lookup(facts, parents, [field.name], "left", traffic=star.fact_aod)
-            orphaned[field.name] = F.col(field.name).isNotNull() & F.col(flag).isNull()
-    return facts, orphaned
+def unknown_ids(star: Star, key: str) -> DataFrame:
+    """The distinct non-null values of one foreign key that its dimension lacks."""
+    return star.fact_aod.select(key).dropna().distinct().join(star.rows(FOREIGN_KEYS[key]), key, "anti")
+
+
+def with_unknown_ids(star: Star, facts: DataFrame) -> DataFrame:
+    """Add ``unknown_<key>`` for each foreign key: the fact's id where the dimension lacks it, else null.
+
+    The site dimension outgrows a broadcast long before the list of unknown ids does, so the facts are
+    joined to that list.
+    """
+
+    def listed(key: str) -> DataFrame:
+        return materialize(unknown_ids(star, key).withColumn(f"unknown_{key}", F.col(key)))
+
+    for key, ids in zip(FOREIGN_KEYS, map_concurrently(facts.sparkSession, listed, FOREIGN_KEYS)):
+        facts = lookup(facts, ids, [key], "left", traffic=star.fact_aod)
+    return facts
 
 
 def missing_parents(star: Star) -> DataFrame:
     """One row per fact and non-null dimension id that its dimension lacks, with the fact's copies."""
-    facts, orphaned = with_parent_flags(star, star.fact_aod)
-    missing = facts.select("fact_id", *[F.when(test, F.col(key)).alias(key) for key, test in orphaned.items()])
-    findings = missing.unpivot("fact_id", list(orphaned), "column_name", "missing_id").dropna(subset="missing_id")
+    unknown = [F.col(f"unknown_{key}").alias(key) for key in FOREIGN_KEYS]
+    facts = with_unknown_ids(star, star.fact_aod).select("fact_id", *unknown)
+    findings = facts.unpivot("fact_id", list(FOREIGN_KEYS), "column_name", "missing_id").dropna(subset="missing_id")
     return findings.groupBy(findings.columns).agg(F.count("*").alias("occurrences"))
 
 
 def validate(star: Star) -> None:
-    """Raise ``RuleViolation``, naming each broken rule, unless the star keeps them all."""
+    """Raise ``RuleViolation``, naming each broken rule, unless the star keeps them all. No fact is shuffled."""
+
+    def of_facts(findings: DataFrame, column_name: str, rule: str) -> DataFrame:
+        return findings.select(*map(F.lit, (FACT_AOD.name, column_name, rule)))
+
     place = ["table_name", "column_name"]
-    findings = (
-        broken_columns(star)
-        .select(*place, "rule")
-        .union(repeated_keys(star, DIMENSIONS).select(*place, F.lit("unique")))
-        .union(_words_with_repeats(star.fact_aod).select(*map(F.lit, (FACT_AOD.name, FACT_AOD.key, "unique"))))
-        .union(missing_parents(star).select(F.lit(FACT_AOD.name), "column_name", F.lit("foreign_key")))
-    )
-    broken_rules = sorted(findings.groupBy(*place, "rule").count().collect())
+    findings = [
+        broken_columns(star).select(*place, "rule"),
+        repeated_keys(star, DIMENSIONS).select(*place, F.lit("unique")),
+        of_facts(_words_with_repeats(star.fact_aod), FACT_AOD.key, "unique"),
+        *[of_facts(unknown_ids(star, key), key, "foreign_key") for key in FOREIGN_KEYS],
+    ]
+    broken_rules = sorted(reduce(DataFrame.union, findings).groupBy(*place, "rule").count().collect())
     if broken_rules:
         listed = ", ".join(f"{table}.{name} {rule} ({count}x)" for table, name, rule, count in broken_rules)
         raise RuleViolation(f"The star breaks rules of the warehouse: {listed}")

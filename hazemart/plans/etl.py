@@ -50,11 +50,10 @@ def run_etl(settings: EtlSettings) -> LoadResult:
     """Read the CSV, build and check the star, and replace the warehouse and the quarantine."""
     spark = settings.target.spark
     with scratch_scope(spark):
-        raw = read_observation_csv(spark, settings.source, settings.network, settings.verbatim)
-        parsed_once = materialize(source_columns(raw))
-        log.info("Read %d rows from %s", parsed_once.count(), settings.source)
+        raw = read_observation_csv(spark, settings.source, settings.network, settings.verbatim, select=source_columns)
+        log.info("Read %d rows from %s", raw.count(), settings.source)
         shapes = read_shapes(spark, settings.boundaries) if settings.boundaries else None
-        return load(StarBuilder(parsed_once, shapes, settings.site_match), settings.target, settings.quarantine_dir)
+        return load(StarBuilder(raw, shapes, settings.site_match), settings.target, settings.quarantine_dir)
 
 
 def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str) -> LoadResult:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from hazemart.concurrency import run_concurrently
 from hazemart.functions.dates import calendar_fields
-from hazemart.functions.geometry import POSITION
+from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
 from hazemart.functions.labels import wavelength_labels
 from hazemart.functions.values import finite_or_null, is_finite, missing_to_null
 from hazemart.operators.bands import band_wavelength, clear_unusable_bands, find_bands, unpivot_bands, wavelengths_in
-from hazemart.operators.cleaning import fill_absent_columns, keep_valid_positions, require_columns
-from hazemart.operators.joins import lookup
+from hazemart.operators.cleaning import fill_absent_columns, keep_valid_positions, require_columns, select_present
+from hazemart.operators.joins import lookup, rereadable
 from hazemart.operators.numbering import number_cells, number_rows, number_small_domain
 from hazemart.plans.countries import CountryMap
 from hazemart.plans.observations import (
@@ -46,9 +46,9 @@ SITE_MATCHES = {"name": _SITE[:1], "full": _SITE}
 
 def source_columns(raw: DataFrame) -> DataFrame:
     """The columns that the star is built from. Fails by name if a required one, or every band, is absent."""
-    require_columns(raw, ["src_row", *REQUIRED_COLUMNS])
-    complete = fill_absent_columns(raw, OPTIONAL_COLUMNS, "double")
-    return complete.select("src_row", *REQUIRED_COLUMNS, *OPTIONAL_COLUMNS, *find_bands(raw))
+    require_columns(raw, REQUIRED_COLUMNS)
+    needed = select_present(raw, ["src_row", *REQUIRED_COLUMNS, *OPTIONAL_COLUMNS, *find_bands(raw)])
+    return fill_absent_columns(needed, OPTIONAL_COLUMNS, "double")
 
 
 def wavelength_dimension(readings: DataFrame, bands: Mapping[str, int]) -> DataFrame:
@@ -63,7 +63,7 @@ def date_dimension(readings: DataFrame) -> DataFrame:
 
 
 class StarBuilder:
-    """Builds each table of the star when it is first asked for, and shares the work between them.
+    """Scans the source once to number the three dimensions; countries and facts follow when asked for.
 
     Without ``shapes``, sites get no country or continent. With ``site_match="name"`` a reading belongs to
     every site of its name, so a name with three positions triples its readings; with ``"full"`` it belongs
@@ -73,29 +73,31 @@ class StarBuilder:
     def __init__(self, raw: DataFrame, shapes: DataFrame | None = None, site_match: str = "name"):
         if site_match not in SITE_MATCHES:
             raise ValueError(f"site_match must be one of {', '.join(SITE_MATCHES)}, not {site_match!r}")
+        require_columns(raw, ["src_row"])
         self._spark = raw.sparkSession
         self._site_keys = SITE_MATCHES[site_match]
-        self._shapes = shapes
         self._bands = find_bands(raw)
-        written = {f"written_{name}": missing_to_null(name) for name in _PLACE}
-        self._source = source_columns(raw).withColumns(written).drop(*_PLACE)
+        self._source = source_columns(raw).withColumns({f"written_{name}": missing_to_null(name) for name in _PLACE})
 
-    @cached_property
-    def dim_wavelength(self) -> DataFrame:
-        return materialize(wavelength_dimension(self._members, self._bands))
-
-    @cached_property
-    def dim_date(self) -> DataFrame:
-        return materialize(date_dimension(self._members))
+        members, self._countries = run_concurrently(
+            self._spark,
+            lambda: dimension_members(self._source, _SITE, "src_row"),
+            lambda: None if shapes is None else CountryMap(shapes),
+        )
+        self.dim_wavelength, self.dim_date, self._sites = run_concurrently(
+            self._spark,
+            lambda: materialize(wavelength_dimension(members, self._bands)),
+            lambda: materialize(date_dimension(members)),
+            lambda: materialize(_numbered_sites(members)),
+        )
 
     @cached_property
     def dim_site(self) -> DataFrame:
         """The sites with a reading and a valid position, numbered by first reading, with their countries."""
-        if self._shapes is None:
-            log.warning("No boundaries were given, so geographic enrichment is skipped: sites get no country")
-            return fill_absent_columns(self._sites, ["country", "continent"], "string").select(DIM_SITE.columns)
-        countries, sites = run_concurrently(self._spark, lambda: self._countries, lambda: self._sites)
-        return materialize(countries.locate(sites).select(DIM_SITE.columns))
+        if self._countries:
+            return materialize(self._countries.locate(self._sites).select(DIM_SITE.columns))
+        log.warning("No boundaries were given, so geographic enrichment is skipped: sites get no country")
+        return fill_absent_columns(self._sites, ["country", "continent"], "string").select(DIM_SITE.columns)
 
     @property
     def fact_aod(self) -> DataFrame:
@@ -104,7 +106,6 @@ class StarBuilder:
 
     def star(self) -> Star:
         """All four tables. Sites are placed in countries while the facts are being numbered."""
-        run_concurrently(self._spark, self._build_keys, lambda: self._countries)
         sites, facts = run_concurrently(self._spark, lambda: self.dim_site, lambda: self.fact_aod)
         return Star(self.dim_wavelength, self.dim_date, sites, facts)
 
@@ -116,16 +117,24 @@ class StarBuilder:
         )
 
     def rejected_readings(self) -> DataFrame:
-        """Every measured cell that is in no fact of the storable star, with the first reason why."""
-        known = self._sites.select(*self._site_keys, F.lit(True).alias("has_site")).distinct()
-        rows = lookup(self._source, known, self._site_keys, "left", null_safe=True)
-        site_fault = F.when(F.col("has_site").isNull(), "invalid_site").when(_has_long_name(), "long_name")
-        is_undated = F.col("obs_date").isNull()
+        """Every measured cell that is in no fact of the storable star, with the first reason why.
+
+        A reading with a valid position of its own always has a site, so only the few suspect rows are
+        looked up and unpivoted.
+        """
+        is_undated, is_unplaced = F.col("obs_date").isNull(), ~is_on_globe(*unswapped(*POSITION))
         has_infinity = F.array_contains(F.array(*map(F.abs, self._bands)), math.inf)
-        suspects = with_obs_date(rows).where(is_undated | site_fault.isNotNull() | has_infinity)
+        suspects = with_obs_date(self._source).where(is_undated | is_unplaced | _has_long_name() | has_infinity)
+        known = self._sites.select(*self._site_keys, F.lit(True).alias("has_site")).distinct()
+        suspects = lookup(suspects, known, self._site_keys, "left", null_safe=True)
 
+        reason = (
+            F.when(is_undated, "bad_date")
+            .when(~is_finite("aod_value"), "nonfinite_aod")
+            .when(F.col("has_site").isNull(), "invalid_site")
+            .when(_has_long_name(), "long_name")
+        )
         cells = unpivot_bands(suspects, ["src_row", "site_name", "date_text", "obs_date", "has_site"])
-        reason = F.when(is_undated, "bad_date").when(~is_finite("aod_value"), "nonfinite_aod").otherwise(site_fault)
         rejected = cells.where(missing_to_null("aod_value").isNotNull() & reason.isNotNull())
         return rejected.select("src_row", "wavelength_nm", "site_name", "date_text", reason.alias("reason"))
 
@@ -139,31 +148,14 @@ class StarBuilder:
 
     def with_site_key(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``id_site`` that it matches, or keep it once with null."""
-        keys = self._sites.select(*self._site_keys, "id_site")
-        return lookup(rows, keys, self._site_keys, "left", null_safe=True, traffic=self._source)
+        return lookup(rows, self._site_ids, self._site_keys, "left", null_safe=True, traffic=self._source)
 
-    def _build_keys(self) -> None:
-        """Scan the source for the dimensions' members, then number all three kinds at once."""
-        spark = self._members.sparkSession
-        run_concurrently(spark, lambda: self._sites, lambda: self.dim_date, lambda: self.dim_wavelength)
-
-    @cached_property
-    def _countries(self) -> CountryMap | None:
-        return None if self._shapes is None else CountryMap(self._shapes)
-
-    @cached_property
-    def _members(self) -> DataFrame:
-        return dimension_members(self._source, _SITE, "src_row")
-
-    @cached_property
-    def _sites(self) -> DataFrame:
-        sites = self._members.groupBy(*_SITE).agg(F.min(F.struct("first_band", "src_row")).alias("first_reading"))
-        placed = keep_valid_positions(sites.withColumns({name: finite_or_null(f"written_{name}") for name in _PLACE}))
-        return materialize(number_rows(placed, ["first_reading"], "id_site").drop("first_reading"))
+    @property
+    def _site_ids(self) -> DataFrame:
+        return self._sites.select(*self._site_keys, "id_site")
 
     @cached_property
     def _facts(self) -> DataFrame:
-        self._build_keys()
         if self._site_keys == SITE_MATCHES["name"]:
             self._warn_about_shared_names()
         readings = dated(clear_unusable_bands(self._source))
@@ -177,7 +169,7 @@ class StarBuilder:
             *usable_columns(*DAY_MEASURES),
             *self._bands,
         )
-        cells = number_cells(wide, list(self._bands), "src_row", tie_break=["id_site"])
+        cells = number_cells(rereadable(wide, self._site_ids), list(self._bands), "src_row", tie_break=["id_site"])
         facts = cells.withColumnsRenamed({"cell_number": "fact_id", "cell_value": "aod_value"})
         wavelength = band_wavelength(self._bands, F.col("cell_position"))
         return self.with_wavelength_key(facts.withColumn("wavelength_nm", wavelength))
@@ -194,5 +186,12 @@ class StarBuilder:
             )
 
 
+def _numbered_sites(members: DataFrame) -> DataFrame:
+    """The sites with a valid position, by their written values and their repaired ones, with ``id_site``."""
+    sites = members.groupBy(*_SITE).agg(F.min(F.struct("first_band", "src_row")).alias("first_reading"))
+    placed = keep_valid_positions(sites.withColumns({name: finite_or_null(f"written_{name}") for name in _PLACE}))
+    return number_rows(placed, ["first_reading"], "id_site").drop("first_reading")
+
+
 def _has_long_name() -> Column:
     return (F.length("site_name") > MAX_SITE_NAME_LENGTH).eqNullSafe(True)

@@ -85,6 +85,7 @@ FACT_AOD = Table(
 
 DIMENSIONS = (DIM_WAVELENGTH, DIM_DATE, DIM_SITE)
 TABLES = (*DIMENSIONS, FACT_AOD)
+FOREIGN_KEYS = {field.name: field.parent for field in FACT_AOD.fields if field.parent}
 
 
 class Star(NamedTuple):

@@ -3,13 +3,14 @@
 import csv
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemart.files import Location
 from hazemart.functions.values import column, marker_to_null, parse_number
 from hazemart.operators.joins import lookup
+from hazemart.operators.numbering import total_before
 from hazemart.scratch import materialize
 from hazemart.sources.headers import DEFAULT_NETWORK, UNKNOWN_PREFIX, header_of, name_of
 
@@ -33,14 +34,18 @@ def write_observation_csv(
 
 
 def read_observation_csv(
-    spark: SparkSession, path: str, network: str = DEFAULT_NETWORK, verbatim: bool = False
+    spark: SparkSession,
+    path: str,
+    network: str = DEFAULT_NETWORK,
+    verbatim: bool = False,
+    select: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Read a wide observation file, or a folder of files with one header, as a typed table.
+    """Parse a wide observation file, or a folder of files with one header, once, into a typed table.
 
     Nothing is inferred: a column's name declares its type, and of a repeated header the first counts. Junk
     in a number column and missing markers such as ``NA`` become null. A ``verbatim`` read, for exported
     files, keeps all text and fails on junk. Without a ``Source_Row`` column, ``src_row`` numbers the records
-    in file order.
+    in file order. ``select`` picks the wanted columns before any row is parsed.
     """
     first_line = spark.read.text(path).first()
     if first_line is None:
@@ -57,9 +62,10 @@ def read_observation_csv(
         (column(headers[position]) if verbatim else _coerced(headers[position], _declared_type(name))).alias(name)
         for position, name in names.items()
     ]
-    if "src_row" in names.values():
-        return scan.select(typed)
-    return _number_in_file_order(scan, typed, "src_row").select("src_row", *map(column, names.values()))
+    records = select(scan.select(typed)) if select else scan.select(typed)
+    if "src_row" in records.columns:
+        return materialize(records)
+    return _number_in_file_order(records, "src_row").select("src_row", *map(column, records.columns))
 
 
 def read_delivery_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -75,8 +81,8 @@ def read_delivery_lines(spark: SparkSession, folder: str, line_end: str | None =
         return {"file_id": F.url_decode(F.replace(names[depth], F.lit("+"), F.lit("%2B")))}
 
     scan = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    lines = _number_in_file_order(scan, [F.col("value").alias("line_text")], "line_no", delivery)
-    return lines.select("file_id", "line_no", "line_text")
+    lines = _number_in_file_order(scan, "line_no", delivery)
+    return lines.select("file_id", "line_no", F.col("value").alias("line_text"))
 
 
 def _usable_positions(headers: list[str], network: str) -> list[int]:
@@ -103,10 +109,7 @@ def _coerced(header: str, data_type: str) -> Column:
 
 
 def _number_in_file_order(
-    scan: DataFrame,
-    columns: list[Column],
-    name: str,
-    group_of_file: Callable[[Column], dict[str, Column]] = lambda uri: {},
+    scan: DataFrame, name: str, group_of_file: Callable[[Column], dict[str, Column]] = lambda uri: {}
 ) -> DataFrame:
     """Number a file scan's records from 1 per group of files, by file name and then position in the file.
 
@@ -116,7 +119,7 @@ def _number_in_file_order(
     split = ["_file", "_split"]
     placed = materialize(
         scan.select(
-            *columns,
+            "*",
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),
@@ -124,9 +127,9 @@ def _number_in_file_order(
     )
     group = group_of_file(F.col("_file"))
     splits = placed.groupBy(split).agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
-    in_order = Window.partitionBy(*group).orderBy(_natural_order(F.col("_file")), *split)
-    shift = F.sum("_size").over(in_order) - F.col("_size") - F.col("_first") + 1
-    shifts = materialize(splits.withColumns(group).select(*split, *group, shift.alias("_shift")))
+    order = [_natural_order(F.col("_file")), *split]
+    splits = total_before(splits.withColumns(group), order, F.col("_size"), "_before", within=list(group))
+    shifts = materialize(splits.select(*split, *group, (F.col("_before") - F.col("_first") + 1).alias("_shift")))
     numbered = lookup(placed, shifts, split).withColumn(name, F.col("_id") + F.col("_shift"))
     return numbered.drop(*split, "_id", "_shift")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazemart.functions.dates import year_month
 from hazemart.functions.geometry import POSITION
 from hazemart.functions.labels import HEAVY_ABOVE_AOD
 from hazemart.functions.values import is_usable, usable_or_null
@@ -27,7 +28,7 @@ class WeeklySiteMeans(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/weeks", "year")
+        self._table = PartitionedTable(spark, f"{folder}/weeks", "year_month")
 
     def appended(self, messages):
         return {"late_messages": once_each(self._timed(messages).where("is_late").drop("is_late"))}
@@ -54,10 +55,10 @@ class WeeklySiteMeans(FeedJob):
         def fullest(rows: DataFrame) -> DataFrame:
             return first_rows(rows, ["site_name", "week_start"], [(F.col("on_time") + F.col("late")).desc()])
 
-        self._table.merge(updated.withColumn("year", F.year("week_start")), fullest, batch_id)
+        self._table.merge(updated.withColumn("year_month", year_month("week_start")), fullest, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("year")
+        return self._table.read().drop("year_month")
 
     def late_messages(self) -> DataFrame:
         return self.read_appended("late_messages")

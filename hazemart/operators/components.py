@@ -12,9 +12,10 @@ from hazemart.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For the two columns of ``links``, each ``node`` with its ``component``, named by its smallest node.
 
-    The smallest node of a component has no row. Each task first settles the links it holds. Then
-    large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
-    alternate until every component is a star, which takes a logarithmic number of passes even for a chain.
+    The smallest node of a component has no row. Each task first settles the links it holds, so it helps
+    if related links share a partition. Then large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) alternate until every component is a star, which takes few
+    passes even for a long chain.
     """
     edges = materialize(_settle_partitions(links.toDF("node", "component")))
     while not _is_star_forest(edges):

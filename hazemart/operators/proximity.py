@@ -19,6 +19,7 @@ from hazemart.scratch import materialize
 
 _AXES = ("_x", "_y", "_z")
 _CUBE = ("_cube_x", "_cube_y", "_cube_z")
+_NODES = ("node", "other_node")
 
 # Added to search distances, so that rounding cannot lose a pair at the very limit.
 _SLACK_KM = 1e-7
@@ -33,6 +34,9 @@ _COARSEST_LEVEL = 7
 # Two groups of positions are compared one by one only if that takes no more comparisons than this.
 _DIRECT_COMPARISONS = 1024
 
+# With more comparisons than this ahead, it pays to find out first which cubes are connected already.
+_COMPARISONS_WORTH_PRUNING = 10_000
+
 
 def pairs_within(rows: DataFrame, others: DataFrame, radius_km: float, same: Sequence[str] = ()) -> DataFrame:
     """Pair each row with the ``others`` at most ``radius_km`` away that agree in the ``same`` columns.
@@ -113,34 +117,54 @@ def _meet(probes: DataFrame, others: DataFrame, radius_km: float, same: Sequence
 
 
 def _linked_cubes(spots: DataFrame, side: float, hop_km: float) -> DataFrame:
-    """The pairs of cubes (``node``) that have two positions at most a hop apart.
+    """Enough pairs of cubes (``node``) to connect all those that have two positions at most a hop apart.
 
     Each group of positions is stood in for by one of them and the group's width. That settles most pairs:
     the stand-ins are within a hop, or too far apart for the widths to make up. The groups of an unsettled
     pair are split and tried again, and end as single positions, which always settle.
     """
-    cubes = ["node", "other_node"]
     grouping = _cube_of(side)
-    groups = _stand_ins(spots, grouping, ["node"])
-    pairs = close_pairs(groups, ["node"], 3 * hop_km)
-    links = []
+    pairs = close_pairs(_stand_ins(spots, grouping, ["node"]), ["node"], 3 * hop_km)
+    links = None
     while True:
         closest_possible = F.col("distance_km") - F.col("width_km") - F.col("other_width_km")
         pairs = materialize(pairs.where(closest_possible <= hop_km))
-        links.append(pairs.where(F.col("distance_km") <= hop_km).select(cubes))
-        unsettled = pairs.join(links[-1], cubes, "anti")
-        comparisons = unsettled.agg(F.max(F.col("spots") * F.col("other_spots"))).first()[0]
-        if comparisons is None:
-            return reduce(DataFrame.union, links).distinct()
+        proven = pairs.where(F.col("distance_km") <= hop_km).select(*_NODES)
+        links = proven if links is None else links.union(proven)
+
+        unsettled = pairs.join(proven, list(_NODES), "anti")
+        most, total = _comparisons(unsettled)
+        if total > _COMPARISONS_WORTH_PRUNING:
+            links = connected_components(links)
+            unsettled = materialize(_not_yet_connected(unsettled, links))
+            most, total = _comparisons(unsettled)
+        if not total:
+            return links
 
         side /= 4
-        singly = comparisons <= _DIRECT_COMPARISONS or side < _SLACK_KM
         parted = spots.withColumn("parent", grouping)
-        grouping = F.struct(*POSITION) if singly else _cube_of(side)
-        groups = _stand_ins(parted, grouping, ["node", "parent"])
-        parents = unsettled.select(*cubes, "group", "other_group").toDF(*cubes, "parent", "other_parent")
-        halves = parents.join(groups, ["node", "parent"])
-        pairs = _with_distance(halves.join(_as_other(groups), ["other_node", "other_parent"]))
+        grouping = F.struct(*POSITION) if most <= _DIRECT_COMPARISONS or side < _SLACK_KM else _cube_of(side)
+        pairs = _pairs_of_parts(unsettled, _stand_ins(parted, grouping, ["node", "parent"]))
+
+
+def _comparisons(pairs: DataFrame) -> tuple[float, float]:
+    """How many pairs of positions the largest pair of groups stands for, and all of them together."""
+    positions = F.col("spots") * F.col("other_spots")
+    most, total = pairs.agg(F.max(positions), F.sum(positions)).first()
+    return most or 0.0, total or 0.0
+
+
+def _not_yet_connected(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """Drop the pairs of cubes that other links join anyway, which in a dense region is nearly all of them."""
+    labelled = pairs.join(components, "node", "left").join(_as_other(components), "other_node", "left")
+    return labelled.where(F.coalesce("component", "node") != F.coalesce("other_component", "other_node"))
+
+
+def _pairs_of_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Replace each pair of groups by the pairs of their parts, of which a group has a bounded number."""
+    parents = pairs.select(*_NODES, "group", "other_group").toDF(*_NODES, "parent", "other_parent")
+    halves = parents.join(parts, ["node", "parent"])
+    return _with_distance(halves.join(_as_other(parts), ["other_node", "other_parent"]))
 
 
 def _stand_ins(spots: DataFrame, grouping: Column, keys: Sequence[str]) -> DataFrame:

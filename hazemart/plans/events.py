@@ -59,7 +59,7 @@ def regional_events(raw: DataFrame, shapes: DataFrame, link_km: float = 500.0) -
     nodes = days.select(node, "obs_date", *centres).toDF("node", "obs_date", *POSITION).distinct()
     reaching = nodes.withColumn("obs_date", F.explode(F.array("obs_date", F.date_add("obs_date", 1))))
     links = pairs_within(reaching, nodes, link_km, same=["obs_date"]).where(F.col("node") < F.col("other_node"))
-    components = connected_components(links.select("node", "other_node"))
+    components = connected_components(links.repartition(F.trunc("obs_date", "week")).select("node", "other_node"))
 
     members = lookup(countries.locate(days).withColumn("node", node), components, ["node"], "left")
     aod, exponent = F.col("aod"), F.col("exponent")

@@ -1,5 +1,6 @@
 """What all jobs on the feed share: their folder, their saved progress and their exactly-once sinks."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,9 @@ from hazemart.streaming.feed import feed_schema
 STATE_PARTITIONS_SETTING = "spark.hazemart.statePartitions"
 _SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# Starting a job borrows a session setting for a moment, so jobs start one at a time.
+_starting = threading.Lock()
+
 
 class FeedJob:
     """A job that keeps its tables and its progress in one folder, and resumes from there when started again.
@@ -40,7 +44,7 @@ class FeedJob:
         }
         writers |= {name: self._merging(*sink) for name, sink in self.merged(messages).items()}
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_partitions(self.spark):
+        with _starting, _state_partitions(self.spark):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
                 for name, writer in writers.items()

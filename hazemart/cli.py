@@ -40,6 +40,7 @@ _STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A mistake in the input ends the program with a message instead of a traceback."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("hazemart").setLevel(logging.INFO)

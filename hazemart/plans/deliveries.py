@@ -120,9 +120,9 @@ class Deliveries:
             .when(F.col("obs_date").isNull(), "bad_date")
             .when(~is_on_globe(*POSITION), "bad_position")
         )
-        judged = unswap_positions(typed).withColumn("reason", computed_once(reason))
+        checked = unswap_positions(typed).withColumn("reason", computed_once(reason))
 
-        cells = judged.where(F.col("reason").isNull()).select("*", F.inline("bands"))
+        cells = checked.where(F.col("reason").isNull()).select("*", F.inline("bands"))
         cells = cells.withColumn("aod_value", computed_once(parse_number(_field_at("position"))))
         readings = cells.where(is_usable("aod_value")).select(
             "file_id",
@@ -133,7 +133,7 @@ class Deliveries:
             "obs_date",
             *usable_columns(*POSITION, "elevation", "aod_value", *DAY_MEASURES),
         )
-        quarantined = judged.dropna(subset="reason").select("file_id", "line_no", "reason", "line_text")
+        quarantined = checked.dropna(subset="reason").select("file_id", "line_no", "reason", "line_text")
         tables = {"readings": readings, "quarantined_lines": quarantined, "refused_files": self._refused_files()}
         return TableSet(self._lines.sparkSession, target_dir).publish(tables)
 

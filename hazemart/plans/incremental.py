@@ -29,6 +29,7 @@ UPSERT, WITHDRAW = "upsert", "withdraw"
 
 
 def is_known_change() -> Column:
+    """True for an upsert or a withdrawal; false, never null, for anything else."""
     return F.col("change_kind").isin(UPSERT, WITHDRAW).eqNullSafe(True)
 
 
@@ -101,6 +102,7 @@ class ObservationStore:
         )
 
     def read(self) -> DataFrame:
+        """The current observations; ``message_id`` is null for those that no message has touched."""
         return self._table.read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def quarantined(self) -> DataFrame:
@@ -116,6 +118,7 @@ class MonthlySummary:
         self._store = store
 
     def rebuild(self) -> None:
+        """Summarize the whole store again."""
         self._table.overwrite(_summarize(self._store.read(), refreshed=False))
 
     def refresh(self, feed: DataFrame) -> None:
@@ -126,6 +129,7 @@ class MonthlySummary:
         self._table.replace(months, _summarize(touched, refreshed=True))
 
     def read(self) -> DataFrame:
+        """One row per month; ``refreshed`` says whether a feed has touched it since the last rebuild."""
         return self._table.read().drop("year_month")
 
 
@@ -153,6 +157,7 @@ class DimensionKeys:
         self._table.replace([load_no], _numbered(new_members, ids_used, load_no))
 
     def read(self) -> DataFrame:
+        """Every ``member`` of each ``dimension``, with its id and the load that brought it."""
         return self._table.read()
 
 

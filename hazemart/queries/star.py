@@ -131,16 +131,16 @@ def etl_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.quarantine_readings(StarBuilder(daily_obs(spark, data_dir)), scratch_path(spark, "quarantine"))
 
 
-_JUDGED = f"""{sql.SITES},
-judged AS (
+_VERDICTS = f"""{sql.SITES},
+verdicts AS (
     SELECT c.*, variants, {sql.present("aod_value")} IS NULL AS is_missing,
         CASE WHEN is_missing THEN NULL WHEN obs_date IS NULL THEN 'bad_date' WHEN isinf(aod_value) THEN 'nonfinite_aod'
             WHEN variants IS NULL THEN 'invalid_site' WHEN length(c.site_name) > 150 THEN 'long_name' END AS reason
     FROM cells c LEFT JOIN (SELECT site_name, count(*) AS variants FROM sites GROUP BY ALL) s
         ON c.site_name IS NOT DISTINCT FROM s.site_name)"""
 
-ETL_REJECTED_READINGS_SQL = f"""WITH {_JUDGED}
-SELECT src_row, wavelength_nm, site_name, date_text, reason FROM judged WHERE reason IS NOT NULL"""
+ETL_REJECTED_READINGS_SQL = f"""WITH {_VERDICTS}
+SELECT src_row, wavelength_nm, site_name, date_text, reason FROM verdicts WHERE reason IS NOT NULL"""
 
 
 def etl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +150,11 @@ def etl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.reconcile(raw, loaded)
 
 
-ETL_RECONCILIATION_SQL = f"""WITH {_JUDGED}
+ETL_RECONCILIATION_SQL = f"""WITH {_VERDICTS}
 SELECT wavelength_nm, count(src_row) AS source_cells, count(*) FILTER (is_missing) AS missing_cells,
     count(reason) AS rejected_cells, count(*) FILTER (NOT is_missing AND reason IS NULL) AS loaded_cells,
     coalesce(sum(variants) FILTER (NOT is_missing AND reason IS NULL), 0)::BIGINT AS fact_rows
-FROM (SELECT unnest({list(sql.OBS_NM)})::DOUBLE AS wavelength_nm) LEFT JOIN judged USING (wavelength_nm)
+FROM (SELECT unnest({list(sql.OBS_NM)})::DOUBLE AS wavelength_nm) LEFT JOIN verdicts USING (wavelength_nm)
 GROUP BY ALL"""
 
 

@@ -100,4 +100,5 @@ class Star(NamedTuple):
         return getattr(self, table_name)
 
     def tables(self) -> Iterator[tuple[Table, DataFrame]]:
+        """Each table's definition with its rows."""
         return zip(TABLES, self)

@@ -26,6 +26,7 @@ class ReleasedFolder:
         self.root = root.rstrip("/")
 
     def exists(self) -> bool:
+        """Whether anything has been released."""
         return not self._is_absent(1)
 
     def superseded(self) -> list[str]:
@@ -88,6 +89,7 @@ class TableSet(ReleasedFolder):
         self._release(self._latest(), revisions=[], schemas=as_json)
 
     def read(self) -> dict[str, DataFrame]:
+        """The current tables by name. They stay as they are whatever is released later."""
         release = self._current()
         return {
             name: self.spark.read.schema(StructType.fromJson(schema)).parquet(
@@ -169,6 +171,7 @@ class PartitionedTable(ReleasedFolder):
             self.replace(touched, combine(stored.unionByName(changes, allowMissingColumns=True)), batch_id)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that these rows belong to, ascending."""
         return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
 
     def _write(self, rows: DataFrame) -> str:

@@ -30,6 +30,7 @@ FIXED_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder. A fixed schema spares the job that would read it from the files."""
     reader = spark.read.schema(FIXED_SCHEMAS[name]) if name in FIXED_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 

@@ -31,16 +31,17 @@ class ExtremeAlerts(FeedJob):
         boxes = exact_quantiles(self._history, ["site_name"], STANDARD_BAND, box).where(F.col("n") >= MIN_HISTORY)
         self._fences = materialize(boxes.select("site_name", box_fences()[1].alias("fence")))
 
-    def appended(self, messages):
+    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
         readings = upserts(messages).where(is_usable(STANDARD_BAND)).select("message_id", "site_name", STANDARD_BAND)
-        judged = lookup(once_each(readings), self._fences, ["site_name"], "left", traffic=self._history).select(
+        compared = lookup(once_each(readings), self._fences, ["site_name"], "left", traffic=self._history).select(
             *readings.columns,
             F.coalesce("fence", F.lit(HEAVY_ABOVE_AOD)).alias("threshold"),
             F.when(F.col("fence").isNull(), "default").otherwise("site").alias("basis"),
         )
-        return {"alerts": judged.where(F.col(STANDARD_BAND) - F.col("threshold") > FENCE_SLACK)}
+        return {"alerts": compared.where(F.col(STANDARD_BAND) - F.col("threshold") > FENCE_SLACK)}
 
     def read(self) -> DataFrame:
+        """The alerts, each with its ``threshold`` and whether that is the site's own or the default."""
         return self.read_appended("alerts")
 
 
@@ -51,9 +52,9 @@ class HeavyEpisodes(FeedJob):
         super().__init__(spark, folder)
         self._table = PartitionedTable(spark, f"{folder}/episodes", "end_year")
 
-    def merged(self, messages):
+    def changes(self, messages: DataFrame) -> DataFrame:
         heavy = heavy_rows(upserts(messages)).select("message_id", "site_name", "obs_date", STANDARD_BAND)
-        return {"episodes": (once_each(heavy), self.merge)}
+        return once_each(heavy)
 
     def merge(self, heavy: DataFrame, batch_id: int) -> None:
         """Merge the batch's days into the stored episodes that end no earlier than the day before its first."""
@@ -68,6 +69,7 @@ class HeavyEpisodes(FeedJob):
         self._table.merge(days, _join_episodes, batch_id, years)
 
     def read(self) -> DataFrame:
+        """All episodes so far, open ones included."""
         return self._table.read().drop("end_year")
 
 

@@ -17,7 +17,7 @@ from hazemart.streaming.job import FeedJob
 class ReadingIngest(FeedJob):
     """Appends every reading of every upsert, however late, and quarantines the messages it cannot read."""
 
-    def appended(self, messages):
+    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
         day = ["message_id", "site_name", "obs_date"]
         wide = once_each(dated(upserts(messages)).select(*day, day_particle_type(), *find_bands(messages)))
         cells = unpivot_bands(wide, [*day, "particle_type"]).where(is_usable("aod_value"))
@@ -35,9 +35,11 @@ class ReadingIngest(FeedJob):
         return {"readings": readings, "quarantine": once_each(unreadable)}
 
     def read(self) -> DataFrame:
+        """One row per message and wavelength; a revision adds rows and replaces none."""
         return self.read_appended("readings")
 
     def quarantined(self) -> DataFrame:
+        """The messages with a bad date or an unknown change kind, whole and with their ``reason``."""
         return self.read_appended("quarantine")
 
 
@@ -51,10 +53,10 @@ class LatestVersions(FeedJob):
         super().__init__(spark, folder)
         self._table = PartitionedTable(spark, f"{folder}/versions", "year")
 
-    def merged(self, messages):
+    def changes(self, messages: DataFrame) -> DataFrame:
         version = F.struct("issued_at", "message_id", "withdrawn", "quality_level", *usable_columns(STANDARD_BAND))
         changes = valid_changes(messages).select("message_id", *OBSERVATION_KEY, version.alias("latest"))
-        return {"versions": (once_each(changes).drop("message_id"), self.merge)}
+        return once_each(changes).drop("message_id")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         def combine(rows: DataFrame) -> DataFrame:
@@ -64,5 +66,6 @@ class LatestVersions(FeedJob):
         self._table.merge(changes.withColumns({"year": F.year("obs_date"), "versions": F.lit(1)}), combine, batch_id)
 
     def read(self) -> DataFrame:
+        """The observations whose winning message is an upsert."""
         shown = [f"latest.{name}" for name in ("message_id", "quality_level", STANDARD_BAND)]
         return self._table.read().where(~F.col("latest.withdrawn")).select(*OBSERVATION_KEY, *shown, "versions")

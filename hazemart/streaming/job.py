@@ -1,7 +1,8 @@
 """What all jobs on the feed share: their folder, their saved progress and their exactly-once sinks."""
 
 import threading
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ _SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
-class FeedJob:
+class FeedJob(ABC):
     """A job that keeps its tables and its progress in one folder, and resumes from there when started again.
 
-    A subclass declares the tables it only adds to in ``appended``, and those it changes in ``merged``.
+    A subclass declares the tables it only adds to in ``appended``. If it also keeps a table whose rows change,
+    it provides ``changes`` and ``merge``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,9 +34,17 @@ class FeedJob:
         """Table names with the rows to append. Spark's file sink commits each batch exactly once."""
         return {}
 
-    def merged(self, messages: DataFrame) -> dict[str, tuple[DataFrame, Callable[[DataFrame, int], None]]]:
-        """Table names with a stream of changes and the idempotent function that merges one batch of them."""
-        return {}
+    def changes(self, messages: DataFrame) -> DataFrame | None:
+        """The stream whose batches go to ``merge``."""
+        return None
+
+    def merge(self, changes: DataFrame, batch_id: int, /) -> None:
+        """Apply one batch of changes. After a crash the same batch may come again, and must change nothing."""
+        raise NotImplementedError
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result, as stored."""
 
     def start(self, messages: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start the job. It looks for new messages every ``interval``, or else stops once it has caught up."""
@@ -42,7 +52,8 @@ class FeedJob:
             name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
             for name, rows in self.appended(messages).items()
         }
-        writers |= {name: self._merging(*sink) for name, sink in self.merged(messages).items()}
+        if (changes := self.changes(messages)) is not None:
+            writers["changes"] = changes.writeStream.outputMode("update").foreachBatch(self._merge_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _starting, _state_partitions(self.spark):
             return [
@@ -65,14 +76,11 @@ class FeedJob:
         no_messages = self.spark.read.schema(feed_schema()).parquet()
         return self.spark.read.schema(self.appended(no_messages)[name].schema).parquet(f"{self.folder}/{name}")
 
-    def _merging(self, changes: DataFrame, merge: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            # Storing the batch runs its stateful operators exactly once, however often the merge reads it,
-            # and moves it to the job's own session, where adaptive execution is not switched off.
-            with scratch_scope(self.spark):
-                merge(materialize(batch, self.spark), batch_id)
-
-        return changes.writeStream.outputMode("update").foreachBatch(merge_batch)
+    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Storing the batch runs its stateful operators exactly once, however often the merge reads it, and
+        # moves it to the job's own session, where adaptive execution is not switched off.
+        with scratch_scope(self.spark):
+            self.merge(materialize(batch, self.spark), batch_id)
 
 
 @contextmanager

@@ -30,10 +30,10 @@ class WeeklySiteMeans(FeedJob):
         super().__init__(spark, folder)
         self._table = PartitionedTable(spark, f"{folder}/weeks", "year_month")
 
-    def appended(self, messages):
+    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
         return {"late_messages": once_each(self._timed(messages).where("is_late").drop("is_late"))}
 
-    def merged(self, messages):
+    def changes(self, messages: DataFrame) -> DataFrame:
         issued_on, is_late = F.col("issued_at").cast("date"), F.col("is_late")
         weekly = self._timed(messages).select(
             "message_id",
@@ -49,18 +49,21 @@ class WeeklySiteMeans(FeedJob):
             F.avg("aod").alias("avg_aod"),
             F.max("aod").alias("max_aod"),
         )
-        return {"weeks": (updated, self.merge)}
+        return updated
 
     def merge(self, updated: DataFrame, batch_id: int) -> None:
+        """Replace stored weeks by their updates. Counts only grow, so a week's fullest row is its newest."""
         def fullest(rows: DataFrame) -> DataFrame:
             return first_rows(rows, ["site_name", "week_start"], [(F.col("on_time") + F.col("late")).desc()])
 
         self._table.merge(updated.withColumn("year_month", year_month("week_start")), fullest, batch_id)
 
     def read(self) -> DataFrame:
+        """Per site and week: both counts, and the mean and highest AOD of the messages that were on time."""
         return self._table.read().drop("year_month")
 
     def late_messages(self) -> DataFrame:
+        """The side table of late messages."""
         return self.read_appended("late_messages")
 
     @staticmethod
@@ -79,9 +82,9 @@ class CountryTotals(FeedJob):
         self._table = PartitionedTable(spark, f"{folder}/months", "year", subfolders=False)
         self._countries = CountryMap(shapes)
 
-    def merged(self, messages):
+    def changes(self, messages: DataFrame) -> DataFrame:
         readings = dated(keep_valid_positions(upserts(messages).where(is_usable(STANDARD_BAND))))
-        return {"months": (once_each(readings.select("message_id", "obs_date", *POSITION, STANDARD_BAND)), self.merge)}
+        return once_each(readings.select("message_id", "obs_date", *POSITION, STANDARD_BAND))
 
     def merge(self, readings: DataFrame, batch_id: int) -> None:
         aod = F.col(STANDARD_BAND)
@@ -95,4 +98,5 @@ class CountryTotals(FeedJob):
         self._table.merge(changes, add_up, batch_id, self._table.partitions_of(readings.withColumns(month)))
 
     def read(self) -> DataFrame:
+        """The totals so far."""
         return self._table.read().withColumn("avg_aod", F.col("total") / F.col("readings")).drop("total")

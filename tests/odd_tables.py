@@ -46,6 +46,10 @@ SITES = [
     ("", 3.0, 3.0, 1.0),
     ("NA", 3.0, 3.0, 1.0),
     ("Two\nlines", 3.0, 3.0, 1.0),
+    ("\r#\r\n\t\0\\", 3.0, 3.0, 1.0),
+    ('"', 3.0, 3.0, 1.0),
+    ('""', 3.0, 3.0, 1.0),
+    (" ", 3.0, 3.0, 1.0),
     ("Île 観測所", 3.0, 3.0, 1.0),
     ("𝔸" * 150, 3.0, 3.0, 1.0),
     ("x" * 151, 7.0, 7.0, 1.0),
@@ -101,9 +105,9 @@ CSV_FILES = {
         _HEADER,
         "Inland,1:2:2020,2,2,0.25,-999.,9,9,3,1.5,fine day",
     ],
-    2: ['"AOD_0340nm",Site_Longitude(Degrees),Site_Elevation(m),Time,,"Precipitable_Water(cm)"', "1,2,3,4,5,6", ","],
+    2: ['"AOD_0340nm",Site_Longitude(Degrees),Site_Elevation(m),Time,,"Precipitable_Water(cm)"', "1,2,3,4,5,6", ",\r"],
     3: [None, "Headless,01:02:2020,2,2,1"],
-    4: ["", "Blank header,01:02:2020,2,2,1"],
+    4: ["", "Blank\nheader,01:02:2020,2,2,1"],
     5: ['Bad"header,AOD_500nm', "1,2"],
     6: [f"{_HEADER},AOD_1240nm"],
     7: [_HEADER, None, None, "After a gap,29:2:2020,-90,180,-0.0"],

@@ -53,17 +53,18 @@ def run_etl(settings: EtlSettings) -> LoadResult:
         raw = read_observation_csv(spark, settings.source, settings.network, settings.verbatim, select=source_columns)
         log.info("Read %d rows from %s", raw.count(), settings.source)
         shapes = read_shapes(spark, settings.boundaries) if settings.boundaries else None
-        return load(StarBuilder(raw, shapes, settings.site_match), settings.target, settings.quarantine_dir)
+        rejected = load(StarBuilder(raw, shapes, settings.site_match), settings.target, settings.quarantine_dir)
+    return LoadResult(settings.target.read(), rejected)
 
 
-def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str) -> LoadResult:
-    """Replace the warehouse with the builder's star, and the quarantine with the readings it leaves out."""
+def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str) -> DataFrame:
+    """Replace the warehouse with the builder's star, and return the stored quarantine of what it leaves out."""
     star = builder.storable_star()
     facts, rejected = run_concurrently(
         warehouse.spark, lambda: materialize(star.fact_aod), lambda: quarantine_readings(builder, quarantine_dir)
     )
     store(star._replace(fact_aod=facts), warehouse)
-    return LoadResult(warehouse.read(), rejected)
+    return rejected
 
 
 def quarantine_readings(builder: StarBuilder, quarantine_dir: str) -> DataFrame:

@@ -146,8 +146,9 @@ SELECT src_row, wavelength_nm, site_name, date_text, reason FROM verdicts WHERE
 def etl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a load, every source cell of each band accounted for as missing, rejected or loaded."""
     raw, folder = daily_obs(spark, data_dir), scratch_path(spark, "load")
-    loaded = etl.load(StarBuilder(raw), FolderWarehouse(spark, f"{folder}/warehouse"), f"{folder}/quarantine")
-    return etl.reconcile(raw, loaded)
+    warehouse = FolderWarehouse(spark, f"{folder}/warehouse")
+    rejected = etl.load(StarBuilder(raw), warehouse, f"{folder}/quarantine")
+    return etl.reconcile(raw, etl.LoadResult(warehouse.read(), rejected))
 
 
 ETL_RECONCILIATION_SQL = f"""WITH {_VERDICTS}

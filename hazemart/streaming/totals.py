@@ -43,16 +43,16 @@ class WeeklySiteMeans(FeedJob):
             F.when(~is_late, usable_or_null(STANDARD_BAND)).alias("aod"),
         )
         weeks = once_each(weekly).groupBy("site_name", "week_start")
-        updated = weeks.agg(
+        return weeks.agg(
             F.count_if(~is_late).alias("on_time"),
             F.count_if(is_late).alias("late"),
             F.avg("aod").alias("avg_aod"),
             F.max("aod").alias("max_aod"),
         )
-        return updated
 
     def merge(self, updated: DataFrame, batch_id: int) -> None:
         """Replace stored weeks by their updates. Counts only grow, so a week's fullest row is its newest."""
+
         def fullest(rows: DataFrame) -> DataFrame:
             return first_rows(rows, ["site_name", "week_start"], [(F.col("on_time") + F.col("late")).desc()])
 
@@ -87,6 +87,7 @@ class CountryTotals(FeedJob):
         return once_each(readings.select("message_id", "obs_date", *POSITION, STANDARD_BAND))
 
     def merge(self, readings: DataFrame, batch_id: int) -> None:
+        """Place the batch's readings in countries and add them to the stored sums."""
         aod = F.col(STANDARD_BAND)
         sums = {"readings": F.lit(1), "heavy": (aod > HEAVY_ABOVE_AOD).cast("int"), "total": aod}
         month = {"year": F.year("obs_date"), "month": F.month("obs_date")}

@@ -1,8 +1,11 @@
 """The command line, run the way the README shows it."""
 
+import re
+
 import pytest
 
 from hazemart.cli import main
+from hazemart.sources.database import embedded_database
 from tests.messages import feed_of, message
 from tests.odd_tables import WORKED_EXAMPLE
 
@@ -42,8 +45,12 @@ def test_convert_then_query_merge_and_stream(run, spark, tmp_path):
     assert "2023-12-31" in run("stream episodes --inbox @/feed --folder @/episodes")
 
 
-def test_load(run, odd_dir):
-    assert "Stored " in run(f"load {odd_dir} --catalog command_line --quarantine @/refused")
+def test_a_catalog_and_a_database_take_the_same_load(run, spark, odd_dir, monkeypatch):
+    into_catalog = run(f"load {odd_dir} --catalog command_line --quarantine @/refused")
+    assert re.fullmatch(r"Stored [1-9][0-9]+ facts and quarantined [1-9][0-9,]+ rows.\n", into_catalog)
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("HAZEMART_DB_URL", database.url)
+        assert run(f"load {odd_dir} --database --quarantine @/refused") == into_catalog
 
 
 @pytest.mark.parametrize(

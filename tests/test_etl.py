@@ -1,6 +1,7 @@
 """One small file followed from CSV to the star and its reports, with every key worked out by hand."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from hazemart.plans import reports
 from hazemart.plans.etl import EtlSettings, run_etl
 from hazemart.plans.star_build import StarBuilder
+from hazemart.sources.database import DatabaseWarehouse, embedded_database
 from hazemart.sources.warehouses import FolderWarehouse
 from tests.odd_tables import INF, WORKED_EXAMPLE
 from tests.support import assert_same_rows, rows_of
@@ -94,6 +96,12 @@ def test_a_rerun_reports_its_rows_and_leaves_the_same_tables(settings, loaded, c
     assert [*map(rows_of, (*again.star, again.rejected))] == [*map(rows_of, (*loaded.star, loaded.rejected))]
 
 
+def test_a_database_ends_up_with_the_same_star(spark, settings, loaded):
+    with embedded_database(spark) as database:
+        in_database = run_etl(replace(settings, target=DatabaseWarehouse(spark, database)))
+        assert [*map(rows_of, in_database.star)] == [*map(rows_of, loaded.star)]
+
+
 @pytest.fixture(scope="module")
 def moved_site(spark):
     """One name at two elevations, and an unnamed site, in a table without the optional daily measures."""

@@ -1,6 +1,8 @@
 """The single steps that the larger jobs are made of, each run by itself to show what it does to the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemart.functions import dates, geometry, labels
@@ -8,7 +10,6 @@ from hazemart.functions.geometry import POSITION
 from hazemart.operators import bands, cleaning
 from hazemart.operators.numbering import number_cells, number_rows, number_small_domain
 from hazemart.plans import facts
-from hazemart.plans.audits import time_problems
 from hazemart.plans.observations import dated, day_particle_type, unpivot_readings, usable_columns
 from hazemart.plans.star_build import StarBuilder
 from hazemart.queries import sql_parts as sql
@@ -22,9 +23,8 @@ def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return unpivot_readings(daily_obs(spark, data_dir)).select("src_row", "wavelength_nm", *columns)
 
 
-def _rows_without(spark: SparkSession, data_dir: str, problem: str) -> DataFrame:
-    raw = daily_obs(spark, data_dir)
-    return raw.join(time_problems(raw).where(F.col("problem") == problem), "src_row", "anti")
+def _parsable(raw: DataFrame, text: str, parse: Callable[[str], Column]) -> DataFrame:
+    return raw.where(F.col(text).isNull() | parse(text).isNotNull())
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ PARSE_DATE_LENIENT_SQL = f"WITH {sql.OBS} SELECT src_row, date_text, obs_date FR
 
 def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of all rows that pass the time audit, parsed so that a bad one would fail the job."""
-    rows = _rows_without(spark, data_dir, "bad_date")
+    rows = _parsable(daily_obs(spark, data_dir), "date_text", dates.parse_date)
     return rows.select("src_row", dates.parse_date_strictly("date_text").alias("obs_date"))
 
 
@@ -121,7 +121,7 @@ SELECT src_row, obs_date FROM obs WHERE date_text IS NULL OR obs_date IS NOT NUL
 
 def parse_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times of all rows that pass the time audit, parsed so that a bad one would fail the job."""
-    rows = _rows_without(spark, data_dir, "bad_time")
+    rows = _parsable(daily_obs(spark, data_dir), "time_text", dates.parse_time)
     return rows.select("src_row", dates.parse_time_strictly("time_text").alias("time_of_day"))
 
 

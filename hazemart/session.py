@@ -4,31 +4,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# These have to be in place before the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One load generates more classes than the default cache holds, so each rerun would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, ten times slower. Tables with very many bands reach this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # One load generates more classes than the default cache holds, so each rerun would compile them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every message id, which should not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression doubles the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session; without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("hazemart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in _DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _DEFAULTS[name])
+    return spark
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("hazemart").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()

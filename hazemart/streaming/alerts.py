@@ -32,8 +32,8 @@ class ExtremeAlerts(FeedJob):
         self._fences = materialize(boxes.select("site_name", box_fences()[1].alias("fence")))
 
     def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
-        readings = upserts(messages).where(is_usable(STANDARD_BAND)).select("message_id", "site_name", STANDARD_BAND)
-        compared = lookup(once_each(readings), self._fences, ["site_name"], "left", traffic=self._history).select(
+        readings = once_each(upserts(messages).where(is_usable(STANDARD_BAND)), "site_name", STANDARD_BAND)
+        compared = lookup(readings, self._fences, ["site_name"], "left", traffic=self._history).select(
             *readings.columns,
             F.coalesce("fence", F.lit(HEAVY_ABOVE_AOD)).alias("threshold"),
             F.when(F.col("fence").isNull(), "default").otherwise("site").alias("basis"),
@@ -53,8 +53,7 @@ class HeavyEpisodes(FeedJob):
         self._table = PartitionedTable(spark, f"{folder}/episodes", "end_year")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        heavy = heavy_rows(upserts(messages)).select("message_id", "site_name", "obs_date", STANDARD_BAND)
-        return once_each(heavy)
+        return once_each(heavy_rows(upserts(messages)), "site_name", "obs_date", STANDARD_BAND)
 
     def merge(self, heavy: DataFrame, batch_id: int) -> None:
         """Merge the batch's days into the stored episodes that end no earlier than the day before its first."""

@@ -3,7 +3,10 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DISORDER_SETTING = "spark.hazemart.maxArrivalDisorder"
 
 # The wavelengths that the feed carries.
 FEED_WAVELENGTHS_NM = (1640, 1240, 1020, 870, 675, 500, 440, 380, 340)
@@ -30,16 +33,24 @@ def read_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def once_each(messages: DataFrame) -> DataFrame:
-    """Each ``message_id`` once, across all batches and restarts.
+def once_each(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``message_id`` and the given columns (by default all) of each message, once across batches and restarts.
+
+    By default nothing is assumed about the order of arrival, so the state keeps every id. If
+    ``DISORDER_SETTING`` promises that a message first shows up at most so far behind the newest ``received_at``,
+    older ids are forgotten: a copy repeats its ``received_at``, so the watermark drops it at any lateness.
 
-    A message may come again at any time, so no watermark expires the state, which holds just the ids. A
-    stream's deduplication has no step before its shuffle; dropping copies within each Arrow batch first
-    keeps a storm of redeliveries from landing on one task.
+    A stream's deduplication has no step before its shuffle. Dropping copies within each Arrow batch first keeps
+    a storm of redeliveries from landing on one task.
     """
 
     def drop_nearby_copies(batches):
         for batch in batches:
             yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
 
-    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates(["message_id"])
+    arrival = F.col("received_at").cast("timestamp_ltz").alias("_arrival")
+    kept = messages.select(arrival, "message_id", *(columns or messages.drop("message_id").columns))
+    thinned = kept.mapInArrow(drop_nearby_copies, kept.schema)
+    if disorder := messages.sparkSession.conf.get(DISORDER_SETTING, None):
+        thinned = thinned.withWatermark("_arrival", disorder)
+    return thinned.dropDuplicates(["message_id", "_arrival"] if disorder else ["message_id"]).drop("_arrival")

@@ -18,9 +18,9 @@ class ReadingIngest(FeedJob):
     """Appends every reading of every upsert, however late, and quarantines the messages it cannot read."""
 
     def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
-        day = ["message_id", "site_name", "obs_date"]
-        wide = once_each(dated(upserts(messages)).select(*day, day_particle_type(), *find_bands(messages)))
-        cells = unpivot_bands(wide, [*day, "particle_type"]).where(is_usable("aod_value"))
+        day = ["site_name", "obs_date"]
+        wide = once_each(dated(upserts(messages)), *day, day_particle_type(), *find_bands(messages))
+        cells = unpivot_bands(wide, ["message_id", *day, "particle_type"]).where(is_usable("aod_value"))
         readings = cells.select(
             "message_id",
             "wavelength_nm",
@@ -55,8 +55,7 @@ class LatestVersions(FeedJob):
 
     def changes(self, messages: DataFrame) -> DataFrame:
         version = F.struct("issued_at", "message_id", "withdrawn", "quality_level", *usable_columns(STANDARD_BAND))
-        changes = valid_changes(messages).select("message_id", *OBSERVATION_KEY, version.alias("latest"))
-        return once_each(changes).drop("message_id")
+        return once_each(valid_changes(messages), *OBSERVATION_KEY, version.alias("latest")).drop("message_id")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         def combine(rows: DataFrame) -> DataFrame:

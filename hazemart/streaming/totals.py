@@ -35,15 +35,14 @@ class WeeklySiteMeans(FeedJob):
 
     def changes(self, messages: DataFrame) -> DataFrame:
         issued_on, is_late = F.col("issued_at").cast("date"), F.col("is_late")
-        weekly = self._timed(messages).select(
-            "message_id",
+        weekly = once_each(
+            self._timed(messages),
             "site_name",
             F.date_sub(issued_on, F.weekday(issued_on)).alias("week_start"),
             is_late,
             F.when(~is_late, usable_or_null(STANDARD_BAND)).alias("aod"),
         )
-        weeks = once_each(weekly).groupBy("site_name", "week_start")
-        return weeks.agg(
+        return weekly.groupBy("site_name", "week_start").agg(
             F.count_if(~is_late).alias("on_time"),
             F.count_if(is_late).alias("late"),
             F.avg("aod").alias("avg_aod"),
@@ -84,7 +83,7 @@ class CountryTotals(FeedJob):
 
     def changes(self, messages: DataFrame) -> DataFrame:
         readings = dated(keep_valid_positions(upserts(messages).where(is_usable(STANDARD_BAND))))
-        return once_each(readings.select("message_id", "obs_date", *POSITION, STANDARD_BAND))
+        return once_each(readings, "obs_date", *POSITION, STANDARD_BAND)
 
     def merge(self, readings: DataFrame, batch_id: int) -> None:
         """Place the batch's readings in countries and add them to the stored sums."""

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from hazemart.streaming.alerts import ExtremeAlerts, HeavyEpisodes
-from hazemart.streaming.feed import read_feed
+from hazemart.streaming.feed import DISORDER_SETTING, read_feed
 from hazemart.streaming.ingest import LatestVersions, ReadingIngest
 from hazemart.streaming.totals import CountryTotals, WeeklySiteMeans
 from tests.messages import feed_of, message
@@ -34,6 +34,18 @@ def test_readings_and_quarantine_hold_each_message_once(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
+def test_a_promised_order_of_arrival_bounds_the_state_and_still_drops_late_copies(spark, tmp_path):
+    job = ReadingIngest(session_with(spark, {DISORDER_SETTING: "2 hours"}), str(tmp_path))
+    early = [message(message_id) for message_id in range(1, 6)]
+    deliver(job, *early, message(7, issued_hour=100))
+    feed_of(spark, *early, message(6, 99), message(7, 100)).write.mode("append").parquet(f"{tmp_path}/inbox")
+    queries = job.start(read_feed(job.spark, f"{tmp_path}/inbox"))
+    for query in queries:
+        query.awaitTermination()
+    assert rows_of(job.read(), "message_id") == [(message_id,) for message_id in range(1, 8)]
+    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_a_late_older_upsert_neither_revives_nor_replaces(spark, tmp_path):
     job = LatestVersions(spark, str(tmp_path))
     newest = [message(1, 9, change_kind="withdraw", site_name="Coast"), message(3, 9, aod_500nm=0.3)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazemart.concurrency import map_concurrently
 from hazemart.functions.values import is_finite
 from hazemart.operators.joins import lookup
+from hazemart.operators.repeats import words_with_repeats
 from hazemart.schema import DIMENSIONS, FACT_AOD, FOREIGN_KEYS, TABLES, Star, Table
 from hazemart.scratch import materialize
 
@@ -96,7 +97,7 @@ def missing_parents(star: Star) -> DataFrame:
 
 
 def validate(star: Star) -> None:
-    """Raise ``RuleViolation``, naming each broken rule, unless the star keeps them all. No fact is shuffled."""
+    """Raise ``RuleViolation``, naming each broken rule, unless the star keeps them all. Only ids are shuffled."""
 
     def of_facts(findings: DataFrame, column_name: str, rule: str) -> DataFrame:
         return findings.select(*map(F.lit, (FACT_AOD.name, column_name, rule)))
@@ -105,22 +106,10 @@ def validate(star: Star) -> None:
     findings = [
         broken_columns(star).select(*place, "rule"),
         repeated_keys(star, DIMENSIONS).select(*place, F.lit("unique")),
-        of_facts(_words_with_repeats(star.fact_aod), FACT_AOD.key, "unique"),
+        of_facts(words_with_repeats(star.fact_aod, FACT_AOD.key), FACT_AOD.key, "unique"),
         *[of_facts(unknown_ids(star, key), key, "foreign_key") for key in FOREIGN_KEYS],
     ]
     broken_rules = sorted(reduce(DataFrame.union, findings).groupBy(*place, "rule").count().collect())
     if broken_rules:
         listed = ", ".join(f"{table}.{name} {rule} ({count}x)" for table, name, rule, count in broken_rules)
         raise RuleViolation(f"The star breaks rules of the warehouse: {listed}")
-
-
-def _words_with_repeats(facts: DataFrame) -> DataFrame:
-    """One row per run of 64 fact ids in which some id repeats.
-
-    Each id sets a bit in its run's word, and a repeat leaves fewer bits than rows. Ids are dense, so this
-    exact test shuffles a sixty-fourth of the rows that grouping by id would.
-    """
-    key = FACT_AOD.key
-    words = facts.groupBy(F.shiftright(key, 6))
-    bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({key} & 63))")))
-    return words.agg((bits < F.count(key)).alias("has_repeat")).where("has_repeat")

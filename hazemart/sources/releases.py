@@ -71,7 +71,8 @@ class TableSet(ReleasedFolder):
 
     def publish(self, *steps: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace all tables and return them as stored. Steps run in order, a step's tables at once."""
-        previous, revision = self._latest(), _new_revision()
+        schemas = {name: rows.schema.jsonValue() for step in steps for name, rows in step.items()}
+        previous, revision = self._replaceable_by(schemas), _new_revision()
 
         def write(table: tuple[str, DataFrame]) -> None:
             name, rows = table
@@ -79,14 +80,13 @@ class TableSet(ReleasedFolder):
 
         for step in steps:
             map_concurrently(self.spark, write, step.items())
-        schemas = {name: rows.schema.jsonValue() for step in steps for name, rows in step.items()}
         self._release(previous, revisions=[revision], schemas=schemas)
         return self.read()
 
     def publish_empty(self, schemas: Mapping[str, StructType]) -> None:
         """Replace all tables by empty ones."""
         as_json = {name: schema.jsonValue() for name, schema in schemas.items()}
-        self._release(self._latest(), revisions=[], schemas=as_json)
+        self._release(self._replaceable_by(schemas), revisions=[], schemas=as_json)
 
     def read(self) -> dict[str, DataFrame]:
         """The current tables by name. They stay as they are whatever is released later."""
@@ -98,6 +98,13 @@ class TableSet(ReleasedFolder):
             for name, schema in release["schemas"].items()
         }
 
+    def _replaceable_by(self, names: Iterable[str]) -> dict:
+        """The latest release, unless it holds other tables: a mistyped folder must not retire a warehouse."""
+        release = self._latest()
+        if release["number"] and set(release.get("schemas", ())) != set(names):
+            raise ValueError(f"{self.root} holds other tables; give each output its own folder")
+        return release
+
 
 def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the only table of a ``TableSet``, and return it as stored."""

@@ -13,6 +13,7 @@ from hazemart.operators.joins import fits_broadcast, lookup
 from hazemart.operators.numbering import number_cells, number_rows, total_before
 from hazemart.operators.quantiles import QUARTILES, exact_quantiles
 from hazemart.operators.ranking import contenders, first_rows, rank_lowest
+from hazemart.operators.repeats import without_copies, words_with_repeats
 from hazemart.operators.runs import label_runs
 from hazemart.operators.sampling import sample_per_class
 from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, rows_of, session_with
@@ -101,6 +102,14 @@ def test_quantiles_are_exact_however_the_values_crowd(large, sortable_rows):
         assert found[name] == pytest.approx((len(group), *np.quantile(group, list(wanted.values()))), 1e-14, 1e-300)
 
 
+def test_only_words_with_a_repeated_id_are_suspect_and_only_whole_copies_go(spark):
+    ids = [-(2**63), *range(-130, 130), 2**63 - 1]
+    rows = [(key, "a") for key in [*ids, -1, 63, 63, 2**63 - 1]] + [(100, "b")]
+    frame = spark.createDataFrame(rows, "key long, value string")
+    assert rows_of(words_with_repeats(frame, "key")) == [(-1,), (0,), (1,), (2**57 - 1,)]
+    assert rows_of(without_copies(frame, "key")) == sorted(set(rows))
+
+
 def test_close_scores_tie_and_go_by_name(large):
     scores = [(1, "d", 1.0), (1, "b", 1.05), (1, "c", 1.3), (1, "a", 1.38), (1, "e", 9.0), (2, "z", 0.0)]
     scores += [(3, f"copy {index:03}", 5.0) for index in range(200)]

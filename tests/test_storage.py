@@ -23,8 +23,16 @@ def test_the_newest_of_many_releases_is_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         tables.read()
     for number in range(1, 20):
-        tables.publish_empty({f"table_{number}": spark.range(0).schema})
-        assert list(tables.read()) == [f"table_{number}"]
+        tables.publish_empty({"table": spark.range(0).toDF(f"column_{number}").schema})
+        assert tables.read()["table"].columns == [f"column_{number}"]
+
+
+def test_tables_are_not_replaced_by_other_tables(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.publish({"facts": spark.range(3)})
+    with pytest.raises(ValueError, match="holds other tables"):
+        tables.publish({"report": spark.range(1)})
+    assert tables.read()["facts"].count() == 3
 
 
 def test_a_release_file_is_never_overwritten(spark, tmp_path):

@@ -1 +1,8 @@
 """A Spark warehouse and analysis library for daily aerosol optical depth (AOD) from ground sites."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the helpers that they call, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

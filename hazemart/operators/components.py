@@ -6,21 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.operators.joins import lookup
-from hazemart.scratch import materialize
+from hazemart.scratch import materialize, materialize_alone
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For the two columns of ``links``, each ``node`` with its ``component``, named by its smallest node.
 
-    The smallest node of a component has no row. Each task first settles the links it holds, so it helps
-    if related links share a partition. Then large-star and small-star steps (Kiveris et al., "Connected
+    The smallest node of a component has no row. Each Arrow batch of links is first settled by itself, so it
+    helps if related links stand together. Then large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) alternate until every component is a star, which takes few
     passes even for a long chain.
     """
-    edges = materialize(_settle_partitions(links.toDF("node", "component")))
-    while not _is_star_forest(edges):
-        edges = materialize(_settle_partitions(_small_star(materialize(_large_star(edges)))))
-    return edges
+    edges = materialize(_settle_batches(links.toDF("node", "component")))
+    return edges if _is_star_forest(edges) else materialize_alone(links.sparkSession, lambda: _into_stars(edges))
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, given those of ``root`` so far and further links ``left`` to ``right``."""
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _into_stars(edges: DataFrame) -> DataFrame:
+    while True:
+        edges = materialize(_settle_batches(_small_star(materialize(_large_star(edges)))))
+        if _is_star_forest(edges):
+            return edges
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -48,22 +64,14 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return uses.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
 
 
-def _settle_partitions(edges: DataFrame) -> DataFrame:
-    """Replace each partition's edges by stars that connect the same nodes, pointing at the smallest."""
+def _settle_batches(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each Arrow batch by stars that connect the same nodes, pointing at the smallest."""
 
     def settle(batches):
-        held = list(batches)
-        if not held:
-            return
-        pairs = pd.concat(held)
-        codes, nodes = pd.factorize(pd.concat([pairs["node"], pairs["component"]]), sort=True)
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        leaves = root != np.arange(len(nodes))
-        yield pd.DataFrame({"node": nodes[leaves], "component": nodes[root[leaves]]})
+        for pairs in batches:
+            codes, nodes = pd.factorize(pd.concat([pairs["node"], pairs["component"]]), sort=True)
+            alone = np.arange(len(nodes))
+            root = unite(alone, *codes.reshape(2, -1))
+            yield pd.DataFrame({"node": nodes[root != alone], "component": nodes[root[root != alone]]})
 
     return edges.mapInPandas(settle, edges.schema)

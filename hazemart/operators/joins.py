@@ -32,13 +32,14 @@ def lookup(
     *,
     null_safe: bool = False,
     traffic: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named ``keys``; ``how`` is inner, left, semi or anti.
 
     A table within the broadcast limit is broadcast. Otherwise the keys of ``rows`` are counted first, and
     each hot key is salted over as many tasks as its share of the rows calls for. A stream cannot be
     counted, so it names stored ``traffic`` whose keys are distributed like its own. With ``null_safe``, a
-    null key matches a null key.
+    null key matches a null key. With ``hashed``, a shuffled join hashes the table instead of sorting both sides.
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
@@ -52,6 +53,7 @@ def lookup(
     # The partition number spreads even identical rows, and is the same when a lost task runs again.
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
     copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    copies = copies.hint("shuffle_hash") if hashed else copies
     return _join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how, null_safe).drop("_salt")
 
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemart.operators.literals import literal_table
 from hazemart.scratch import materialize
 
 # Unique integer keys that differ only in this many low bits form a block, so a block has few of them.
@@ -31,7 +32,7 @@ def total_before(
     so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = ranged.withColumn(name, F.sum("_weight").over(so_far) - F.col("_weight"))
     if carries := _carried_into_ranges(ranged, within):
-        carried = rows.sparkSession.createDataFrame(carries, ranged.select(piece).schema.add("_carried", "long"))
+        carried = literal_table(rows.sparkSession, carries, ranged.select(piece).schema.add("_carried", "long"))
         totals = totals.join(F.broadcast(carried), piece, "left")
         totals = totals.withColumn(name, F.col(name) + F.zeroifnull("_carried"))
     return totals.select(*rows.columns, name)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -58,6 +58,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     read, and its size on disk is closer to its size in memory, which is what a broadcast is judged by.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, spark, scratch_path(spark, "table"))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate tables that it made on the way."""
     path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store(build(), spark, path)
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

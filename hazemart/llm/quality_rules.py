@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from hazemart.functions.values import computed_once
 from hazemart.llm.arrays import count_within, lists, seen_before, structs
 from hazemart.llm.columns import restore, set_aside, whole_text
 from hazemart.llm.texts import NOT_ALPHANUMERIC, WHITE_SPACE, Lines, Texts, Words, map_texts
@@ -63,11 +64,12 @@ def judge_quality(
     boilerplate = materialize_alone(docs.sparkSession, lambda: _boilerplate_by_host(docs, limits, text, host))
     work = set_aside(docs, text=whole_text(text), host=F.xxhash64(host))
     work = lookup(work, boilerplate, ["host"], "left")
-    work = work.withColumn("measured", map_texts(_measure, F.col("text"), _MEASURED)).select("*", "measured.*")
+    measured = computed_once(map_texts(_measure, F.col("text"), _MEASURED))
+    work = work.withColumn("measured", measured).select("*", "measured.*")
 
-    work = work.withColumn("found", F.coalesce(F.array_intersect("line_hashes", "boilerplate"), F.array()))
+    work = work.withColumn("found", computed_once(F.array_intersect("line_hashes", "boilerplate")))
     is_removed = F.transform("line_hashes", lambda line: F.array_contains("found", line).eqNullSafe(True))
-    work = work.withColumn("is_removed", is_removed)
+    work = work.withColumn("is_removed", computed_once(is_removed))
 
     def staying(per_line):
         return F.filter(per_line, lambda _, line: ~F.col("is_removed")[line])
@@ -114,7 +116,7 @@ def _boilerplate_by_host(docs: DataFrame, limits: QualityLimits, text: str, host
 
 
 def _line_hashes(texts: Texts) -> pa.Array:
-    """A hash per line that ignores ASCII case, punctuation, spacing and the values of digits; null if no more is left."""
+    """Per line, a hash that ignores ASCII case, punctuation, spacing and digits' values; null if that is all."""
     lines = texts.raw.translate(_FOLDED, _IGNORED).split(b"\n")[:-1]
     hashes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines))
     return lists(pa.array(hashes.view(np.int64), mask=hashes == xxh3_64_intdigest(b"")), Lines(texts).bounds)

@@ -85,7 +85,9 @@ def _with_component_minimum(prints: DataFrame, value: Column, max_distance: int)
 
     def minima() -> DataFrame:
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias("own"), F.count("*").alias("rows")))
-        stars = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
+        # Storing the few links keeps a task from running the comparison's Python worker beside that of the components.
+        links = materialize(spanning_links(distinct, max_distance))
+        stars = connected_components(links).toDF("fingerprint", "component")
         members = distinct.join(stars, "fingerprint", "left")
         members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")))
         groups = members.groupBy("component").agg(F.min("own").alias("minimum"), F.sum("rows").alias("rows"))

@@ -10,6 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemart.functions.values import computed_once
 from hazemart.llm.columns import restore, set_aside, whole_text
 from hazemart.operators.joins import lookup
 from hazemart.scratch import materialize
@@ -78,19 +79,27 @@ def canonical_url(url: Column) -> Column:
     go. Needless escapes are written out, and the parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), r"(?s)^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z", "")
-    segments = F.aggregate(
-        F.split(_unescaped(url_path(url)), "/"),
-        F.array().cast("array<string>"),
-        lambda path, segment: F.when(segment.isin("", "."), path)
-        .when(segment == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0))))
-        .otherwise(F.array_append(path, segment)),
-    )
-    path = F.regexp_replace(F.array_join(segments, "/"), r"(?:^|/)index\.(?:html?|php)\z", "")
+    path = F.regexp_replace(_resolved(_unescaped(url_path(url))), r"(?:^|/)index\.(?:html?|php)\z", "")
     parameters = F.split(_unescaped(F.regexp_extract(url, _URL, 3)), "&")
     query = F.array_join(F.sort_array(F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))), "&")
     return F.concat(F.nullif(host, F.lit("")), F.lit("/"), F.concat_ws("?", path, F.nullif(query, F.lit(""))))
 
 
+def _resolved(path: Column) -> Column:
+    """The path's named segments. Read from the end, each ``..`` cancels the next one."""
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+
+    def step(state: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", state.withField("owed", state.owed + 1))
+            .when(state.owed > 0, state.withField("owed", state.owed - 1))
+            .otherwise(state.withField("tail", F.concat_ws("/", segment, F.nullif(state.tail, F.lit("")))))
+        )
+
+    resolved = F.aggregate(F.reverse(segments), F.struct(F.lit(0).alias("owed"), F.lit("").alias("tail")), step)
+    return F.when(path.contains(".."), resolved.tail).otherwise(F.array_join(segments, "/"))
+
+
 def _unescaped(part: Column) -> Column:
     protected = F.replace(F.regexp_replace(part, f"%(?!{_UNRESERVED})", "%25"), F.lit("+"), F.lit("%2B"))
     return F.url_decode(protected)
@@ -113,7 +122,8 @@ def filter_urls(
     listed = blocklist.select(canonical_url(whole_text("url")).alias("canonical_url"))
     listed = materialize(listed.distinct()).dropna()
     address = whole_text(url)
-    work = set_aside(pages, host=url_host(address), path=url_path(address), canonical_url=canonical_url(address))
+    work = set_aside(pages, host=url_host(address), path=url_path(address), address=address)
+    work = work.withColumn("canonical_url", computed_once(canonical_url(F.col("address"))))
 
     probed = BlockedBloomFilter(listed, bits_per_url).probe(work, F.col("canonical_url"), "possible")
     entries = listed.withColumn("listed", F.lit(True))

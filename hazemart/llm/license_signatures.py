@@ -30,6 +30,7 @@ class Signature(NamedTuple):
 
 LICENSE, LICENSE_WORDS = "licen[cs]e", "license licence"
 V = "(?:version |ver |v ?)?"
+GLUED_V = f"(?:v?| {V})"
 LATER = "or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
 FSF = f"as published by the free software foundation (?:either )?{V}"
 UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
@@ -227,7 +228,7 @@ _NOTICES = [
 _NAMES = [
     ("afl-3.0", "academic", f"academic free {LICENSE}(?: {V}3 0)?"),
     ("agpl-3.0", "affero", f"(?:gnu )?affero (?:general public {LICENSE}|gpl) {V}3(?: 0)?"),
-    ("agpl-3.0", "agpl agpl3 agplv3", f"agpl ?{V}3(?: 0)?"),
+    ("agpl-3.0", "agpl agpl3 agplv3", f"agpl{GLUED_V}3(?: 0)?"),
     ("apache-1.1", "apache", f"apache (?:software )?{LICENSE} {V}1 1"),
     ("apache-2.0", "apache", f"apache (?:software )?(?:{LICENSE}|lizenz) {V}2(?: 0)?"),
     ("apache-2.0", "apache", f"apache {V}2(?: 0)? {LICENSE}d?|(?:{LICENSE}|licencia) apache {V}2(?: 0)?"),
@@ -273,16 +274,16 @@ _NAMES = [
     ("gpl-3.0", "general", f"general public {LICENSE} (?:gpl )?{V}3(?: 0)?"),
     ("gpl-2.0", "gnu", f"version 2 of the gnu general public {LICENSE}"),
     ("gpl-3.0", "gnu", f"version 3 of the gnu general public {LICENSE}"),
-    ("gpl-2.0", "gpl gpl2 gplv2", f"gpl ?{V}2(?: 0)?"),
-    ("gpl-3.0", "gpl gpl3 gplv3", f"gpl ?{V}3(?: 0)?"),
-    ("gpl-2.0-or-later", "gnu gpl gpl2 gplv2", f"(?:gnu general public {LICENSE} |gpl ?){V}2(?: 0)? {LATER}"),
-    ("gpl-3.0-or-later", "gnu gpl gpl3 gplv3", f"(?:gnu general public {LICENSE} |gpl ?){V}3(?: 0)? {LATER}"),
+    ("gpl-2.0", "gpl gpl2 gplv2", f"gpl{GLUED_V}2(?: 0)?"),
+    ("gpl-3.0", "gpl gpl3 gplv3", f"gpl{GLUED_V}3(?: 0)?"),
+    ("gpl-2.0-or-later", "gnu gpl gpl2 gplv2", f"(?:gnu general public {LICENSE} {V}|gpl{GLUED_V})2(?: 0)? {LATER}"),
+    ("gpl-3.0-or-later", "gnu gpl gpl3 gplv3", f"(?:gnu general public {LICENSE} {V}|gpl{GLUED_V})3(?: 0)? {LATER}"),
     ("ipl-1.0", "ibm", f"ibm public {LICENSE}"),
     ("lgpl-2.0", "library", f"library general public {LICENSE} {V}2(?: 0)?"),
     ("lgpl-2.1", "lesser", f"lesser (?:general public {LICENSE}|gpl) (?:lgpl )?{V}2 1"),
     ("lgpl-3.0", "lesser", f"lesser (?:general public {LICENSE}|gpl) (?:lgpl )?{V}3(?: 0)?"),
-    ("lgpl-2.1", "lgpl lgpl2 lgplv2", f"lgpl ?{V}2 1"),
-    ("lgpl-3.0", "lgpl lgpl3 lgplv3", f"lgpl ?{V}3(?: 0)?"),
+    ("lgpl-2.1", "lgpl lgpl2 lgplv2", f"lgpl{GLUED_V}2 1"),
+    ("lgpl-3.0", "lgpl lgpl3 lgplv3", f"lgpl{GLUED_V}3(?: 0)?"),
     ("lppl", "latex", f"latex project public {LICENSE}"),
     ("mit-0", "attribution", "mit no attribution"),
     ("mpl-1.1", "mozilla mpl", f"(?:mozilla public {LICENSE}|mpl) {V}1 1"),

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemart.functions.values import computed_once
 from hazemart.llm.columns import restore, set_aside, text_key, whole_text
 from hazemart.operators.joins import lookup
 from hazemart.scratch import materialize, materialize_alone
@@ -135,8 +136,7 @@ def _scoped_spans(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     for rank, part in enumerate([*parts, _SCOPE_END]):
         (decisive if part.strong or part.role == SECRET else supporting).append(_matches(text, part, rank))
 
-    # Exploding one element keeps the filter from evaluating the patterns a second time.
-    suspects = texts.select("text", F.explode(F.array(F.concat(*decisive))).alias("finds")).where(F.size("finds") > 0)
+    suspects = texts.withColumn("finds", computed_once(F.concat(*decisive))).where(F.size("finds") > 0)
     matches = suspects.select(text_key(text).alias("key"), F.concat("finds", *supporting).alias("all")).distinct()
     end = F.sum("advance").over(Window.partitionBy("key", "rank").orderBy("number"))
     spans = matches.repartition("key").select("key", F.inline("all")).withColumn("end", end)

@@ -53,16 +53,15 @@ class ExtremeValueLaw:
 
     @classmethod
     def fit(cls, best: np.ndarray, lengths: np.ndarray) -> "ExtremeValueLaw":
-        """The likeliest Gumbel law for the best totals of ordinary sequences; the default one if there are too few.
+        """The likeliest Gumbel law for the best totals of one or more ordinary sequences.
 
-        Only the upper half is used by value and the rest as censored, since the law describes the tail.
+        Only the upper half is used by value and the rest as censored, since the law describes the tail. If that
+        leaves too few values, the rate is 1, which is what true log-odds have.
         """
-        floor = np.median(best) if len(best) else 0.0
+        floor = np.median(best)
         tail = best[best > floor]
-        if len(tail) < 5:
-            return cls()
-        rates = np.geomspace(0.05, 20, 300)
+        rates = np.geomspace(0.05, 20, 300) if len(tail) >= 5 else np.ones(1)
         sizes, censored = np.log(lengths + _LENGTH_OFFSET), np.maximum(best, floor)
-        log_k = np.log(len(tail)) - np.array([np.logaddexp.reduce(sizes - rate * censored) for rate in rates])
-        likeliest = np.argmax(np.log(rates) + log_k - rates * tail.mean())
+        log_k = np.log(max(len(tail), 1)) - np.array([np.logaddexp.reduce(sizes - rate * censored) for rate in rates])
+        likeliest = np.argmax(len(tail) * (np.log(rates) + log_k) - rates * tail.sum())
         return cls(float(rates[likeliest]), float(log_k[likeliest]))

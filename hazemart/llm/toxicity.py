@@ -179,11 +179,11 @@ def _best_segments(examples: DataFrame, odds: WordOdds) -> list[np.ndarray]:
 
 
 def _best_cut(surprise: np.ndarray, is_toxic: np.ndarray) -> float:
-    """The surprise, midway between two examples, that misjudges the fewest of them."""
+    """A surprise that misjudges the fewest examples: midway in its gap, but no stricter than chance calls for."""
     if not is_toxic.any():
         return _DEFAULT_SURPRISE
     order = np.argsort(surprise, kind="stable")
     steps = np.concatenate([[min(surprise.min() - 1, _DEFAULT_SURPRISE)], surprise[order], [surprise.max() + 1]])
     errors = np.concatenate([[0], np.cumsum(np.where(is_toxic[order], 1, -1))])
     cut = np.argmin(errors)
-    return float(steps[cut : cut + 2].mean())
+    return float(min(steps[cut : cut + 2].mean(), max(steps[cut] + 1, _DEFAULT_SURPRISE)))

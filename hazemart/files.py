@@ -11,8 +11,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._as_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -32,10 +32,14 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create the file in one step, so that nobody reads half of it. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f"{self.path}.{uuid.uuid4().hex}.draft"
+        with closing(self._system.create(self._as_path(draft), False)) as stream:
             stream.write(text.encode())
-        if self.exists() or not self._system.rename(draft, self._path):
+        self.create_from(draft)
+
+    def create_from(self, draft: str) -> None:
+        """Give this name, which must be free, to a finished file or folder."""
+        if self.exists() or not self._system.rename(self._as_path(draft), self._path):
             raise FileExistsError(self.path)
 
 

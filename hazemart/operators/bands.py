@@ -5,7 +5,7 @@ Expressions that repeat for every band are written as SQL text, which is one cal
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,14 @@ from hazemart.functions.values import MISSING_CODE, computed_once
 _BAND_NAME = re.compile(r"aod_([0-9]+)nm")
 
 
+def band_wavelengths(names: Iterable[str]) -> dict[str, int]:
+    """The band columns among the names, each once, with their wavelengths in nanometres."""
+    return {name: int(match[1]) for name in names if (match := _BAND_NAME.fullmatch(name))}
+
+
 def find_bands(rows: DataFrame) -> dict[str, int]:
     """Each band column with its wavelength in nanometres, in table order. There must be at least one."""
-    bands = {name: int(match[1]) for name in rows.columns if (match := _BAND_NAME.fullmatch(name))}
+    bands = band_wavelengths(rows.columns)
     if not bands:
         raise ValueError("The input has no band column (aod_<n>nm)")
     return bands
@@ -47,6 +52,12 @@ def first_positive(bands: Mapping[str, int]) -> Column:
     return F.expr(f"coalesce({''.join(cells)}CAST(NULL AS struct<nm: int, aod: double>))")
 
 
+def weighted_sum(weights: Mapping[str, float], power: int) -> Column:
+    """Over a row's usable cells, the sum of each band's weight times the cell to the ``power`` 0 or 1."""
+    terms = [f"if({_is_usable(band)}, {weight!r}D * {band if power else 1}, 0D)" for band, weight in weights.items()]
+    return F.expr(" + ".join(terms))
+
+
 def band_wavelength(bands: Mapping[str, int], position: Column) -> Column:
     """The wavelength of the band at a position, counted from 0."""
     return F.expr(f"array({', '.join(f'{wavelength}D' for wavelength in bands.values())})")[position]

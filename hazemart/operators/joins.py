@@ -37,8 +37,8 @@ def lookup(
     """Join ``rows`` to ``table`` on equally named ``keys``; ``how`` is inner, left, semi or anti.
 
     A table within the broadcast limit is broadcast. Otherwise the keys of ``rows`` are counted first, and
-    each hot key is salted over as many tasks as its share of the rows calls for. A stream cannot be
-    counted, so it names stored ``traffic`` whose keys are distributed like its own. With ``null_safe``, a
+    each hot key is salted over as many tasks as its share of the rows calls for. Rows that are costly
+    to count may name stored ``traffic`` whose keys are distributed like their own. With ``null_safe``, a
     null key matches a null key. With ``hashed``, a shuffled join hashes the table instead of sorting both sides.
     """
     if fits_broadcast(table):

@@ -4,6 +4,8 @@ An observation is known by site name, instrument and day. Of its messages the la
 larger ``message_id``, so neither arrival order nor redelivery matters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from hazemart.plans.observations import (
     named_and_dated,
     usable_columns,
 )
-from hazemart.sources.releases import PartitionedTable
+from hazemart.sources.releases import PartitionedTable, monthly_table
 
 OBSERVATION_KEY = ("site_name", "instrument_no", "obs_date")
 UPSERT, WITHDRAW = "upsert", "withdraw"
@@ -43,6 +45,12 @@ def valid_changes(feed: DataFrame) -> DataFrame:
     return named_and_dated(feed.where(is_known_change())).withColumn("withdrawn", F.col("change_kind") == WITHDRAW)
 
 
+def starting_rows(raw: DataFrame) -> DataFrame:
+    """Each observation's last row in the raw table, which may name no instruments."""
+    rows = named_and_dated(clear_unusable_bands(fill_absent_columns(raw, ["instrument_no"], "bigint")))
+    return first_rows(rows, OBSERVATION_KEY, [F.desc("src_row")]).select(stored_columns(raw))
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each observation's winning row. A row without a message loses to any message."""
     return first_rows(versions, OBSERVATION_KEY, [F.desc("issued_at"), F.desc("message_id")])
@@ -69,41 +77,38 @@ def revision_report(raw: DataFrame, feed: DataFrame, band: str = STANDARD_BAND)
 
 
 class ObservationStore:
-    """The current version of every observation, stored by year, with a quarantine of the rows it skipped.
+    """The current version of every observation, stored by month, with a quarantine of the rows it skipped.
 
     A withdrawn observation stays as a hidden marker, so that an older message cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = PartitionedTable(spark, f"{folder}/observations", "year")
+        self._table = monthly_table(spark, f"{folder}/observations")
         self._quarantine = PartitionedTable(spark, f"{folder}/quarantine", "from_feed")
 
     def initialize(self, raw: DataFrame) -> None:
-        """Start again from the raw table, in which an observation's last row counts. It may name no instruments."""
-        raw = fill_absent_columns(raw, ["instrument_no"], "bigint")
+        """Start again from the raw table's ``starting_rows``."""
         no_message = {"message_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-        rows = named_and_dated(clear_unusable_bands(raw)).select("src_row", *_stored_columns(raw))
-        last = first_rows(rows, OBSERVATION_KEY, [F.desc("src_row")])
         run_concurrently(
             raw.sparkSession,
-            lambda: self._table.overwrite(last.drop("src_row").withColumns(no_message)),
+            lambda: self._table.overwrite(starting_rows(raw).withColumns(no_message)),
             lambda: self._quarantine.overwrite(_skipped(raw, "src_row", from_feed=0)),
         )
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply the messages, rewriting only the years they touch. A new band becomes a new column."""
+        """Apply the messages, rewriting only the months they touch. A new band becomes a new column."""
         changes = valid_changes(clear_unusable_bands(feed))
-        changes = changes.select(*_stored_columns(feed), "message_id", "issued_at", "withdrawn")
+        changes = changes.select(*stored_columns(feed), "message_id", "issued_at", "withdrawn")
         skipped = _skipped(feed, "message_id", 1, F.when(~is_known_change(), "unknown_change_kind"))
         run_concurrently(
             feed.sparkSession,
-            lambda: self._table.merge(changes, latest_versions),
-            lambda: self._quarantine.merge(skipped, lambda rows: rows.distinct(), partitions=[1]),
+            lambda: self._table.merge(changes, OBSERVATION_KEY, latest_versions),
+            lambda: self._quarantine.merge(skipped, ["row_id"], lambda rows: rows.distinct()),
         )
 
-    def read(self) -> DataFrame:
-        """The current observations; ``message_id`` is null for those that no message has touched."""
-        return self._table.read().where(~F.col("withdrawn")).drop("withdrawn")
+    def read(self, months: Sequence[int] | None = None) -> DataFrame:
+        """The current observations, of all or some months; ``message_id`` is null if no message has touched one."""
+        return self._table.read(months).where(~F.col("withdrawn")).drop("withdrawn")
 
     def quarantined(self) -> DataFrame:
         """The skipped rows; ``row_id`` is a ``message_id`` where ``from_feed`` is 1, else a ``src_row``."""
@@ -114,7 +119,7 @@ class MonthlySummary:
     """A stored summary of an ``ObservationStore``, one row per month."""
 
     def __init__(self, spark: SparkSession, folder: str, store: ObservationStore):
-        self._table = PartitionedTable(spark, folder, "year_month", subfolders=False)
+        self._table = monthly_table(spark, folder, small=True)
         self._store = store
 
     def rebuild(self) -> None:
@@ -124,9 +129,7 @@ class MonthlySummary:
     def refresh(self, feed: DataFrame) -> None:
         """Once ``feed`` is merged, recompute just the months it touched, and drop those that became empty."""
         months = self._table.partitions_of(valid_changes(feed).select(year_month("obs_date").alias("year_month")))
-        years = sorted({month // 100 for month in months})
-        touched = self._store.read().where(F.col("year").isin(years) & year_month("obs_date").isin(months))
-        self._table.replace(months, _summarize(touched, refreshed=True))
+        self._table.replace(months, _summarize(self._store.read(months), refreshed=True))
 
     def read(self) -> DataFrame:
         """One row per month; ``refreshed`` says whether a feed has touched it since the last rebuild."""
@@ -161,10 +164,12 @@ class DimensionKeys:
         return self._table.read()
 
 
-def _stored_columns(rows: DataFrame) -> list[Column | str]:
+def stored_columns(rows: DataFrame) -> list[Column | str]:
+    """What is kept of a dated row or message: its key, its month and whichever measures it has."""
     numbers = [name for name in (*POSITION, *OPTIONAL_COLUMNS) if name in rows.columns]
     texts = [name for name in ("quality_level",) if name in rows.columns]
-    return [*OBSERVATION_KEY, F.year("obs_date").alias("year"), *texts, *find_bands(rows), *usable_columns(*numbers)]
+    month = year_month("obs_date").alias("year_month")
+    return [*OBSERVATION_KEY, month, *texts, *find_bands(rows), *usable_columns(*numbers)]
 
 
 def _skipped(rows: DataFrame, row_id: str, from_feed: int, *first_reasons: Column) -> DataFrame:
@@ -179,7 +184,7 @@ def _skipped(rows: DataFrame, row_id: str, from_feed: int, *first_reasons: Colum
 
 
 def _summarize(observations: DataFrame, refreshed: bool) -> DataFrame:
-    month = [year_month("obs_date").alias("year_month"), "year", F.month("obs_date").alias("month")]
+    month = ["year_month", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")]
     months = fill_absent_columns(observations, [STANDARD_BAND], "double").groupBy(month)
     return months.agg(
         F.count("*").alias("observations"),

@@ -8,7 +8,8 @@ exists nothing has changed, and a failed job is simply run again. No stored file
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from hazemart.concurrency import map_concurrently
 from hazemart.files import Location
+from hazemart.operators.joins import lookup
+from hazemart.scratch import materialize, scratch_scope
 
 
 class ReleasedFolder:
@@ -71,6 +74,12 @@ class TableSet(ReleasedFolder):
 
     def publish(self, *steps: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace all tables and return them as stored. Steps run in order, a step's tables at once."""
+        with self.drafted(*steps) as stored:
+            return stored
+
+    @contextmanager
+    def drafted(self, *steps: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+        """Like ``publish``, but the block gets the written tables first, and they are released only if it ends well."""
         schemas = {name: rows.schema.jsonValue() for step in steps for name, rows in step.items()}
         previous, revision = self._replaceable_by(schemas), _new_revision()
 
@@ -80,8 +89,9 @@ class TableSet(ReleasedFolder):
 
         for step in steps:
             map_concurrently(self.spark, write, step.items())
-        self._release(previous, revisions=[revision], schemas=schemas)
-        return self.read()
+        draft = {"revisions": [revision], "schemas": schemas}
+        yield self._tables_of(draft)
+        self._release(previous, **draft)
 
     def publish_empty(self, schemas: Mapping[str, StructType]) -> None:
         """Replace all tables by empty ones."""
@@ -90,7 +100,9 @@ class TableSet(ReleasedFolder):
 
     def read(self) -> dict[str, DataFrame]:
         """The current tables by name. They stay as they are whatever is released later."""
-        release = self._current()
+        return self._tables_of(self._current())
+
+    def _tables_of(self, release: dict) -> dict[str, DataFrame]:
         return {
             name: self.spark.read.schema(StructType.fromJson(schema)).parquet(
                 *[f"{self._folder(revision)}/{name}" for revision in release["revisions"]]
@@ -101,7 +113,7 @@ class TableSet(ReleasedFolder):
     def _replaceable_by(self, names: Iterable[str]) -> dict:
         """The latest release, unless it holds other tables: a mistyped folder must not retire a warehouse."""
         release = self._latest()
-        if release["number"] and set(release.get("schemas", ())) != set(names):
+        if release["number"] and set(release.get("schemas", ())).isdisjoint(names):
             raise ValueError(f"{self.root} holds other tables; give each output its own folder")
         return release
 
@@ -114,38 +126,42 @@ def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
 class PartitionedTable(ReleasedFolder):
     """A table whose partitions, the values of a non-null integer column, can be replaced one by one.
 
-    The partitions should be few, such as years or months. Without ``subfolders``, those written together
-    share files, which suits a table with a handful of rows in each.
+    The partitions should be few, such as months. ``shelf_size`` consecutive values share a subfolder, and their
+    files too while they are small; with months written as 202403, a size of 100 gives a subfolder per year.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: str, subfolders: bool = True):
+    def __init__(self, spark: SparkSession, root: str, partition: str, shelf_size: int = 1):
         super().__init__(spark, root)
         self.partition = partition
-        self.subfolders = subfolders
+        self.shelf_size = shelf_size
 
-    def read(self) -> DataFrame:
-        """All rows. A filter on the partition column skips the other partitions' files."""
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, for which the other shelves' files are not opened."""
         release = self._current()
         partition, revision = F.col(self.partition), F.col("revision")
         current = F.when(revision == release["revisions"][0], ~partition.isin([*map(int, release["replaced"])]))
         for name in release["revisions"][1:]:
             owned = [int(value) for value, owner in release["replaced"].items() if owner == name]
             current = current.when(revision == name, partition.isin(owned))
+        if partitions is not None:
+            shelves = sorted({value // self.shelf_size for value in partitions})
+            current &= partition.isin(list(partitions)) & F.col("shelf").isin(shelves)
 
         schema = StructType.fromJson(release["schema"])
-        reader = self.spark.read.schema(StructType([*schema]).add("revision", "string")).option("basePath", self.root)
-        return reader.parquet(*map(self._folder, release["revisions"])).where(current).select(schema.names)
+        reader = self.spark.read.schema(StructType([*schema]).add("revision", "string").add("shelf", "long"))
+        rows = reader.option("basePath", self.root).parquet(*map(self._folder, release["revisions"]))
+        return rows.where(current).select(schema.names)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table."""
         previous = self._latest()
-        revisions = [self._write(rows)]
+        revisions = [self._write(self._gathered(rows))]
         self._release(previous, revisions=revisions, replaced={}, schema=rows.schema.jsonValue(), batch_id=batch_id)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of these partitions; one that gets no row is gone afterwards.
 
-        ``rows`` may bring new columns, which read as null in the other partitions.
+        The rows are written as they lie. They may bring new columns, which read as null in the other partitions.
         """
         previous = self._current()
         replaced = previous["replaced"] | dict.fromkeys(map(str, partitions), self._write(rows))
@@ -157,14 +173,14 @@ class PartitionedTable(ReleasedFolder):
     def merge(
         self,
         changes: DataFrame,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
-        partitions: Iterable[int] | None = None,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine`` of their rows and the changes.
+        """Replace the stored rows that share a partition and ``key`` with ``changes`` by ``combine`` of both.
 
-        The release records ``batch_id``, so merging a batch of a stream again changes nothing. Name the
-        ``partitions`` if ``combine`` reaches beyond those of the changes.
+        Only the touched partitions are rewritten, and while the changed keys fit a broadcast, their other rows are
+        copied without a shuffle. The release records ``batch_id``, so merging a stream's batch again changes nothing.
         """
         release = self._latest()
         if batch_id is not None and release.get("batch_id") is not None and batch_id <= release["batch_id"]:
@@ -172,22 +188,34 @@ class PartitionedTable(ReleasedFolder):
         if not release["number"]:
             self.overwrite(combine(changes), batch_id)
             return
-        touched = list(self.partitions_of(changes) if partitions is None else partitions)
-        stored = self.read().where(F.col(self.partition).isin(touched))
-        if touched or set(changes.columns) - set(stored.columns):
-            self.replace(touched, combine(stored.unionByName(changes, allowMissingColumns=True)), batch_id)
+        with scratch_scope(self.spark):
+            keys = materialize(changes.select(self.partition, *key).distinct())
+            touched = self.partitions_of(keys)
+            stored = self.read(touched)
+            if touched or set(changes.columns) - set(stored.columns):
+                affected, others = (lookup(stored, keys, keys.columns, how, null_safe=True) for how in ("semi", "anti"))
+                merged = self._gathered(combine(affected.unionByName(changes, allowMissingColumns=True)))
+                self.replace(touched, merged.unionByName(others, allowMissingColumns=True), batch_id)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong to, ascending."""
         return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing puts a small partition into one file and splits a large one."""
+        return rows.hint("rebalance", self.partition)
+
     def _write(self, rows: DataFrame) -> str:
-        """Write a new revision. Rebalancing gives a small partition one file and splits a large one."""
         revision = _new_revision()
-        writer = rows.hint("rebalance", self.partition).write
-        (writer.partitionBy(self.partition) if self.subfolders else writer).parquet(self._folder(revision))
+        shelved = rows.withColumn("shelf", F.floor(F.col(self.partition) / self.shelf_size))
+        shelved.sortWithinPartitions("shelf", self.partition).write.partitionBy("shelf").parquet(self._folder(revision))
         return revision
 
 
+def monthly_table(spark: SparkSession, root: str, small: bool = False) -> PartitionedTable:
+    """A table partitioned by ``year_month``. A ``small`` one has a handful of rows a month, and no folder per year."""
+    return PartitionedTable(spark, root, "year_month", shelf_size=1_000_000 if small else 100)
+
+
 def _new_revision() -> str:
     return f"r{uuid.uuid4().hex}"

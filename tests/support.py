@@ -9,7 +9,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-_DUCKDB_TYPES = {"string": "varchar", "int": "integer", "array<array<array<double>>>": "double[][][]"}
+_DUCKDB_TYPES = {
+    "string": "varchar",
+    "int": "integer",
+    "timestamp_ntz": "timestamp",
+    "array<string>": "varchar[]",
+    "array<bigint>": "bigint[]",
+    "array<double>": "double[]",
+    "array<array<array<double>>>": "double[][][]",
+}
 
 # What a job meets on large data: nothing fits a broadcast, and shuffles end in several partitions.
 AS_IF_LARGE = {
@@ -32,6 +40,10 @@ def assert_same_rows(actual, expected) -> None:
     assert (len(actual), different[:3]) == (len(expected), []), f"{len(actual)} and {len(expected)}: {different[:3]}"
 
 
+def assert_rows(frame: DataFrame, expected) -> None:
+    assert_same_rows(frame.collect(), expected)
+
+
 def run_duckdb(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their types, and the rows, of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:

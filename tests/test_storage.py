@@ -43,9 +43,9 @@ def test_a_release_file_is_never_overwritten(spark, tmp_path):
     assert release.read_text() == "first"
 
 
-@pytest.mark.parametrize("subfolders", [True, False])
-def test_partitions_are_replaced_emptied_and_widened_without_touching_the_others(spark, tmp_path, subfolders):
-    table = PartitionedTable(spark, str(tmp_path), "year", subfolders)
+@pytest.mark.parametrize("shelf_size", [1, 100])
+def test_partitions_are_replaced_emptied_and_widened_without_touching_the_others(spark, tmp_path, shelf_size):
+    table = PartitionedTable(spark, str(tmp_path), "year", shelf_size)
     table.overwrite(spark.createDataFrame([(2001, 1), (2002, 2), (2003, 3)], "year int, n int"))
     old_reader = table.read()
     wider = spark.createDataFrame([(2002, 20, "a"), (2004, 40, "b")], "year int, n int, added string")
@@ -58,19 +58,27 @@ def test_partitions_are_replaced_emptied_and_widened_without_touching_the_others
     assert [spark.read.parquet(folder).count() for folder in table.superseded()] == [2]
 
 
-def test_a_filter_on_the_partition_prunes_folders(spark, tmp_path):
+def test_a_merge_opens_only_its_shelves_and_shuffles_only_the_changed_keys(spark, tmp_path, monkeypatch):
     table = PartitionedTable(spark, str(tmp_path), "year")
-    table.overwrite(spark.createDataFrame([(2001, 1), (2002, 2)], "year int, n int"))
-    table.replace([2001], table.read().where("year = 2001"))
-    assert "DataFilters: []" in plan_of(table.read().where("year = 2002"))
+    rows = spark.createDataFrame([(2001, "a", 1), (2002, "a", 2), (2002, None, 3)], "year int, key string, n long")
+    table.overwrite(rows)
+    # Deliberately corrupted: a merge that opened the other year would fail.
+    next(tmp_path.glob("*/shelf=2001/*.parquet")).write_bytes(b"unreadable")
+    plans, replace = [], table.replace
+    monkeypatch.setattr(table, "replace", lambda *arguments: plans.append(plan_of(arguments[1])) or replace(*arguments))
+
+    table.merge(rows.where("n = 3"), ["key"], lambda both: both.groupBy("year", "key").agg(F.sum("n").alias("n")))
+    assert rows_of(table.read([2002])) == [(2002, "a", 2), (2002, None, 6)]
+    untouched = plans[0].rpartition("\n   +- ")[2]
+    assert "LeftAnti" in untouched and "LeftSemi" not in untouched and "Exchange hash" not in untouched
 
 
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "year")
     changes = spark.createDataFrame([(2001, 1)], "year int, n long")
-    table.merge(changes.limit(0), add_up, batch_id=0)
+    table.merge(changes.limit(0), [], add_up, batch_id=0)
     for batch_id in (1, 1, 2, 2, 1):
-        table.merge(changes, add_up, batch_id)
+        table.merge(changes, [], add_up, batch_id)
     assert rows_of(table.read()) == [(2001, 2)]
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazemart.functions.dates import year_month
 from hazemart.functions.labels import HEAVY_ABOVE_AOD
 from hazemart.functions.values import is_usable
 from hazemart.operators.joins import lookup
@@ -13,8 +14,7 @@ from hazemart.plans.incremental import upserts
 from hazemart.plans.observations import STANDARD_BAND
 from hazemart.plans.series import heavy_rows
 from hazemart.scratch import materialize
-from hazemart.sources.releases import PartitionedTable
-from hazemart.streaming.feed import once_each
+from hazemart.sources.releases import monthly_table
 from hazemart.streaming.job import FeedJob
 
 
@@ -26,19 +26,19 @@ class ExtremeAlerts(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self._history = history.where(is_usable(STANDARD_BAND) & F.col("site_name").isNotNull())
+        usable = history.where(is_usable(STANDARD_BAND) & F.col("site_name").isNotNull())
         box = {name: QUARTILES[name] for name in ("q1", "q3")}
-        boxes = exact_quantiles(self._history, ["site_name"], STANDARD_BAND, box).where(F.col("n") >= MIN_HISTORY)
+        boxes = exact_quantiles(usable, ["site_name"], STANDARD_BAND, box).where(F.col("n") >= MIN_HISTORY)
         self._fences = materialize(boxes.select("site_name", box_fences()[1].alias("fence")))
 
-    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
-        readings = once_each(upserts(messages).where(is_usable(STANDARD_BAND)), "site_name", STANDARD_BAND)
-        compared = lookup(readings, self._fences, ["site_name"], "left", traffic=self._history).select(
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        readings = upserts(messages).where(is_usable(STANDARD_BAND)).select("message_id", "site_name", STANDARD_BAND)
+        compared = lookup(readings, self._fences, ["site_name"], "left").select(
             *readings.columns,
             F.coalesce("fence", F.lit(HEAVY_ABOVE_AOD)).alias("threshold"),
             F.when(F.col("fence").isNull(), "default").otherwise("site").alias("basis"),
         )
-        return {"alerts": compared.where(F.col(STANDARD_BAND) - F.col("threshold") > FENCE_SLACK)}
+        self.append("alerts", compared.where(F.col(STANDARD_BAND) - F.col("threshold") > FENCE_SLACK), batch_id)
 
     def read(self) -> DataFrame:
         """The alerts, each with its ``threshold`` and whether that is the site's own or the default."""
@@ -46,39 +46,34 @@ class ExtremeAlerts(FeedJob):
 
 
 class HeavyEpisodes(FeedJob):
-    """Keeps each site's runs of days with a heavy load. A day of any lateness extends a run or joins two."""
+    """Keeps each site's runs of days with a heavy load. A day of any lateness extends a run or joins two.
+
+    Runs are stored cut at the ends of months, so a message changes only its own month. Reading joins the pieces.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/episodes", "end_year")
-
-    def changes(self, messages: DataFrame) -> DataFrame:
-        return once_each(heavy_rows(upserts(messages)), "site_name", "obs_date", STANDARD_BAND)
+        self._table = monthly_table(spark, f"{folder}/episodes")
 
-    def merge(self, heavy: DataFrame, batch_id: int) -> None:
-        """Merge the batch's days into the stored episodes that end no earlier than the day before its first."""
-        days = heavy.groupBy("site_name", F.col("obs_date").alias("start_date")).agg(
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        day = ["site_name", year_month("obs_date").alias("year_month"), F.col("obs_date").alias("start_date")]
+        heavy = heavy_rows(upserts(messages))
+        days = heavy.groupBy(day).agg(
             F.max("obs_date").alias("end_date"), F.count("*").alias("messages"), F.max(STANDARD_BAND).alias("peak_aod")
         )
-        days = days.withColumn("end_year", F.year("end_date"))
-        years = self._table.partitions_of(days)
-        if years and self._table.exists():
-            in_reach = self._table.read().where(F.col("end_year") >= years[0] - 1)
-            years = sorted({*years, *self._table.partitions_of(in_reach)})
-        self._table.merge(days, _join_episodes, batch_id, years)
+        self._table.merge(days, ["site_name"], lambda spans: _join_spans(spans, "site_name", "year_month"), batch_id)
 
     def read(self) -> DataFrame:
         """All episodes so far, open ones included."""
-        return self._table.read().drop("end_year")
+        return _join_spans(self._table.read(), "site_name")
 
 
-def _join_episodes(spans: DataFrame) -> DataFrame:
-    runs = label_runs(spans, ["site_name"], "start_date", "end_date").groupBy("site_name", "run_no")
+def _join_spans(spans: DataFrame, *group: str) -> DataFrame:
+    runs = label_runs(spans, group, "start_date", "end_date").groupBy(*group, "run_no")
     episodes = runs.agg(
         F.min("start_date").alias("start_date"),
         F.max("end_date").alias("end_date"),
         F.sum("messages").alias("messages"),
         F.max("peak_aod").alias("peak_aod"),
-        F.max("end_year").alias("end_year"),
     )
     return episodes.drop("run_no")

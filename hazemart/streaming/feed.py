@@ -1,56 +1,69 @@
-"""Reading the feed as a stream of Parquet files that arrive in a folder."""
+"""Reading the feed from Parquet files that arrive in a folder, and taking each message once."""
 
+import re
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DISORDER_SETTING = "spark.hazemart.maxArrivalDisorder"
+from hazemart.files import Location
+from hazemart.operators.bands import band_wavelengths
+from hazemart.plans.observations import STANDARD_BAND
 
-# The wavelengths that the feed carries.
-FEED_WAVELENGTHS_NM = (1640, 1240, 1020, 870, 675, 500, 440, 380, 340)
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
-def feed_schema(wavelengths_nm: Sequence[int] = FEED_WAVELENGTHS_NM) -> str:
-    """The columns of a message. A redelivered message repeats its whole row."""
-    bands = "".join(f"aod_{nm}nm double, " for nm in wavelengths_nm)
+def feed_schema(bands: Sequence[str] = (STANDARD_BAND,)) -> str:
+    """The columns of a message that has these band columns. A redelivered message repeats its whole row."""
+    measures = "".join(f"{band} double, " for band in bands)
     return (
         "message_id bigint, issued_at timestamp_ntz, received_at timestamp_ntz, change_kind string, "
-        f"site_name string, instrument_no bigint, date_text string, {bands}precipitable_water double, "
+        f"site_name string, instrument_no bigint, date_text string, {measures}precipitable_water double, "
         "angstrom_exponent double, quality_level string, latitude double, longitude double, elevation double"
     )
 
 
-def read_feed(
-    spark: SparkSession,
-    inbox: str,
-    wavelengths_nm: Sequence[int] = FEED_WAVELENGTHS_NM,
-    files_per_batch: int = 1000,
-) -> DataFrame:
-    """The messages in ``inbox``, as a stream. A backlog is worked off ``files_per_batch`` files at a time."""
-    reader = spark.readStream.schema(feed_schema(wavelengths_nm))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of every file in ``inbox``, as a stream. A backlog comes ``files_per_batch`` files at a time."""
+    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    return listing.option("maxFilesPerTrigger", files_per_batch).load(inbox).select("path")
 
 
-def once_each(messages: DataFrame, *columns: Column | str) -> DataFrame:
-    """The ``message_id`` and the given columns (by default all) of each message, once across batches and restarts.
+def read_messages(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The messages in these files, under the feed's schema with every band that any of the files has."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files]
+    present = spark.read.option("mergeSchema", True).parquet(*literal).columns if files else []
+    return spark.read.schema(feed_schema(list(band_wavelengths([*present, STANDARD_BAND])))).parquet(*literal)
 
-    By default nothing is assumed about the order of arrival, so the state keeps every id. If
-    ``DISORDER_SETTING`` promises that a message first shows up at most so far behind the newest ``received_at``,
-    older ids are forgotten: a copy repeats its ``received_at``, so the watermark drops it at any lateness.
 
-    A stream's deduplication has no step before its shuffle. Dropping copies within each Arrow batch first keeps
-    a storm of redeliveries from landing on one task.
+class MessageLedger:
+    """The ids of all messages taken so far, stored by the day on which they first arrived.
+
+    A copy repeats its ``received_at``. So a batch reads only the ids of its own days, holds nothing in memory
+    afterwards, and is exact however late a message or its copy comes.
     """
 
-    def drop_nearby_copies(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """One copy of each message that no earlier batch has taken; the same again if the batch is replayed."""
+        days = self._days_of(messages) if batch_id else []
+        folders = [f"{self._folder}/day={day}" for day in days]
+        stored = [folder for folder in folders if Location(self._spark, folder).exists()]
+        taken = self._spark.read.schema("message_id bigint, batch_id bigint").parquet(*stored)
+        return messages.distinct().join(taken.where(F.col("batch_id") < batch_id), "message_id", "anti")
+
+    def record(self, messages: DataFrame, batch_id: int) -> None:
+        """Note that this batch has taken these messages. Noting them twice does no harm."""
+        entries = messages.select("message_id", F.lit(batch_id).cast("bigint").alias("batch_id"), _arrival_day())
+        entries.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self._folder)
+
+    @staticmethod
+    def _days_of(messages: DataFrame) -> list[int]:
+        return messages.agg(F.collect_set(_arrival_day())).first()[0]
+
 
-    arrival = F.col("received_at").cast("timestamp_ltz").alias("_arrival")
-    kept = messages.select(arrival, "message_id", *(columns or messages.drop("message_id").columns))
-    thinned = kept.mapInArrow(drop_nearby_copies, kept.schema)
-    if disorder := messages.sparkSession.conf.get(DISORDER_SETTING, None):
-        thinned = thinned.withWatermark("_arrival", disorder)
-    return thinned.dropDuplicates(["message_id", "_arrival"] if disorder else ["message_id"]).drop("_arrival")
+def _arrival_day() -> Column:
+    return F.unix_date(F.col("received_at").cast("date")).alias("day")

@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazemart.functions.dates import parse_date
+from hazemart.functions.dates import parse_date, year_month
 from hazemart.functions.labels import spectral_band
 from hazemart.functions.values import is_usable
-from hazemart.operators.bands import find_bands, unpivot_bands
+from hazemart.operators.bands import unpivot_bands
 from hazemart.plans.incremental import OBSERVATION_KEY, is_known_change, upserts, valid_changes
 from hazemart.plans.observations import STANDARD_BAND, dated, day_particle_type, usable_columns
-from hazemart.sources.releases import PartitionedTable
-from hazemart.streaming.feed import once_each
+from hazemart.sources.releases import monthly_table
 from hazemart.streaming.job import FeedJob
 
 
 class ReadingIngest(FeedJob):
     """Appends every reading of every upsert, however late, and quarantines the messages it cannot read."""
 
-    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
-        day = ["site_name", "obs_date"]
-        wide = once_each(dated(upserts(messages)), *day, day_particle_type(), *find_bands(messages))
-        cells = unpivot_bands(wide, ["message_id", *day, "particle_type"]).where(is_usable("aod_value"))
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        carried = ["message_id", "site_name", "obs_date", day_particle_type()]
+        cells = unpivot_bands(dated(upserts(messages)), carried).where(is_usable("aod_value"))
         readings = cells.select(
             "message_id",
             "wavelength_nm",
@@ -31,38 +29,40 @@ class ReadingIngest(FeedJob):
             "aod_value",
         )
         reason = F.when(~is_known_change(), "unknown_change_kind").when(parse_date("date_text").isNull(), "bad_date")
-        unreadable = messages.withColumn("reason", reason).dropna(subset="reason")
-        return {"readings": readings, "quarantine": once_each(unreadable)}
+        record = F.to_json(F.struct("*")).alias("record")
+        unreadable = messages.select("message_id", reason.alias("reason"), record).dropna(subset="reason")
+        self.append("readings", readings, batch_id)
+        self.append("quarantine", unreadable, batch_id)
 
     def read(self) -> DataFrame:
         """One row per message and wavelength; a revision adds rows and replaces none."""
         return self.read_appended("readings")
 
     def quarantined(self) -> DataFrame:
-        """The messages with a bad date or an unknown change kind, whole and with their ``reason``."""
+        """The messages with a bad date or an unknown change kind, with their ``reason`` and whole ``record``."""
         return self.read_appended("quarantine")
 
 
 class LatestVersions(FeedJob):
-    """Keeps each observation's winning message and its number of versions, rewriting only the years touched.
+    """Keeps each observation's winning message and its number of versions, rewriting only the months touched.
 
     A withdrawal stays stored, though hidden, so that an older upsert that arrives late cannot undo it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/versions", "year")
+        self._table = monthly_table(spark, f"{folder}/versions")
 
-    def changes(self, messages: DataFrame) -> DataFrame:
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
         version = F.struct("issued_at", "message_id", "withdrawn", "quality_level", *usable_columns(STANDARD_BAND))
-        return once_each(valid_changes(messages), *OBSERVATION_KEY, version.alias("latest")).drop("message_id")
+        columns = {"year_month": year_month("obs_date"), "latest": version, "versions": F.lit(1)}
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
         def combine(rows: DataFrame) -> DataFrame:
-            keys = rows.groupBy(*OBSERVATION_KEY, "year")
+            keys = rows.groupBy(*OBSERVATION_KEY, "year_month")
             return keys.agg(F.max("latest").alias("latest"), F.sum("versions").alias("versions"))
 
-        self._table.merge(changes.withColumns({"year": F.year("obs_date"), "versions": F.lit(1)}), combine, batch_id)
+        changes = valid_changes(messages).withColumns(columns).select(*OBSERVATION_KEY, *columns)
+        self._table.merge(changes, OBSERVATION_KEY, combine, batch_id)
 
     def read(self) -> DataFrame:
         """The observations whose winning message is an upsert."""

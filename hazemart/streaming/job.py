@@ -1,100 +1,67 @@
 """What all jobs on the feed share: their folder, their saved progress and their exactly-once sinks."""
 
-import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hazemart.concurrency import run_concurrently
+from hazemart.files import Location
 from hazemart.scratch import materialize, scratch_scope
-from hazemart.session import is_single_machine
-from hazemart.streaming.feed import feed_schema
-
-STATE_PARTITIONS_SETTING = "spark.hazemart.statePartitions"
-_SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
-# Starting a job borrows a session setting for a moment, so jobs start one at a time.
-_starting = threading.Lock()
+from hazemart.streaming.feed import MessageLedger, arriving_files, read_messages
 
 
 class FeedJob(ABC):
-    """A job that keeps its tables and its progress in one folder, and resumes from there when started again.
-
-    A subclass declares the tables it only adds to in ``appended``. If it also keeps a table whose rows change,
-    it provides ``changes`` and ``merge``.
-    """
+    """A job that keeps its tables and its progress in one folder, and resumes from there when started again."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._ledger = MessageLedger(spark, f"{folder}/message_ids")
 
-    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
-        """Table names with the rows to append. Spark's file sink commits each batch exactly once."""
-        return {}
-
-    def changes(self, messages: DataFrame) -> DataFrame | None:
-        """The stream whose batches go to ``merge``."""
-        return None
-
-    def merge(self, changes: DataFrame, batch_id: int, /) -> None:
-        """Apply one batch of changes. After a crash the same batch may come again, and must change nothing."""
-        raise NotImplementedError
+    @abstractmethod
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        """Take in messages that no earlier batch had. After a crash the batch comes again, and must change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result, as stored."""
 
-    def start(self, messages: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start the job. It looks for new messages every ``interval``, or else stops once it has caught up."""
-        writers = {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in self.appended(messages).items()
-        }
-        if (changes := self.changes(messages)) is not None:
-            writers["changes"] = changes.writeStream.outputMode("update").foreachBatch(self._merge_batch)
+    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
+        """Start the job. It looks for new files in ``inbox`` every ``interval``, or else stops once it has caught up."""
+        writer = arriving_files(self.spark, inbox, files_per_batch).writeStream.foreachBatch(self._take_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _starting, _state_partitions(self.spark):
-            return [
-                writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
+        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
 
-    def catch_up(self, messages: DataFrame) -> None:
+    def catch_up(self, inbox: str) -> None:
         """Process every message that has arrived since the last run, then stop."""
-        queries = self.start(messages)
+        query = self.start(inbox)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-    def read_appended(self, name: str) -> DataFrame:
-        """The committed rows of one of the ``appended`` tables."""
-        no_messages = self.spark.read.schema(feed_schema()).parquet()
-        return self.spark.read.schema(self.appended(no_messages)[name].schema).parquet(f"{self.folder}/{name}")
-
-    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, however often the merge reads it, and
-        # moves it to the job's own session, where adaptive execution is not switched off.
+            query.stop()
+
+    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to a table in one step, unless an earlier attempt at the batch has."""
+        batch = Location(self.spark, f"{self.folder}/{name}/batch={batch_id}")
+        if not batch.exists():
+            # Readers skip a folder whose name starts with an underscore.
+            draft = f"{self.folder}/{name}/_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(draft)
+            batch.create_from(draft)
+
+    def read_appended(self, name: str, **options) -> DataFrame:
+        """All rows that were appended to a table. The options go to the Parquet reader."""
+        if not Location(self.spark, f"{self.folder}/{name}/batch=0").exists():
+            raise FileNotFoundError(f"Nothing has been stored in {self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}", **options).drop("batch")
+
+    def _take_batch(self, files: DataFrame, batch_id: int) -> None:
+        # The messages are read in the job's own session, where adaptive execution is not switched off.
+        arrived = read_messages(self.spark, [file.path for file in files.collect()])
         with scratch_scope(self.spark):
-            self.merge(materialize(batch, self.spark), batch_id)
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Let the streams started inside the block have their own number of state partitions.
-
-    A stream takes that number from the shuffle setting, for good. Batch jobs set it high and let adaptive
-    execution merge partitions, but a stream commits every one of them in every batch. So one machine gets a
-    partition per core, and ``STATE_PARTITIONS_SETTING`` decides wherever it is set.
-    """
-    for_batches = spark.conf.get(_SHUFFLE_PARTITIONS_SETTING)
-    default = str(spark.sparkContext.defaultParallelism) if is_single_machine(spark) else for_batches
-    spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, spark.conf.get(STATE_PARTITIONS_SETTING, default))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS_SETTING, for_batches)
+            messages = materialize(self._ledger.unseen(arrived, batch_id))
+            run_concurrently(
+                self.spark, lambda: self.apply(messages, batch_id), lambda: self._ledger.record(messages, batch_id)
+            )

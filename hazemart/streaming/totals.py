@@ -1,6 +1,8 @@
 """Running totals of the feed, per site and week and per country and month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazemart.functions.dates import year_month
@@ -8,12 +10,11 @@ from hazemart.functions.geometry import POSITION
 from hazemart.functions.labels import HEAVY_ABOVE_AOD
 from hazemart.functions.values import is_usable, usable_or_null
 from hazemart.operators.cleaning import keep_valid_positions
-from hazemart.operators.ranking import first_rows
 from hazemart.plans.countries import CountryMap
 from hazemart.plans.incremental import upserts
 from hazemart.plans.observations import STANDARD_BAND, dated
-from hazemart.sources.releases import PartitionedTable
-from hazemart.streaming.feed import once_each
+from hazemart.scratch import materialize
+from hazemart.sources.releases import monthly_table
 from hazemart.streaming.job import FeedJob
 
 LATE_AFTER_HOURS = 24
@@ -28,75 +29,60 @@ class WeeklySiteMeans(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/weeks", "year_month")
-
-    def appended(self, messages: DataFrame) -> dict[str, DataFrame]:
-        return {"late_messages": once_each(self._timed(messages).where("is_late").drop("is_late"))}
-
-    def changes(self, messages: DataFrame) -> DataFrame:
-        issued_on, is_late = F.col("issued_at").cast("date"), F.col("is_late")
-        weekly = once_each(
-            self._timed(messages),
-            "site_name",
-            F.date_sub(issued_on, F.weekday(issued_on)).alias("week_start"),
-            is_late,
-            F.when(~is_late, usable_or_null(STANDARD_BAND)).alias("aod"),
-        )
-        return weekly.groupBy("site_name", "week_start").agg(
-            F.count_if(~is_late).alias("on_time"),
-            F.count_if(is_late).alias("late"),
-            F.avg("aod").alias("avg_aod"),
-            F.max("aod").alias("max_aod"),
-        )
-
-    def merge(self, updated: DataFrame, batch_id: int) -> None:
-        """Replace stored weeks by their updates. Counts only grow, so a week's fullest row is its newest."""
-
-        def fullest(rows: DataFrame) -> DataFrame:
-            return first_rows(rows, ["site_name", "week_start"], [(F.col("on_time") + F.col("late")).desc()])
-
-        self._table.merge(updated.withColumn("year_month", year_month("week_start")), fullest, batch_id)
+        self._table = monthly_table(spark, f"{folder}/weeks")
+
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        is_late = F.col("received_at") > F.col("issued_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
+        named = upserts(messages).dropna(subset="site_name")
+        self.append("late_messages", named.where(is_late), batch_id)
+
+        issued_on, aod = F.col("issued_at").cast("date"), F.when(~is_late, usable_or_null(STANDARD_BAND))
+        monday = F.date_sub(issued_on, F.weekday(issued_on))
+        counted = {"on_time": ~is_late, "late": is_late, "values": aod.isNotNull()}
+        sums = {name: flag.cast("int") for name, flag in counted.items()} | {"total": aod}
+        week = {"year_month": year_month(monday), "week_start": monday}
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("site_name", *week).agg(*_summed(sums), F.max("max_aod").alias("max_aod"))
+
+        changes = add_up(named.withColumns(week | sums | {"max_aod": aod}))
+        self._table.merge(changes, ["site_name", "week_start"], add_up, batch_id)
 
     def read(self) -> DataFrame:
         """Per site and week: both counts, and the mean and highest AOD of the messages that were on time."""
-        return self._table.read().drop("year_month")
+        mean = F.try_divide("total", "values").alias("avg_aod")
+        return self._table.read().select("site_name", "week_start", "on_time", "late", mean, "max_aod")
 
     def late_messages(self) -> DataFrame:
         """The side table of late messages."""
-        return self.read_appended("late_messages")
-
-    @staticmethod
-    def _timed(messages: DataFrame) -> DataFrame:
-        deadline = F.col("issued_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-        return upserts(messages).dropna(subset="site_name").withColumn("is_late", F.col("received_at") > deadline)
+        return self.read_appended("late_messages", mergeSchema=True)
 
 
 class CountryTotals(FeedJob):
     """Readings, heavy readings and mean AOD per country and month of observation; at sea the country is null."""
 
-    _GROUP = ("country", "year", "month")
-
     def __init__(self, spark: SparkSession, folder: str, shapes: DataFrame):
         super().__init__(spark, folder)
-        self._table = PartitionedTable(spark, f"{folder}/months", "year", subfolders=False)
+        self._table = monthly_table(spark, f"{folder}/months", small=True)
         self._countries = CountryMap(shapes)
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        readings = dated(keep_valid_positions(upserts(messages).where(is_usable(STANDARD_BAND))))
-        return once_each(readings, "obs_date", *POSITION, STANDARD_BAND)
-
-    def merge(self, readings: DataFrame, batch_id: int) -> None:
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Place the batch's readings in countries and add them to the stored sums."""
         aod = F.col(STANDARD_BAND)
+        readings = dated(keep_valid_positions(upserts(messages).where(is_usable(aod))))
         sums = {"readings": F.lit(1), "heavy": (aod > HEAVY_ABOVE_AOD).cast("int"), "total": aod}
-        month = {"year": F.year("obs_date"), "month": F.month("obs_date")}
-        changes = self._countries.locate(readings).withColumns(sums | month).select(*self._GROUP, *sums)
+        month = {"year_month": year_month("obs_date"), "year": F.year("obs_date"), "month": F.month("obs_date")}
 
         def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self._GROUP).agg(*[F.sum(name).alias(name) for name in sums])
+            return rows.groupBy("country", *month).agg(*_summed(sums))
 
-        self._table.merge(changes, add_up, batch_id, self._table.partitions_of(readings.withColumns(month)))
+        located = self._countries.locate(readings.select("obs_date", *POSITION, aod))
+        self._table.merge(materialize(add_up(located.withColumns(sums | month))), ["country"], add_up, batch_id)
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self._table.read().withColumn("avg_aod", F.col("total") / F.col("readings")).drop("total")
+        return self._table.read().withColumn("avg_aod", F.col("total") / F.col("readings")).drop("total", "year_month")
+
+
+def _summed(names: Iterable[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazemart.operators.bands import band_wavelengths
 from hazemart.streaming.feed import feed_schema
 
 MONDAY = datetime(2024, 1, 1)
@@ -27,4 +28,6 @@ def message(message_id: int, issued_hour: float = 0, delay_hours: float = 1, **f
 
 
 def feed_of(spark: SparkSession, *messages: dict) -> DataFrame:
-    return spark.createDataFrame(list(messages), feed_schema()).repartition(1)
+    """The messages as one file's worth of rows, with just the bands that they mention."""
+    bands = band_wavelengths(name for fields in messages for name in fields)
+    return spark.createDataFrame(list(messages), feed_schema(list(bands))).repartition(1)

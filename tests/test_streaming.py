@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from hazemart.streaming.alerts import ExtremeAlerts, HeavyEpisodes
-from hazemart.streaming.feed import DISORDER_SETTING, read_feed
 from hazemart.streaming.ingest import LatestVersions, ReadingIngest
 from hazemart.streaming.totals import CountryTotals, WeeklySiteMeans
 from tests.messages import feed_of, message
@@ -17,7 +16,7 @@ def deliver(job, *messages):
     """Let one file of messages arrive, resume the job from its saved progress, and let it stop again."""
     inbox = f"{job.folder}/inbox"
     feed_of(job.spark, *messages).write.mode("append").parquet(inbox)
-    job.catch_up(read_feed(job.spark, inbox))
+    job.catch_up(inbox)
 
 
 def test_readings_and_quarantine_hold_each_message_once(spark, tmp_path):
@@ -31,19 +30,20 @@ def test_readings_and_quarantine_hold_each_message_once(spark, tmp_path):
         (3, 500.0, None, "VIS", None, 0.5),
     ]
     assert rows_of(job.quarantined(), "message_id", "reason") == [(2, "bad_date"), (4, "unknown_change_kind")]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
 
 
-def test_a_promised_order_of_arrival_bounds_the_state_and_still_drops_late_copies(spark, tmp_path):
-    job = ReadingIngest(session_with(spark, {DISORDER_SETTING: "2 hours"}), str(tmp_path))
-    early = [message(message_id) for message_id in range(1, 6)]
-    deliver(job, *early, message(7, issued_hour=100))
-    feed_of(spark, *early, message(6, 99), message(7, 100)).write.mode("append").parquet(f"{tmp_path}/inbox")
-    queries = job.start(read_feed(job.spark, f"{tmp_path}/inbox"))
-    for query in queries:
-        query.awaitTermination()
-    assert rows_of(job.read(), "message_id") == [(message_id,) for message_id in range(1, 8)]
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_month_late_message_counts_once_and_a_batch_reads_only_the_ids_of_its_days(spark, tmp_path):
+    job = ReadingIngest(spark, str(tmp_path))
+    deliver(job, message(1), message(2, issued_hour=800))
+    # Deliberately corrupted: a batch that opened the ids of the newest day would fail.
+    for file in max(tmp_path.glob("message_ids/day=*")).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    for _ in range(2):
+        feed_of(spark, message(1), message(3)).write.mode("append").parquet(f"{tmp_path}/inbox")
+    query = job.start(f"{tmp_path}/inbox", files_per_batch=1)
+    query.awaitTermination()
+    assert rows_of(job.read(), "message_id") == [(1,), (2,), (3,)]
+    assert (query.lastProgress.batchId, query.lastProgress.stateOperators) == (2, [])
 
 
 def test_a_late_older_upsert_neither_revives_nor_replaces(spark, tmp_path):
@@ -54,17 +54,20 @@ def test_a_late_older_upsert_neither_revives_nor_replaces(spark, tmp_path):
     assert rows_of(job.read()) == [("Inland", None, date(2023, 12, 31), 3, None, 0.3, 3)]
 
 
-def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path):
-    class CrashingAfterMerge(LatestVersions):
-        def merge(self, changes, batch_id):
-            super().merge(changes, batch_id)
+@pytest.mark.parametrize(
+    "job_class, shown, expected", [(LatestVersions, "versions", [(2, 2)]), (ReadingIngest, "aod_value", [(1, 0.5), (2, 0.5)])]
+)
+def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, job_class, shown, expected):
+    class Crashing(job_class):
+        def apply(self, messages, batch_id):
+            super().apply(messages, batch_id)
             raise OSError("a crash before the progress is saved, made up for the test")
 
     with pytest.raises(Exception, match="a crash before"):
-        deliver(CrashingAfterMerge(spark, str(tmp_path)), message(1))
-    job = LatestVersions(spark, str(tmp_path))
+        deliver(Crashing(spark, str(tmp_path)), message(1))
+    job = job_class(spark, str(tmp_path))
     deliver(job, message(1), message(2))
-    assert rows_of(job.read(), "message_id", "versions") == [(2, 2)]
+    assert rows_of(job.read(), "message_id", shown) == expected
 
 
 def test_weeks_start_on_monday_and_a_day_late_is_still_on_time(spark, tmp_path):
@@ -85,7 +88,7 @@ def test_country_totals_add_up_over_the_batches_of_a_running_job(spark, shapes,
     for batch in ([message(1)], [message(1), *later]):
         feed_of(spark, *batch).write.mode("append").parquet(inbox)
     job = CountryTotals(spark, str(tmp_path), shapes)
-    (query,) = job.start(read_feed(spark, inbox, files_per_batch=1), interval="100 milliseconds")
+    query = job.start(inbox, interval="100 milliseconds", files_per_batch=1)
     query.processAllAvailable()
     query.stop()
     assert rows_of(job.read()) == [("Westland", 2023, 12, 2, 1, 1.0), (None, 2023, 12, 1, 0, 0.5)]
@@ -114,3 +117,13 @@ def test_a_late_day_joins_two_episodes_across_the_new_year(spark, tmp_path):
         (date(2022, 12, 31), date(2023, 1, 2), 4, 3.0),
         (date(2023, 12, 31), date(2024, 1, 1), 2, 2.0),
     ]
+
+
+@pytest.mark.parametrize("job_class, table", [(LatestVersions, "versions"), (HeavyEpisodes, "episodes")])
+def test_one_message_rewrites_only_its_month(spark, tmp_path, job_class, table):
+    job = job_class(spark, str(tmp_path))
+    deliver(job, *(message(month, date_text=f"1:{month}:2020", aod_500nm=2.0) for month in range(1, 13)))
+    before = set(tmp_path.glob(f"{table}/revision=*"))
+    deliver(job, message(20, date_text="9:3:2020", aod_500nm=2.0))
+    (written,) = set(tmp_path.glob(f"{table}/revision=*")) - before
+    assert (rows_of(spark.read.parquet(str(written)), "year_month"), job.read().count()) == ([(202003,)] * 2, 13)

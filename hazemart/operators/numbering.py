@@ -1,17 +1,20 @@
 """Dense, repeatable numbers in a given order, without sending the rows through one task."""
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemart.functions.values import computed_once
 from hazemart.operators.literals import literal_table
 from hazemart.scratch import materialize
 
-# Unique integer keys that differ only in this many low bits form a block, so a block has few of them.
-_BLOCK_BITS = 13
+# Block bounds come from a sample of about this many keys per block.
+_SAMPLED_PER_BLOCK = 20
 
 
 def total_before(
@@ -46,25 +49,29 @@ def number_rows(
 
 
 def number_cells(
-    rows: DataFrame, columns: Sequence[str], row_key: str, tie_break: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[str],
+    row_key: str,
+    tie_break: Sequence[str] = (),
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Unpivot the non-null cells of ``columns`` and number them 1..N, column by column and then by row.
 
     ``row_key`` is an integer, and with ``tie_break`` it orders the rows uniquely. The other columns are
     kept, next to ``cell_position`` (the column's, from 0), ``cell_value`` and ``cell_number``.
 
-    All counting happens on the wide rows, in blocks of neighbouring keys. The far more numerous cells
-    appear only in the last step and are never shuffled or sorted.
+    All counting happens on the wide rows, in two blocks per shuffle partition. These are equally full ranges of
+    the keys, or of those of a stored table ``traffic``, so gaps between keys cost nothing. The far more numerous
+    cells appear only in the last step and are never shuffled or sorted.
     """
     carried = [name for name in rows.columns if name not in columns]
-    blocked = rows.withColumn("_block", F.shiftright(row_key, _BLOCK_BITS))
+    blocked = _with_block(rows, row_key, _block_bounds(traffic or rows, row_key))
     counts = [F.count(name) for name in columns]
 
-    sizes = blocked.groupBy("_block").agg(F.array(*counts).alias("_sizes"))
-    sizes = sizes.select("_block", F.posexplode("_sizes").alias("_position", "_size"))
-    starts = total_before(sizes, ["_position", "_block"], F.col("_size"), "_start")
-    # A block's starts never fall from one column to the next, so sorting puts them in column order.
-    starts = starts.groupBy("_block").agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
+    blocks = sorted(blocked.groupBy("_block").agg(F.array(*counts).alias("sizes")).collect())
+    sizes = np.array([block.sizes for block in blocks], np.int64).T
+    starts = zip([block._block for block in blocks], (sizes.cumsum().reshape(sizes.shape) - sizes).T.tolist())
+    starts = F.broadcast(literal_table(rows.sparkSession, starts, "_block int, _starts array<long>"))
 
     in_block = Window.partitionBy("_block").orderBy(row_key, *tie_break)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,6 +96,25 @@ def number_small_domain(rows: DataFrame, value: str, name: str) -> DataFrame:
     return domain.select(F.posexplode("domain").alias(name, value)).withColumn(name, F.col(name) + 1)
 
 
+def _block_bounds(rows: DataFrame, key: str) -> list[int]:
+    """Ascending keys that cut the rows into about two equal blocks per shuffle partition."""
+    blocks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = max(1, rows.count() // (blocks * _SAMPLED_PER_BLOCK))
+    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0).select(key).collect()
+    return sorted(row[0] for row in sample)[_SAMPLED_PER_BLOCK::_SAMPLED_PER_BLOCK]
+
+
+def _with_block(rows: DataFrame, key: str, bounds: list[int]) -> DataFrame:
+    """Add ``_block``, the number of bounds at or below the key, by binary search."""
+    listed = F.from_json(F.lit(json.dumps(bounds)), "array<long>")
+    steps = F.lit([2**power for power in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(block: Column, step: Column) -> Column:
+        return F.when(F.get(listed, block + step - 1) <= F.col(key), block + step).otherwise(block)
+
+    return rows.withColumn("_block", computed_once(F.aggregate(steps, F.lit(0), advance)))
+
+
 def _carried_into_ranges(ranged: DataFrame, within: Sequence[str]) -> list[tuple]:
     """``(range, *group, weight)``: what the group that may continue into a range weighs in the earlier ones.
 

@@ -47,18 +47,23 @@ def pairs_within(rows: DataFrame, others: DataFrame, radius_km: float, same: Seq
     return _meet(probes, others, radius_km, same, F.lit(True))
 
 
-def close_pairs(rows: DataFrame, identity: Sequence[str], radius_km: float, same: Sequence[str] = ()) -> DataFrame:
+def close_pairs(
+    rows: DataFrame, identity: Sequence[str], radius_km: float, same: Sequence[str] = (), crowded: bool = False
+) -> DataFrame:
     """Like ``pairs_within`` for a table with itself, but each pair of rows comes once, in either order.
 
     ``identity`` tells apart the rows that agree in ``same``. A row looks only into its own cube and later
-    ones, which halves the shuffle.
+    ones, which halves the shuffle. Where no grid limits how ``crowded`` a cube can be, the looking rows are dealt
+    evenly to all tasks, and those in full cubes are offered to each of them.
     """
     side = F.lit(_RADII_PER_CUBE * radius_km)
-    probes = _with_axes(_in_cubes_around(rows, F.lit(radius_km), side))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    looking = rows.repartition(tasks, *identity) if crowded else rows
+    probes = _with_axes(_in_cubes_around(looking, F.lit(radius_km), side))
     probed, own = F.struct(*_CUBE), _cube_of(side)
     probes = probes.where(probed >= own).withColumn("_is_away", probed > own).drop(*_AXES)
     comes_first = F.struct(*identity) < F.struct(*[F.col(f"other_{name}").alias(name) for name in identity])
-    return _meet(probes, rows, radius_km, same, F.col("_is_away") | comes_first).drop("_is_away")
+    return _meet(probes, rows, radius_km, same, F.col("_is_away") | comes_first, crowded).drop("_is_away")
 
 
 def nearest_neighbours(points: DataFrame, name: str, count: int, tie_km: float) -> DataFrame:
@@ -110,9 +115,12 @@ def chain_clusters(points: DataFrame, name: str, hop_km: float) -> DataFrame:
     return lookup(placed, clusters, ["_node"]).drop("_node", *_AXES)
 
 
-def _meet(probes: DataFrame, others: DataFrame, radius_km: float, same: Sequence[str], wanted: Column) -> DataFrame:
+def _meet(
+    probes: DataFrame, others: DataFrame, radius_km: float, same: Sequence[str], wanted: Column, crowded: bool = False
+) -> DataFrame:
     homes = _as_other(_in_own_cube(others, F.lit(_RADII_PER_CUBE * radius_km)), keep=[*same, *_CUBE])
-    pairs = _with_distance(probes.join(homes, [*same, *_CUBE]).where(wanted).drop(*_CUBE))
+    met = lookup(probes, materialize(homes), [*same, *_CUBE]) if crowded else probes.join(homes, [*same, *_CUBE])
+    pairs = _with_distance(met.where(wanted).drop(*_CUBE))
     return pairs.where(F.col("distance_km") <= radius_km)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazemart.operators.joins import lookup
 from hazemart.operators.proximity import chain_clusters, close_pairs, nearest_neighbours
 from hazemart.plans.observations import daily_site_aod, reading_days, site_positions
 from hazemart.scratch import materialize
@@ -34,17 +35,26 @@ def site_clusters(raw: DataFrame, hop_km: float = 25.0) -> DataFrame:
 def neighbour_agreement(raw: DataFrame, radius_km: float = 50.0, min_days: int = 3) -> DataFrame:
     """How the daily AOD of each pair of nearby sites differs and correlates on their common days.
 
-    Sites meet by grid cube and day together, so neighbours that never measured at once are never paired.
+    Sites are paired once, and each pair then meets the two sites' values a year at a time. One site's year is an
+    array by day, so the other's days find their partners without a further join.
     """
 
     def varies(name: str) -> Column:
         return F.max(name) - F.min(name) >= _CONSTANT_SPAN
 
-    days = materialize(daily_site_aod(raw).join(site_positions(raw), "site_name"))
-    pearson = F.try_divide(F.covar_pop("aod", "other_aod"), F.stddev_pop("aod") * F.stddev_pop("other_aod"))
     names = ["site_name", "other_site_name"]
+    pairs = close_pairs(materialize(site_positions(raw)), ["site_name"], radius_km, crowded=True)
+    pairs = materialize(pairs.select(*names, "distance_km"))
+    paired = pairs.select(F.explode(F.array(*names)).alias("site_name")).distinct()
+    years = materialize(_site_years(daily_site_aod(raw).join(paired, "site_name", "semi")))
+    other_years = years.toDF("other_site_name", "year", "other_first_day", "other_values")
+    met = lookup(lookup(pairs, years, ["site_name"]), other_years, ["other_site_name", "year"])
+    days = met.select("*", F.posexplode("values").alias("offset", "aod"))
+    other_offset = F.col("offset") + F.col("first_day") - F.col("other_first_day")
+    pearson = F.try_divide(F.covar_pop("aod", "other_aod"), F.stddev_pop("aod") * F.stddev_pop("other_aod"))
     return (
-        close_pairs(days, ["site_name"], radius_km, same=["obs_date"])
+        days.withColumn("other_aod", F.get("other_values", other_offset))
+        .dropna(subset=["aod", "other_aod"])
         .groupBy(F.least(*names).alias("site_a"), F.greatest(*names).alias("site_b"))
         .agg(
             F.min("distance_km").alias("distance_km"),
@@ -56,6 +66,19 @@ def neighbour_agreement(raw: DataFrame, radius_km: float = 50.0, min_days: int =
     )
 
 
+def _site_years(daily: DataFrame) -> DataFrame:
+    """Per site and year: the ``first_day`` measured, and the ``values`` from then on, with null for the gaps."""
+    days = F.sort_array(F.collect_list(F.struct(F.dayofyear("obs_date").alias("day"), "aod")))
+    years = daily.groupBy("site_name", F.year("obs_date").alias("year")).agg(days.alias("days"))
+
+    def after_its_gap(entry: Column, index: Column) -> Column:
+        gap = F.zeroifnull(entry.day - F.get("days", index - 1).day - 1)
+        return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), entry.aod)
+
+    values = F.flatten(F.transform("days", after_its_gap))
+    return years.select("site_name", "year", F.col("days")[0].day.alias("first_day"), values.alias("values"))
+
+
 def store_yearly_sketches(raw: DataFrame, target_dir: str) -> DataFrame:
     """Replace the stored summaries, one per year with mergeable sketches of its sites and site-days."""
     shard = F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS))

@@ -150,3 +150,11 @@ def test_clusters_equal_brute_force_when_crowds_have_to_be_split(points, sites):
     assert rows_of(found, "name", "cluster_name", "cluster_size") == [
         (name, min(members), len(members)) for name, members in clusters.items()
     ]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_the_pairs_of_a_crowded_cube_are_shared_among_tasks(spark, settings):
+    crowd = session_with(spark, settings).range(200).selectExpr("id", "id / 1e4 AS latitude", "7D AS longitude")
+    pairs = proximity.close_pairs(crowd, ["id"], 50.0, crowded=True)
+    shares = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 200 * 199 / 2 and max(shares) < 0.8 * sum(shares)

@@ -150,3 +150,12 @@ def test_components_of_shuffled_chains_and_a_hub(large):
     links = [*zip(parts[0], parts[0][1:]), *zip(parts[1], parts[1][1:]), *[(parts[2][0], node) for node in parts[2]]]
     found = connected_components(large.createDataFrame(links * 2, "a long, b long").repartition(7))
     assert_same_rows(found.collect(), [(node, min(part)) for part in parts for node in part if node != min(part)])
+
+
+@pytest.mark.parametrize("spacing", ["id", "id * 1000000", "if(id < 4999, id, 1000000000000000L)"])
+def test_cells_are_numbered_in_few_even_blocks_however_their_keys_are_spaced(spark, spacing):
+    rows = session_with(spark, AS_IF_LARGE).range(5000).selectExpr("id", f"{spacing} AS key", "1 AS cell")
+    numbered = number_cells(rows, ["cell"], "key")
+    assert numbered.where("cell_number = id + 1").count() == 5000
+    assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 3500
+    assert numbered._jdf.queryExecution().analyzed().toString().count('"_starts"') <= 12

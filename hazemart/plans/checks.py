@@ -1,16 +1,16 @@
 """The warehouse's rules as jobs that list what breaks them. Parquet tables enforce none by themselves."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.concurrency import map_concurrently
-from hazemart.functions.values import is_finite
+from hazemart.functions.values import column, is_finite
 from hazemart.operators.joins import lookup
-from hazemart.operators.repeats import words_with_repeats
+from hazemart.operators.repeats import repeats_in_word, word_of
 from hazemart.schema import DIMENSIONS, FACT_AOD, FOREIGN_KEYS, TABLES, Star, Table
 from hazemart.scratch import materialize
 
@@ -47,7 +47,7 @@ def broken_columns(star: Star) -> DataFrame:
     return broken_rows.groupBy(finding).agg(F.count("*").alias("occurrences"))
 
 
-def repeated_keys(star: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
+def repeated_keys(star: Star) -> DataFrame:
     """One row per value of a primary or unique key that stands in several rows. Null and NaN never repeat."""
     counts = [
         star.rows(table.name)
@@ -61,7 +61,7 @@ def repeated_keys(star: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
             F.count("*").alias("occurrences"),
         )
         .drop(field.name)
-        for table in tables
+        for table in TABLES
         for field in table.fields
         if field.unique
     ]
@@ -97,19 +97,50 @@ def missing_parents(star: Star) -> DataFrame:
 
 
 def validate(star: Star) -> None:
-    """Raise ``RuleViolation``, naming each broken rule, unless the star keeps them all. Only ids are shuffled."""
+    """Raise ``RuleViolation``, naming each broken rule, unless the star keeps them all.
 
-    def of_facts(findings: DataFrame, column_name: str, rule: str) -> DataFrame:
-        return findings.select(*map(F.lit, (FACT_AOD.name, column_name, rule)))
-
-    place = ["table_name", "column_name"]
-    findings = [
-        broken_columns(star).select(*place, "rule"),
-        repeated_keys(star, DIMENSIONS).select(*place, F.lit("unique")),
-        of_facts(words_with_repeats(star.fact_aod, FACT_AOD.key), FACT_AOD.key, "unique"),
-        *[of_facts(unknown_ids(star, key), key, "foreign_key") for key in FOREIGN_KEYS],
-    ]
-    broken_rules = sorted(reduce(DataFrame.union, findings).groupBy(*place, "rule").count().collect())
+    The facts are read twice, once for their own rules and once for their foreign keys. Only counts are shuffled.
+    """
+    findings = _broken_row_rules(star).union(_broken_key_rules(star)).toDF("place", "rule", "times")
+    broken_rules = sorted(findings.where(F.col("times") > 0).groupBy("place", "rule").sum("times").collect())
     if broken_rules:
-        listed = ", ".join(f"{table}.{name} {rule} ({count}x)" for table, name, rule, count in broken_rules)
+        listed = ", ".join(f"{place} {rule} ({times}x)" for place, rule, times in broken_rules)
         raise RuleViolation(f"The star breaks rules of the warehouse: {listed}")
+
+
+def _broken_row_rules(star: Star) -> DataFrame:
+    """How often rows break each column rule, and how often a fact id repeats."""
+    findings = []
+    for table, rows in star.tables():
+        times = {(name, rule): broken.cast("long") for name, rule, broken in column_rules(table, rows)}
+        if table is FACT_AOD:
+            times = {rule: F.sum(broken) for rule, broken in times.items()}
+            times[table.key, "unique"] = repeats_in_word(table.key)
+        outcomes = [
+            F.struct(F.lit(f"{table.name}.{name}").alias("place"), F.lit(rule).alias("rule"), count.alias("times"))
+            for (name, rule), count in times.items()
+        ]
+        listed = F.array(*outcomes).alias("outcomes")
+        findings.append(rows.groupBy(word_of(table.key)).agg(listed) if table is FACT_AOD else rows.select(listed))
+    return reduce(DataFrame.union, [found.select(F.inline("outcomes")) for found in findings])
+
+
+def _broken_key_rules(star: Star) -> DataFrame:
+    """The values of the dimensions' unique columns that have several rows, or facts but no row."""
+
+    def values(rows: DataFrame, names: Iterable[str], owners: int) -> DataFrame:
+        parts = []
+        for name in names:
+            as_id, as_text = (name, F.lit("")) if name in FOREIGN_KEYS else (F.lit(0), F.col(name).cast("string"))
+            parts += [F.lit(name), column(as_id).cast("long"), as_text]
+        stacked = rows.select(F.stack(F.lit(len(parts) // 3), *parts).alias("name", "id", "text"))
+        return stacked.dropna().withColumn("owners", F.lit(owners))
+
+    unique = {table: [field.name for field in table.fields if field.unique] for table in DIMENSIONS}
+    owned = [values(star.rows(table.name), names, 1) for table, names in unique.items()]
+    every = reduce(DataFrame.union, owned, values(star.fact_aod, FOREIGN_KEYS, 0))
+    broken = every.groupBy("name", "id", "text").agg(F.sum("owners").alias("owners")).where(F.col("owners") != 1)
+    is_orphan = F.col("owners") == 0
+    holders = [F.when(F.col("name").isin(names), table.name) for table, names in unique.items()]
+    place = F.concat_ws(".", F.coalesce(F.when(is_orphan, FACT_AOD.name), *holders), "name")
+    return broken.select(place, F.when(is_orphan, "foreign_key").otherwise("unique"), F.lit(1))

@@ -5,6 +5,7 @@ their lines, so any number of layouts is handled in one pass.
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from hazemart.functions.dates import parse_date
 from hazemart.functions.geometry import POSITION, is_on_globe
 from hazemart.functions.values import (
     MISSING_CODE,
+    column,
     computed_once,
     finite_or_null,
     is_finite,
@@ -24,25 +26,60 @@ from hazemart.functions.values import (
 )
 from hazemart.operators.cleaning import coerce_numbers, unswap_positions
 from hazemart.operators.joins import lookup
+from hazemart.operators.numbering import total_before
 from hazemart.plans.observations import DAY_MEASURES, OPTIONAL_COLUMNS, REQUIRED_COLUMNS, usable_columns
 from hazemart.scratch import materialize
-from hazemart.sources.headers import BAND_HEADER, DEFAULT_NETWORK, header_of
+from hazemart.sources.csv_files import natural_order, typed_field
+from hazemart.sources.headers import BAND_HEADER, DEFAULT_NETWORK, SITE_SUFFIX, header_of, name_of
 from hazemart.sources.releases import TableSet
 
 _BAND = rf"\A{BAND_HEADER}\z"
 _NUMBER_COLUMNS = (*POSITION, *OPTIONAL_COLUMNS)
 
 
+class ParsedFiles(NamedTuple):
+    """The well-formed lines as one typed wide table, and the others with their file, number, text and reason."""
+
+    observations: DataFrame
+    malformed_lines: DataFrame
+
+
+class NothingToLoad(ValueError):
+    """No file has the columns that a load needs."""
+
+
 class Deliveries:
     """The lines of some CSV files, each to be read under line 1 of its own file.
 
     A line is *malformed* if its quoting is broken or it has more fields than its header. A file whose first
     line is absent, empty or badly quoted has no columns. Of a repeated header name the first counts.
+
+    Station columns start with the name of the ``network``. If that is None, each file names its own, in its first
+    header that ends in ``_Site``.
     """
 
-    def __init__(self, lines: DataFrame, network: str = DEFAULT_NETWORK):
+    def __init__(self, lines: DataFrame, network: str | None = DEFAULT_NETWORK):
         self._lines = lines
-        self._network = network
+        self._any_network = network is None
+        self._network = network or DEFAULT_NETWORK
+
+    def parse(self) -> ParsedFiles:
+        """Every column of every file. ``src_row`` follows file and line order; junk and missing markers are null."""
+        return self._parse(F.lit(True), None)
+
+    def parse_for_load(self) -> ParsedFiles:
+        """The same for just the columns that a load uses, without the ``refused_files``."""
+        if self._headers.where(self._is_loadable()).isEmpty():
+            examples = [f"{file} lacks {lacking}" for file, lacking in self.refused_files().orderBy("file_id").head(3)]
+            raise NothingToLoad(f"No file can be loaded: {'; '.join(examples) or 'there is none'}")
+        used = [header_of(name, self._network) for name in (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)]
+        return self._parse(F.col("name").rlike(_BAND) | F.col("name").isin(used), self._is_loadable())
+
+    def refused_files(self) -> DataFrame:
+        """The files without a band or a required column, each with the headers that it is ``lacking``."""
+        files = self._with_header(self._lines.select("file_id").distinct()).where(~self._is_loadable())
+        no_band = F.when(F.size(_band_headers()) == 0, "AOD_<n>nm")
+        return files.select("file_id", F.concat_ws(",", self._lacking(), no_band).alias("lacking"))
 
     def scan(self, texts: list[str], numbers: list[str]) -> DataFrame:
         """Every non-empty line after a header, with the named text and number columns.
@@ -134,7 +171,7 @@ class Deliveries:
             *usable_columns(*POSITION, "elevation", "aod_value", *DAY_MEASURES),
         )
         quarantined = checked.dropna(subset="reason").select("file_id", "line_no", "reason", "line_text")
-        tables = {"readings": readings, "quarantined_lines": quarantined, "refused_files": self._refused_files()}
+        tables = {"readings": readings, "quarantined_lines": quarantined, "refused_files": self.refused_files()}
         return TableSet(self._lines.sparkSession, target_dir).publish(tables)
 
     @cached_property
@@ -142,8 +179,34 @@ class Deliveries:
         """The names in each readable header."""
         first_lines = self._lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
         headers = first_lines.select("file_id", F.transform(split_fields("line_text"), unquote).alias("header"))
+        if self._any_network:
+            site = F.get(F.filter("header", lambda name: name.endswith(SITE_SUFFIX)), 0)
+            headers = headers.withColumn("prefix", computed_once(F.regexp_replace(site, r"Site\z", "")))
+            headers = headers.withColumn("header", F.transform("header", _with_default_network)).drop("prefix")
         return materialize(headers.dropna(subset="header"))
 
+    def _parse(self, is_wanted: Column, of_files: Column | None) -> ParsedFiles:
+        headers = self._headers if of_files is None else self._headers.where(of_files)
+        columns = headers.select("file_id", F.posexplode("header").alias("position", "name")).where(is_wanted)
+        first_seen = columns.groupBy("name").agg(F.min(F.struct("file_id", "position")).alias("place"))
+        # Spark ignores case in names, so of names that differ only in case the first counts.
+        by_case = {"src_row": "src_row"}
+        for _, header in sorted(first_seen.where(F.col("name") != "").select("place", "name").collect()):
+            by_case.setdefault(name_of(header, self._network).lower(), name_of(header, self._network))
+        _, *names = by_case.values()
+
+        sizes = self._lines.groupBy("file_id").agg((F.max("line_no") - 1).alias("size"))
+        order = [natural_order(F.col("file_id").cast("string")), "file_id"]
+        offsets = materialize(total_before(sizes, order, F.col("size"), "lines_before").drop("size"))
+        reason = F.when(split_fields("line_text").isNull(), "broken_quoting").otherwise("too_many_fields")
+        fault = F.when(F.col("malformed"), F.struct("file_id", "line_no", "line_text", reason.alias("reason")))
+        src_row = (F.col("lines_before") + F.col("line_no") - 1).alias("src_row")
+        records = lookup(self._records(names, of_files), offsets, ["file_id"], traffic=self._lines)
+        parsed = materialize(records.select(src_row, *map(typed_field, names), fault.alias("fault")))
+        return ParsedFiles(
+            parsed.where(F.col("fault").isNull()).drop("fault"), parsed.dropna(subset="fault").select("fault.*")
+        )
+
     def _records(self, names: list[str], of_files: Column | None = None, **of_header: Column) -> DataFrame:
         """The data lines with ``malformed``, their ``fields`` (null if malformed) and the named fields' text.
 
@@ -168,11 +231,6 @@ class Deliveries:
         cells = records.select("file_id", "line_no", "fields", F.inline("wanted"))
         return cells.select("file_id", "line_no", "column_name", marker_to_null(_field_at("position")).alias("text"))
 
-    def _refused_files(self) -> DataFrame:
-        files = self._with_header(self._lines.select("file_id").distinct()).where(~self._is_loadable())
-        no_band = F.when(F.size(_band_headers()) == 0, "AOD_<n>nm")
-        return files.select("file_id", F.concat_ws(",", self._lacking(), no_band).alias("lacking"))
-
     def _with_header(self, per_file: DataFrame) -> DataFrame:
         no_columns = F.array().cast("array<string>")
         return per_file.join(self._headers, "file_id", "left").withColumn("header", F.coalesce("header", no_columns))
@@ -202,6 +260,15 @@ def families_of(header: Column, network: str = DEFAULT_NETWORK) -> Column:
     return F.when(F.size(matched) > 0, matched).otherwise(F.lit(["other"]))
 
 
+def _with_default_network(header: Column) -> Column:
+    """A station header of the network whose ``prefix`` the row has, as the default network would write it."""
+    renamed = [
+        F.when(header == F.concat("prefix", F.lit(header_of(name, "")[1:])), header_of(name))
+        for name in ("site_name", "instrument_no")
+    ]
+    return F.coalesce(*renamed, header)
+
+
 def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
@@ -223,4 +290,4 @@ def _located(names: Column) -> Column:
 
 def _field_at(position: str) -> Column:
     """The text of a field; null if the position is 0 or the line is too short."""
-    return unquote(F.get("fields", F.col(position).cast("int") - 1))
+    return unquote(F.get("fields", column(position).cast("int") - 1))

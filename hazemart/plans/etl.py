@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from hazemart.concurrency import run_concurrently
 from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
-from hazemart.functions.values import is_usable, missing_to_null
+from hazemart.functions.values import is_usable, missing_text_to_null, missing_to_null
 from hazemart.operators.bands import find_bands, unpivot_bands
 from hazemart.operators.joins import lookup
+from hazemart.plans.countries import CountryMap
+from hazemart.plans.deliveries import Deliveries
 from hazemart.plans.loading import store
 from hazemart.plans.observations import dated
 from hazemart.plans.star_build import StarBuilder, source_columns
 from hazemart.schema import Star
 from hazemart.scratch import materialize, scratch_scope
 from hazemart.sources.boundaries import read_shapes
-from hazemart.sources.csv_files import read_observation_csv
-from hazemart.sources.headers import DEFAULT_NETWORK
+from hazemart.sources.csv_files import read_delivery_lines, read_export
 from hazemart.sources.releases import publish_table
 from hazemart.sources.warehouses import Warehouse
 
@@ -28,43 +29,65 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class EtlSettings:
-    """What a run reads and writes. See ``read_observation_csv`` and ``StarBuilder`` for the last three."""
+    """What a run reads and writes.
+
+    ``source`` is a CSV file, or a folder of files that may differ in their columns. Each header names its own
+    network unless ``network`` is given. A ``verbatim`` source is a lossless export (see ``read_export``), and
+    ``StarBuilder`` explains ``site_match``.
+    """
 
     source: str
     target: Warehouse
     quarantine_dir: str
     boundaries: str | None = None
-    network: str = DEFAULT_NETWORK
+    network: str | None = None
     verbatim: bool = False
     site_match: str = "name"
 
 
 class LoadResult(NamedTuple):
-    """What a load left behind, read back from where it is stored."""
+    """What a load left behind, read back from where it is stored. An export has no faulty lines or files."""
 
     star: Star
     rejected: DataFrame
+    malformed_lines: DataFrame | None = None
+    refused_files: DataFrame | None = None
 
 
 def run_etl(settings: EtlSettings) -> LoadResult:
-    """Read the CSV, build and check the star, and replace the warehouse and the quarantine."""
+    """Read the CSV, build and check the star, and replace the warehouse and the quarantine.
+
+    Lines with too many fields or broken quoting, and files that lack a required column, give no fact and no site.
+    They are quarantined beside the readings that cannot load. If no file can be loaded, nothing is replaced.
+    """
     spark = settings.target.spark
     with scratch_scope(spark):
-        raw = read_observation_csv(spark, settings.source, settings.network, settings.verbatim, select=source_columns)
+        (raw, faults), countries = run_concurrently(
+            spark,
+            lambda: _extract(settings),
+            lambda: CountryMap(read_shapes(spark, settings.boundaries)) if settings.boundaries else None,
+        )
         log.info("Read %d rows from %s", raw.count(), settings.source)
-        shapes = read_shapes(spark, settings.boundaries) if settings.boundaries else None
-        rejected = load(StarBuilder(raw, shapes, settings.site_match), settings.target, settings.quarantine_dir)
-    return LoadResult(settings.target.read(), rejected)
+        named = raw.withColumn("site_name", missing_text_to_null("site_name"))
+        builder = StarBuilder(named, countries, settings.site_match)
+        return load(builder, settings.target, settings.quarantine_dir, **faults)
 
 
-def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str) -> DataFrame:
-    """Replace the warehouse with the builder's star, and return the stored quarantine of what it leaves out."""
+def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str, **faults: DataFrame) -> LoadResult:
+    """Replace the warehouse with the builder's star, and the quarantine with what it leaves out and the ``faults``."""
     star = builder.storable_star()
-    facts, rejected = run_concurrently(
-        warehouse.spark, lambda: materialize(star.fact_aod), lambda: quarantine_readings(builder, quarantine_dir)
-    )
-    store(star._replace(fact_aod=facts), warehouse)
-    return rejected
+    stored = store(star, warehouse, quarantine_dir, {"rejected_readings": builder.rejected_readings(), **faults})
+    return LoadResult(warehouse.read(), stored.pop("rejected_readings"), **stored)
+
+
+def _extract(settings: EtlSettings) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The wide table, and the tables of faulty lines and files by name."""
+    spark = settings.target.spark
+    if settings.verbatim:
+        return read_export(spark, settings.source, settings.network, source_columns), {}
+    deliveries = Deliveries(read_delivery_lines(spark, settings.source), settings.network)
+    raw, malformed = deliveries.parse_for_load()
+    return raw, {"malformed_lines": malformed, "refused_files": deliveries.refused_files()}
 
 
 def quarantine_readings(builder: StarBuilder, quarantine_dir: str) -> DataFrame:

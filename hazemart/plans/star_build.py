@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.concurrency import run_concurrently
+from hazemart.concurrency import map_concurrently
 from hazemart.functions.dates import calendar_fields
 from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
 from hazemart.functions.labels import wavelength_labels
@@ -32,12 +32,13 @@ from hazemart.plans.observations import (
     usable_columns,
     with_obs_date,
 )
-from hazemart.schema import DIM_SITE, FACT_AOD, MAX_SITE_NAME_LENGTH, Star
+from hazemart.schema import DIM_SITE, FACT_AOD, Star
 from hazemart.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _PLACE = (*POSITION, "elevation")
+_GEOGRAPHY = ("country", "continent")
 
 # A site is known by its values as written, before swapped coordinates are repaired.
 _SITE = ("site_name", *[f"written_{name}" for name in _PLACE])
@@ -63,14 +64,14 @@ def date_dimension(readings: DataFrame) -> DataFrame:
 
 
 class StarBuilder:
-    """Scans the source once to number the three dimensions; countries and facts follow when asked for.
+    """Builds each table when it is first asked for. One scan of the source serves all three dimensions.
 
     Without ``shapes``, sites get no country or continent. With ``site_match="name"`` a reading belongs to
     every site of its name, so a name with three positions triples its readings; with ``"full"`` it belongs
     only to the site with its own position and elevation.
     """
 
-    def __init__(self, raw: DataFrame, shapes: DataFrame | None = None, site_match: str = "name"):
+    def __init__(self, raw: DataFrame, shapes: DataFrame | CountryMap | None = None, site_match: str = "name"):
         if site_match not in SITE_MATCHES:
             raise ValueError(f"site_match must be one of {', '.join(SITE_MATCHES)}, not {site_match!r}")
         require_columns(raw, ["src_row"])
@@ -78,18 +79,17 @@ class StarBuilder:
         self._site_keys = SITE_MATCHES[site_match]
         self._bands = find_bands(raw)
         self._source = source_columns(raw).withColumns({f"written_{name}": missing_to_null(name) for name in _PLACE})
+        self._shapes = shapes
 
-        members, self._countries = run_concurrently(
-            self._spark,
-            lambda: dimension_members(self._source, _SITE, "src_row"),
-            lambda: None if shapes is None else CountryMap(shapes),
-        )
-        self.dim_wavelength, self.dim_date, self._sites = run_concurrently(
-            self._spark,
-            lambda: materialize(wavelength_dimension(members, self._bands)),
-            lambda: materialize(date_dimension(members)),
-            lambda: materialize(_numbered_sites(members)),
-        )
+    @cached_property
+    def dim_wavelength(self) -> DataFrame:
+        """The wavelengths with a reading."""
+        return materialize(wavelength_dimension(self._members, self._bands))
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        """The days with a reading."""
+        return materialize(date_dimension(self._members))
 
     @cached_property
     def dim_site(self) -> DataFrame:
@@ -97,7 +97,7 @@ class StarBuilder:
         if self._countries:
             return materialize(self._countries.locate(self._sites).select(DIM_SITE.columns))
         log.warning("No boundaries were given, so geographic enrichment is skipped: sites get no country")
-        return fill_absent_columns(self._sites, ["country", "continent"], "string").select(DIM_SITE.columns)
+        return fill_absent_columns(self._sites, _GEOGRAPHY, "string").select(DIM_SITE.columns)
 
     @property
     def fact_aod(self) -> DataFrame:
@@ -106,25 +106,33 @@ class StarBuilder:
 
     def star(self) -> Star:
         """All four tables. Sites are placed in countries while the facts are being numbered."""
-        sites, facts = run_concurrently(self._spark, lambda: self.dim_site, lambda: self.fact_aod)
-        return Star(self.dim_wavelength, self.dim_date, sites, facts)
+        self._prepare("_members", "_countries")
+        self._prepare("dim_wavelength", "dim_date", "_sites")
+        self._prepare("dim_site", "_facts")
+        return Star(self.dim_wavelength, self.dim_date, self.dim_site, self.fact_aod)
 
     def storable_star(self) -> Star:
-        """The star without the sites whose name is too long to store, or their facts. Keys stay as they are."""
-        return self.star()._replace(
-            dim_site=self.dim_site.where(~_has_long_name()),
-            fact_aod=self._facts.where(~F.col("long_name")).select(FACT_AOD.columns),
-        )
+        """The star without the sites whose texts are too long to store, or their facts. Keys stay as they are."""
+        star, facts = self.star(), self._facts.where(~F.col("long_name"))
+        if self._misplaced_sites:
+            facts = lookup(facts, self._misplaced_sites.select("id_site"), ["id_site"], "anti")
+        sites = star.dim_site.where(~_is_too_long("site_name", *_GEOGRAPHY))
+        return star._replace(dim_site=sites, fact_aod=facts.select(FACT_AOD.columns))
 
     def rejected_readings(self) -> DataFrame:
-        """Every measured cell that is in no fact of the storable star, with the first reason why.
+        """Every measured cell that has no fact, or a fact that the storable star lacks, with the first reason why.
 
         A reading with a valid position of its own always has a site, so only the few suspect rows are
         looked up and unpivoted.
         """
+        rows = with_obs_date(self._source)
+        if self._misplaced_sites:
+            marks = self._misplaced_sites.select(*self._site_keys, F.lit(True).alias("misplaced")).distinct()
+            rows = lookup(rows, marks, self._site_keys, "left", null_safe=True, traffic=self._source)
+        rows = fill_absent_columns(rows, ["misplaced"], "boolean")
         is_undated, is_unplaced = F.col("obs_date").isNull(), ~is_on_globe(*unswapped(*POSITION))
         has_infinity = F.array_contains(F.array(*map(F.abs, self._bands)), math.inf)
-        suspects = with_obs_date(self._source).where(is_undated | is_unplaced | _has_long_name() | has_infinity)
+        suspects = rows.where(is_undated | is_unplaced | _is_too_long("site_name") | F.col("misplaced") | has_infinity)
         known = self._sites.select(*self._site_keys, F.lit(True).alias("has_site")).distinct()
         suspects = lookup(suspects, known, self._site_keys, "left", null_safe=True)
 
@@ -132,9 +140,10 @@ class StarBuilder:
             F.when(is_undated, "bad_date")
             .when(~is_finite("aod_value"), "nonfinite_aod")
             .when(F.col("has_site").isNull(), "invalid_site")
-            .when(_has_long_name(), "long_name")
+            .when(_is_too_long("site_name"), "long_name")
+            .when(F.col("misplaced"), "long_country_or_continent")
         )
-        cells = unpivot_bands(suspects, ["src_row", "site_name", "date_text", "obs_date", "has_site"])
+        cells = unpivot_bands(suspects, ["src_row", "site_name", "date_text", "obs_date", "has_site", "misplaced"])
         rejected = cells.where(missing_to_null("aod_value").isNotNull() & reason.isNotNull())
         return rejected.select("src_row", "wavelength_nm", "site_name", "date_text", reason.alias("reason"))
 
@@ -150,12 +159,38 @@ class StarBuilder:
         """Repeat each row for every ``id_site`` that it matches, or keep it once with null."""
         return lookup(rows, self._site_ids, self._site_keys, "left", null_safe=True, traffic=self._source)
 
+    def _prepare(self, *parts: str) -> None:
+        """Build at once several cached parts, none of which needs another or a common one that is not built yet."""
+        map_concurrently(self._spark, lambda part: getattr(self, part), parts)
+
+    @cached_property
+    def _members(self) -> DataFrame:
+        return dimension_members(self._source, _SITE, "src_row")
+
+    @cached_property
+    def _countries(self) -> CountryMap | None:
+        return CountryMap(self._shapes) if isinstance(self._shapes, DataFrame) else self._shapes
+
+    @cached_property
+    def _sites(self) -> DataFrame:
+        return materialize(_numbered_sites(self._members))
+
+    @cached_property
+    def _misplaced_sites(self) -> DataFrame | None:
+        """The sites whose country or continent is too long to store, if there are any."""
+        too_long = self.dim_site.where(_is_too_long(*_GEOGRAPHY)) if self._countries else None
+        if too_long is None or too_long.isEmpty():
+            return None
+        return materialize(self._site_ids.join(too_long, "id_site", "semi"))
+
     @property
     def _site_ids(self) -> DataFrame:
         return self._sites.select(*self._site_keys, "id_site")
 
     @cached_property
     def _facts(self) -> DataFrame:
+        self._prepare("_members")
+        self._prepare("dim_wavelength", "dim_date", "_sites")
         if self._site_keys == SITE_MATCHES["name"]:
             self._warn_about_shared_names()
         readings = dated(clear_unusable_bands(self._source))
@@ -164,12 +199,13 @@ class StarBuilder:
             "src_row",
             "id_site",
             "id_date",
-            _has_long_name().alias("long_name"),
+            _is_too_long("site_name").alias("long_name"),
             day_particle_type(),
             *usable_columns(*DAY_MEASURES),
             *self._bands,
         )
-        cells = number_cells(rereadable(wide, self._site_ids), list(self._bands), "src_row", tie_break=["id_site"])
+        wide = rereadable(wide, self._site_ids)
+        cells = number_cells(wide, list(self._bands), "src_row", tie_break=["id_site"], traffic=self._source)
         facts = cells.withColumnsRenamed({"cell_number": "fact_id", "cell_value": "aod_value"})
         wavelength = band_wavelength(self._bands, F.col("cell_position"))
         return self.with_wavelength_key(facts.withColumn("wavelength_nm", wavelength))
@@ -193,5 +229,7 @@ def _numbered_sites(members: DataFrame) -> DataFrame:
     return number_rows(placed, ["first_reading"], "id_site").drop("first_reading")
 
 
-def _has_long_name() -> Column:
-    return (F.length("site_name") > MAX_SITE_NAME_LENGTH).eqNullSafe(True)
+def _is_too_long(*names: str) -> Column:
+    """Whether any of these columns of the site dimension exceeds its stored length."""
+    excess = [F.length(field.name) > field.max_length for field in DIM_SITE.fields if field.name in names]
+    return F.array_contains(F.array(*excess), True).eqNullSafe(True)

@@ -35,8 +35,6 @@ class Table:
         return [field.name for field in self.fields]
 
 
-MAX_SITE_NAME_LENGTH = 150
-
 DIM_WAVELENGTH = Table(
     "dim_wavelength",
     (
@@ -61,7 +59,7 @@ DIM_SITE = Table(
     "dim_site",
     (
         Field("id_site", "bigint", required=True, unique=True),
-        Field("site_name", "string", max_length=MAX_SITE_NAME_LENGTH),
+        Field("site_name", "string", max_length=150),
         Field("latitude", "decimal(9,6)"),
         Field("longitude", "decimal(9,6)"),
         Field("elevation", "double"),

@@ -1,4 +1,4 @@
-"""CSV files: the wide observation file, and folders of deliveries whose layouts differ."""
+"""CSV files: lossless exports of the wide table, and folders of deliveries whose layouts differ."""
 
 import csv
 from collections.abc import Callable
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemart.files import Location
-from hazemart.functions.values import column, marker_to_null, parse_number
+from hazemart.functions.values import column, parse_number
 from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import total_before
 from hazemart.scratch import materialize
-from hazemart.sources.headers import DEFAULT_NETWORK, UNKNOWN_PREFIX, header_of, name_of
+from hazemart.sources.headers import DEFAULT_NETWORK, SITE_SUFFIX, UNKNOWN_PREFIX, header_of, name_of
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -28,48 +28,44 @@ _TEXT_COLUMNS = ("site_name", "date_text", "time_text", "quality_level", "remark
 def write_observation_csv(
     observations: DataFrame, path: str, network: str = DEFAULT_NETWORK, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Export a wide table under the file headers, into a new folder. A ``verbatim`` read restores it."""
+    """Export a wide table under the file headers, into a new folder. ``read_export`` restores it."""
     headed = observations.toDF(*[header_of(name, network) for name in observations.columns])
     headed.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def read_observation_csv(
+def read_export(
     spark: SparkSession,
     path: str,
-    network: str = DEFAULT_NETWORK,
-    verbatim: bool = False,
+    network: str | None = None,
     select: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Parse a wide observation file, or a folder of files with one header, once, into a typed table.
+    """Parse files from ``write_observation_csv``, once, into the table that they were exported from.
 
-    Nothing is inferred: a column's name declares its type, and of a repeated header the first counts. Junk
-    in a number column and missing markers such as ``NA`` become null. A ``verbatim`` read, for exported
-    files, keeps all text and fails on junk. Without a ``Source_Row`` column, ``src_row`` numbers the records
-    in file order. ``select`` picks the wanted columns before any row is parsed.
+    Nothing is inferred: a column's name declares its type. All text is kept, line breaks and markers such as ``NA``
+    too, and junk fails the job. Without a ``Source_Row`` column, ``src_row`` numbers
+    the records in file order. ``select`` picks the columns to keep.
     """
     first_line = spark.read.text(path).first()
     if first_line is None:
         raise ValueError(f"{path} has no header line")
     headers = next(csv.reader([first_line.value]))
-    names = {position: name_of(headers[position], network) for position in _usable_positions(headers, network)}
+    prefixes = (header.removesuffix(SITE_SUFFIX) for header in headers if header.endswith(SITE_SUFFIX))
+    network = network or next(prefixes, DEFAULT_NETWORK)
+    names = [name_of(header, network) for header in headers]
 
     schema = StructType()
-    for position, header in enumerate(headers):
-        declared = _declared_type(names[position]) if verbatim and position in names else "string"
-        schema.add(header if position in names else f"_unread_{position}", declared)
-    scan = spark.read.options(**_DIALECT, **(_VERBATIM if verbatim else {}), enforceSchema=False).csv(path, schema)
-    typed = [
-        (column(headers[position]) if verbatim else _coerced(headers[position], _declared_type(name))).alias(name)
-        for position, name in names.items()
-    ]
-    records = select(scan.select(typed)) if select else scan.select(typed)
+    for header, name in zip(headers, names):
+        schema.add(header, _declared_type(name))
+    scan = spark.read.options(**_DIALECT, **_VERBATIM, enforceSchema=False).csv(path, schema)
+    records = scan.select([column(header).alias(name) for header, name in zip(headers, names)])
+    records = select(records) if select else records
     if "src_row" in records.columns:
         return materialize(records)
     return _number_in_file_order(records, "src_row").select("src_row", *map(column, records.columns))
 
 
 def read_delivery_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """Every line of a folder of deliveries: ``file_id`` (the delivery's name), ``line_no`` and ``line_text``.
+    """Every line of a file or a folder of deliveries: ``file_id`` (the delivery's name), ``line_no`` and ``line_text``.
 
     A delivery is one file, or a subfolder whose files continue one another in name order. Large files are
     read in parallel splits. By default any of the usual line ends will do.
@@ -78,20 +74,18 @@ def read_delivery_lines(spark: SparkSession, folder: str, line_end: str | None =
 
     def delivery(uri: Column) -> dict[str, Column]:
         names = F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""), "/")
-        return {"file_id": F.url_decode(F.replace(names[depth], F.lit("+"), F.lit("%2B")))}
+        name = F.coalesce(F.get(names, depth), F.element_at(names, -1))
+        return {"file_id": F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))}
 
     scan = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     lines = _number_in_file_order(scan, "line_no", delivery)
     return lines.select("file_id", "line_no", F.col("value").alias("line_text"))
 
 
-def _usable_positions(headers: list[str], network: str) -> list[int]:
-    """The first position of each header. Spark ignores case in names, so a known spelling beats others."""
-    unknown = [name_of(header, network).startswith(UNKNOWN_PREFIX) for header in headers]
-    chosen: dict[str, int] = {}
-    for position in sorted(range(len(headers)), key=unknown.__getitem__):
-        chosen.setdefault(headers[position].lower(), position)
-    return sorted(position for header, position in chosen.items() if header)
+def typed_field(name: str) -> Column:
+    """A column of text in the type that its name declares, with null for junk."""
+    data_type = _declared_type(name)
+    return (column(name) if data_type in ("string", "long") else parse_number(name)).try_cast(data_type).alias(name)
 
 
 def _declared_type(name: str) -> str:
@@ -102,12 +96,6 @@ def _declared_type(name: str) -> str:
     return "integer" if name == "day_of_year" or name.startswith("n_") else "double"
 
 
-def _coerced(header: str, data_type: str) -> Column:
-    if data_type in ("string", "long"):
-        return marker_to_null(header).try_cast(data_type)
-    return parse_number(header).try_cast(data_type)
-
-
 def _number_in_file_order(
     scan: DataFrame, name: str, group_of_file: Callable[[Column], dict[str, Column]] = lambda uri: {}
 ) -> DataFrame:
@@ -127,13 +115,13 @@ def _number_in_file_order(
     )
     group = group_of_file(F.col("_file"))
     splits = placed.groupBy(split).agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
-    order = [_natural_order(F.col("_file")), *split]
+    order = [natural_order(F.col("_file")), *split]
     splits = total_before(splits.withColumns(group), order, F.col("_size"), "_before", within=list(group))
     shifts = materialize(splits.select(*split, *group, (F.col("_before") - F.col("_first") + 1).alias("_shift")))
     numbered = lookup(placed, shifts, split).withColumn(name, F.col("_id") + F.col("_shift"))
     return numbered.drop(*split, "_id", "_shift")
 
 
-def _natural_order(name: Column) -> Column:
+def natural_order(name: Column) -> Column:
     """A sort key that puts part-9 before part-10, by padding every number to twenty digits."""
     return F.regexp_replace(F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0"), "0+([0-9]{20,})", "$1")

@@ -4,6 +4,7 @@ import re
 
 # Station columns start with the name of the network that wrote the file.
 DEFAULT_NETWORK = "NETWORK"
+SITE_SUFFIX = "_Site"
 
 BAND_HEADER = r"AOD_([0-9]+)nm"
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazemart.plans.deliveries import Deliveries
-from hazemart.sources.csv_files import read_delivery_lines, read_observation_csv, write_observation_csv
+from hazemart.sources.csv_files import read_delivery_lines, read_export, write_observation_csv
 from hazemart.sources.tables import csv_lines, daily_obs
 from tests.support import rows_of, session_with
 
@@ -14,10 +14,14 @@ def tiny_splits(spark):
     return session_with(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
 
 
+def parse(spark, path):
+    return Deliveries(read_delivery_lines(spark, str(path)), network=None).parse().observations
+
+
 def test_an_export_is_restored_exactly(spark, odd_dir, tmp_path):
     raw = daily_obs(spark, odd_dir)
-    write_observation_csv(raw.repartition(3), f"{tmp_path}/export")
-    restored = read_observation_csv(spark, f"{tmp_path}/export", verbatim=True)
+    write_observation_csv(raw.repartition(3), f"{tmp_path}/export", network="EXAMPLE")
+    restored = read_export(spark, f"{tmp_path}/export")
     assert restored.dtypes == raw.dtypes
     assert sorted(map(repr, restored.collect())) == sorted(map(repr, raw.collect()))
 
@@ -25,7 +29,7 @@ def test_an_export_is_restored_exactly(spark, odd_dir, tmp_path):
 def test_records_are_numbered_in_file_order_across_files_and_splits(tiny_splits, tmp_path):
     for part, first in (("part-9.csv", 1), ("part-10.csv", 301)):
         (tmp_path / part).write_text("AOD_500nm\n" + "".join(f"{first + index}.0\n" for index in range(300)))
-    assert rows_of(read_observation_csv(tiny_splits, str(tmp_path))) == [(row, float(row)) for row in range(1, 601)]
+    assert rows_of(parse(tiny_splits, tmp_path)) == [(row, float(row)) for row in range(1, 601)]
 
 
 def test_repeated_near_miss_and_unknown_headers(spark, tmp_path):
@@ -35,7 +39,7 @@ def test_repeated_near_miss_and_unknown_headers(spark, tmp_path):
         '"a,""b""",1,1d,3\r\n',
         encoding="utf-8-sig",
     )
-    rows = read_observation_csv(spark, f"{tmp_path}/a.csv").drop("src_row")
+    rows = parse(spark, tmp_path / "a.csv").drop("src_row", "extra_aod_500nm")
     assert rows.columns == ["site_name", "aod_500nm", "aod_empty", "extra_aod_412nm", "n_aod_500nm", "extra_v1.2"]
     assert rows_of(rows) == [('a,"b"', None, 3.0, None, None, None), (None, 2.0, 3.0, "5", 6, "x")]
 
@@ -43,8 +47,13 @@ def test_repeated_near_miss_and_unknown_headers(spark, tmp_path):
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("AOD_500nm,AOD_440nm\n1,2\n")
     (tmp_path / "b.csv").write_text("AOD_440nm,AOD_500nm\n1,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_observation_csv(spark, str(tmp_path)).collect()
+    assert rows_of(parse(spark, tmp_path), "aod_500nm", "aod_440nm") == [(1.0, 2.0), (2.0, 1.0)]
+
+
+def test_each_file_names_its_own_network(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ONE_Site_Name,ONE_Site,Backup_Site,ONE_Instrument_Number\nx,first,y,7\n")
+    (tmp_path / "b.csv").write_text("TWO_Site,NETWORK_Site\nsecond,z\n")
+    assert rows_of(parse(spark, tmp_path), "site_name", "instrument_no") == [("first", 7), ("second", None)]
 
 
 def test_delivery_lines_keep_their_file_and_number(tiny_splits, tmp_path):

@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 
 from hazemart.plans import reports
-from hazemart.plans.etl import EtlSettings, run_etl
+from hazemart.plans.etl import EtlSettings, load, run_etl
 from hazemart.plans.star_build import StarBuilder
 from hazemart.sources.database import DatabaseWarehouse, embedded_database
 from hazemart.sources.warehouses import FolderWarehouse
 from tests.odd_tables import INF, WORKED_EXAMPLE
+from tests.small_tables import raw_table
 from tests.support import assert_same_rows, rows_of
 
 
@@ -129,3 +130,11 @@ def test_matching_the_full_site_counts_each_reading_once(moved_site):
 def test_absent_columns_are_named(moved_site, dropped, message):
     with pytest.raises(ValueError, match=message):
         StarBuilder(moved_site.drop(*dropped))
+
+
+def test_facts_in_a_country_with_too_long_a_name_are_quarantined_after_numbering(spark, shapes, tmp_path):
+    lengthened = shapes.replace("Westland", "W" * 121, "admin_name")
+    raw = raw_table(spark, {"aod_500nm": 0.5}, {"site_name": "Ocean", "latitude": -40.0, "aod_500nm": 0.25})
+    loaded = load(StarBuilder(raw, lengthened), FolderWarehouse(spark, f"{tmp_path}/star"), f"{tmp_path}/rejects")
+    assert rows_of(loaded.star.fact_aod, "fact_id", "id_site") == [(2, 2)]
+    assert rows_of(loaded.rejected, "src_row", "reason") == [(1, "long_country_or_continent")]

@@ -14,10 +14,10 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
 ) -> list[Result]:
-    """Call ``action`` on every item at once, under the caller's job group and scratch scope."""
-    with ThreadPoolExecutor() as pool:
+    """Call ``action`` on all items, or so many, at once, under the caller's job group and scratch scope."""
+    with ThreadPoolExecutor(at_once) as pool:
         calls = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         ]

@@ -22,9 +22,15 @@ from hazemart.plans.observations import daily_site_aod, site_positions
 from hazemart.scratch import materialize
 
 GRID_DEGREES = 5
-REACH_KM = 1200.0
+
+# Evidence reaches about two cells far.
+_REACH_KM_PER_DEGREE = 240.0
+
+# Instruments cannot tell values apart that differ by less than this.
+_NOISE_AOD = 0.01
 
 _CELL_DAY = (*POSITION, "obs_date")
+_TARGET = [f"other_{name}" for name in POSITION]
 
 # A cell's or month's own level is believed as far as its days outweigh this many days at the wider level.
 _CELL_PRIOR_DAYS = 10
@@ -45,58 +51,84 @@ class Covariance(NamedTuple):
     regional_share: float
 
 
-def cell_days(raw: DataFrame) -> DataFrame:
+def cell_days(raw: DataFrame, grid_degrees: int = GRID_DEGREES) -> DataFrame:
     """The mean ``ln_aod`` of each grid cell's sites per day, at the cell's centre.
 
-    A daily value that is not positive is an instrument fault and has no logarithm, so it counts as a gap.
+    The logarithm is softened within the instruments' noise, so that zero and negative values count too.
     """
     centres = {
-        name: grid_corner(name, GRID_DEGREES, limit) + GRID_DEGREES / 2 for name, limit in zip(POSITION, (90, 180))
+        name: grid_corner(name, grid_degrees, limit) + grid_degrees / 2 for name, limit in zip(POSITION, (90, 180))
     }
-    days = daily_site_aod(raw).where(F.col("aod") > 0).join(site_positions(raw).withColumns(centres), "site_name")
-    return days.groupBy(*_CELL_DAY).agg(F.avg(F.ln("aod")).alias("ln_aod"))
+    days = daily_site_aod(raw).join(site_positions(raw).withColumns(centres), "site_name")
+    size = F.abs("aod") / 2
+    soft_log = F.signum("aod") * (F.ln(size + F.hypot(size, _NOISE_AOD)) - math.log(_NOISE_AOD)) + math.log(_NOISE_AOD)
+    return days.groupBy(*_CELL_DAY).agg(F.avg(soft_log).alias("ln_aod"))
+
+
+def aod_of(ln_aod: Column) -> Column:
+    """The reverse of the softened logarithm."""
+    return F.exp(ln_aod) - _NOISE_AOD**2 * F.exp(-ln_aod)
 
 
 class AodField:
-    """The model learned from ``cell_days``."""
+    """The model learned from ``cell_days`` on a grid of ``grid_degrees``, which must divide 90."""
 
-    def __init__(self, measured: DataFrame):
+    def __init__(self, measured: DataFrame, grid_degrees: int = GRID_DEGREES):
+        self._grid_degrees, self._reach_km = grid_degrees, _REACH_KM_PER_DEGREE * grid_degrees
         measured = materialize(measured)
-        self._overall = measured.agg(F.avg("ln_aod")).first()[0] or 0.0
+        whole = measured.agg(F.zeroifnull(F.avg("ln_aod")), F.min("obs_date"), F.max("obs_date"))
+        self._overall, self._first_day, self._last_day = whole.first()
         self._levels = materialize(_seasonal_levels(measured, self._overall))
+        self._level_variance = self._levels.agg(F.avg((F.col("background") - self._overall) ** 2)).first()[0] or 0.0
         anomaly = (F.col("ln_aod") - F.col("background")).alias("anomaly")
         self._anomalies = materialize(self._with_background(measured).select(*_CELL_DAY, anomaly))
-        self.covariance = _learn_covariance(self._anomalies)
-
-    def footprint(self) -> DataFrame:
-        """Every measured cell on every day from its first measurement to its last."""
-        days = F.sequence(F.min("obs_date"), F.max("obs_date")).alias("obs_date")
-        return self._anomalies.groupBy(*POSITION).agg(days).withColumn("obs_date", F.explode("obs_date"))
+        self.covariance = _learn_covariance(self._anomalies, self._reach_km)
+
+    def grid(self) -> DataFrame:
+        """Every cell of the globe on every day from the first measurement anywhere to the last."""
+        spark, step = self._anomalies.sparkSession, self._grid_degrees
+        days = (self._last_day - self._first_day).days + 1 if self._first_day else 0
+        per_row = 360 // step
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cell = F.expr(f"id div {max(days, 1)}")
+        return spark.range(0, per_row**2 // 2 * days, numPartitions=tasks).select(
+            ((F.floor(cell / per_row) + 0.5) * step - 90).alias("latitude"),
+            ((cell % per_row + 0.5) * step - 180).alias("longitude"),
+            F.date_add(F.lit(self._first_day), (F.col("id") - cell * days).cast("int")).alias("obs_date"),
+        )
 
     def estimate(self, targets: DataFrame) -> DataFrame:
         """For distinct cell centres and days, measured or not: the median ``aod`` and its 95 percent interval.
 
-        ``ln_sd`` is the standard deviation of its logarithm, and ``evidence`` counts the measurements used.
-        Far from any, the estimate is the background and the interval is as wide as the signal itself.
+        ``ln_sd`` is the standard deviation of its logarithm, and ``evidence`` counts the measurements used. Far
+        from any, the estimate is the global level, and the interval spans both the differences between places and
+        those between days. Cells out of every measured cell's reach get that without a shuffle.
         """
-        rows = self._with_own_evidence(targets).join(self._same_day_evidence(targets), list(_CELL_DAY), "left")
+        cells = targets.select(*POSITION).distinct()
+        near = materialize(pairs_within(self._anomalies.select(*POSITION).distinct(), cells, self._reach_km))
+        in_reach = materialize(near.select(*_TARGET).distinct().toDF(*POSITION))
+        informed, remote = (lookup(targets.select(*_CELL_DAY), in_reach, POSITION, how) for how in ("semi", "anti"))
+
+        rows = self._with_own_evidence(informed).join(self._same_day_evidence(near), list(_CELL_DAY), "left")
         evidence = F.flatten(F.array_compact(F.array("before", "after", "around")))
-        rows = rows.select(*_CELL_DAY, "measured", evidence.alias("evidence"))
-        rows = self._with_background(rows.withColumn("kriged", _kriging(self.covariance)("evidence")))
-        ln_aod, ln_sd = F.col("background") + F.col("kriged.anomaly"), F.sqrt("kriged.variance")
+        rows = rows.select(*_CELL_DAY, "measured", _kriging(self.covariance)(evidence).alias("kriged"))
+        unknown = [F.lit(value) for value in (False, 0.0, self.covariance.signal_variance, 0)]
+        rows = self._with_background(rows.select(*_CELL_DAY, "measured", "kriged.*").union(remote.select("*", *unknown)))
+        ln_aod = F.col("background") + F.col("anomaly")
+        ln_sd = F.sqrt(F.col("variance") + F.col("doubt") * self._level_variance)
         return rows.select(
             *_CELL_DAY,
-            F.exp(ln_aod).alias("aod"),
-            F.exp(ln_aod - _NORMAL_95 * ln_sd).alias("aod_low"),
-            F.exp(ln_aod + _NORMAL_95 * ln_sd).alias("aod_high"),
+            aod_of(ln_aod).alias("aod"),
+            aod_of(ln_aod - _NORMAL_95 * ln_sd).alias("aod_low"),
+            aod_of(ln_aod + _NORMAL_95 * ln_sd).alias("aod_high"),
             ln_sd.alias("ln_sd"),
             "measured",
-            F.col("kriged.evidence"),
+            "evidence",
         )
 
     def _with_background(self, rows: DataFrame) -> DataFrame:
         levelled = lookup(rows.withColumn("month", F.month("obs_date")), self._levels, [*POSITION, "month"], "left")
-        return levelled.fillna(self._overall, "background").drop("month")
+        return levelled.fillna({"background": self._overall, "doubt": 1.0}).drop("month")
 
     def _with_own_evidence(self, targets: DataFrame) -> DataFrame:
         """Each target with its cell's nearest measurement ``before`` and ``after`` that day."""
@@ -110,33 +142,35 @@ class AodField:
             days = days.withColumn(side, _evidence([F.lit(0.0)] * 3, lag, F.last("anomaly", True).over(behind)))
         return days.withColumn("measured", measured).where("wanted")
 
-    def _same_day_evidence(self, targets: DataFrame) -> DataFrame:
-        """Per target that has any, the measurements ``around`` it on its day, its own included."""
-        cells = targets.select(*POSITION).distinct()
-        near = pairs_within(self._anomalies.select(*POSITION).distinct(), cells, REACH_KM)
-        target = [f"other_{name}" for name in POSITION]
-        offset = [there - here for there, here in zip(earth_axes_km(*POSITION), earth_axes_km(*target))]
-        offered = lookup(self._anomalies, materialize(near), POSITION)
+    def _same_day_evidence(self, near: DataFrame) -> DataFrame:
+        """Per cell that is ``near`` a measured one and per day, the measurements ``around`` it, its own included."""
+        offset = [there - here for there, here in zip(earth_axes_km(*POSITION), earth_axes_km(*_TARGET))]
+        offered = lookup(self._anomalies, near, POSITION)
         around = F.flatten(F.sort_array(F.collect_list(_evidence(offset, F.lit(0.0), F.col("anomaly")))))
-        return offered.groupBy(*target, "obs_date").agg(around).toDF(*_CELL_DAY, "around")
+        return offered.groupBy(*_TARGET, "obs_date").agg(around).toDF(*_CELL_DAY, "around")
 
 
 def _seasonal_levels(measured: DataFrame, overall: float) -> DataFrame:
-    """The ``background`` of each measured cell in all twelve months, drawn towards the wider level."""
+    """The ``background`` of each measured cell in all twelve months, drawn towards the wider level.
+
+    ``doubt`` is the share of the variance between cells that the cell's own days leave unresolved.
+    """
     month = F.month("obs_date")
     per_month = [F.when(month == number, F.col("ln_aod") - overall) for number in range(1, 13)]
     monthly_sums = [F.struct(F.sum(value).alias("total"), F.count(value).alias("days")) for value in per_month]
     cells = measured.groupBy(*POSITION).agg(
         (F.sum(F.col("ln_aod") - overall) / (F.count("*") + _CELL_PRIOR_DAYS)).alias("cell_level"),
+        (_CELL_PRIOR_DAYS / (F.count("*") + _CELL_PRIOR_DAYS)).alias("doubt"),
         F.array(*monthly_sums).alias("sums"),
     )
-    months = cells.select(*POSITION, "cell_level", F.posexplode("sums").alias("index", "sums"))
+    months = cells.select(*POSITION, "cell_level", "doubt", F.posexplode("sums").alias("index", "sums"))
     level, sums = F.col("cell_level"), F.col("sums")
     season = (F.coalesce(sums.total, F.lit(0.0)) - sums.days * level) / (sums.days + _MONTH_PRIOR_DAYS)
-    return months.select(*POSITION, (F.col("index") + 1).alias("month"), (overall + level + season).alias("background"))
+    background = (overall + level + season).alias("background")
+    return months.select(*POSITION, (F.col("index") + 1).alias("month"), background, "doubt")
 
 
-def _learn_covariance(anomalies: DataFrame) -> Covariance:
+def _learn_covariance(anomalies: DataFrame, reach_km: float) -> Covariance:
     """Correlate anomalies per lag within a cell and per distance on one day, and fit how each fades."""
     a, b = F.col("anomaly"), F.col("other_anomaly")
     correlation = F.try_divide(2 * F.sum(a * b), F.sum(a * a + b * b))
@@ -152,9 +186,9 @@ def _learn_covariance(anomalies: DataFrame) -> Covariance:
     lagged = lagged.select(a, F.explode("earlier").alias("apart", "other_anomaly")).dropna()
     signal_share, per_day = _fit_fading(lagged.groupBy("apart").agg(*summary).collect(), unknown_rate=0.2)
 
-    pairs = close_pairs(anomalies, POSITION, REACH_KM, same=["obs_date"]).withColumnRenamed("distance_km", "apart")
+    pairs = close_pairs(anomalies, POSITION, reach_km, same=["obs_date"]).withColumnRenamed("distance_km", "apart")
     bins = pairs.groupBy(F.floor(F.col("apart") / _DISTANCE_BIN_KM))
-    regional_share, per_km = _fit_fading(bins.agg(*summary).collect(), unknown_rate=2 / REACH_KM)
+    regional_share, per_km = _fit_fading(bins.agg(*summary).collect(), unknown_rate=2 / reach_km)
 
     variance = anomalies.agg(F.avg(a * a)).first()[0] or 1.0
     signal = variance * signal_share
@@ -179,7 +213,7 @@ def _evidence(offset_km: list[Column], lag_days: Column, anomaly: Column) -> Col
     return F.when(anomaly.isNotNull(), F.array(*offset_km, lag_days.cast("double"), anomaly))
 
 
-def _kriging(covariance: Covariance) -> Callable[[str], Column]:
+def _kriging(covariance: Covariance) -> Callable[[Column], Column]:
     """A vectorised function from a target's evidence to its anomaly and variance."""
     signal, noise, per_day, per_km, regional_share = covariance
 

@@ -7,12 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemart.functions.values import is_finite
+
 # Every month gives its first days to training and its last days to testing.
 LAST_TRAINING_DAY = 24
 
-# Squares of larger values could overflow the sums, and no measurement comes near.
-_LARGEST_TERM = 1e100
-
 
 def fold(label: Column | str, date: Column | str = "obs_date") -> Column:
     """``unlabelled`` without a label, else ``train`` or ``test`` by the day of the month."""
@@ -23,13 +22,16 @@ def fold(label: Column | str, date: Column | str = "obs_date") -> Column:
 def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Column, weight: Column) -> Column:
     """The combination of ``features`` that best fits ``target`` on ``rows``, as a column for any table.
 
-    One aggregate sums the normal equations. Their minimum-norm solution also copes with features that
-    repeat each other, and is zero if there are no rows.
+    One aggregate finds each term's largest size, and a second sums the normal equations of the terms divided by
+    it, which cannot overflow. Their minimum-norm solution also copes with features that repeat each other, and is
+    zero if there are no rows. Only a row with a term that is not finite has no part in the fit.
     """
     names = [f"term_{index}" for index in range(len(features) + 1)]
     terms = rows.select([term * F.sqrt(weight) for term in (*features, target)]).toDF(*names)
-    terms = terms.where(F.greatest(*map(F.abs, names)) < _LARGEST_TERM)
-    sums = terms.agg(*[F.sum(F.col(a) * F.col(b)) for a in names[:-1] for b in names]).first()
+    terms = terms.where(is_finite(F.greatest(*map(F.abs, names))))
+    sizes = np.array([size or 1.0 for size in terms.agg(*[F.max(F.abs(name)) for name in names]).first()])
+    scaled = [F.col(name) / float(size) for name, size in zip(names, sizes)]
+    sums = terms.agg(*[F.sum(a * b) for a in scaled[:-1] for b in scaled]).first()
     equations = np.array([total or 0.0 for total in sums]).reshape(len(features), -1)
-    coefficients = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+    coefficients = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0] * (sizes[-1] / sizes[:-1])
     return reduce(lambda a, b: a + b, [float(c) * feature for c, feature in zip(coefficients, features)])

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.labels import PARTICLE_TYPES, particle_type
@@ -14,18 +14,14 @@ from hazemart.plans.observations import dated
 from hazemart.plans.spectra import exponent_bands
 from hazemart.scratch import materialize
 
-# Slopes are rounded to this step and limited to this range, which bounds the distinct training examples.
-_SLOPE_STEP = 0.02
-_SLOPE_RANGE = (-1.0, 4.0)
-
 _FEATURES = ["core_slope", "full_slope"]
 
 
-def classify_particles(raw: DataFrame) -> DataFrame:
+def classify_particles(raw: DataFrame, max_examples: int = 500_000) -> DataFrame:
     """Each dated row with two positive bands: its fold, its reported type and the type its spectrum suggests.
 
-    A decision tree sees the spectrum's slope in the exponent's own range and over all bands. Equal examples
-    are counted first and become weights, so training takes one pass over the rows.
+    A decision tree sees the spectrum's slope in the exponent's own range and over all bands. It learns from all
+    training rows, or from a hash sample of about ``max_examples`` if there are more, and labels every row.
     """
     rows = with_fitted_exponent(dated(raw), find_bands(raw), "full_slope", "bands").where(F.col("bands") >= 2)
     rows = with_fitted_exponent(rows, exponent_bands(raw), "core_slope", "core_bands")
@@ -34,24 +30,21 @@ def classify_particles(raw: DataFrame) -> DataFrame:
         "src_row",
         fold(actual).alias("fold"),
         actual.alias("actual"),
-        _rounded(F.coalesce("core_slope", "full_slope")).alias("core_slope"),
-        _rounded(F.col("full_slope")).alias("full_slope"),
+        F.coalesce("core_slope", "full_slope").alias("core_slope"),
+        "full_slope",
     )
     examples = materialize(examples)
 
     types = F.lit(list(PARTICLE_TYPES))
     label = (F.array_position(types, F.col("actual")) - 1).alias("label")
-    training = materialize(examples.where(F.col("fold") == "train").groupBy(*_FEATURES, label).count())
+    labelled = examples.where(F.col("fold") == "train")
+    one_in = labelled.count() // max_examples + 1
+    training = materialize(labelled.where(F.pmod(F.xxhash64("src_row"), F.lit(one_in)) == 0).select(*_FEATURES, label))
     if training.isEmpty():
         predicted = particle_type("core_slope")
     else:
-        tree = DecisionTreeClassifier(weightCol="count", maxDepth=4, maxBins=256, seed=0)
+        tree = DecisionTreeClassifier(maxDepth=4, maxBins=256, seed=0)
         stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), tree]
         examples = Pipeline(stages=stages).fit(training).transform(examples)
         predicted = types[F.col("prediction").cast("int")]
     return examples.select("src_row", "fold", "actual", predicted.alias("predicted"))
-
-
-def _rounded(slope: Column) -> Column:
-    low, high = map(F.lit, _SLOPE_RANGE)
-    return (F.floor(F.greatest(F.least(slope, high), low) / _SLOPE_STEP) + 0.5) * _SLOPE_STEP

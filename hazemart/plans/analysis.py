@@ -16,9 +16,6 @@ from hazemart.scratch import materialize
 # The wavelengths that most instruments measure.
 COMMON_WAVELENGTHS_NM = (340, 380, 440, 500, 675, 870, 1020, 1640)
 
-# The last class of precipitable water also holds everything wetter.
-_WETTEST_CLASS_CM = 6.0
-
 # Means and sums that differ by no more than this are equal.
 _TIE = 1e-12
 
@@ -126,12 +123,13 @@ def aod_by_water_vapour(star: Star, wavelength_nm: float = STANDARD_NM) -> DataF
     """Mean AOD per continent, particle type and half centimetre of precipitable water, from ``water_from_cm``.
 
     Particles that take up water swell and dim more light, so a rise with humidity tells haze from dust.
+    Every finite amount of water has its class, negative ones too.
     """
     water = F.col("precipitable_water")
-    readings = dated_at(star, wavelength_nm).where(is_finite("angstrom_exponent") & is_finite(water) & (water >= 0))
+    readings = dated_at(star, wavelength_nm).where(is_finite("angstrom_exponent") & is_finite(water))
     classes = {
         "particle_type": particle_type("angstrom_exponent"),
-        "water_from_cm": F.floor(F.least(water, F.lit(_WETTEST_CLASS_CM)) * 2) / 2,
+        "water_from_cm": water - water % 0.5 - F.when(water % 0.5 < 0, 0.5).otherwise(0.0),
     }
     per_site = readings.withColumns(classes).groupBy("id_site", *classes).agg(*_count_and_total())
     groups = with_site(star, per_site).groupBy("continent", *classes)

@@ -27,10 +27,11 @@ _LOWEST_EVENT_AOD = 0.4
 _SMOKE_FROM_EXPONENT = 1.6
 
 _CELL_DEGREES = 2
+_CAUSES = ["dust", "fire", "pollution", "unknown"]
 
 
-def extreme_days(raw: DataFrame, band: str = STANDARD_BAND) -> DataFrame:
-    """The site-days that are heavy, or hazy and above their site's box-plot fence, with their ``exponent``.
+def site_days(raw: DataFrame, band: str = STANDARD_BAND) -> DataFrame:
+    """Each site-day with its ``exponent``; it ``is_extreme`` if heavy, or hazy and above its site's box-plot fence.
 
     Where no exponent is reported, the one fitted to the row's bands stands in.
     """
@@ -43,27 +44,38 @@ def extreme_days(raw: DataFrame, band: str = STANDARD_BAND) -> DataFrame:
     boxed = days.withColumns({**quartiles, "history": F.count("*").over(site)})
     aod, (_, fence) = F.col("aod"), box_fences()
     unusual = (F.col("history") >= MIN_HISTORY) & (aod > fence) & (aod >= _LOWEST_EVENT_AOD)
-    return boxed.where(unusual | (aod > HEAVY_ABOVE_AOD)).select(days.columns)
+    return boxed.select(*days.columns, (unusual | (aod > HEAVY_ABOVE_AOD)).alias("is_extreme"))
 
 
-def regional_events(raw: DataFrame, shapes: DataFrame, link_km: float = 500.0) -> DataFrame:
-    """One row per event, numbered by start: its extent, its peak with that place's country, and its cause.
+def regional_events(
+    raw: DataFrame, shapes: DataFrame, link_km: float = 500.0, regional_share: float = 0.5
+) -> DataFrame:
+    """One row per event, numbered by start: its cause, its extent, and its peak with that place's country.
 
-    Extreme days belong together if their grid cells lie within ``link_km`` on the same or the next day, so
-    an event can travel with the wind. The graph has a node per cell and day, never a pair of sites.
+    Each extreme site-day gets its own cause first. Days of one cause belong together if their grid cells lie
+    within ``link_km`` on the same or the next day, so an event can travel with the wind. A cell links to others
+    only while at least ``regional_share`` of its measuring sites are extreme; a few stray sites among many calm
+    ones make a local event and cannot bridge two regional ones. The graph never holds a pair of sites.
     """
-    days, countries = prepare_to_locate(extreme_days(raw).join(site_positions(raw), "site_name"), shapes)
     corners = [grid_corner(name, _CELL_DEGREES, limit) for name, limit in zip(POSITION, (90, 180))]
-    node = (F.unix_date("obs_date").cast("bigint") * 180 + corners[0] + 90) * 360 + corners[1] + 180
-    centres = [corner + _CELL_DEGREES / 2 for corner in corners]
-    nodes = days.select(node, "obs_date", *centres).toDF("node", "obs_date", *POSITION).distinct()
+    cell_day = (F.unix_date("obs_date").cast("bigint") * 180 + corners[0] + 90) * 360 + corners[1] + 180
+    measured = materialize(site_days(raw).join(site_positions(raw), "site_name").withColumn("cell_day", cell_day))
+    shares = measured.groupBy("cell_day").agg(F.avg(F.col("is_extreme").cast("int")).alias("share"))
+
+    node = F.col("cell_day") * len(_CAUSES) + F.array_position(F.lit(_CAUSES), F.col("cause"))
+    extreme = measured.where("is_extreme").withColumn("cause", cause_of(F.col("exponent"))).withColumn("node", node)
+    days, countries = prepare_to_locate(extreme, shapes)
+    centres = [(corner + _CELL_DEGREES / 2).alias(name) for corner, name in zip(corners, POSITION)]
+    regional = days.join(shares.where(F.col("share") >= regional_share), "cell_day", "semi")
+    nodes = materialize(regional.select("node", "obs_date", "cause", *centres).distinct())
     reaching = nodes.withColumn("obs_date", F.explode(F.array("obs_date", F.date_add("obs_date", 1))))
-    links = pairs_within(reaching, nodes, link_km, same=["obs_date"]).where(F.col("node") < F.col("other_node"))
-    components = connected_components(links.repartition(F.trunc("obs_date", "week")).select("node", "other_node"))
+    links = pairs_within(reaching, nodes, link_km, same=["obs_date", "cause"])
+    links = links.where(F.col("node") < F.col("other_node")).select("node", "other_node")
+    components = connected_components(links.orderBy("node"))
 
-    members = lookup(countries.locate(days).withColumn("node", node), components, ["node"], "left")
+    members = lookup(countries.locate(days), components, ["node"], "left")
     aod, exponent = F.col("aod"), F.col("exponent")
-    events = members.groupBy(F.coalesce("component", "node").alias("first_node")).agg(
+    events = members.groupBy(F.coalesce("component", "node").alias("first_node"), "cause").agg(
         F.min("obs_date").alias("start_date"),
         F.max("obs_date").alias("end_date"),
         F.count_distinct("site_name").alias("sites"),
@@ -75,7 +87,6 @@ def regional_events(raw: DataFrame, shapes: DataFrame, link_km: float = 500.0) -
     )
     return number_rows(materialize(events), ["first_node"], "event_id").select(
         "event_id",
-        cause_of(exponent).alias("cause"),
         *events.drop("first_node", "peak").columns,
         F.col("peak.aod").alias("peak_aod"),
         F.col("peak.obs_date").alias("peak_date"),

@@ -83,9 +83,9 @@ def aod_by_water_vapour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AOD_BY_WATER_VAPOUR_SQL = f"""WITH {sql.FACTS}
 SELECT continent, {sql.particle("angstrom_exponent")} AS particle_type,
-    least(floor(precipitable_water / 0.5) * 0.5, 6) AS water_from_cm,
+    floor(precipitable_water / 0.5) * 0.5 AS water_from_cm,
     count(DISTINCT id_site) AS sites, count(*) AS readings, avg(aod_value) AS avg_aod
-FROM at_500 WHERE isfinite(angstrom_exponent) AND isfinite(precipitable_water) AND precipitable_water >= 0
+FROM at_500 WHERE isfinite(angstrom_exponent) AND isfinite(precipitable_water)
 GROUP BY ALL"""
 
 

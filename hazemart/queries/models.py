@@ -37,7 +37,7 @@ def extreme_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_events(daily_obs(spark, data_dir), country_shapes(spark, data_dir))
 
 
-def gap_free_aod_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AOD with a 95 percent interval for every measured grid cell, on every day from its first to its last."""
-    field = AodField(cell_days(daily_obs(spark, data_dir)))
-    return field.estimate(field.footprint())
+def gap_free_aod_field(spark: SparkSession, data_dir: str, grid_degrees: int = 10) -> DataFrame:
+    """AOD with a 95 percent interval for every grid cell of the globe, on every day of the data's span."""
+    field = AodField(cell_days(daily_obs(spark, data_dir), grid_degrees), grid_degrees)
+    return field.estimate(field.grid())

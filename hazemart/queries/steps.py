@@ -1,7 +1,5 @@
 """The single steps that the larger jobs are made of, each run by itself to show what it does to the data."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +21,8 @@ def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return unpivot_readings(daily_obs(spark, data_dir)).select("src_row", "wavelength_nm", *columns)
 
 
-def _parsable(raw: DataFrame, text: str, parse: Callable[[str], Column]) -> DataFrame:
-    return raw.where(F.col(text).isNull() | parse(text).isNotNull())
+def _problem(text: str, parsed: Column, name: str) -> Column:
+    return F.when(F.col(text).isNull(), f"missing_{name}").when(parsed.isNull(), f"bad_{name}").alias("problem")
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,24 +107,28 @@ def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_DATE_LENIENT_SQL = f"WITH {sql.OBS} SELECT src_row, date_text, obs_date FROM obs"
 
 
-def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates of all rows that pass the time audit, parsed so that a bad one would fail the job."""
-    rows = _parsable(daily_obs(spark, data_dir), "date_text", dates.parse_date)
-    return rows.select("src_row", dates.parse_date_strictly("date_text").alias("obs_date"))
+def parse_date_strict(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every row's date, or its ``problem``. With ``strict``, a text that names no day fails the job instead."""
+    day = (dates.parse_date_strictly if strict else dates.parse_date)("date_text")
+    return daily_obs(spark, data_dir).select("src_row", day.alias("obs_date"), _problem("date_text", day, "date"))
 
 
 PARSE_DATE_STRICT_SQL = f"""WITH {sql.OBS}
-SELECT src_row, obs_date FROM obs WHERE date_text IS NULL OR obs_date IS NOT NULL"""
+SELECT src_row, obs_date,
+    CASE WHEN date_text IS NULL THEN 'missing_date' WHEN obs_date IS NULL THEN 'bad_date' END AS problem
+FROM obs"""
 
 
-def parse_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times of all rows that pass the time audit, parsed so that a bad one would fail the job."""
-    rows = _parsable(daily_obs(spark, data_dir), "time_text", dates.parse_time)
-    return rows.select("src_row", dates.parse_time_strictly("time_text").alias("time_of_day"))
+def parse_time_of_day(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every row's time, or its ``problem``. With ``strict``, a text that is no time of day fails the job instead."""
+    time = (dates.parse_time_strictly if strict else dates.parse_time)("time_text")
+    return daily_obs(spark, data_dir).select("src_row", time.alias("time_of_day"), _problem("time_text", time, "time"))
 
 
 PARSE_TIME_OF_DAY_SQL = f"""
-SELECT src_row, {sql.TIME_OF_DAY} AS time_of_day FROM daily_obs WHERE time_text IS NULL OR time_of_day IS NOT NULL"""
+SELECT src_row, {sql.TIME_OF_DAY} AS time_of_day,
+    CASE WHEN time_text IS NULL THEN 'missing_time' WHEN time_of_day IS NULL THEN 'bad_time' END AS problem
+FROM daily_obs"""
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:

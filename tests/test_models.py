@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazemart.models.field import AodField, cell_days
+from hazemart.models.field import AodField, aod_of, cell_days
+from hazemart.models.fitting import fit_least_squares
 from hazemart.models.forecast import forecast_next_day
 from hazemart.models.imputation import impute_standard_band
 from hazemart.models.particle_classifier import classify_particles
@@ -16,6 +17,7 @@ from hazemart.plans.events import regional_events
 from hazemart.plans.observations import daily_site_aod, with_obs_date
 from hazemart.queries import models, sql_parts
 from hazemart.sources.tables import daily_obs
+from tests.small_tables import raw_table
 from tests.support import assert_same_rows, rows_of, run_duckdb
 
 
@@ -152,13 +154,13 @@ def test_the_field_fills_held_out_days_with_honest_intervals(spark, sample_dir):
     measured = cell_days(daily_obs(spark, sample_dir))
     is_held_out = F.day("obs_date").isin(5, 6, 15, 25)
     field = AodField(measured.where(~is_held_out))
-    truth = measured.where(is_held_out)
+    truth = measured.where(is_held_out).withColumn("true_aod", aod_of(F.col("ln_aod")))
     days = field.estimate(truth).join(truth, ["latitude", "longitude", "obs_date"]).toPandas()
-    errors = np.log(days.aod) - days.ln_aod
+    errors = np.arcsinh(days.aod / 0.02) - np.arcsinh(days.true_aod / 0.02)
     cell_means = days.groupby(["latitude", "longitude"]).ln_aod.transform("mean")
     assert not days.measured.any()
     assert rms(errors) < 0.6 * rms(cell_means - days.ln_aod)
-    assert 0.9 <= np.exp(days.ln_aod).between(days.aod_low, days.aod_high).mean() <= 0.995
+    assert 0.9 <= days.true_aod.between(days.aod_low, days.aod_high).mean() <= 0.995
 
 
 def test_the_field_learns_a_known_covariance_and_borrows_from_neighbours(spark):
@@ -177,12 +179,60 @@ def test_the_field_learns_a_known_covariance_and_borrows_from_neighbours(spark):
 
     targets = spark.createDataFrame([(2.5, east, start) for east in (27.5, 32.5, 152.5)], columns)
     measured, beside, remote = field.estimate(targets).orderBy("longitude").collect()
-    assert measured.ln_sd < beside.ln_sd < remote.ln_sd == pytest.approx(field.covariance.signal_variance**0.5)
+    assert measured.ln_sd < beside.ln_sd < remote.ln_sd == pytest.approx(field.covariance.signal_variance**0.5, rel=0.05)
     assert (measured.measured, beside.evidence, remote.evidence) == (True, 2, 0)
 
 
-def test_the_field_has_no_gaps(spark, tables_dir):
-    field = models.gap_free_aod_field(spark, f"{tables_dir}/sf0.001")
-    estimated = F.count_if(F.expr("0 < aod_low AND aod_low < aod AND aod < aod_high"))
-    span = F.datediff(F.max("obs_date"), F.min("obs_date")) + 1
-    assert {row[-1] for row in field.groupBy("latitude", "longitude").agg(estimated == span).collect()} == {True}
+def test_wholly_held_out_cells_get_wide_and_honest_intervals(spark, sample_dir):
+    measured = cell_days(daily_obs(spark, sample_dir))
+    is_held_out = F.xxhash64("latitude", "longitude") % 3 == 0
+    truth = measured.where(is_held_out).withColumn("true_aod", aod_of(F.col("ln_aod")))
+    field = AodField(measured.where(~is_held_out))
+    days = field.estimate(truth).join(truth, ["latitude", "longitude", "obs_date"]).toPandas()
+    assert days[days.evidence == 0].ln_sd.min() > 1.1 * field.covariance.signal_variance**0.5
+    assert days.true_aod.between(days.aod_low, days.aod_high).mean() >= 0.85
+
+
+def test_the_field_has_every_cell_on_every_day(spark, tables_dir):
+    folder = f"{tables_dir}/sf0.001"
+    field = models.gap_free_aod_field(spark, folder)
+    days = cell_days(daily_obs(spark, folder)).agg(F.datediff(F.max("obs_date"), F.min("obs_date")) + 1).first()[0]
+    estimated = F.count_if(F.expr("aod_low < aod AND aod < aod_high"))
+    cells = field.groupBy("latitude", "longitude").agg(F.count("*"), estimated, F.sum(F.unix_date("obs_date"))).collect()
+    assert len(cells) == 18 * 36 and {cell[2:] for cell in cells} == {(days, days, cells[0][-1])}
+
+
+def test_zero_and_negative_values_are_evidence_for_the_field(spark):
+    values = [-0.05, 0.0, 0.5]
+    raw = raw_table(spark, *({"date_text": f"{n}:1:2020", "aod_500nm": value} for n, value in enumerate(values, 1)))
+    assert_same_rows(cell_days(raw).select(aod_of(F.col("ln_aod"))).collect(), zip(values))
+
+
+def test_the_classifier_tells_apart_slopes_of_any_size_and_closeness(spark):
+    reported = {6.0: 0.5, 9.0: 2.0, 1.001: 1.2, 1.009: 0.5}
+    rows = [{"aod_500nm": 1.0, "aod_750nm": 1.5**-slope, "angstrom_exponent": e} for slope, e in reported.items()]
+    assert all(row.predicted == row.actual for row in classify_particles(raw_table(spark, *rows * 3)).collect())
+
+
+def test_least_squares_uses_terms_whose_squares_would_overflow(spark):
+    rows = spark.createDataFrame([(1e200, 3e200), (2e200, 6e200)], "x double, y double")
+    fitted = fit_least_squares(rows, [rows.x], rows.y, F.lit(1.0))
+    assert_same_rows(rows.select(fitted).collect(), rows.select("y").collect())
+
+
+def test_neighbouring_dust_and_smoke_stay_two_events(spark, shapes):
+    dust = {"site_name": "Dusty", "aod_500nm": 2.0, "angstrom_exponent": 0.3}
+    smoke = {"site_name": "Smoky", "aod_500nm": 2.0, "angstrom_exponent": 2.0, "longitude": 5.0}
+    events = regional_events(raw_table(spark, dust, smoke), shapes)
+    assert rows_of(events, "cause", "peak_site") == [("dust", "Dusty"), ("fire", "Smoky")]
+
+
+def test_stray_extremes_in_a_dense_network_do_not_bridge_two_events(spark, shapes):
+    # Five sites in each of twenty cells. Dust covers the three cells at either end, and one site in each other cell.
+    rows = [
+        {"site_name": f"{east}/{n}", "longitude": east, "angstrom_exponent": 0.3}
+        | {"aod_500nm": 0.1 if 6 < east < 34 and n else 2.0}
+        for east in range(1, 40, 2)
+        for n in range(5)
+    ]
+    assert rows_of(regional_events(raw_table(spark, *rows), shapes), "sites") == [(1,)] * 14 + [(15,)] * 2

@@ -3,24 +3,25 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemart.plans import etl, loading, profiling, reports
+from hazemart.plans import etl, families, loading, profiling, reports
 from hazemart.plans.deliveries import Deliveries
+from hazemart.plans.history import ObservationHistory
 from hazemart.plans.incremental import MonthlySummary, ObservationStore
+from hazemart.plans.merging import merge_networks
 from hazemart.plans.star_build import SITE_MATCHES
 from hazemart.queries import find_queries
 from hazemart.session import build_session
 from hazemart.sources.boundaries import read_shapes
-from hazemart.sources.csv_files import read_delivery_lines, read_observation_csv
+from hazemart.sources.csv_files import read_delivery_lines, read_export
 from hazemart.sources.database import DatabaseSettings, DatabaseUnavailable, DatabaseWarehouse
-from hazemart.sources.headers import DEFAULT_NETWORK
-from hazemart.sources.releases import ReleasedFolder
-from hazemart.sources.tables import staged_star
+from hazemart.sources.releases import ReleasedFolder, publish_table
+from hazemart.sources.tables import country_shapes, daily_obs, obs_feed, staged_star
 from hazemart.sources.warehouses import CatalogWarehouse, FolderWarehouse, Warehouse
 from hazemart.streaming.alerts import ExtremeAlerts, HeavyEpisodes
-from hazemart.streaming.feed import read_feed
 from hazemart.streaming.ingest import LatestVersions, ReadingIngest
 from hazemart.streaming.totals import CountryTotals, WeeklySiteMeans
 
@@ -58,10 +59,13 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
         quarantine_dir=arguments.quarantine,
         boundaries=arguments.boundaries,
         network=arguments.network,
+        verbatim=arguments.verbatim,
         site_match=arguments.site_match,
     )
     loaded = etl.run_etl(settings)
     print(f"Stored {loaded.star.fact_aod.count():,} facts and quarantined {loaded.rejected.count():,} readings.")
+    if not arguments.verbatim:
+        _count({"malformed_lines": loaded.malformed_lines, "refused_files": loaded.refused_files})
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -73,23 +77,28 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store a wide observation CSV as a typed Parquet table, such as the daily_obs.parquet of a data folder."""
-    read_observation_csv(spark, arguments.source, arguments.network).write.parquet(arguments.output)
+    _wide_table(spark, arguments).write.parquet(arguments.output)
 
 
 def _deliveries(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a folder of CSV files with differing headers into one table of clean readings."""
-    stored = Deliveries(read_delivery_lines(spark, arguments.source), arguments.network).load(arguments.output)
-    for name, rows in stored.items():
-        print(f"{name}: {rows.count():,}")
+    _count(Deliveries(read_delivery_lines(spark, arguments.source), arguments.network).load(arguments.output))
 
 
 def _profile(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the column profile, value counts and first and last rows of a wide observation CSV."""
-    raw = read_observation_csv(spark, arguments.source, arguments.network)
-    for rows in profiling.write_profile(raw, arguments.output).values():
+    for rows in profiling.write_profile(_wide_table(spark, arguments), arguments.output).values():
         _deliver(rows)
 
 
+def _families(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store each family of columns of a wide observation CSV as a table, and show its first and the last rows."""
+    for name, rows in families.write_families(_wide_table(spark, arguments), arguments.output).items():
+        if name not in families.FAMILIES:
+            print(name)
+            _deliver(rows)
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the four standard reports of the warehouse, and show the numbers behind their charts."""
     summary = reports.write_reports(_warehouse(spark, arguments).read(), arguments.output)
@@ -97,8 +106,23 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a Spark SQL query on fact_aod, dim_site, dim_date and dim_wavelength."""
-    _deliver(reports.run_sql(_warehouse(spark, arguments).read(), arguments.query), arguments.output)
+    """Run a query on fact_aod, dim_site, dim_date and dim_wavelength: in a database by itself, else by Spark."""
+    warehouse, sql = _warehouse(spark, arguments), arguments.query
+    _deliver(warehouse.query(sql) if arguments.database else reports.run_sql(warehouse.read(), sql), arguments.output)
+
+
+def _combine(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the raw table and the staged star of a data folder into one star with shared keys."""
+    inputs = [read(spark, arguments.data) for read in (daily_obs, staged_star, country_shapes)]
+    _count(merge_networks(*inputs, arguments.output))
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the stored versions of all observations, or the observations as they were known at one moment."""
+    history = ObservationHistory(spark, arguments.store)
+    if arguments.rebuild_from:
+        history.rebuild(daily_obs(spark, arguments.rebuild_from), obs_feed(spark, arguments.rebuild_from))
+    _deliver(history.as_of(arguments.as_of) if arguments.as_of else history.read(), arguments.output)
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -121,12 +145,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if not getattr(arguments, option):
             raise ValueError(f"the {arguments.job} job needs --{option}")
     job = job_class(spark, arguments.folder, *[read(spark, getattr(arguments, name)) for name, read in readers.items()])
-    messages = read_feed(spark, arguments.inbox)
     if arguments.interval:
-        job.start(messages, arguments.interval)
-        spark.streams.awaitAnyTermination()
+        job.start(arguments.inbox, arguments.interval).awaitTermination()
     else:
-        job.catch_up(messages)
+        job.catch_up(arguments.inbox)
         _deliver(job.read())
 
 
@@ -149,6 +171,23 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return FolderWarehouse(spark, arguments.warehouse)
 
 
+def _wide_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """All columns of the source. Malformed lines go to the quarantine, and without one they stop the command."""
+    if arguments.verbatim:
+        return read_export(spark, arguments.source, arguments.network)
+    raw, malformed = Deliveries(read_delivery_lines(spark, arguments.source), arguments.network).parse()
+    if arguments.quarantine:
+        _count({"malformed_lines": publish_table(malformed, arguments.quarantine, "malformed_lines")})
+    elif line := malformed.orderBy("file_id", "line_no").first():
+        raise ValueError(f"{line.file_id}, line {line.line_no}: {line.reason}; give --quarantine to go on without it")
+    return raw
+
+
+def _count(tables: dict[str, DataFrame]) -> None:
+    for name, rows in tables.items():
+        print(f"{name}: {rows.count():,}")
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -159,7 +198,11 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="the CSV file or folder")
-    source.add_argument("--network", default=DEFAULT_NETWORK, help="the X in the site column's header, X_Site")
+    source.add_argument("--network", help="the X in the site column's header, X_Site; by default, each file's own")
+    exported = argparse.ArgumentParser(add_help=False, parents=[source])
+    exported.add_argument("--verbatim", action="store_true", help="a lossless export: keep all text and fail on junk")
+    whole = argparse.ArgumentParser(add_help=False, parents=[exported])
+    whole.add_argument("--quarantine", help="the folder for malformed lines; without it, one stops the command")
 
     warehouse = argparse.ArgumentParser(add_help=False)
     kinds = warehouse.add_mutually_exclusive_group(required=True)
@@ -182,13 +225,15 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("etl", _etl, source, warehouse, quarantine)
+    run = add("etl", _etl, exported, warehouse, quarantine)
     run.add_argument("--boundaries", help="country shapes, as GeoJSON or Parquet")
     run.add_argument("--site-match", choices=list(SITE_MATCHES), default="name", help="how readings find their site")
     add("load", _load, warehouse, quarantine).add_argument("data", help="the data folder")
-    add("convert", _convert, source, stored)
+    add("convert", _convert, whole, stored)
     add("deliveries", _deliveries, source, stored)
-    add("profile", _profile, source, stored)
+    add("profile", _profile, whole, stored)
+    add("families", _families, whole, stored)
+    add("combine", _combine, stored).add_argument("data", help="the data folder")
     add("report", _report, warehouse, stored)
     add("sql", _sql, warehouse, shown).add_argument("query", help="the query's text")
     add("superseded", _superseded).add_argument("folder", help="the folder that holds releases/")
@@ -198,6 +243,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--store", required=True, help="the folder of the stored observations")
     merge.add_argument("--start-from", help="first replace the store with this Parquet table of observations")
 
+    history = add("history", _history, shown)
+    history.add_argument("--store", required=True, help="the folder of the stored versions")
+    history.add_argument("--rebuild-from", help="first replace the versions with those of this data folder")
+    history.add_argument("--as-of", type=datetime.fromisoformat, help="a moment in UTC, such as 2024-03-01T12:00")
+
     stream = add("stream", _stream)
     stream.add_argument("job", choices=list(_STREAM_JOBS))
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")

@@ -95,18 +95,18 @@ def site_rows(raw: DataFrame, site_name: str) -> DataFrame:
 
 
 def head(raw: DataFrame, count: int = 5) -> DataFrame:
-    """The first rows in file order."""
-    return preview(raw).orderBy("src_row").limit(count)
+    """The first rows in file order, with all their columns."""
+    return raw.orderBy("src_row").limit(count)
 
 
 def tail(raw: DataFrame, count: int = 5) -> DataFrame:
-    """The last rows in file order."""
-    return preview(raw).orderBy(F.desc("src_row")).limit(count).orderBy("src_row")
+    """The last rows in file order, with all their columns."""
+    return raw.orderBy(F.desc("src_row")).limit(count).orderBy("src_row")
 
 
 def head_and_tail(raw: DataFrame, count: int = 5) -> DataFrame:
-    """Both ends of the file, each numbered from 1 in file order."""
-    first, last = head(raw, count), tail(raw, count)
+    """The preview columns at both ends of the file, each end numbered from 1 in file order."""
+    first, last = head(preview(raw), count), tail(preview(raw), count)
     ends = first.withColumn("side", F.lit("head")).union(last.withColumn("side", F.lit("tail")))
     position = F.row_number().over(Window.partitionBy("side").orderBy("src_row"))
     return ends.select("side", position.alias("position"), *first.columns)

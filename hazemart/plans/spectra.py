@@ -1,15 +1,18 @@
-"""What each row's own spectrum says. These jobs only project, so they run at the speed of the scan."""
+"""What each row's own spectrum says. The work on a row only projects, so it runs at the speed of the scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazemart.functions.labels import particle_type
 from hazemart.functions.values import computed_once, usable_or_null
-from hazemart.operators.bands import find_bands, first_positive, with_fitted_exponent
-
+from hazemart.operators.bands import find_bands, first_positive, weighted_sum, with_fitted_exponent
+from hazemart.plans.observations import STANDARD_NM, named_and_dated
 # The wavelengths over which the reported Ångström exponent is defined, ends included.
 EXPONENT_RANGE_NM = (440, 870)
 
+# Less AOD than this has no meaningful shares.
+_NO_AEROSOL = 1e-9
+
 
 def exponent_bands(raw: DataFrame) -> dict[str, int]:
     """The bands in the range of the reported exponent."""
@@ -46,3 +49,49 @@ def aod_at(raw: DataFrame, wavelength_nm: int) -> DataFrame:
     return bracketed.dropna(subset=["lower", "upper"]).select(
         "src_row", lower.nm.alias("lower_nm"), upper.nm.alias("upper_nm"), between.alias(f"aod_{wavelength_nm}")
     )
+
+
+def fine_and_coarse(raw: DataFrame, fine_exponent: float = 2.0, coarse_exponent: float = 0.0) -> DataFrame:
+    """Each named, dated row with two usable bands, split into its ``fine_aod`` and ``coarse_aod`` at 500 nm.
+
+    Each part falls with wavelength by its own exponent, and the two amounts are the non-negative least-squares fit
+    to the row's cells: the free solution if it is admissible, else whichever part explains more by itself.
+    """
+    if fine_exponent == coarse_exponent:
+        raise ValueError("The fine and the coarse part need different exponents")
+    bands = find_bands(raw)
+
+    def total(exponent: float, power: int) -> Column:
+        return weighted_sum({band: (STANDARD_NM / nm) ** exponent for band, nm in bands.items()}, power)
+
+    sums = {
+        "bands": total(0, 0),
+        "ff": total(2 * fine_exponent, 0),
+        "fc": total(fine_exponent + coarse_exponent, 0),
+        "cc": total(2 * coarse_exponent, 0),
+        "fy": total(fine_exponent, 1),
+        "cy": total(coarse_exponent, 1),
+    }
+    rows = named_and_dated(raw)
+    for name, value in sums.items():
+        rows = rows.withColumn(name, computed_once(value))
+    count, ff, fc, cc, fy, cy = map(F.col, sums)
+    fine, coarse = (F.try_divide(top, ff * cc - fc * fc) for top in (fy * cc - cy * fc, cy * ff - fy * fc))
+    both, only_fine = (fine >= 0) & (coarse >= 0), fy / F.sqrt(ff) > cy / F.sqrt(cc)
+    return rows.where(count >= 2).select(
+        "src_row",
+        "site_name",
+        "obs_date",
+        F.when(both, fine).when(only_fine & (fy > 0), fy / ff).otherwise(0.0).alias("fine_aod"),
+        F.when(both, coarse).when(~only_fine & (cy > 0), cy / cc).otherwise(0.0).alias("coarse_aod"),
+    )
+
+
+def yearly_fine_fraction(parts: DataFrame) -> DataFrame:
+    """From ``fine_and_coarse``: per site and year, the means of the daily means and the fine part's share of them."""
+    means = [F.avg(name).alias(name) for name in ("fine_aod", "coarse_aod")]
+    days = parts.groupBy("site_name", "obs_date").agg(*means)
+    years = days.groupBy("site_name", F.year("obs_date").alias("year"))
+    whole = F.col("fine_aod") + F.col("coarse_aod")
+    fraction = F.when(whole >= _NO_AEROSOL, F.col("fine_aod") / whole)
+    return years.agg(F.count("*").cast("int").alias("days"), *means).withColumn("fine_fraction", fraction)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.plans import audits, spectra
 from hazemart.queries import sql_parts as sql
+from hazemart.scratch import scratch_path
+from hazemart.sources.releases import publish_table
 from hazemart.sources.tables import daily_obs
 
 
@@ -103,3 +105,28 @@ brackets AS (
 SELECT src_row, low[1]::INT AS lower_nm, high[1]::INT AS upper_nm,
     low[2] * (high[2] / low[2]) ** (ln(550 / low[1]) / ln(high[1] / low[1])) AS aod_550
 FROM brackets WHERE low IS NOT NULL AND high IS NOT NULL"""
+
+
+def fine_coarse_split(
+    spark: SparkSession, data_dir: str, fine_exponent: float = 2.0, coarse_exponent: float = 0.0
+) -> DataFrame:
+    """Store every spectrum's fine and coarse AOD; both amounts and the fine share per site and year."""
+    parts = spectra.fine_and_coarse(daily_obs(spark, data_dir), fine_exponent, coarse_exponent)
+    return spectra.yearly_fine_fraction(publish_table(parts, scratch_path(spark, "parts"), "fine_and_coarse"))
+
+
+FINE_COARSE_SPLIT_SQL = f"""WITH {sql.READINGS},
+points AS (SELECT *, (500 / wavelength_nm) ** 2 AS x, aod_value AS y FROM readings WHERE site_name IS NOT NULL),
+candidates AS (
+    SELECT src_row, unnest([regr_slope(y, x), sum(x * y) / sum(x * x), 0, 0]) AS f,
+        unnest([regr_intercept(y, x), 0, avg(y), 0]) AS c
+    FROM points GROUP BY src_row HAVING count(*) >= 2),
+misfits AS (
+    SELECT src_row, site_name, obs_date, f, c, sum((y - f * x - c) ** 2) AS misfit
+    FROM points JOIN candidates USING (src_row) WHERE f >= 0 AND c >= 0 GROUP BY ALL),
+days AS (
+    SELECT site_name, obs_date, avg(f) AS f, avg(c) AS c
+    FROM (SELECT DISTINCT ON (src_row) * FROM misfits ORDER BY misfit) GROUP BY ALL)
+SELECT site_name, year(obs_date)::INT AS year, count(*)::INT AS days, avg(f) AS fine_aod, avg(c) AS coarse_aod,
+    CASE WHEN avg(f + c) >= 1e-9 THEN avg(f) / avg(f + c) END AS fine_fraction
+FROM days GROUP BY ALL"""

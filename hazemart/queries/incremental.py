@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.plans import incremental
+from hazemart.plans.history import ObservationHistory
 from hazemart.plans.incremental import OBSERVATION_KEY, DimensionKeys, MonthlySummary, ObservationStore
 from hazemart.plans.observations import STANDARD_BAND
 from hazemart.queries import sql_parts as sql
@@ -91,3 +92,23 @@ members AS (
 SELECT dimension, member, row_number() OVER (PARTITION BY dimension ORDER BY first) AS member_id,
     first[1]::INT AS load_no
 FROM members WHERE member IS NOT NULL"""
+
+
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version of each observation, with the period in which it was the current one."""
+    history = ObservationHistory(spark, scratch_path(spark, "history"))
+    history.rebuild(daily_obs(spark, data_dir), obs_feed(spark, data_dir))
+    version = ["version_no", "message_id", "change_kind", "known_from", "known_to"]
+    return history.read().select(*OBSERVATION_KEY, *version, STANDARD_BAND)
+
+
+OBSERVATION_HISTORY_SQL = f"""WITH {_MERGED},
+changes AS (FROM feed WHERE change_kind IN ('upsert', 'withdraw') AND site_name IS NOT NULL AND obs_date IS NOT NULL),
+versions AS (
+    SELECT *, 'initial' AS change_kind FROM stored
+    UNION ALL BY NAME FROM changes s ANTI JOIN changes w ON {_SAME_KEY}
+        AND w.received_at <= s.received_at AND (w.issued_at, w.message_id) > (s.issued_at, s.message_id))
+SELECT site_name, instrument_no, obs_date, (row_number() OVER in_time)::INT AS version_no, message_id, change_kind,
+    received_at AS known_from, lead(received_at) OVER in_time AS known_to,
+    if(change_kind = 'withdraw', NULL, {sql.usable("aod_500nm")}) AS aod_500nm
+FROM versions WINDOW in_time AS (PARTITION BY site_name, instrument_no, obs_date ORDER BY received_at NULLS FIRST)"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazemart.operators.bands import find_bands
-from hazemart.operators.cleaning import clear_missing_codes
-from hazemart.plans import profiling
+from hazemart.operators.cleaning import clear_missing_codes, clear_nonfinite
+from hazemart.plans import families, profiling
 from hazemart.queries import sql_parts as sql
 from hazemart.scratch import scratch_path
 from hazemart.sources.tables import daily_obs
@@ -15,6 +15,35 @@ SELECT src_row, site_name, date_text, time_text, instrument_no, quality_level, {
     {sql.each(sql.finite, ["angstrom_exponent", "precipitable_water", "latitude", "longitude", "elevation"])}
 FROM daily_obs"""
 
+# Each family's text, integer and double columns in the sample tables.
+_COUNTS = [*(f"n_{band}" for band in sql.OBS_BANDS), "n_precipitable_water", "n_angstrom_exponent"]
+_FAMILY_COLUMNS = {
+    "metadata": (["site_name"], ["instrument_no"], []),
+    "time": (["date_text", "time_text"], ["day_of_year"], []),
+    "position": ([], [], ["latitude", "longitude", "elevation"]),
+    "counts": ([], _COUNTS, []),
+    "aod": ([], [], [*sql.OBS_BANDS, "aod_empty"]),
+    "angstrom": ([], [], ["angstrom_exponent", "angstrom_exponent_380_500"]),
+    "water": ([], [], ["precipitable_water"]),
+    "quality": (["quality_level"], [], []),
+}
+_DOUBLES = [name for _, _, doubles in _FAMILY_COLUMNS.values() for name in doubles]
+_FINITE = f"SELECT * REPLACE ({sql.each(sql.finite, _DOUBLES)}) FROM daily_obs"
+
+
+def raw_family_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each family of columns as a table of its own, with previews; one row per family and source row."""
+    return families.stack_families(families.write_families(daily_obs(spark, data_dir), scratch_path(spark, "families")))
+
+
+RAW_FAMILY_TABLES_SQL = " UNION ALL ".join(
+    f"""SELECT '{family}' AS family, src_row, {len(texts + integers + doubles)} AS column_count,
+        [{", ".join(texts)}]::VARCHAR[] AS texts, [{", ".join(integers)}]::BIGINT[] AS integers,
+        [{", ".join(doubles)}]::DOUBLE[] AS doubles
+    FROM ({_FINITE})"""
+    for family, (texts, integers, doubles) in _FAMILY_COLUMNS.items()
+)
+
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole profile; its table of every column's type and missing values."""
@@ -79,19 +108,19 @@ SITE_EXTRACT_SQL = f"{_PREVIEW} WHERE site_name = 'Calibration_Mesa'"
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows in file order."""
-    return profiling.head(daily_obs(spark, data_dir))
+    """The first five rows in file order, with every column; NaN and infinities show as null."""
+    return clear_nonfinite(profiling.head(daily_obs(spark, data_dir)))
 
 
-HEAD_ROWS_SQL = f"{_PREVIEW} ORDER BY src_row LIMIT 5"
+HEAD_ROWS_SQL = f"{_FINITE} ORDER BY src_row LIMIT 5"
 
 
 def tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last five rows in file order."""
-    return profiling.tail(daily_obs(spark, data_dir))
+    """The last five rows in file order, with every column; NaN and infinities show as null."""
+    return clear_nonfinite(profiling.tail(daily_obs(spark, data_dir)))
 
 
-TAIL_ROWS_SQL = f"{_PREVIEW} ORDER BY src_row DESC LIMIT 5"
+TAIL_ROWS_SQL = f"{_FINITE} ORDER BY src_row DESC LIMIT 5"
 
 
 def head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +129,9 @@ def head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEAD_AND_TAIL_SQL = f"""
-SELECT 'head' AS side, row_number() OVER (ORDER BY src_row)::INT AS position, * FROM ({HEAD_ROWS_SQL})
-UNION ALL SELECT 'tail', row_number() OVER (ORDER BY src_row)::INT, * FROM ({TAIL_ROWS_SQL})"""
+SELECT 'head' AS side, row_number() OVER (ORDER BY src_row)::INT AS position, *
+FROM ({_PREVIEW} ORDER BY src_row LIMIT 5)
+UNION ALL SELECT 'tail', row_number() OVER (ORDER BY src_row)::INT, * FROM ({_PREVIEW} ORDER BY src_row DESC LIMIT 5)"""
 
 
 def measurement_counts(spark: SparkSession, data_dir: str) -> DataFrame:

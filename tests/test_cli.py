@@ -6,8 +6,10 @@ import pytest
 
 from hazemart.cli import main
 from hazemart.sources.database import embedded_database
+from hazemart.sources.releases import TableSet
 from tests.messages import feed_of, message
 from tests.odd_tables import WORKED_EXAMPLE
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -25,13 +27,47 @@ def run(spark, tmp_path, capsys):
 
 def test_etl_then_reports_and_sql(run, odd_dir):
     boundaries = f"--boundaries {odd_dir}/country_shapes.parquet"
-    printed = run(f"etl @/in/daily.csv --network EXAMPLE {boundaries} --warehouse @/star --quarantine @/rejects")
+    printed = run(f"etl @/in/daily.csv {boundaries} --warehouse @/star --quarantine @/rejects")
     assert "Stored 8 facts and quarantined 3 readings" in printed
     assert "Alpha" in run("report --warehouse @/star --output @/reports")
     assert "Ocean" in run("sql --warehouse @/star", "SELECT site_name FROM dim_site WHERE country IS NULL")
 
 
+def test_malformed_lines_give_no_fact_and_no_site(run, spark, tmp_path):
+    # Made up for the test: a short line, a decimal comma, an unclosed quote, and a file without coordinates.
+    (tmp_path / "dirty").mkdir()
+    (tmp_path / "dirty" / "other.csv").write_text("X_Site,Date(dd:mm:yyyy),AOD_500nm\nA,1:1:2020,9\n")
+    (tmp_path / "dirty" / "lines.csv").write_text(
+        "X_Site,Date(dd:mm:yyyy),AOD_500nm,Site_Latitude(Degrees),Site_Longitude(Degrees),Remarks\n"
+        'A,1:1:2020,0.5,10,20\nA,2:1:2020,0,25,10,20,ok\n"A,3:1:2020,0.5,10,20,ok\nA,4:1:2020,0.75,10,20,"a, b"\n'
+    )
+    assert "malformed_lines: 2\nrefused_files: 1" in run("etl @/dirty --warehouse @/star --quarantine @/rejects")
+    star, quarantine = (TableSet(spark, f"{tmp_path}/{name}").read() for name in ("star", "rejects"))
+    assert rows_of(star["fact_aod"], "aod_value") == [(0.5,), (0.75,)]
+    assert rows_of(star["dim_site"], "site_name", "latitude") == [("A", 10)]
+    assert rows_of(quarantine["malformed_lines"]) == [
+        ("lines.csv", 3, "A,2:1:2020,0,25,10,20,ok", "too_many_fields"),
+        ("lines.csv", 4, '"A,3:1:2020,0.5,10,20,ok', "broken_quoting"),
+    ]
+    with pytest.raises(SystemExit, match="lines.csv, line 3: too_many_fields"):
+        run("convert @/dirty --output @/table")
+    assert "malformed_lines: 2" in run("convert @/dirty --output @/table --quarantine @/lines")
+
+
+def test_a_stream_takes_in_a_band_that_only_a_later_file_has(run, spark, tmp_path):
+    for arriving in (message(1), message(2, aod_412nm=0.625)):
+        feed_of(spark, arriving).write.mode("append").parquet(f"{tmp_path}/feed")
+        printed = run("stream readings --inbox @/feed --folder @/readings")
+    assert re.search(r"412\.0.*0\.625", printed)
+
+
+def test_history_and_combine(run, odd_dir):
+    assert "version_no" in run(f"history --store @/versions --rebuild-from {odd_dir} --as-of 2024-03-01T12:00")
+    assert re.search("staged_ids: [1-9]", run(f"combine {odd_dir} --output @/merged"))
+
+
 def test_profile_and_deliveries(run):
+    assert re.search(r"aod_head\n.*\n\|src_row\|aod_1020nm\|aod_675nm\|", run("families @/in --output @/families"))
     assert "sentinel_count" in run("profile @/in/daily.csv --network EXAMPLE --output @/profile")
     assert "readings: 8" in run("deliveries @/in --network EXAMPLE --output @/readings")
     assert run("superseded @/readings") == ""
@@ -51,12 +87,13 @@ def test_a_catalog_and_a_database_take_the_same_load(run, spark, odd_dir, monkey
     with embedded_database(spark) as database:
         monkeypatch.setenv("HAZEMART_DB_URL", database.url)
         assert run(f"load {odd_dir} --database --quarantine @/refused") == into_catalog
+        assert "FACT_AOD" in run("sql --database", "SELECT tablename FROM sys.systables")
 
 
 @pytest.mark.parametrize(
     "command, complaint",
     [
-        ("etl @/in/daily.csv --warehouse @/star --quarantine @/rejects", "lacks required columns: site_name"),
+        ("etl @/in --network OTHER --warehouse @/star --quarantine @/rejects", "daily.csv lacks OTHER_Site"),
         ("report --warehouse @/nothing --output @/reports", "Nothing has been stored"),
         ("stream alerts --inbox @/in --folder @/alerts", "needs --history"),
     ],

@@ -1,11 +1,12 @@
 """The laws of merging the feed into stored tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from hazemart.plans.history import ObservationHistory
 from hazemart.plans.incremental import DimensionKeys, MonthlySummary, ObservationStore
-from tests.messages import feed_of, message
+from tests.messages import MONDAY, feed_of, message
 from tests.support import rows_of
 
 REVISION = message(1, issued_hour=5, aod_1240nm=0.05)
@@ -42,7 +43,7 @@ def test_order_and_repeats_do_not_matter(spark, raw, tmp_path, feeds):
         (0, 5, "no_site_name"),
         (1, 5, "unknown_change_kind"),
     ]
-    assert len(list(tmp_path.glob("observations/*/year=2010"))) == 1
+    assert len(list(tmp_path.glob("observations/*/shelf=2010"))) == 1
 
 
 def test_only_touched_months_are_refreshed_and_an_emptied_one_goes(spark, raw, tmp_path):
@@ -66,3 +67,21 @@ def test_new_members_continue_the_numbering_and_a_repeated_load_adds_none(spark,
     for _ in range(2):
         keys.extend(feed, "message_id")
         assert rows_of(keys.read()) == sorted(first_load + added)
+
+
+def test_the_history_gives_back_what_was_known_at_any_moment(spark, raw, tmp_path):
+    def at(hour):
+        return MONDAY + timedelta(hours=hour)
+
+    together = [message(1, 1, 1, aod_500nm=0.7), message(2, 0, 2, aod_500nm=0.8)]
+    later = [message(3, 5, 1, change_kind="withdraw"), message(4, 3, 70), message(5, 99, 1, aod_1240nm=0.1)]
+    history = ObservationHistory(spark, str(tmp_path))
+    history.rebuild(raw.where("src_row < 3"), feed_of(spark, *together, *later, *later))
+    assert rows_of(history.read(), "version_no", "message_id", "known_from", "known_to", "aod_500nm") == [
+        (1, None, None, at(2), 0.2),
+        (2, 1, at(2), at(6), 0.7),
+        (3, 3, at(6), at(100), None),
+        (4, 5, at(100), None, 0.5),
+    ]
+    known = [rows_of(history.as_of(at(hour)), "aod_500nm", "aod_1240nm") for hour in (1, 2, 80, 100)]
+    assert known == [[(0.2, None)], [(0.7, None)], [], [(0.5, 0.1)]]

@@ -68,10 +68,7 @@ def regional_events(
     centres = [(corner + _CELL_DEGREES / 2).alias(name) for corner, name in zip(corners, POSITION)]
     regional = days.join(shares.where(F.col("share") >= regional_share), "cell_day", "semi")
     nodes = materialize(regional.select("node", "obs_date", "cause", *centres).distinct())
-    reaching = nodes.withColumn("obs_date", F.explode(F.array("obs_date", F.date_add("obs_date", 1))))
-    links = pairs_within(reaching, nodes, link_km, same=["obs_date", "cause"])
-    links = links.where(F.col("node") < F.col("other_node")).select("node", "other_node")
-    components = connected_components(links.orderBy("node"))
+    components = connected_components(_links(nodes, link_km).orderBy("node"))
 
     members = lookup(countries.locate(days), components, ["node"], "left")
     aod, exponent = F.col("aod"), F.col("exponent")
@@ -95,6 +92,21 @@ def regional_events(
     )
 
 
+def _links(nodes: DataFrame, link_km: float) -> DataFrame:
+    """Neighbours of one cause. A node of unknown cause joins just its nearest known one, so it bridges nothing."""
+    reaching = nodes.withColumn("obs_date", F.explode(F.array(*[F.date_add("obs_date", lag) for lag in (-1, 0, 1)])))
+    alike = F.col("cause") == F.col("other_cause")
+    wanted = F.when(alike, F.col("node") < F.col("other_node")).otherwise(F.col("cause") == "unknown")
+    pairs = pairs_within(reaching, nodes, link_km, same=["obs_date"]).where(wanted)
+    pairs = materialize(pairs.select("node", "other_node", "distance_km", alike.alias("alike")))
+    nearest = F.min_by("other_node", F.struct("distance_km", "other_node")).alias("other_node")
+    adopted = pairs.where(~F.col("alike")).groupBy("node").agg(nearest)
+    links = pairs.where("alike")
+    for end in adopted.columns:
+        links = links.join(adopted.select(F.col("node").alias(end)), end, "anti")
+    return adopted.union(links.select(adopted.columns))
+
+
 def cause_of(exponent: Column) -> Column:
     """``dust`` for coarse particles, ``fire`` for the finest, ``pollution`` between, ``unknown`` without a size."""
     return (

@@ -53,15 +53,23 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
     crowded = materialize(sides.where(F.col("side") > 1))
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = lookup(copies(points.repartition(tasks, "fingerprint"), offsets), crowded, ["anchor"], "left")
+    seated = _seated(placed).repartition(F.shiftright("seat", 1)).sortWithinPartitions("seat")
+    return seated.mapInArrow(partial(_compare, max_distance), "node long, other long")
 
-    side = F.coalesce("side", F.lit(1))
+
+def _seated(placed: DataFrame) -> DataFrame:
+    """Each copy with its ``seat``: its tile, its anchor, and a last bit that sorts homes before visitors.
+
+    At an anchor of ``side`` by ``side`` tiles, every point visits one column. A point at home also sits as a home
+    in one row, which that column crosses. Any other anchor is a single tile.
+    """
+    side, turn = F.col("side"), F.col("turn")
+    turns = F.explode_outer(F.sequence(F.when(F.col("at_home"), -side).otherwise(0), side - 1))
     own = F.pmod(F.xxhash64("fingerprint"), side)
-    placed = placed.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("side") - 1))).fillna(0, "other")
-    tile = F.when(F.col("at_home"), own * side + F.col("other")).otherwise(F.col("other") * side + own)
-    # The last bit of a seat sorts each tile's homes before its visitors.
-    seat = 2 * (F.shiftleft(tile, CODE_BITS + 1) + F.col("anchor")) + (~F.col("at_home")).cast("long")
-    seated = placed.select(seat.alias("seat"), "fingerprint").repartition(F.shiftright("seat", 1))
-    return seated.sortWithinPartitions("seat").mapInArrow(partial(_compare, max_distance), "node long, other long")
+    tile = F.zeroifnull(F.when(turn < 0, (own + 1) * side + turn).otherwise(turn * side + own))
+    visits = F.coalesce(turn >= 0, ~F.col("at_home")).cast("long")
+    seat = 2 * (F.shiftleft(tile, CODE_BITS + 1) + F.col("anchor")) + visits
+    return placed.withColumn("turn", turns).select(seat.alias("seat"), "fingerprint")
 
 
 def _syndrome(point: Column) -> Column:

@@ -7,6 +7,7 @@ Null and empty texts go in the first stage, and repeated rows in the second. Nul
 empty tables pass through all stages, as the operators' docstrings say.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from hazemart.llm.quality_rules import apply_quality_rules
 from hazemart.llm.queries import TRAINING_MIX
 from hazemart.llm.simhash import drop_near_duplicates
 from hazemart.scratch import materialize_alone
+from hazemart.session import build_session
 from hazemart.sources.tables import read_table
 
 
@@ -71,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn the documents of a data folder into a training mix.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

@@ -46,11 +46,11 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
     )
 
     def copies(among: DataFrame, by: DataFrame) -> DataFrame:
-        anchor = 2 * F.col("point").bitwiseXOR(F.col("offset")) + F.col("half")
-        return among.join(F.broadcast(by), ["half", "syndrome"]).select(anchor.alias("anchor"), "at_home", "fingerprint")
+        anchor = (2 * F.col("point").bitwiseXOR(F.col("offset")) + F.col("half")).alias("anchor")
+        return among.join(F.broadcast(by), ["half", "syndrome"]).select(anchor, "at_home", "fingerprint")
 
-    sides = copies(points, offsets.where("at_home")).groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("side"))
-    crowded = materialize(sides.where(F.col("side") > 1))
+    homes = copies(points, offsets.where("at_home")).groupBy("anchor")
+    crowded = materialize(homes.agg(F.ceil(F.count("*") / tile_size).alias("side")).where(F.col("side") > 1))
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = lookup(copies(points.repartition(tasks, "fingerprint"), offsets), crowded, ["anchor"], "left")
     seated = _seated(placed).repartition(F.shiftright("seat", 1)).sortWithinPartitions("seat")
@@ -74,7 +74,8 @@ def _seated(placed: DataFrame) -> DataFrame:
 
 def _syndrome(point: Column) -> Column:
     """The exclusive or of the positions, from 1, of the set bits. It is 0 for the words of the code."""
-    checks = [sum(1 << bit for bit in range(CODE_BITS) if (bit + 1) >> row & 1) for row in range(CODE_BITS.bit_length())]
+    rows = range(CODE_BITS.bit_length())
+    checks = [sum(1 << bit for bit in range(CODE_BITS) if (bit + 1) >> row & 1) for row in rows]
     return sum(F.bit_count(point.bitwiseAND(mask)) % 2 * 2**row for row, mask in enumerate(checks))
 
 

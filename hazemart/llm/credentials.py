@@ -162,7 +162,9 @@ def _with_links(spans: DataFrame, reach: int) -> DataFrame:
     low, high = F.col("start") - reach, F.col("end") + reach
     from_left = low <= F.col("cell") * width
     partners = spans.select("*", cells(low, high)).groupBy("key", "scope", "cell", (~is_secret).alias("is_secret"))
-    partners = partners.agg(F.max(F.when(from_left, high)).alias("up_to"), F.min(F.when(~from_left, low)).alias("on_from"))
+    partners = partners.agg(
+        F.max(F.when(from_left, high)).alias("up_to"), F.min(F.when(~from_left, low)).alias("on_from")
+    )
 
     placed = spans.select("*", is_secret.alias("is_secret"), cells(F.col("start"), F.col("end")))
     met = placed.join(partners, ["key", "scope", "cell", "is_secret"], "left")

@@ -104,7 +104,7 @@ _WORDINGS = [
     ("0bsd", "hereby", "with or without fee is hereby granted the software is provided"),
     ("hpnd", "supporting", "both (?:that|the) copyright notice and this permission notice appear in supporting"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
-    ("bsd", "redistributions", "redistributions (?:of source code must retain|in binary form must reproduce) the above"),
+    ("bsd", "redistributions", "redistributions (?:of source code must retain|in binary form must reproduce)"),
     ("bsd-3-clause", "endorse", "may (?:not )?be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights are granted"),
@@ -138,7 +138,7 @@ _WORDINGS = [
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
     ("postgresql", "agreement", "for any purpose without fee and without a written agreement is hereby granted"),
     ("psf-2.0", "python", "this license agreement is between the python software foundation"),
-    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl (?:5 )?(?:programming language system )?itself"),
+    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl (?:5 )?(?:programming language|itself)"),
     ("ofl-1.1", "font", "to any person obtaining a copy of the font software"),
     ("ms-pl", "governs", "this license governs use of the accompanying software"),
     ("blueoak-1.0.0", "everyone", "this license gives everyone as much permission to work with this software"),

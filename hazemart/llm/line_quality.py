@@ -47,8 +47,9 @@ def fit_line_quality(
         fitting = np.searchsorted(np.cumsum([size.lines for size in sizes]), max_lines, "right")
         chosen = examples.where(F.col("key") < sizes[fitting].key) if fitting < len(sizes) else examples
         described = map_texts(_flat_features, F.col("text"), "array<float>").alias("features")
-        sample = chosen.select("key", "label", described).toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
+        sample = chosen.select("key", "label", described).toArrow()
 
+    sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
     flat = sample["features"].combine_chunks()
     features = flat.flatten().to_numpy().reshape(-1, _OWN_FEATURES).astype(float)
     line_labels = np.repeat(sample["label"].to_numpy(), flat.value_lengths().to_numpy() // _OWN_FEATURES)

@@ -55,7 +55,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's size and target."""
-    return plan_mix(_documents(spark, data_dir), TRAINING_MIX).select("doc_id", "size", "source_size", "target", "taken")
+    plan = plan_mix(_documents(spark, data_dir), TRAINING_MIX)
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def drop_near_duplicates(
     def surplus() -> DataFrame:
         prints = materialize(_fingerprinted(docs, shingle_words, doc_id, text))
         precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-        stays = F.col("minimum.row_key") == F.col("row_key")
-        rows = _with_component_minimum(prints, precedence, max_distance).groupBy("row_key", stays.alias("stays")).count()
+        stays = (F.col("minimum.row_key") == F.col("row_key")).alias("stays")
+        rows = _with_component_minimum(prints, precedence, max_distance).groupBy("row_key", stays).count()
         return rows.where(~F.col("stays") | (F.col("count") > 1)).drop("count")
 
     marks = materialize_alone(spark, surplus)
@@ -112,4 +112,5 @@ def _fingerprints(shingle_words: int, texts: Texts) -> pa.Array:
         np.bincount(256 * text + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8).T
     ]
-    return pa.array(np.packbits(2 * np.hstack(votes) > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel())
+    majority = 2 * np.hstack(votes) > shingles[:, None]
+    return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())

@@ -57,7 +57,8 @@ def spans_by_all_pairs(text, reach):
 
 
 def test_the_query_reports_every_base_span(spark, tables_dir, tmp_path):
-    texts = [*ODD_TEXTS, "token=token: abcdefg", *jumbles(600), *(r["text"] for r in sample_rows(tables_dir, "documents"))]
+    samples = [row["text"] for row in sample_rows(tables_dir, "documents")]
+    texts = [*ODD_TEXTS, "token=token: abcdefg", *jumbles(600), *samples]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for row, text in zip(in_order(secret_spans(spark, str(tmp_path))), texts, strict=True):
         spans = base_spans(text)

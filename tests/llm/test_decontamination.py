@@ -28,7 +28,8 @@ def test_the_search_finds_every_place_with_its_shared_length(shard, query, least
     index, starts = SuffixArray(np.array([*shard, GAP])), np.arange(len(query))
     found = index.matches(np.array([*query, QUERY_END]), starts, np.full(len(query), least))
     every = [(shared_length(query[a:], shard[b:]), a, b) for a in starts for b in range(len(shard))]
-    assert sorted((n, a, b) for n, *places in found for a, b in zip(*places)) == sorted(m for m in every if m[0] >= least)
+    expected = sorted(match for match in every if match[0] >= least)
+    assert sorted((length, a, b) for length, *places in found for a, b in zip(*places)) == expected
 
 
 def test_the_query_matches_a_table_of_all_windows(spark, tables_dir):

@@ -19,7 +19,7 @@ NOTICES = {
     "GNU Affero General Public License v3.0": ["agpl-3.0"],
     "GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or "
     "(at your option) any later version.": ["gpl-3.0-or-later"],
-    "https://creativecommons.org/licenses/by-nc-sa/4.0/ ... All Rights Reserved": ["all-rights-reserved", "cc-by-nc-sa"],
+    "https://creativecommons.org/licenses/by-nc-sa/4.0/ All Rights Reserved": ["all-rights-reserved", "cc-by-nc-sa"],
     "Not released under the MIT license, but GPLv3.": ["gpl-3.0"],
     "mit license MIT_LICENSE apache-license": ["apache", "mit"],
     "Submit license plates; MIT licenses; émit license; mit": [],

@@ -31,7 +31,8 @@ def smallest_reachable(count, links):
 
 def components_by_all_pairs(prints, distance):
     pairs = combinations(range(len(prints)), 2)
-    return smallest_reachable(len(prints), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance])
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return smallest_reachable(len(prints), close)
 
 
 def links_of(spark, prints, *arguments):
@@ -65,7 +66,8 @@ def test_anchors_miss_no_lone_pair_and_link_no_other(spark, distance):
     places = [range(64), range(32), range(32, 64), [0, 1, 30, 31, 32, 33, 62, 63]]
     partners = [flipped(choose, centre, distance + choose.randrange(2), choose.choice(places)) for centre in centres]
     prints = sorted({*centres, *partners})
-    assert smallest_reachable(len(prints), links_of(spark, prints, distance)) == components_by_all_pairs(prints, distance)
+    links = links_of(spark, prints, distance)
+    assert smallest_reachable(len(prints), links) == components_by_all_pairs(prints, distance)
 
 
 def test_crowded_anchors_are_tiled_and_cut_into_batches_without_loss(spark):

@@ -13,7 +13,7 @@ from hazemart.llm.token_counts import count_tokens, tokenizer_path, tokens_in_pr
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, sample_rows
 from tests.support import rows_of
 
-PIECES = ["the", "ing", "a", "aa", "tion", " ", "  ", " " * 17, "▁", "\n", "\r", ";", "<s>", "<0x41>", "1", "é", "=", "-"]
+PIECES = ["the", "ing", "aa", "tion", "  ", " " * 17, "<s>", "<0x41>", *"a ▁\n\r;1é=-"]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,8 @@ def test_budgets_are_answered_from_the_stored_counts(spark, tokenizer):
     counts = [len(tokenizer.encode(text[:end])) for end in range(60)]
     stored = count_tokens(documents(spark, [text] * 60), tokenizer_path(TOKENIZER))
     prefixes, number = F.col("prefix_tokens"), F.col("doc_id")
-    answers = stored.select(number, tokens_in_prefix(prefixes, number), truncate_to_budget(stored.text, prefixes, number))
+    truncated = truncate_to_budget(stored.text, prefixes, number)
+    answers = stored.select(number, tokens_in_prefix(prefixes, number), truncated)
     longest = [max(end for end, count in enumerate(counts) if count <= budget) for budget in range(60)]
     assert rows_of(answers) == [(n, counts[n], text[: longest[n]]) for n in range(60)]
 

@@ -113,10 +113,10 @@ class AodField:
         evidence = F.flatten(F.array_compact(F.array("before", "after", "around")))
         rows = rows.select(*_CELL_DAY, "measured", _kriging(self.covariance)(evidence).alias("kriged"))
         unknown = [F.lit(value) for value in (False, 0.0, self.covariance.signal_variance, 0)]
-        rows = self._with_background(rows.select(*_CELL_DAY, "measured", "kriged.*").union(remote.select("*", *unknown)))
+        rows = rows.select(*_CELL_DAY, "measured", "kriged.*").union(remote.select("*", *unknown))
         ln_aod = F.col("background") + F.col("anomaly")
         ln_sd = F.sqrt(F.col("variance") + F.col("doubt") * self._level_variance)
-        return rows.select(
+        return self._with_background(rows).select(
             *_CELL_DAY,
             aod_of(ln_aod).alias("aod"),
             aod_of(ln_aod - _NORMAL_95 * ln_sd).alias("aod_low"),

@@ -53,19 +53,19 @@ def number_cells(
     columns: Sequence[str],
     row_key: str,
     tie_break: Sequence[str] = (),
-    traffic: DataFrame | None = None,
+    bounds: list[int] | None = None,
 ) -> DataFrame:
     """Unpivot the non-null cells of ``columns`` and number them 1..N, column by column and then by row.
 
     ``row_key`` is an integer, and with ``tie_break`` it orders the rows uniquely. The other columns are
     kept, next to ``cell_position`` (the column's, from 0), ``cell_value`` and ``cell_number``.
 
-    All counting happens on the wide rows, in two blocks per shuffle partition. These are equally full ranges of
-    the keys, or of those of a stored table ``traffic``, so gaps between keys cost nothing. The far more numerous
-    cells appear only in the last step and are never shuffled or sorted.
+    All counting happens on the wide rows, in equally full ranges of the keys, so gaps between keys cost nothing.
+    Give their ``block_bounds`` if a table with like keys is cheaper to sample. The far more numerous cells appear
+    only in the last step and are never shuffled or sorted.
     """
     carried = [name for name in rows.columns if name not in columns]
-    blocked = _with_block(rows, row_key, _block_bounds(traffic or rows, row_key))
+    blocked = _with_block(rows, row_key, block_bounds(rows, row_key) if bounds is None else bounds)
     counts = [F.count(name) for name in columns]
 
     blocks = sorted(blocked.groupBy("_block").agg(F.array(*counts).alias("sizes")).collect())
@@ -86,6 +86,14 @@ def number_cells(
     )
 
 
+def block_bounds(rows: DataFrame, key: str) -> list[int]:
+    """Ascending keys that cut the rows into about two equal blocks per shuffle partition."""
+    blocks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = max(1, rows.count() // (blocks * _SAMPLED_PER_BLOCK))
+    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0).select(key).collect()
+    return sorted(row[0] for row in sample)[_SAMPLED_PER_BLOCK::_SAMPLED_PER_BLOCK]
+
+
 def number_small_domain(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Number the distinct non-null values of a column 1..N, ascending.
 
@@ -96,14 +104,6 @@ def number_small_domain(rows: DataFrame, value: str, name: str) -> DataFrame:
     return domain.select(F.posexplode("domain").alias(name, value)).withColumn(name, F.col(name) + 1)
 
 
-def _block_bounds(rows: DataFrame, key: str) -> list[int]:
-    """Ascending keys that cut the rows into about two equal blocks per shuffle partition."""
-    blocks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_in = max(1, rows.count() // (blocks * _SAMPLED_PER_BLOCK))
-    sample = rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0).select(key).collect()
-    return sorted(row[0] for row in sample)[_SAMPLED_PER_BLOCK::_SAMPLED_PER_BLOCK]
-
-
 def _with_block(rows: DataFrame, key: str, bounds: list[int]) -> DataFrame:
     """Add ``_block``, the number of bounds at or below the key, by binary search."""
     listed = F.from_json(F.lit(json.dumps(bounds)), "array<long>")

@@ -20,7 +20,7 @@ from hazemart.functions.values import finite_or_null, is_finite, missing_to_null
 from hazemart.operators.bands import band_wavelength, clear_unusable_bands, find_bands, unpivot_bands, wavelengths_in
 from hazemart.operators.cleaning import fill_absent_columns, keep_valid_positions, require_columns, select_present
 from hazemart.operators.joins import lookup, rereadable
-from hazemart.operators.numbering import number_cells, number_rows, number_small_domain
+from hazemart.operators.numbering import block_bounds, number_cells, number_rows, number_small_domain
 from hazemart.plans.countries import CountryMap
 from hazemart.plans.observations import (
     DAY_MEASURES,
@@ -106,7 +106,7 @@ class StarBuilder:
 
     def star(self) -> Star:
         """All four tables. Sites are placed in countries while the facts are being numbered."""
-        self._prepare("_members", "_countries")
+        self._prepare("_members", "_row_bounds", "_countries")
         self._prepare("dim_wavelength", "dim_date", "_sites")
         self._prepare("dim_site", "_facts")
         return Star(self.dim_wavelength, self.dim_date, self.dim_site, self.fact_aod)
@@ -167,6 +167,10 @@ class StarBuilder:
     def _members(self) -> DataFrame:
         return dimension_members(self._source, _SITE, "src_row")
 
+    @cached_property
+    def _row_bounds(self) -> list[int]:
+        return block_bounds(self._source, "src_row")
+
     @cached_property
     def _countries(self) -> CountryMap | None:
         return CountryMap(self._shapes) if isinstance(self._shapes, DataFrame) else self._shapes
@@ -189,10 +193,11 @@ class StarBuilder:
 
     @cached_property
     def _facts(self) -> DataFrame:
-        self._prepare("_members")
+        self._prepare("_members", "_row_bounds")
         self._prepare("dim_wavelength", "dim_date", "_sites")
-        if self._site_keys == SITE_MATCHES["name"]:
-            self._warn_about_shared_names()
+        return run_concurrently(self._spark, self._numbered_facts, self._warn_about_shared_names)[0]
+
+    def _numbered_facts(self) -> DataFrame:
         readings = dated(clear_unusable_bands(self._source))
         keyed = self.with_site_key(self.with_date_key(readings)).where(F.col("id_site").isNotNull())
         wide = keyed.select(
@@ -205,12 +210,14 @@ class StarBuilder:
             *self._bands,
         )
         wide = rereadable(wide, self._site_ids)
-        cells = number_cells(wide, list(self._bands), "src_row", tie_break=["id_site"], traffic=self._source)
+        cells = number_cells(wide, list(self._bands), "src_row", tie_break=["id_site"], bounds=self._row_bounds)
         facts = cells.withColumnsRenamed({"cell_number": "fact_id", "cell_value": "aod_value"})
         wavelength = band_wavelength(self._bands, F.col("cell_position"))
         return self.with_wavelength_key(facts.withColumn("wavelength_nm", wavelength))
 
     def _warn_about_shared_names(self) -> None:
+        if self._site_keys != SITE_MATCHES["name"]:
+            return
         shared = self._sites.groupBy("site_name").agg(F.count("*").alias("sites")).where(F.col("sites") > 1)
         count, worst = shared.agg(F.count("*"), F.max(F.struct("sites", "site_name"))).first()
         if count:

@@ -29,7 +29,7 @@ class FeedJob(ABC):
         """The job's result, as stored."""
 
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
-        """Start the job. It looks for new files in ``inbox`` every ``interval``, or else stops once it has caught up."""
+        """Start the job. It looks for files in ``inbox`` every ``interval``, or else stops once it has caught up."""
         writer = arriving_files(self.spark, inbox, files_per_batch).writeStream.foreachBatch(self._take_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()

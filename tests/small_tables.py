@@ -40,7 +40,8 @@ def raw_table(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def daily_series(spark: SparkSession, values: dict[date, float]) -> DataFrame:
     """The daily values of one site, A."""
-    return literal_table(spark, [("A", *item) for item in values.items()], "site_name string, obs_date date, aod double")
+    rows = [("A", *item) for item in values.items()]
+    return literal_table(spark, rows, "site_name string, obs_date date, aod double")
 
 
 def star_of(spark: SparkSession, *facts: dict) -> Star:
@@ -57,4 +58,4 @@ def star_of(spark: SparkSession, *facts: dict) -> Star:
         "dim_site": [(n, f"Site {n}", 0.0, 0.0, 0.0, *place) for n, place in enumerate(places, 1)],
         "fact_aod": [(n, n, n, fact["site"], fact["aod"], fact["water"], fact["exponent"]) for n, fact in numbered],
     }
-    return Star(**{name: literal_table(spark, rows, FIXED_SCHEMAS[STAGED_NAMES[name]]) for name, rows in tables.items()})
+    return Star(*[literal_table(spark, rows, FIXED_SCHEMAS[STAGED_NAMES[name]]) for name, rows in tables.items()])

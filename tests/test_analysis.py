@@ -41,7 +41,8 @@ def test_the_balanced_mean_gives_each_day_and_site_one_vote(busy_site):
 
 
 def test_a_spectrum_counts_uncommon_wavelengths_without_showing_them(busy_site):
-    spectra = analysis.site_day_spectra(busy_site).select("id_site", "obs_date", "wavelengths", "aod_440nm", "aod_500nm")
+    shown = ["id_site", "obs_date", "wavelengths", "aod_440nm", "aod_500nm"]
+    spectra = analysis.site_day_spectra(busy_site).select(shown)
     assert_rows(spectra, [(1, day(0), 2, None, 0.5), (1, day(1), 1, None, 1.5), (2, day(0), 1, None, 4.0)])
 
 

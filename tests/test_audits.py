@@ -56,8 +56,8 @@ def test_instruments_are_compared_with_the_median_of_three_or_more(spark):
 
 
 def test_a_power_law_gives_back_its_exponent_and_its_value_between_bands(spark):
-    spectrum = {f"aod_{nm}nm": (500 / nm) ** 2 for nm in (440, 500, 870)}
-    raw = raw_table(spark, spectrum | {"aod_675nm": -0.1, "aod_340nm": 9.0, "angstrom_exponent": 1.0}, {"aod_500nm": 1.0})
+    spectrum = {f"aod_{nm}nm": (500 / nm) ** 2 for nm in (440, 500, 870)} | {"aod_675nm": -0.1, "aod_340nm": 9.0}
+    raw = raw_table(spark, spectrum | {"angstrom_exponent": 1.0}, {"aod_500nm": 1.0})
     assert_rows(spectra.refit_exponents(raw), [(1, 3, 2.0, 1.0, "fine", "coarse")])
     assert_rows(spectra.aod_at(raw, 550), [(1, 500, 870, (500 / 550) ** 2)])
 
@@ -68,7 +68,8 @@ def test_fine_and_coarse_parts_are_never_negative(spark):
     parts = spectra.fine_and_coarse(raw)
     assert_rows(parts.drop("site_name", "obs_date"), [(1, 1.0, 0.5), (2, 0.0, 1.5), (3, 1.0, 0.0), (4, 0.0, 0.0)])
     assert_rows(spectra.yearly_fine_fraction(parts), [("A", 2020, 1, 0.5, 0.5, 0.5)])
-    assert_rows(spectra.fine_and_coarse(raw, 1.0, 0.0).where("src_row = 1").select("fine_aod", "coarse_aod"), [(1.5, 0.0)])
+    flatter = spectra.fine_and_coarse(raw, fine_exponent=1.0)
+    assert_rows(flatter.where("src_row = 1").select("fine_aod", "coarse_aod"), [(1.5, 0.0)])
 
 
 def test_the_profile_is_stored_with_its_side_tables(spark, tmp_path):
@@ -116,7 +117,9 @@ def test_a_shape_without_geometry_is_reported(spark, tmp_path, caplog):
     "query, name, value", [(steps.parse_date_strict, "date", day(0)), (steps.parse_time_of_day, "time", "12:00:00")]
 )
 def test_parsing_keeps_every_row_with_its_problem_unless_it_is_strict(spark, tmp_path, query, name, value):
-    raw_table(spark, {}, {f"{name}_text": "99:1:1"}, {f"{name}_text": None}).write.parquet(f"{tmp_path}/daily_obs.parquet")
-    assert rows_of(query(spark, str(tmp_path))) == [(1, value, None), (2, None, f"bad_{name}"), (3, None, f"missing_{name}")]
+    raw = raw_table(spark, {}, {f"{name}_text": "99:1:1"}, {f"{name}_text": None})
+    raw.write.parquet(f"{tmp_path}/daily_obs.parquet")
+    expected = [(1, value, None), (2, None, f"bad_{name}"), (3, None, f"missing_{name}")]
+    assert rows_of(query(spark, str(tmp_path))) == expected
     with pytest.raises(Exception, match="'99:1:1' is not a valid"):
         query(spark, str(tmp_path), strict=True).collect()

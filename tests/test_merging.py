@@ -17,7 +17,8 @@ def test_keys_are_shared_and_a_rerun_leaves_the_same_tables(spark, shapes, tmp_p
         {"aod_500nm": 0.25, "aod_870nm": -999.0, "angstrom_exponent": 0.5},
         {"aod_500nm": 1.0, "date_text": "junk"},
     )
-    staged = star_of(spark, {"aod": 2.0, "nm": 440, "on": date(2019, 1, 1)}, {"aod": 3.0}, {"aod": NAN}, {"aod": 1.0, "site": 9})
+    earlier = {"aod": 2.0, "nm": 440, "on": date(2019, 1, 1)}
+    staged = star_of(spark, earlier, {"aod": 3.0}, {"aod": NAN}, {"aod": 1.0, "site": 9})
     sites = staged.dim_site.withColumns({"site_name": F.lit("A"), "latitude": F.lit(2.0), "longitude": F.lit(2.0)})
     staged = staged._replace(dim_site=sites, fact_aod=staged.fact_aod.union(staged.fact_aod))
 
@@ -33,8 +34,13 @@ def test_keys_are_shared_and_a_rerun_leaves_the_same_tables(spark, shapes, tmp_p
         ("sister", 0, 1, 1, 3, "fine", 2.0, 1.0, 2.0),
         ("sister", 1, 2, 2, 3, "fine", 3.0, 1.0, 2.0),
     ]
-    new_ids = [("id_date", 0, 1), ("id_date", 1, 2), ("id_site", 1, 3), ("id_wavelength", 0, 1), ("id_wavelength", 1, 2)]
-    assert rows_of(stored["staged_ids"]) == new_ids
+    assert rows_of(stored["staged_ids"]) == [
+        ("id_date", 0, 1),
+        ("id_date", 1, 2),
+        ("id_site", 1, 3),
+        ("id_wavelength", 0, 1),
+        ("id_wavelength", 1, 2),
+    ]
     assert rows_of(stored["quarantine"]) == [
         ("main", 1, 870.0, "nonfinite_aod"),
         ("main", 3, 500.0, "bad_date"),

@@ -179,7 +179,8 @@ def test_the_field_learns_a_known_covariance_and_borrows_from_neighbours(spark):
 
     targets = spark.createDataFrame([(2.5, east, start) for east in (27.5, 32.5, 152.5)], columns)
     measured, beside, remote = field.estimate(targets).orderBy("longitude").collect()
-    assert measured.ln_sd < beside.ln_sd < remote.ln_sd == pytest.approx(field.covariance.signal_variance**0.5, rel=0.05)
+    assert measured.ln_sd < beside.ln_sd < remote.ln_sd
+    assert remote.ln_sd == pytest.approx(field.covariance.signal_variance**0.5, rel=0.05)
     assert (measured.measured, beside.evidence, remote.evidence) == (True, 2, 0)
 
 
@@ -198,7 +199,8 @@ def test_the_field_has_every_cell_on_every_day(spark, tables_dir):
     field = models.gap_free_aod_field(spark, folder)
     days = cell_days(daily_obs(spark, folder)).agg(F.datediff(F.max("obs_date"), F.min("obs_date")) + 1).first()[0]
     estimated = F.count_if(F.expr("aod_low < aod AND aod < aod_high"))
-    cells = field.groupBy("latitude", "longitude").agg(F.count("*"), estimated, F.sum(F.unix_date("obs_date"))).collect()
+    day_numbers = F.sum(F.unix_date("obs_date"))
+    cells = field.groupBy("latitude", "longitude").agg(F.count("*"), estimated, day_numbers).collect()
     assert len(cells) == 18 * 36 and {cell[2:] for cell in cells} == {(days, days, cells[0][-1])}
 
 

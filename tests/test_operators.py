@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazemart.operators.components import connected_components
 from hazemart.operators.joins import fits_broadcast, lookup
-from hazemart.operators.numbering import number_cells, number_rows, total_before
+from hazemart.operators.numbering import block_bounds, number_cells, number_rows, total_before
 from hazemart.operators.quantiles import QUARTILES, exact_quantiles
 from hazemart.operators.ranking import contenders, first_rows, rank_lowest
 from hazemart.operators.repeats import without_copies, words_with_repeats
@@ -154,8 +154,7 @@ def test_components_of_shuffled_chains_and_a_hub(large):
 
 @pytest.mark.parametrize("spacing", ["id", "id * 1000000", "if(id < 4999, id, 1000000000000000L)"])
 def test_cells_are_numbered_in_few_even_blocks_however_their_keys_are_spaced(spark, spacing):
-    rows = session_with(spark, AS_IF_LARGE).range(5000).selectExpr("id", f"{spacing} AS key", "1 AS cell")
-    numbered = number_cells(rows, ["cell"], "key")
-    assert numbered.where("cell_number = id + 1").count() == 5000
-    assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 3500
-    assert numbered._jdf.queryExecution().analyzed().toString().count('"_starts"') <= 12
+    rows = spark.range(5000).selectExpr("id", f"{spacing} AS key", "1 AS cell")
+    assert number_cells(rows, ["cell"], "key").where("cell_number = id + 1").count() == 5000
+    sizes = np.bincount(np.searchsorted(block_bounds(rows, "key"), [row.key for row in rows.collect()]))
+    assert len(sizes) <= 12 and max(sizes) < 1250

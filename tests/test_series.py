@@ -71,7 +71,8 @@ def test_episodes_and_coverage_count_runs_of_days(spark):
 
 def test_a_return_to_an_earlier_position_is_a_new_version(spark):
     moves = [(1, 2.0), (2, 9.0), (2, 2.0), (5, 3.0), (6, 2.0)]
-    history = series.position_history(raw_table(spark, *({"date_text": f"{d}:1:2020", "latitude": y} for d, y in moves)))
+    raw = raw_table(spark, *({"date_text": f"{number}:1:2020", "latitude": north} for number, north in moves))
+    history = series.position_history(raw)
     expected = [(1, 2.0, day(0), day(4)), (2, 3.0, day(4), day(5)), (3, 2.0, day(5), None)]
     assert rows_of(history, "version_no", "latitude", "valid_from", "valid_to") == expected
 

@@ -55,7 +55,8 @@ def test_a_late_older_upsert_neither_revives_nor_replaces(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job_class, shown, expected", [(LatestVersions, "versions", [(2, 2)]), (ReadingIngest, "aod_value", [(1, 0.5), (2, 0.5)])]
+    "job_class, shown, expected",
+    [(LatestVersions, "versions", [(2, 2)]), (ReadingIngest, "aod_value", [(1, 0.5), (2, 0.5)])],
 )
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path, job_class, shown, expected):
     class Crashing(job_class):

@@ -21,7 +21,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     """
     usable = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).dropna()
     usable = usable.where(F.col("label").isin(0, 1)).distinct()
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
+    # Thinning to a little more than is wanted keeps the final ranking small, however many labels there are.
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (1.1 * max_examples + 1000) / max(usable.count(), 1)
+    chosen = usable.where(draw <= share).orderBy(draw, "doc_id", "label").limit(max_examples)
     examples = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = examples.select(text_key(F.col("text")).alias("key"), "text", "label")
     return materialize(examples.dropDuplicates(["key", "label"]))

@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, model_path: str, *, text: str = "text") -> Dat
     travels with the tasks. A model that rewrites its input or is not BPE raises ``ValueError``.
 
     A null or empty text has no entries and 0 tokens. Each row is counted by itself, in one pass without a shuffle,
-    so repeated rows stay and agree. Columns with the two names are replaced.
+    so repeated rows stay and agree. Bytes that are no UTF-8 read as U+FFFD. Columns with the two names are replaced.
     """
     model = Path(model_path).read_bytes()
     PrefixCounter(model).verify()
@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, model_path: str, *, text: str = "text") -> Dat
             for _, texts in text_slices(batch):
                 yield counter.prefix_counts(texts.array)
 
-    work = set_aside(docs, prefix_tokens=F.arrow_udf(count, "array<int>")(whole_text(text)))
+    work = set_aside(docs, prefix_tokens=F.arrow_udf(count, "array<int>")(F.make_valid_utf8(whole_text(text))))
     total = F.zeroifnull(F.try_element_at("prefix_tokens", F.lit(-1))).cast("long")
     return restore(work, docs, "prefix_tokens", n_tokens=total)
 

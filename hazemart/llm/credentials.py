@@ -57,6 +57,7 @@ PARTS = (
         rf"{_NAME_START}(?:user(?:_?name)?|login|uid|(?:user|client|app|account|tenant|key)_?s?id){_IS}[\w.@+-]{{2,}}",
         hints=_SETS,
     ),
+    Part("email", IDENTIFIER, r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++){1,9}", hints=("@",)),
     Part("url_user", IDENTIFIER, rf"(?<=://){_IN_LOGIN}++(?=:{_IN_LOGIN}++@)", hints=("://",)),
     Part(
         "key_value",

@@ -75,9 +75,10 @@ def test_the_interval_join_matches_all_pairs(spark, reach, settings):
 
 
 def test_weak_parts_are_redacted_only_with_a_complement_in_their_scope(spark):
-    untouched = [None, RANDOM, "user=bob host=db.example.org", "user=bob\n\npwd=1234", f"user=bob{' ' * 201}pwd=1234"]
+    untouched = [None, RANDOM, "user=bob@example.org host=db", "user=bob\n\npwd=1234", f"user=bob{' ' * 201}pwd=1234"]
     changed = {
         "user=bob\npwd=1234 stays": "X\nX stays",
+        "bob@example.org, pin: 1234": "X, X",
         f"😀 {ACCESS} and {RANDOM}.": "😀 X and X.",
         "see db://bob:hunter2@example.org:5432/data": "see X/data",
         f'\ufeffé token = "{HEX}\ufeff" {HEX}': '\ufeffé X\ufeff" X',

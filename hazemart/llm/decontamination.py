@@ -29,7 +29,7 @@ def find_contamination(
     *,
     window: int = 10,
     text: str = "text",
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 2 << 20,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Every row of ``docs`` with what it shares, word for word, with the ``benchmark`` (``item_id``, ``text``).

@@ -1,4 +1,4 @@
-"""Whole texts inside a task: a few megabytes at a time, cut into words and lines without a loop per word."""
+"""Whole texts inside a task: a megabyte at a time, cut into words and lines without a loop per word."""
 
 import string
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazemart.llm.arrays import codes_of, covered, owners, row_codes, slices_of
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # What stands between words. Both sets are ASCII, so texts can be cut as UTF-8 bytes.
 WHITE_SPACE = string.whitespace.encode()

@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from hazemart.llm.arrays import lists_by_owner, row_codes, seen_before, structs

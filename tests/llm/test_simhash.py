@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from hazemart.llm.anchors import spanning_links
 from hazemart.llm.queries import near_duplicate_groups
 from hazemart.llm.simhash import drop_near_duplicates, group_near_duplicates, simhash
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, lowered, prose, sample_rows, spaced_words
+from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, sample_rows, spaced_words
 from tests.support import AS_IF_LARGE, rows_of, session_with
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hazemart.concurrency import run_concurrently
 from hazemart.functions.geometry import POSITION, is_on_globe
 from hazemart.functions.labels import particle_type, wavelength_labels
-from hazemart.functions.values import finite_or_null, is_finite, missing_to_null
+from hazemart.functions.values import finite_or_null, missing_to_null
 from hazemart.operators.bands import find_bands
 from hazemart.operators.cleaning import unswap_positions
 from hazemart.operators.joins import lookup

@@ -199,7 +199,10 @@ def _observations(chance: random.Random) -> list[dict]:
             "time_text": chance.choice(TIMES) if chance.random() < 0.2 else "12:00:00",
             "day_of_year": chance.choice([None, -999, 1, 2, 365]),
             "aod_empty": 1.0,
+            "angstrom_exponent_380_500": row["precipitable_water"],
             **{f"n_aod_{nm}nm": chance.choice([None, -999, 0, 7, 2**31 - 1]) for nm in OBS_NM},
+            "n_precipitable_water": index,
+            "n_angstrom_exponent": None,
         }
         for index, row in enumerate(rows)
     ]

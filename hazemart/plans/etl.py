@@ -70,14 +70,15 @@ def run_etl(settings: EtlSettings) -> LoadResult:
         log.info("Read %d rows from %s", raw.count(), settings.source)
         named = raw.withColumn("site_name", missing_text_to_null("site_name"))
         builder = StarBuilder(named, countries, settings.site_match)
-        return load(builder, settings.target, settings.quarantine_dir, **faults)
+        quarantined = load(builder, settings.target, settings.quarantine_dir, **faults)
+    return LoadResult(settings.target.read(), *quarantined)
 
 
-def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str, **faults: DataFrame) -> LoadResult:
-    """Replace the warehouse with the builder's star, and the quarantine with what it leaves out and the ``faults``."""
+def load(builder: StarBuilder, warehouse: Warehouse, quarantine_dir: str, **faults: DataFrame) -> list[DataFrame]:
+    """Replace the warehouse with the builder's star; the stored quarantine of its rejects and of the ``faults``."""
     star = builder.storable_star()
     stored = store(star, warehouse, quarantine_dir, {"rejected_readings": builder.rejected_readings(), **faults})
-    return LoadResult(warehouse.read(), stored.pop("rejected_readings"), **stored)
+    return list(stored.values())
 
 
 def _extract(settings: EtlSettings) -> tuple[DataFrame, dict[str, DataFrame]]:

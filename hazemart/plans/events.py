@@ -72,7 +72,8 @@ def regional_events(
 
     members = lookup(countries.locate(days), components, ["node"], "left")
     aod, exponent = F.col("aod"), F.col("exponent")
-    events = members.groupBy(F.coalesce("component", "node").alias("first_node"), "cause").agg(
+    events = members.groupBy(F.coalesce("component", "node").alias("first_node")).agg(
+        F.min_by("cause", F.col("cause") == "unknown").alias("cause"),
         F.min("obs_date").alias("start_date"),
         F.max("obs_date").alias("end_date"),
         F.count_distinct("site_name").alias("sites"),

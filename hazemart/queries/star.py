@@ -147,7 +147,8 @@ def etl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a load, every source cell of each band accounted for as missing, rejected or loaded."""
     raw, folder = daily_obs(spark, data_dir), scratch_path(spark, "load")
     warehouse = FolderWarehouse(spark, f"{folder}/warehouse")
-    return etl.reconcile(raw, etl.load(StarBuilder(raw), warehouse, f"{folder}/quarantine"))
+    quarantined = etl.load(StarBuilder(raw), warehouse, f"{folder}/quarantine")
+    return etl.reconcile(raw, etl.LoadResult(warehouse.read(), *quarantined))
 
 
 ETL_RECONCILIATION_SQL = f"""WITH {_VERDICTS}

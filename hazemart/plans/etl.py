@@ -7,12 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.concurrency import run_concurrently
 from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
 from hazemart.functions.values import is_usable, missing_text_to_null, missing_to_null
 from hazemart.operators.bands import find_bands, unpivot_bands
 from hazemart.operators.joins import lookup
-from hazemart.plans.countries import CountryMap
 from hazemart.plans.deliveries import Deliveries
 from hazemart.plans.loading import store
 from hazemart.plans.observations import dated
@@ -62,14 +60,11 @@ def run_etl(settings: EtlSettings) -> LoadResult:
     """
     spark = settings.target.spark
     with scratch_scope(spark):
-        (raw, faults), countries = run_concurrently(
-            spark,
-            lambda: _extract(settings),
-            lambda: CountryMap(read_shapes(spark, settings.boundaries)) if settings.boundaries else None,
-        )
+        raw, faults = _extract(settings)
         log.info("Read %d rows from %s", raw.count(), settings.source)
         named = raw.withColumn("site_name", missing_text_to_null("site_name"))
-        builder = StarBuilder(named, countries, settings.site_match)
+        shapes = read_shapes(spark, settings.boundaries) if settings.boundaries else None
+        builder = StarBuilder(named, shapes, settings.site_match)
         quarantined = load(builder, settings.target, settings.quarantine_dir, **faults)
     return LoadResult(settings.target.read(), *quarantined)
 

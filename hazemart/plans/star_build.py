@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazemart.concurrency import map_concurrently, run_concurrently
+from hazemart.concurrency import run_concurrently
 from hazemart.functions.dates import calendar_fields
 from hazemart.functions.geometry import POSITION, is_on_globe, unswapped
 from hazemart.functions.labels import wavelength_labels
@@ -71,7 +71,7 @@ class StarBuilder:
     only to the site with its own position and elevation.
     """
 
-    def __init__(self, raw: DataFrame, shapes: DataFrame | CountryMap | None = None, site_match: str = "name"):
+    def __init__(self, raw: DataFrame, shapes: DataFrame | None = None, site_match: str = "name"):
         if site_match not in SITE_MATCHES:
             raise ValueError(f"site_match must be one of {', '.join(SITE_MATCHES)}, not {site_match!r}")
         require_columns(raw, ["src_row"])
@@ -106,10 +106,9 @@ class StarBuilder:
 
     def star(self) -> Star:
         """All four tables. Sites are placed in countries while the facts are being numbered."""
-        self._prepare("_members", "_row_bounds", "_countries")
-        self._prepare("dim_wavelength", "dim_date", "_sites")
-        self._prepare("dim_site", "_facts")
-        return Star(self.dim_wavelength, self.dim_date, self.dim_site, self.fact_aod)
+        run_concurrently(self._spark, self._number_dimensions, lambda: self._countries)
+        sites, facts = run_concurrently(self._spark, lambda: self.dim_site, lambda: self.fact_aod)
+        return Star(self.dim_wavelength, self.dim_date, sites, facts)
 
     def storable_star(self) -> Star:
         """The star without the sites whose texts are too long to store, or their facts. Keys stay as they are."""
@@ -159,9 +158,10 @@ class StarBuilder:
         """Repeat each row for every ``id_site`` that it matches, or keep it once with null."""
         return lookup(rows, self._site_ids, self._site_keys, "left", null_safe=True, traffic=self._source)
 
-    def _prepare(self, *parts: str) -> None:
-        """Build at once several cached parts, none of which needs another or a common one that is not built yet."""
-        map_concurrently(self._spark, lambda part: getattr(self, part), parts)
+    def _number_dimensions(self) -> None:
+        """Build all that facts take their keys from, the independent parts at once."""
+        run_concurrently(self._spark, lambda: self._members, lambda: self._row_bounds)
+        run_concurrently(self._spark, lambda: self.dim_wavelength, lambda: self.dim_date, lambda: self._sites)
 
     @cached_property
     def _members(self) -> DataFrame:
@@ -173,7 +173,7 @@ class StarBuilder:
 
     @cached_property
     def _countries(self) -> CountryMap | None:
-        return CountryMap(self._shapes) if isinstance(self._shapes, DataFrame) else self._shapes
+        return None if self._shapes is None else CountryMap(self._shapes)
 
     @cached_property
     def _sites(self) -> DataFrame:
@@ -193,8 +193,7 @@ class StarBuilder:
 
     @cached_property
     def _facts(self) -> DataFrame:
-        self._prepare("_members", "_row_bounds")
-        self._prepare("dim_wavelength", "dim_date", "_sites")
+        self._number_dimensions()
         return run_concurrently(self._spark, self._numbered_facts, self._warn_about_shared_names)[0]
 
     def _numbered_facts(self) -> DataFrame:

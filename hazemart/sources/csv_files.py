@@ -25,12 +25,10 @@ ROWS_PER_FILE = 250_000
 _TEXT_COLUMNS = ("site_name", "date_text", "time_text", "quality_level", "remarks")
 
 
-def write_observation_csv(
-    observations: DataFrame, path: str, network: str = DEFAULT_NETWORK, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def write_observation_csv(observations: DataFrame, path: str, network: str = DEFAULT_NETWORK) -> None:
     """Export a wide table under the file headers, into a new folder. ``read_export`` restores it."""
     headed = observations.toDF(*[header_of(name, network) for name in observations.columns])
-    headed.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    headed.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_export(

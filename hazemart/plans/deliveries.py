@@ -29,7 +29,7 @@ from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import total_before
 from hazemart.plans.observations import DAY_MEASURES, OPTIONAL_COLUMNS, REQUIRED_COLUMNS, usable_columns
 from hazemart.scratch import materialize
-from hazemart.sources.csv_files import natural_order, typed_field
+from hazemart.sources.csv_files import declared_type, natural_order
 from hazemart.sources.headers import BAND_HEADER, DEFAULT_NETWORK, SITE_SUFFIX, header_of, name_of
 from hazemart.sources.releases import TableSet
 
@@ -201,12 +201,26 @@ class Deliveries:
         reason = F.when(split_fields("line_text").isNull(), "broken_quoting").otherwise("too_many_fields")
         fault = F.when(F.col("malformed"), F.struct("file_id", "line_no", "line_text", reason.alias("reason")))
         src_row = (F.col("lines_before") + F.col("line_no") - 1).alias("src_row")
-        records = lookup(self._records(names, of_files), offsets, ["file_id"], traffic=self._lines)
-        parsed = materialize(records.select(src_row, *map(typed_field, names), fault.alias("fault")))
+        records = lookup(self._typed_records(names, of_files), offsets, ["file_id"], traffic=self._lines)
+        parsed = materialize(records.select(src_row, *map(column, names), fault.alias("fault")))
         return ParsedFiles(
             parsed.where(F.col("fault").isNull()).drop("fault"), parsed.dropna(subset="fault").select("fault.*")
         )
 
+    def _typed_records(self, names: list[str], of_files: Column | None) -> DataFrame:
+        """``_records`` with each named field in its declared type.
+
+        The numbers are parsed in one loop. An expression for each would make a method too long for the JVM to compile.
+        """
+        texts = [name for name in names if declared_type(name) in ("string", "long")]
+        numbers = [name for name in names if name not in texts]
+        places = F.array(*[F.array_position("header", header_of(name, self._network)) for name in numbers])
+        records = self._records(texts, of_files, _places=places.cast("array<int>"))
+        parsed = F.transform("_places", lambda place: parse_number(_field_at(place)))
+        values = {name: column(name) for name in texts} | {name: F.col("_numbers")[i] for i, name in enumerate(numbers)}
+        typed = {name: value.try_cast(declared_type(name)) for name, value in values.items()}
+        return records.withColumn("_numbers", computed_once(parsed)).withColumns(typed)
+
     def _records(self, names: list[str], of_files: Column | None = None, **of_header: Column) -> DataFrame:
         """The data lines with ``malformed``, their ``fields`` (null if malformed) and the named fields' text.
 
@@ -288,6 +302,6 @@ def _located(names: Column) -> Column:
     )
 
 
-def _field_at(position: str) -> Column:
+def _field_at(position: Column | str) -> Column:
     """The text of a field; null if the position is 0 or the line is too short."""
     return unquote(F.get("fields", column(position).cast("int") - 1))

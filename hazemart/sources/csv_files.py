@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazemart.files import Location
-from hazemart.functions.values import column, parse_number
+from hazemart.functions.values import column
 from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import total_before
 from hazemart.scratch import materialize
@@ -53,7 +53,7 @@ def read_export(
 
     schema = StructType()
     for header, name in zip(headers, names):
-        schema.add(header, _declared_type(name))
+        schema.add(header, declared_type(name))
     scan = spark.read.options(**_DIALECT, **_VERBATIM, enforceSchema=False).csv(path, schema)
     records = scan.select([column(header).alias(name) for header, name in zip(headers, names)])
     records = select(records) if select else records
@@ -80,13 +80,8 @@ def read_delivery_lines(spark: SparkSession, folder: str, line_end: str | None =
     return lines.select("file_id", "line_no", F.col("value").alias("line_text"))
 
 
-def typed_field(name: str) -> Column:
-    """A column of text in the type that its name declares, with null for junk."""
-    data_type = _declared_type(name)
-    return (column(name) if data_type in ("string", "long") else parse_number(name)).try_cast(data_type).alias(name)
-
-
-def _declared_type(name: str) -> str:
+def declared_type(name: str) -> str:
+    """The type of a table column, which its name decides."""
     if name in _TEXT_COLUMNS or name.startswith(UNKNOWN_PREFIX):
         return "string"
     if name in ("src_row", "instrument_no"):

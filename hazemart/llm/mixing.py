@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazemart.llm.columns import first_words, restore, set_aside, whole_text, word_count
 from hazemart.operators.joins import lookup
-from hazemart.operators.numbering import number_rows
+from hazemart.operators.numbering import number_rows, total_before
 from hazemart.scratch import materialize, materialize_alone
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
@@ -58,24 +58,29 @@ def plan_mix(
     is taken once per whole epoch, and the rest of the budget goes to documents in the order of a hash key, of which
     at most one is cut. The keys are split into ranges, so a hot source is summed by as many tasks as any other.
 
+    The prefix sums run over keys and sizes alone and yield one cut per source, with which each row compares its key.
+    So texts are shuffled only if there are too many sources to broadcast, and then with hot sources salted.
+
     A null text or size is 0, and nothing is taken of it. Null is a source of its own. Repeated rows each count, and
     ids may be null or repeat. The result depends on the rows and the seed, not on partitioning. Columns with the
     four names are replaced. Only built-in functions run.
     """
-    spark = docs.sparkSession
-    range_bits = (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     key = F.xxhash64(F.lit(recipe.seed), F.col(doc_id), whole_text(text))
     size = word_count(whole_text(text)) if size is None else F.greatest(size.cast("long"), F.lit(0))
     # Inside a struct, a null source joins like any other.
     group = F.struct(F.col(source).cast("string").alias("source"))
-    work = set_aside(docs, group=group, range=F.shiftright(key, 64 - range_bits), key=key, size=size)
-
-    ranges = materialize_alone(spark, lambda: _ranges_with_targets(work, recipe))
-    in_range = Window.partitionBy("group", "range").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("before_range") + F.sum("size").over(in_range) - F.col("size")
-    rest = F.least(F.col("size"), F.greatest(F.col("remainder") - before, F.lit(0)))
-    planned = work.join(ranges, ["group", "range"]).withColumn("taken", F.col("epochs") * F.col("size") + rest)
-    return restore(planned, docs, "size", "source_size", "target", "taken")
+    work = set_aside(docs, group=group, key=key, size=size)
+
+    cuts = materialize_alone(docs.sparkSession, lambda: _cuts(work, recipe))
+    # A source without words has no cut.
+    placed = lookup(work, cuts, ["group"], "left").fillna(0, ["source_size", "target", "epochs"])
+    placed = _with_tied_before(placed, cuts)
+    rest = (
+        F.when(_place() < F.col("cut"), F.col("size"))
+        .when(_place() > F.col("cut"), 0)
+        .otherwise(F.least("size", F.greatest(F.col("left_at_cut") - F.col("tied_before"), F.lit(0))))
+    )
+    return restore(placed, docs, "size", "source_size", "target", taken=F.col("epochs") * F.col("size") + rest)
 
 
 def mix_sources(
@@ -93,9 +98,55 @@ def mix_sources(
     return restore(copies, docs, "epoch", **{text: shown})
 
 
-def _ranges_with_targets(work: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source and key range: the size of the ranges before it, and the source's budget."""
-    ranges = materialize(work.groupBy("group", "range").agg(F.sum("size").alias("size")))
+def _place() -> Column:
+    """A row's place in its source's order. Rows with equal ids and texts share one."""
+    return F.struct("key", "size")
+
+
+def _cuts(work: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its budget, the place where that ends, the budget left there, and how many rows share the place."""
+    range_bits = (8 * int(work.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    keys = materialize(work.select("group", "key", "size")).withColumn("range", F.shiftright("key", 64 - range_bits))
+    last_ranges = materialize(_last_ranges(keys, recipe))
+
+    # Earlier ranges are taken whole and later ones not at all, so the order within them does not matter.
+    places = lookup(keys, last_ranges, ["group", "range"]).groupBy(*last_ranges.columns, "key", "size").count()
+    size = F.col("count") * F.col("size")
+    in_range = Window.partitionBy("group", "range").orderBy("key", "size")
+    places = places.withColumn("left_at_cut", F.col("left_at_range") - (F.sum(size).over(in_range) - size))
+    return places.where(_ends_budget(F.col("left_at_cut"), size)).select(
+        "group", "source_size", "target", "epochs", _place().alias("cut"), "left_at_cut", F.col("count").alias("tied")
+    )
+
+
+def _ends_budget(left: Column, size: Column) -> Column:
+    """Whether a stretch is the first that the budget ``left`` does not cover. Each source with words has one."""
+    return (left >= 0) & (left < size)
+
+
+def _with_tied_before(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``tied_before``: for a row at its source's cut, the size of the rows there that are taken before it.
+
+    These may be any number of copies, so they get distributed prefix sums of their own.
+    """
+    contested = (F.col("tied") > 1) & (F.col("left_at_cut") > 0)
+    settled = placed.withColumn("tied_before", F.lit(0).cast("long"))
+    if cuts.where(contested).isEmpty():
+        return settled
+    is_tied = (contested & (_place() == F.col("cut"))).eqNullSafe(True)
+    order = {
+        "source": F.to_json("group"),
+        "content": F.xxhash64(F.struct(*placed.columns).cast("string")),
+        "copy": F.monotonically_increasing_id(),
+    }
+    tied = materialize(placed.where(is_tied).withColumns(order))
+    summed = total_before(tied, ["content", "copy"], F.col("size"), "tied_before", within=["source"])
+    return settled.where(~is_tied).union(summed.select(settled.columns))
+
+
+def _last_ranges(keys: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source with words: its budget, the key range in which that ends, and the budget left at the range's start."""
+    ranges = materialize(keys.groupBy("group", "range").agg(F.sum("size").alias("size")))
     sources = ranges.groupBy("group.source").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(materialize(recipe.weighting(sources)), recipe)
     budgets = sources.withColumn("budget", F.round("target").cast("long")).select(
@@ -106,7 +157,11 @@ def _ranges_with_targets(work: DataFrame, recipe: Recipe) -> DataFrame:
         F.expr("budget % greatest(source_size, 1)").alias("remainder"),
     )
     before = F.sum("size").over(Window.partitionBy("group").orderBy("range")) - F.col("size")
-    return lookup(ranges.select("group", "range", before.alias("before_range")), budgets, ["group"])
+    ranges = lookup(ranges.withColumn("before", before), materialize(budgets), ["group"], traffic=ranges)
+    left = F.col("remainder") - F.col("before")
+    return ranges.where(_ends_budget(left, F.col("size"))).select(
+        "group", "range", "source_size", "target", "epochs", left.alias("left_at_range")
+    )
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazemart.llm.mixing import Recipe, cycling_weights, mix_sources, named_weights, plan_mix
 from hazemart.llm.queries import TRAINING_MIX, source_mix_plan
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, sample_rows, spaced_words
-from tests.support import AS_IF_LARGE, rows_of, session_with
+from tests.support import AS_IF_LARGE, plan_of, rows_of, session_with
 
 
 def targets_by_resharing(sizes):
@@ -68,3 +68,36 @@ def test_the_seed_decides_which_documents_are_taken(spark):
     halves = [plan_mix(docs, Recipe(cycling_weights([1]), volume=0.5, seed=seed)).where("taken > 0") for seed in (1, 2)]
     first, second = (set(rows_of(half, "doc_id")) for half in halves)
     assert len(first) == len(second) == 100 and 30 < len(first & second) < 70
+
+
+def test_the_cut_is_that_of_one_sorted_pass_over_the_source(spark):
+    docs = documents(spark, [prose(n, n % 9) for n in range(900)])
+    plan = plan_mix(docs, Recipe(named_weights({"web": 1}), volume=0.37, seed=3))
+    rows = in_order(plan.withColumn("key", F.xxhash64(F.lit(3), "doc_id", "text")), "key")
+    left = round(0.37 * sum(row.size for row in rows))
+    for row in rows:
+        assert row.taken == min(row.size, left)
+        left -= row.taken
+
+
+def test_the_mix_does_not_shuffle_texts(spark):
+    mixed = mix_sources(documents(spark, [prose(n, 9) for n in range(50)]), Recipe(named_weights({"web": 1}), 1.5))
+    assert "hashpartitioning" not in plan_of(mixed) and "Window" not in plan_of(mixed)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_copies_at_the_cut_are_spread_over_tasks_and_cut_exactly(spark, settings):
+    session = session_with(spark, settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(session, ["a b c"] * 3300, ids=[7] * 3300, sources=[None] * 3000 + ["cold"] * 300)
+    plan = plan_mix(docs, Recipe(named_weights({None: 10, "cold": 1}), volume=5500 / 9900))
+    rows = plan.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.taken for row in rows if row.source is None) == {3: 1666, 2: 1, 0: 1333}
+    assert Counter(row.taken for row in rows if row.source == "cold") == {3: 166, 2: 1, 0: 133}
+    assert len({row.task for row in rows if row.source is None}) > 1
+
+
+def test_other_columns_decide_between_rows_with_equal_ids_and_texts(spark):
+    docs = documents(spark, ["a b"] * 40).withColumns({"shelf": F.col("doc_id"), "doc_id": F.lit(1)})
+    half = Recipe(named_weights({"web": 1}), volume=0.5)
+    first, second = (rows_of(plan_mix(rows, half), "shelf", "taken") for rows in (docs, docs.orderBy(F.desc("shelf"))))
+    assert first == second and sum(taken for _, taken in first) == 40

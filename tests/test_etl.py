@@ -135,6 +135,7 @@ def test_absent_columns_are_named(moved_site, dropped, message):
 def test_facts_in_a_country_with_too_long_a_name_are_quarantined_after_numbering(spark, shapes, tmp_path):
     lengthened = shapes.replace("Westland", "W" * 121, "admin_name")
     raw = raw_table(spark, {"aod_500nm": 0.5}, {"site_name": "Ocean", "latitude": -40.0, "aod_500nm": 0.25})
-    loaded = load(StarBuilder(raw, lengthened), FolderWarehouse(spark, f"{tmp_path}/star"), f"{tmp_path}/rejects")
-    assert rows_of(loaded.star.fact_aod, "fact_id", "id_site") == [(2, 2)]
-    assert rows_of(loaded.rejected, "src_row", "reason") == [(1, "long_country_or_continent")]
+    warehouse = FolderWarehouse(spark, f"{tmp_path}/star")
+    (rejected,) = load(StarBuilder(raw, lengthened), warehouse, f"{tmp_path}/rejects")
+    assert rows_of(warehouse.read().fact_aod, "fact_id", "id_site") == [(2, 2)]
+    assert rows_of(rejected, "src_row", "reason") == [(1, "long_country_or_continent")]

@@ -13,17 +13,25 @@ def fold_of(doc_id: Column, folds: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """The distinct pairs of ``text`` and ``label`` (0 or 1) behind at most ``max_examples`` labels, stored.
+    """At most ``max_examples`` distinct pairs of ``text`` and ``label`` (0 or 1), stored.
 
     Both tables have a ``doc_id``. Labels are chosen by a hash of it before they meet the texts, so the corpus is
-    read once and not shuffled. Rows with a null id or any other label are ignored. ``key`` orders the examples
-    randomly but repeatably.
+    read once and not shuffled. The bound also holds if many texts share an id. Rows with a null id or any other
+    label are ignored. ``key`` orders the examples randomly but repeatably.
     """
     usable = labels.select("doc_id", F.col(label).try_cast("int").alias("label")).dropna()
-    usable = usable.where(F.col("label").isin(0, 1)).distinct()
-    # Thinning to a little more than is wanted keeps the final ranking small, however many labels there are.
-    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (1.1 * max_examples + 1000) / max(usable.count(), 1)
-    chosen = usable.where(draw <= share).orderBy(draw, "doc_id", "label").limit(max_examples)
+    chosen = _drawn(usable.where(F.col("label").isin(0, 1)).distinct(), "doc_id", max_examples)
     examples = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = examples.select(text_key(F.col("text")).alias("key"), "text", "label")
-    return materialize(examples.dropDuplicates(["key", "label"]))
+    examples = materialize(examples.dropDuplicates(["key", "label"]))
+    if examples.count() <= max_examples:
+        return examples
+    staying = _drawn(examples.select("key", "label"), "key", max_examples)
+    return materialize(examples.join(F.broadcast(staying), staying.columns).select(examples.columns))
+
+
+def _drawn(rows: DataFrame, by: str, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest hashes of the column ``by``."""
+    # Thinning to a little more than is wanted keeps the final ranking small, however many rows there are.
+    draw, share = F.xxhash64(by) / 2.0**64 + 0.5, (1.1 * count + 1000) / max(rows.count(), 1)
+    return rows.where(draw <= share).orderBy(draw, *rows.columns).limit(count)

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh32_intdigest
 
-from hazemart.llm.arrays import lists_by_owner, row_codes, seen_before, structs
+from hazemart.llm.arrays import lists_by_owner, structs
 from hazemart.llm.columns import restore, set_aside, whole_text
 from hazemart.llm.examples import labelled_texts
 from hazemart.llm.segments import ExtremeValueLaw, maximal_segments
@@ -17,8 +17,11 @@ from hazemart.llm.texts import NOT_ALPHANUMERIC, Texts, Words, map_texts, text_s
 from hazemart.scratch import scratch_scope
 
 # Words are counted in this many hash slots and their stems in as many more, which fixes a model's size at 16 MB.
-_SLOTS = 1 << 20
-_STEM_BYTES = 6
+_SLOT_BITS = 20
+_SLOTS = 1 << _SLOT_BITS
+# A word's stems are its first three to eight bytes, hashed by multiplying with 2 ** 64 over the golden ratio.
+_STEM_MASKS = np.array([256**size - 1 for size in range(3, 9)], np.uint64)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Scores are whole multiples of this, so that their sums do not depend on which texts share a batch.
 _UNIT = 2.0**-16
 _DEFAULT_SURPRISE = float(np.log(1000))
@@ -29,10 +32,13 @@ _SCORED = "score double, passages array<struct<start: long, end: long, log_odds:
 class WordOdds:
     """In how many clean and toxic examples each hashed word and stem occurs, as ``counts[label, slot]``.
 
-    A stem's toxic share has a Dirichlet prior of ``prior_weight`` examples around the share of all words, and a
-    word's share has one around its stem's. So rare words say little, and unseen inflections inherit from their
-    stem. Only log-odds above ``min_log_odds`` count, because the common words of a language or topic all lean the
-    same way and would add up. Every word then pays ``word_cost``, so that ordinary text ends a passage.
+    A word's toxic share has a Dirichlet prior of ``prior_weight`` examples around that of its longest stem, each
+    stem's around that of the next shorter one, and the shortest's around the share of all words. An example counts
+    only at the longest stem that it has in common with the word. So rare words say little, and unseen inflections
+    inherit from a stem of any length.
+
+    Only log-odds above ``min_log_odds`` count, because the common words of a language or topic all lean the same way
+    and would add up. Every word then pays ``word_cost``, so that ordinary text ends a passage.
     """
 
     counts: np.ndarray
@@ -43,16 +49,22 @@ class WordOdds:
 
     def segments(self, words: Words, own_labels: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """First words, ends and log-odds of all maximal segments. Examples leave their ``own_labels`` uncounted."""
-        share = np.full(len(words), self.toxic_share)
-        for slots in _stem_and_word_slots(words):
-            clean, toxic = self.counts[0][slots], self.counts[1][slots]
-            if own_labels is not None:
-                clean, toxic = clean - (1 - own_labels)[words.text], toxic - own_labels[words.text]
-            share = (toxic + self.prior_weight * share) / (clean + toxic + self.prior_weight)
+        slots, spelling = _stem_and_word_slots(words)
+        counts = [self.counts[:, level] for level in slots]
+        share = self.toxic_share
+        for shorter, longer in pairwise(counts):
+            share = self._updated(share, *np.maximum(shorter - longer, 0))
+        clean, toxic = counts[-1][:, spelling]
+        if own_labels is not None:
+            clean, toxic = clean - (1 - own_labels)[words.text], toxic - own_labels[words.text]
+        share = self._updated(share[spelling], clean, toxic)
         scores = np.maximum(_logit(share) - _logit(self.toxic_share) - self.min_log_odds, 0) - self.word_cost
         starts, ends, totals = maximal_segments(np.rint(scores / _UNIT).astype(np.int64), words.bounds)
         return starts, ends, totals * _UNIT
 
+    def _updated(self, prior_share, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        return (toxic + self.prior_weight * prior_share) / (clean + toxic + self.prior_weight)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -90,7 +102,7 @@ def fit_toxicity(
     label: str = "toxic",
     *,
     max_examples: int = 200_000,
-    prior_weight: float = 8.0,
+    prior_weight: float = 4.0,
     min_log_odds: float = 1.75,
     word_cost: float = 0.03,
 ) -> ToxicityModel:
@@ -106,7 +118,7 @@ def fit_toxicity(
         cells, totals = (column.to_numpy() for column in counted.toArrow().columns)
         counts = np.zeros((2, 2 * _SLOTS), np.int32)
         counts.flat[cells] = totals
-        clean, toxic = counts.sum(axis=1)
+        clean, toxic = counts[:, _SLOTS:].sum(axis=1)
         if not clean or not toxic:
             blank = WordOdds(np.zeros_like(counts), 0.5, prior_weight, min_log_odds, word_cost)
             return ToxicityModel(blank, ExtremeValueLaw(), _DEFAULT_SURPRISE)
@@ -138,11 +150,13 @@ def _logit(share):
     return np.log(share / (1 - share))
 
 
-def _stem_and_word_slots(words: Words) -> Iterator[np.ndarray]:
+def _stem_and_word_slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A column of slots per distinct spelling, from its shortest stem down to the whole, and each word's column."""
     encoded = words.strings.dictionary_encode()
-    for first, keys in ((0, pc.binary_slice(encoded.dictionary, 0, _STEM_BYTES)), (_SLOTS, encoded.dictionary)):
-        hashes = np.fromiter(map(xxh32_intdigest, keys.to_numpy(zero_copy_only=False)), np.int64, len(keys))
-        yield (first + hashes % _SLOTS)[encoded.indices.to_numpy()]
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+    stems = (spellings.astype("S8").view("<u8") & _STEM_MASKS[:, None]) * _SPREAD >> (64 - _SLOT_BITS)
+    whole = np.fromiter(map(xxh32_intdigest, spellings), np.int64, len(spellings)) % _SLOTS
+    return np.vstack([stems.astype(np.int64), _SLOTS + whole]), encoded.indices.to_numpy()
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
@@ -155,9 +169,10 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A whole task's examples per label and slot, as positions in the flattened table of counts."""
     counts = np.zeros(4 * _SLOTS, np.int64)
     for words, labels in _labelled_words(batches):
-        for slots in _stem_and_word_slots(words):
-            first = ~seen_before(row_codes(words.text, slots))
-            np.add.at(counts, labels[words.text[first]] * 2 * _SLOTS + slots[first], 1)
+        slots, spelling = _stem_and_word_slots(words)
+        uses = np.sort(words.text * 2 * _SLOTS + slots[:, spelling], axis=None)
+        text, slot = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2 * _SLOTS)
+        np.add.at(counts, labels[text] * 2 * _SLOTS + slot, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "examples": counts[cells]})
 

@@ -50,6 +50,19 @@ def test_every_passage_is_found_where_it_stands(spark):
     assert (clean.passages, empty.passages, empty.score) == ([], [], 0)
 
 
+@pytest.mark.parametrize("stem, harmless", [("zug", "zup"), ("grrzapzu", "grrzapzo")])
+def test_unseen_inflections_inherit_from_a_stem_of_any_length(spark, stem, harmless):
+    def inflected(start, seed):
+        return " ".join(f"{start}{ending}" for ending in prose(seed, 3, 10**9).split())
+
+    texts = [f"{prose(n, 60, 300)} {inflected(harmless if n % 8 else stem, n)}" for n in range(400)]
+    training = documents(spark, texts)
+    model = fit_toxicity(training, training.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic")))
+    unseen = documents(spark, [f"{prose(1, 60, 300)} {start}wy {start}xy {start}yy" for start in (stem, harmless)])
+    toxic, clean = in_order(score_toxicity(unseen, model))
+    assert toxic.score > 0.5 > clean.score
+
+
 def test_examples_of_one_class_teach_nothing(spark):
     docs = documents(spark, [INSULT, prose(1, 20)])
     model = fit_toxicity(docs, spark.createDataFrame([(0, 1), (1, None), (None, 0)], "doc_id long, toxic int"))

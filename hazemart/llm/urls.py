@@ -23,6 +23,9 @@ _TRACKING = r"^(?:utm_\w+|gclid|fbclid|msclkid|mc_[ce]id)(?:=|\z)"
 # The escapes of letters, digits and "-._~", which mean the same written out.
 _UNRESERVED = r"(?i:2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 _BLOCK_WORDS = [f"word_{number}" for number in range(8)]
+_BLOCK_BYTES = 8 * len(_BLOCK_WORDS)
+# This much holds 12 bits for each of 44 million URLs.
+MAX_FILTER_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -41,16 +44,20 @@ class Rule:
 class BlockedBloomFilter:
     """A table of 512-bit blocks. A key sets one bit in each word of one block, so a probe joins just one row."""
 
-    def __init__(self, keys: DataFrame, bits_per_key: float):
-        """Build the filter for the one column of ``keys``. With 12 bits per key, about 1 in 250 others passes."""
-        self.size = max(1, math.ceil(keys.count() * bits_per_key / (64 * len(_BLOCK_WORDS))))
+    def __init__(self, keys: DataFrame, bits_per_key: float, max_bytes: int = MAX_FILTER_BYTES):
+        """Build the filter for the one column of ``keys``. With 12 bits per key, about 1 in 250 others passes.
+
+        It stops growing at ``max_bytes``, so it can always be broadcast. More keys then let more others pass.
+        """
+        wanted = math.ceil(keys.count() * bits_per_key / (8 * _BLOCK_BYTES))
+        self.size = max(1, min(wanted, max_bytes // _BLOCK_BYTES))
         hashed = self._hashed(keys, keys[0])
         words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_BLOCK_WORDS)]
         self.blocks = materialize(hashed.groupBy("block").agg(*words))
 
     def probe(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add a column that is true for every key of the filter, and rarely for others."""
-        probed = lookup(self._hashed(rows, key), self.blocks, ["block"], "left")
+        probed = self._hashed(rows, key).join(F.broadcast(self.blocks), "block", "left")
         all_set = reduce(and_, (F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_BLOCK_WORDS)))
         return probed.select(*rows.columns, all_set.eqNullSafe(True).alias(name))
 
@@ -106,14 +113,21 @@ def _unescaped(part: Column) -> Column:
 
 
 def filter_urls(
-    pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), *, url: str = "url", bits_per_url: float = 12
+    pages: DataFrame,
+    blocklist: DataFrame,
+    rules: Sequence[Rule] = (),
+    *,
+    url: str = "url",
+    bits_per_url: float = 12,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Every row of ``pages`` with ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict``.
 
     The longest rule that fits gives the verdict; of equally long ones, a blocking one does. Without a rule, a page
     is blocked if its canonical URL is that of a ``url`` in ``blocklist``. The Bloom filter, a fortieth of the list's
-    size, settles most pages where they lie. Only its possible hits go on to the exact hash join, so ``listed`` has
-    no false positives. Both tables are broadcast only if they are small enough, and else joined with hot keys salted.
+    size and at most ``max_filter_bytes``, is broadcast and settles most pages where they lie. Only its possible hits
+    go on to the exact hash join, so ``listed`` is right at any size of the filter. The list itself is broadcast only
+    if it is small enough, and else joined with hot keys salted.
 
     A URL that is null or lacks ``://`` has an empty host and path, is never listed and is allowed. Such entries of
     the list are ignored. Repeated pages stay, and repeated entries do not multiply them. Columns with the six
@@ -125,7 +139,7 @@ def filter_urls(
     work = set_aside(pages, host=url_host(address), path=url_path(address), address=address)
     work = work.withColumn("canonical_url", computed_once(canonical_url(F.col("address"))))
 
-    probed = BlockedBloomFilter(listed, bits_per_url).probe(work, F.col("canonical_url"), "possible")
+    probed = BlockedBloomFilter(listed, bits_per_url, max_filter_bytes).probe(work, F.col("canonical_url"), "possible")
     entries = listed.withColumn("listed", F.lit(True))
     checked = lookup(probed.where("possible"), entries, ["canonical_url"], "left", hashed=True)
     judged = checked.unionByName(probed.where(~F.col("possible")), allowMissingColumns=True).fillna(False, "listed")

@@ -43,6 +43,16 @@ def test_the_exact_join_removes_the_false_positives_of_a_weak_filter(spark, sett
     assert ("ShuffledHashJoin" if settings else "BroadcastHashJoin") in plan_of(judged)
 
 
+def test_a_list_beyond_the_filters_size_is_still_exact_and_pages_are_probed_where_they_lie(spark):
+    session = session_with(spark, AS_IF_LARGE)
+    listed, everything = numbered(session, 0, 3000, 3).select("url"), numbered(session, 3000)
+    bloom = BlockedBloomFilter(listed, bits_per_key=12, max_bytes=256)
+    assert bloom.blocks.count() == 4
+    assert "hashpartitioning" not in plan_of(bloom.probe(everything, F.col("url"), "passes"))
+    judged = filter_urls(everything, listed, max_filter_bytes=256)
+    assert rows_of(judged, "id", "listed") == [(n, n % 3 == 0) for n in range(3000)]
+
+
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
     rules = [Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/")]
     expected = {

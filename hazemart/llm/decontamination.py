@@ -1,6 +1,5 @@
 """Benchmark decontamination: every suffix of every test item is looked up in suffix arrays of the training shards."""
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -9,16 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazemart.functions.values import computed_once
 from hazemart.llm.arrays import lists_by_owner, structs
 from hazemart.llm.columns import restore, set_aside, text_key, whole_text
 from hazemart.llm.suffix_array import GAP, QUERY_END, SuffixArray
-from hazemart.llm.texts import NOT_ALPHANUMERIC, Texts, Words, map_texts, text_slices
+from hazemart.llm.texts import NOT_ALPHANUMERIC, Texts, Words, map_texts
 from hazemart.operators.joins import lookup
 from hazemart.operators.numbering import total_before
 from hazemart.scratch import materialize, materialize_alone
 
 _FINDINGS = (
-    "key binary, passages array<struct<start: long, end: long>>, "
+    "n_words long, passages array<struct<start: long, end: long>>, "
     "matches array<struct<item_id: string, length: long, doc_word: long, item_word: long>>"
 )
 
@@ -43,33 +43,37 @@ def find_contamination(
     - ``n_words``, ``n_hit`` (words in those passages) and ``contaminated``.
 
     Each task indexes its texts in shards of ``shard_bytes`` where they lie. The benchmark is sent to the tasks in
-    blocks of ``block_bytes`` plus at most one item, and each further block costs one more pass over the corpus.
+    blocks of ``block_bytes`` plus at most one item. One block takes one pass over the corpus and no shuffle. Each
+    further block costs one more pass, and the findings of those are joined back by a hash of the text.
 
     Null texts have no words and match nothing. Items that share an id, null included, are one entry of ``matches``.
     Repeated documents stay and agree, and their ids may be null. Columns with the names above are replaced.
     """
     work = set_aside(docs, text=whole_text(text)).withColumn("key", text_key(F.col("text")))
-
-    def findings() -> DataFrame:
-        searched = (
-            work.select("key", "text").mapInArrow(ItemBlock(block, window, shard_bytes).search, _FINDINGS)
-            for block in _blocks(benchmark, block_bytes)
-        )
-        parts = reduce(DataFrame.union, (materialize(found.distinct()) for found in searched))
-        passages, matches = (F.flatten(F.collect_list(name)) for name in ("passages", "matches"))
-        return parts.groupBy("key").agg(_united(passages).alias("passages"), _longest(matches).alias("matches"))
-
-    counted = work.withColumn("n_words", map_texts(lambda texts: pa.array(_words(texts).counts), F.col("text"), "long"))
-    found = lookup(counted, materialize_alone(docs.sparkSession, findings), ["key"], "left")
-    passages, matches = (F.coalesce(name, F.array()) for name in ("passages", "matches"))
+    first, *further = _blocks(benchmark, block_bytes)
+
+    def searched(block: DataFrame) -> DataFrame:
+        findings = map_texts(ItemBlock(block.toArrow(), window).search, F.col("text"), _FINDINGS, shard_bytes)
+        return work.withColumn("found", computed_once(findings))
+
+    def further_findings() -> DataFrame:
+        hits = (searched(block).where(F.size("found.passages") > 0).select("key", "found") for block in further)
+        parts = reduce(DataFrame.union, (materialize(found.distinct()) for found in hits))
+        return parts.groupBy("key").agg(F.collect_list("found").alias("further"))
+
+    rows, passages, matches = searched(first), F.col("found.passages"), F.col("found.matches")
+    if further:
+        rows = lookup(rows, materialize_alone(docs.sparkSession, further_findings), ["key"], "left", traffic=work)
+        per_block = F.array_append(F.coalesce("further", F.array()), F.col("found"))
+        passages, matches = _united(F.flatten(per_block["passages"])), F.flatten(per_block["matches"])
     return restore(
-        found,
+        rows,
         docs,
-        "n_words",
+        n_words=F.col("found.n_words"),
         n_hit=F.aggregate(passages, F.lit(0).cast("long"), lambda total, passage: total + passage.end - passage.start),
         passages=passages,
-        matches=matches,
-        contaminated=F.col("passages").isNotNull(),
+        matches=_longest(matches),
+        contaminated=F.size(passages) > 0,
     )
 
 
@@ -82,24 +86,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "tex
 class ItemBlock:
     """A block of items as numbered words, with the suffixes that are long enough to match."""
 
-    def __init__(self, items: pa.Table, window: int, shard_bytes: int):
+    def __init__(self, items: pa.Table, window: int):
         words = _words(Texts(items["text"].combine_chunks()))
         encoded = words.strings.dictionary_encode()
-        self.ids, self.vocabulary, self.shard_bytes = items["item_id"].combine_chunks(), encoded.dictionary, shard_bytes
+        self.ids, self.vocabulary = items["item_id"].combine_chunks(), encoded.dictionary
         self.symbols, self.bounds = _with_ends(encoded.indices.to_numpy() + 1, words, QUERY_END)
         least = np.minimum(words.counts, window)[words.text]
         usable = np.flatnonzero(np.arange(len(words)) + least <= words.bounds[1:][words.text])
         self.suffixes, self.least = usable + words.text[usable], least[usable]
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The findings for those of the keyed texts that have any."""
-        for batch in batches:
-            for rows, texts in text_slices(batch["text"], self.shard_bytes):
-                passages, matches = self._search_shard(texts)
-                findings = pa.record_batch({"key": batch["key"][rows], "passages": passages, "matches": matches})
-                yield findings.filter(pc.greater(passages.value_lengths(), 0))
-
-    def _search_shard(self, texts: Texts) -> tuple[pa.Array, pa.Array]:
+    def search(self, texts: Texts) -> pa.Array:
+        """Index the texts as one shard, and give each its number of words, its passages and its matches."""
         words = _words(texts)
         # A word that no item has can be part of no match, so it becomes a gap and is not sorted.
         known = pc.index_in(words.strings, value_set=self.vocabulary).fill_null(GAP - 1).to_numpy() + 1
@@ -117,9 +114,10 @@ class ItemBlock:
         owner, edges = _locate(np.flatnonzero(np.diff(hit, prepend=False)), bounds)
         doc, item, minus_length, doc_word, item_word = best
         matches = structs(item_id=self.ids.take(item), length=-minus_length, doc_word=doc_word, item_word=item_word)
-        return (
-            lists_by_owner(structs(start=edges[::2], end=edges[1::2]), owner[::2], len(texts)),
-            lists_by_owner(matches, doc, len(texts)),
+        return structs(
+            n_words=words.counts,
+            passages=lists_by_owner(structs(start=edges[::2], end=edges[1::2]), owner[::2], len(texts)),
+            matches=lists_by_owner(matches, doc, len(texts)),
         )
 
 
@@ -137,17 +135,16 @@ def _locate(positions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return text, positions - bounds[text]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, one block of checked size at a time. An empty benchmark is one empty block."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items in blocks of checked size. Only an empty benchmark has an empty block."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text("text").alias("text"))
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8
     total = items.agg(F.sum(size)).first()[0] or 0
     if total <= block_bytes:
-        yield items.toArrow()
-        return
-    placed = materialize(total_before(items.distinct(), items.columns, size, "before"))
-    for first in range(0, total, block_bytes):
-        yield placed.where(F.col("before").between(first, first + block_bytes - 1)).toArrow()
+        return [items]
+    placed = total_before(items.distinct(), items.columns, size, "before")
+    placed = materialize(placed.withColumn("block", F.floor(F.col("before") / block_bytes)))
+    return [placed.where(F.col("block") == number) for number in sorted(placed.agg(F.collect_set("block")).first()[0])]
 
 
 def _united(passages: Column) -> Column:

@@ -132,12 +132,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
         yield rows, Texts(texts[rows])
 
 
-def map_texts(function: Callable[[Texts], pa.Array], text: Column, result_type: str) -> Column:
-    """The column that holds what ``function`` returns for each of the non-null texts."""
+def map_texts(
+    function: Callable[[Texts], pa.Array], text: Column, result_type: str, limit: int = SLICE_BYTES
+) -> Column:
+    """The column that holds what ``function`` returns for each of the non-null texts, ``limit`` bytes at a time."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, texts in text_slices(batch):
+            for _, texts in text_slices(batch, limit):
                 yield function(texts)
 
     return F.arrow_udf(over_slices, result_type)(text)

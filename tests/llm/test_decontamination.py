@@ -11,7 +11,7 @@ from hazemart.llm.decontamination import drop_contaminated, find_contamination
 from hazemart.llm.queries import benchmark_overlap
 from hazemart.llm.suffix_array import GAP, QUERY_END, SuffixArray
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, plain_words, prose, sample_rows
-from tests.support import AS_IF_LARGE, rows_of, session_with
+from tests.support import AS_IF_LARGE, plan_of, rows_of, session_with
 
 
 def shared_length(first, second):
@@ -76,3 +76,12 @@ def test_ten_shared_words_remove_a_document_and_nine_do_not(spark):
     docs = documents(spark, texts)
     assert rows_of(drop_contaminated(docs, benchmark(spark, [(1, " ".join(words))]))) == rows_of(docs)[1:]
     assert rows_of(drop_contaminated(docs, benchmark(spark, []))) == rows_of(docs)
+
+
+def test_a_benchmark_of_one_block_takes_one_pass_and_no_shuffle_however_much_is_found(spark):
+    session = session_with(spark, AS_IF_LARGE)
+    docs = documents(session, [f"{prose(n % 2, 12)} {n}" for n in range(100)])
+    kept = drop_contaminated(docs, benchmark(session, [(1, prose(1, 12))]))
+    plan = plan_of(kept)
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(0, 100, 2)]

@@ -15,7 +15,7 @@ from hazemart.functions.geometry import EARTH_RADIUS_KM, POSITION, earth_axes_km
 from hazemart.operators.components import connected_components
 from hazemart.operators.joins import lookup
 from hazemart.operators.ranking import contenders, first_rows, rank_lowest
-from hazemart.scratch import materialize
+from hazemart.scratch import materialize, materialize_alone
 
 _AXES = ("_x", "_y", "_z")
 _CUBE = ("_cube_x", "_cube_y", "_cube_z")
@@ -76,21 +76,9 @@ def nearest_neighbours(points: DataFrame, name: str, count: int, tie_km: float)
     at_pole = F.abs("latitude") == 90
     longitude = F.when(at_pole, 0.0).otherwise(F.col("longitude")).alias("longitude")
     points = materialize(points.select(name, "latitude", longitude))
-    eligible = first_rows(points, POSITION, [name], count + 1)
-
-    spots = _radius_holding(eligible, count + 1).withColumn("_reach", F.col("_reach") + tie_km + _SLACK_KM)
-    level = F.least(F.greatest(F.ceil(F.log(4.0, "_reach")), F.lit(_FINEST_LEVEL)), F.lit(_COARSEST_LEVEL))
-    side = F.pow(4.0, "_level")
-    probes = _in_cubes_around(spots.withColumn("_level", level.cast("int")), F.col("_reach"), side)
-    every_level = F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(_COARSEST_LEVEL)))
-    cube = ["_level", *_CUBE]
-    homes = _as_other(_in_own_cube(eligible.withColumn("_level", every_level), side), keep=cube)
-    found = _with_distance(lookup(homes, materialize(probes), cube))
-
+    shortlists = materialize_alone(points.sparkSession, lambda: _shortlists(points, name, count + 1, tie_km))
     other = f"other_{name}"
-    found = found.where(F.col("distance_km") <= F.col("_reach")).select(*POSITION, other, "distance_km")
-    shortlists = contenders(materialize(found), POSITION, "distance_km", tie_km, [other], count + 1)
-    offered = lookup(points, materialize(shortlists), POSITION).where(F.col(name) != F.col(other))
+    offered = lookup(points, shortlists, POSITION).where(F.col(name) != F.col(other))
     ranked = rank_lowest(offered.drop(*POSITION), [name], "distance_km", tie_km, [other], count)
     return ranked.where(F.col("position").isNotNull()).select(name, "position", other, "distance_km")
 
@@ -103,6 +91,29 @@ def chain_clusters(points: DataFrame, name: str, hop_km: float) -> DataFrame:
     """
     side = _chord_km(hop_km) / math.sqrt(3) - _SLACK_KM
     placed = materialize(_with_axes(points).withColumn("_node", _cube_of(side)))
+    clusters = materialize_alone(points.sparkSession, lambda: _clusters_of_cubes(placed, name, side, hop_km))
+    return lookup(placed, clusters, ["_node"]).drop("_node", *_AXES)
+
+
+def _shortlists(points: DataFrame, name: str, count: int, tie_km: float) -> DataFrame:
+    """For each distinct position, the points that can be among its ``count`` nearest, its own included."""
+    eligible = first_rows(points, POSITION, [name], count)
+    spots = _radius_holding(eligible, count).withColumn("_reach", F.col("_reach") + tie_km + _SLACK_KM)
+    level = F.least(F.greatest(F.ceil(F.log(4.0, "_reach")), F.lit(_FINEST_LEVEL)), F.lit(_COARSEST_LEVEL))
+    side = F.pow(4.0, "_level")
+    probes = _in_cubes_around(spots.withColumn("_level", level.cast("int")), F.col("_reach"), side)
+    every_level = F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(_COARSEST_LEVEL)))
+    cube = ["_level", *_CUBE]
+    homes = _as_other(_in_own_cube(eligible.withColumn("_level", every_level), side), keep=cube)
+    found = _with_distance(lookup(homes, materialize(probes), cube))
+
+    other = f"other_{name}"
+    found = found.where(F.col("distance_km") <= F.col("_reach")).select(*POSITION, other, "distance_km")
+    return contenders(materialize(found), POSITION, "distance_km", tie_km, [other], count)
+
+
+def _clusters_of_cubes(placed: DataFrame, name: str, side: float, hop_km: float) -> DataFrame:
+    """For each occupied cube, the name and size of its cluster."""
     nodes = placed.groupBy("_node").agg(F.min(name).alias("node"), F.count("*").alias("_members"))
     nodes = materialize(nodes)
     spots = placed.select("_node", *POSITION, *_AXES).distinct()
@@ -111,8 +122,7 @@ def chain_clusters(points: DataFrame, name: str, hop_km: float) -> DataFrame:
     components = connected_components(_linked_cubes(spots, side, hop_km))
     named = nodes.join(components, "node", "left").withColumn("cluster_name", F.coalesce("component", "node"))
     sizes = named.groupBy("cluster_name").agg(F.sum("_members").alias("cluster_size"))
-    clusters = materialize(named.join(sizes, "cluster_name").select("_node", "cluster_name", "cluster_size"))
-    return lookup(placed, clusters, ["_node"]).drop("_node", *_AXES)
+    return lookup(named, materialize(sizes), ["cluster_name"]).select("_node", "cluster_name", "cluster_size")
 
 
 def _meet(

@@ -8,8 +8,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from hazemart.files import Location
 from hazemart.operators import proximity
 from hazemart.plans.countries import CountryMap
+from hazemart.scratch import scratch_path, scratch_scope
 from hazemart.sources.boundaries import polygons_of, read_shapes, shapes_without_geometry
 from tests.odd_tables import SHAPES
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, session_with
@@ -139,6 +141,16 @@ def test_two_antipodal_sites_are_each_others_only_neighbour(spark):
     assert rows_of(proximity.nearest_neighbours(pair, "name", 3, 1e-6)) == [("a", 1, "b", far), ("b", 1, "a", far)]
 
 
+@pytest.mark.parametrize("search, limits", [(proximity.nearest_neighbours, (3, 0)), (proximity.chain_clusters, (25,))])
+def test_a_search_leaves_only_the_tables_that_its_result_reads(spark, search, limits):
+    pair = spark.createDataFrame([("a", 0.0, 0.0), ("b", 0.0, 0.2)], "name string, latitude double, longitude double")
+    with scratch_scope(spark):
+        found = search(pair, "name", *limits)
+        folder = Location(spark, scratch_path(spark, "any").rpartition("/")[0])
+        assert set(folder.names()) == {file.split("/")[-2] for file in found.inputFiles()}
+        assert found.count() == 2
+
+
 def test_clusters_equal_brute_force_when_crowds_have_to_be_split(points, sites):
     clusters = {name: {name} for name in sites}
     for a, b in combinations(sites, 2):

@@ -40,7 +40,7 @@ class MessageLedger:
     """The ids of all messages taken so far, stored by the day on which they first arrived.
 
     A copy repeats its ``received_at``. So a batch reads only the ids of its own days, holds nothing in memory
-    afterwards, and is exact however late a message or its copy comes.
+    afterwards, and is exact however late a message or its copy comes. Messages without that time share day 0.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -66,4 +66,4 @@ class MessageLedger:
 
 
 def _arrival_day() -> Column:
-    return F.unix_date(F.col("received_at").cast("date")).alias("day")
+    return F.zeroifnull(F.unix_date(F.col("received_at").cast("date"))).alias("day")

@@ -46,6 +46,13 @@ def test_a_month_late_message_counts_once_and_a_batch_reads_only_the_ids_of_its_
     assert (query.lastProgress.batchId, query.lastProgress.stateOperators) == (2, [])
 
 
+def test_a_redelivered_message_without_a_time_of_arrival_counts_once(spark, tmp_path):
+    job = ReadingIngest(spark, str(tmp_path))
+    deliver(job, message(1, received_at=None))
+    deliver(job, message(1, received_at=None), message(2, received_at=None))
+    assert rows_of(job.read(), "message_id") == [(1,), (2,)]
+
+
 def test_a_late_older_upsert_neither_revives_nor_replaces(spark, tmp_path):
     job = LatestVersions(spark, str(tmp_path))
     newest = [message(1, 9, change_kind="withdraw", site_name="Coast"), message(3, 9, aod_500nm=0.3)]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -62,13 +62,11 @@ def judge_quality(
     too large to broadcast, and then with hot hosts salted.
     """
     boilerplate = materialize_alone(docs.sparkSession, lambda: _boilerplate_by_host(docs, limits, text, host))
-    work = set_aside(docs, text=whole_text(text), host=F.xxhash64(host))
-    work = lookup(work, boilerplate, ["host"], "left")
-    measured = computed_once(map_texts(_measure, F.col("text"), _MEASURED))
-    work = work.withColumn("measured", measured).select("*", "measured.*")
-
-    work = work.withColumn("found", computed_once(F.array_intersect("line_hashes", "boilerplate")))
-    is_removed = F.transform("line_hashes", lambda line: F.array_contains("found", line).eqNullSafe(True))
+    hosted = set_aside(docs, text=whole_text(text), host=F.xxhash64(host))
+    measured = hosted.withColumn("measured", computed_once(map_texts(_measure, F.col("text"), _MEASURED)))
+    # Joined only now, a host's boilerplate is not queued with each of the rows that wait for their measures.
+    work = lookup(measured.select(*hosted.columns, "measured.*"), boilerplate, ["host"], "left", traffic=hosted)
+    is_removed = F.transform("line_hashes", lambda line: _holds(F.col("boilerplate"), line))
     work = work.withColumn("is_removed", computed_once(is_removed))
 
     def staying(per_line):
@@ -98,10 +96,10 @@ def apply_quality_rules(
 
 
 def _boilerplate_by_host(docs: DataFrame, limits: QualityLimits, text: str, host: str) -> DataFrame:
-    """The hashes of the lines above the limits, as one array per hashed host.
+    """The hashes of the lines above the limits, as one hash set per hashed host.
 
     Documents with the same normalised lines count once, so copies of a text do not make it boilerplate. Each
-    listed line is in over ``line_share`` of the host's documents, so an array holds fewer entries than
+    listed line is in over ``line_share`` of the host's documents, so a set holds fewer entries than
     1 / ``line_share`` average documents have lines, however large the host is.
     """
     hashes = map_texts(_line_hashes, whole_text(text), "array<long>")
@@ -112,7 +110,22 @@ def _boilerplate_by_host(docs: DataFrame, limits: QualityLimits, text: str, host
     lines = documents.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()
     frequent = materialize(lines.groupBy("host", "line").count().where(F.col("count") > limits.line_documents))
     above = lookup(frequent, sizes, ["host"]).where(F.col("count") > limits.line_share * F.col("host_documents"))
-    return above.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    return _hash_sets(above)
+
+
+def _hash_sets(lines: DataFrame) -> DataFrame:
+    """Each host's n lines as ``boilerplate``: an array of √n buckets, so that a probe reads only √n of them."""
+    sized = lines.withColumn("buckets", F.ceil(F.sqrt(F.count("*").over(Window.partitionBy("host")))))
+    buckets = sized.groupBy("host", "buckets", F.pmod("line", "buckets").alias("bucket"))
+    hosts = buckets.agg(F.collect_list("line").alias("lines")).groupBy("host", "buckets")
+    filled = hosts.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))).alias("filled"))
+    in_order = F.transform(F.sequence(F.lit(0), F.col("buckets") - 1), lambda n: F.try_element_at("filled", n))
+    return filled.select("host", in_order.alias("boilerplate"))
+
+
+def _holds(hash_set: Column, line: Column) -> Column:
+    """False, too, if the set, the line or its bucket is null."""
+    return F.array_contains(F.get(hash_set, F.pmod(line, F.array_size(hash_set)).cast("int")), line).eqNullSafe(True)
 
 
 def _line_hashes(texts: Texts) -> pa.Array:

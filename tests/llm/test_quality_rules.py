@@ -68,6 +68,12 @@ def test_boilerplate_goes_only_on_its_host_and_depleted_documents_go_too(spark):
     assert "Exchange hashpartitioning" not in plan_of(kept)
 
 
+def test_long_documents_lose_tens_of_thousands_of_shared_lines(spark):
+    shared = prose(99, 60_000, 10**12).replace(" ", "\n")
+    kept = apply_quality_rules(documents(spark, [f"{shared}\n{prose(n, 25_000)}" for n in range(6)]))
+    assert rows_of(kept, "doc_id", "text") == [(n, prose(n, 25_000)) for n in range(6)]
+
+
 def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
     assert apply_quality_rules(documents(spark, [prose(1, 40)] * 30)).count() == 30
 

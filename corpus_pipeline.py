@@ -8,7 +8,7 @@ empty tables pass through all stages, as the operators' docstrings say.
 """
 
 import argparse
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +59,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage's result is stored as Parquet and read by the next."""
+    """The training mix of the folder's documents. Each stage's result is stored as Parquet and read by the next.
 
-    def through_stages() -> DataFrame:
-        docs = read_table(spark, sf_dir, "documents")
-        *earlier, (_, last) = STAGES
-        for _, stage in earlier:
-            docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+    A result is removed as soon as the next one is stored, so the shared folder never holds more than two.
+    """
+    return _result_of(STAGES, spark, sf_dir)
 
-    return materialize_alone(spark, through_stages)
+
+def _result_of(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = stages
+    return materialize_alone(spark, lambda: last(spark, _result_of(earlier, spark, sf_dir), sf_dir))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from hazemart.files import Location
 from hazemart.llm.queries import quality_scores, toxicity_scores
 from tests.llm.corpus import documents, prose, spaced_words
 from tests.llm.test_odd_input import CLASHING, odd_documents
@@ -33,6 +34,20 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, folder):
     assert taken == pytest.approx(1.5 * len(spaced_words(" ".join(expected))), abs=0.5)
 
 
+def test_a_stored_result_goes_once_the_next_is_stored_and_the_input_stays(spark, tables_dir, monkeypatch):
+    inputs, stored = [], []
+
+    def look_back(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        stored.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("look_back", look_back)] * 4)
+    result = run(spark, f"{tables_dir}/sf0.001")
+    assert stored[-1] == [True, False, False, True]
+    assert rows_of(result) == rows_of(spark.read.parquet(f"{tables_dir}/sf0.001/documents.parquet"))
+
+
 @pytest.fixture(scope="module")
 def on_odd_rows(request, spark, folder):
     def check(name):

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from hazemart.llm.arrays import lists_by_owner, structs
@@ -114,7 +115,8 @@ def fit_toxicity(
     """
     with scratch_scope(docs.sparkSession):
         examples = labelled_texts(docs, labels, label, max_examples).select("text", "label")
-        counted = examples.mapInArrow(_count_slots, "cell long, examples long").groupBy("cell").sum("examples")
+        by_task = examples.mapInArrow(_count_slots, "cell int, examples int")
+        counted = by_task.groupBy("cell").agg(F.sum("examples").cast("int"))
         cells, totals = (column.to_numpy() for column in counted.toArrow().columns)
         counts = np.zeros((2, 2 * _SLOTS), np.int32)
         counts.flat[cells] = totals
@@ -174,7 +176,7 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, slot = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2 * _SLOTS)
         np.add.at(counts, labels[text] * 2 * _SLOTS + slot, 1)
     cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "examples": counts[cells]})
+    yield pa.record_batch({"cell": cells.astype(np.int32), "examples": counts[cells].astype(np.int32)})
 
 
 def _best_segments(examples: DataFrame, odds: WordOdds) -> list[np.ndarray]:

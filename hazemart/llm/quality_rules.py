@@ -2,12 +2,13 @@
 
 import string
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from hazemart.functions.values import computed_once
 from hazemart.llm.arrays import count_within, lists, seen_before, structs
@@ -22,26 +23,31 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 _FOLDED = bytes.maketrans(string.digits.encode(), b"0" * 10).lower()
 _IGNORED = NOT_ALPHANUMERIC.replace(b"\n", b"")
-_MEASURED = ", ".join([*(f"{name} long" for name in MEASURES), "line_hashes array<long>, line_words array<long>"])
+_MEASURED = ", ".join([*(f"{name} long" for name in MEASURES), "document binary, line_words array<long>"])
+_HASHED = "document binary, lines array<long>, sizes array<long>"
+_LINE, _DOCUMENT = ("host", "line"), ("host", "document")
 
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """A line is boilerplate in more than ``line_documents`` and more than ``line_share`` of its host's documents.
+    """A line is boilerplate in more than ``line_documents`` of its host's documents, however large the host is.
+
+    A caller who wants to spare rarer lines of large hosts can ask for more than ``line_share`` of them as well.
 
     A document needs ``min_words`` words and at most ``max_repeat_percent`` of them in repeated windows. It is
-    depleted if fewer than ``min_words``, or under ``min_share_left`` of its words, stand outside boilerplate.
+    depleted if fewer than ``min_words``, or under ``min_share_left`` of its words, stand outside boilerplate. It
+    is a near copy if under ``min_share_left`` of its words stand in lines that no other document has.
     """
 
     line_documents: int = 5
-    line_share: float = 0.005
+    line_share: float = 0.0
     min_words: int = 10
     max_repeat_percent: int = 20
     min_share_left: float = 0.25
 
     def __post_init__(self):
-        if self.line_share <= 0:
-            raise ValueError("line_share must be positive: it bounds the boilerplate of one host.")
+        if self.line_share < 0:
+            raise ValueError("line_share must not be negative.")
 
 
 def judge_quality(
@@ -57,27 +63,30 @@ def judge_quality(
     - ``n_removed_lines``, ``n_words_left`` and ``clean_text``: the effect of removing its host's boilerplate;
     - ``kept``: it has not failed and is not depleted.
 
+    One document of a group of near copies keeps the lines that make up the group's text, so that it is not lost.
+
     A null or empty text has zero measures and fails. Null is a host of its own. Repeated rows all stay, with equal
-    results. Columns with the names above are replaced. Texts are shuffled only if the boilerplate of all hosts is
-    too large to broadcast, and then with hot hosts salted.
+    results. Columns with the names above are replaced. Texts are shuffled only if the list of removed lines is too
+    large to broadcast, and then with much-copied texts salted.
     """
-    boilerplate = materialize_alone(docs.sparkSession, lambda: _boilerplate_by_host(docs, limits, text, host))
+    hashed = docs.select(
+        F.xxhash64(host).alias("host"), computed_once(map_texts(_hash_lines, whole_text(text), _HASHED)).alias("hashed")
+    ).select("host", "hashed.*")
+    removals = materialize_alone(docs.sparkSession, lambda: _removals(hashed, limits))
     hosted = set_aside(docs, text=whole_text(text), host=F.xxhash64(host))
     measured = hosted.withColumn("measured", computed_once(map_texts(_measure, F.col("text"), _MEASURED)))
-    # Joined only now, a host's boilerplate is not queued with each of the rows that wait for their measures.
-    work = lookup(measured.select(*hosted.columns, "measured.*"), boilerplate, ["host"], "left", traffic=hosted)
-    is_removed = F.transform("line_hashes", lambda line: _holds(F.col("boilerplate"), line))
-    work = work.withColumn("is_removed", computed_once(is_removed))
+    work = lookup(measured.select(*hosted.columns, "measured.*"), removals, _DOCUMENT, "left", traffic=hashed)
+    work = work.withColumn("is_removed", computed_once(_mask(F.col("removed"))))
 
     def staying(per_line):
-        return F.filter(per_line, lambda _, line: ~F.col("is_removed")[line])
+        return F.filter(per_line, lambda _, line: ~F.get("is_removed", line).eqNullSafe(True))
 
     words, left = F.col("n_words"), F.col("n_words_left")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
     work = work.withColumns(
         {
             "base_failed": (words < limits.min_words) | repetitive,
-            "n_removed_lines": F.size(F.array_remove("is_removed", False)).cast("long"),
+            "n_removed_lines": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
             "n_words_left": F.aggregate(staying("line_words"), F.lit(0).cast("long"), lambda total, n: total + n),
             "clean_text": F.array_join(staying(F.split("text", "\n")), "\n"),
         }
@@ -95,44 +104,91 @@ def apply_quality_rules(
     return restore(judged.where("kept"), docs, **{text: F.col("clean_text")})
 
 
-def _boilerplate_by_host(docs: DataFrame, limits: QualityLimits, text: str, host: str) -> DataFrame:
-    """The hashes of the lines above the limits, as one hash set per hashed host.
+def _removals(hashed: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per distinct document with boilerplate, the ascending positions of the lines to be ``removed``.
 
-    Documents with the same normalised lines count once, so copies of a text do not make it boilerplate. Each
-    listed line is in over ``line_share`` of the host's documents, so a set holds fewer entries than
-    1 / ``line_share`` average documents have lines, however large the host is.
+    Documents with the same normalised lines count once, so copies of a text do not make it boilerplate. Lines meet
+    their counts in a join, so no row holds more than one document's lines, however much boilerplate a host has.
     """
-    hashes = map_texts(_line_hashes, whole_text(text), "array<long>")
-    documents = materialize(docs.select(F.xxhash64(host).alias("host"), hashes.alias("lines")).distinct())
-    sizes = documents.groupBy("host").agg(F.count("*").alias("host_documents"))
-    sizes = materialize(sizes.where(F.col("host_documents") > limits.line_documents))
+    documents = materialize(hashed.groupBy(*_DOCUMENT, "lines").agg(F.max("sizes").alias("sizes")))
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    lines = documents.withColumn("size", computed_once(size)).select("*", F.posexplode("lines").alias("at", "line"))
+    lines = lines.select(*_DOCUMENT, "size", "at", "line", F.get("sizes", "at").alias("line_size")).dropna()
+    shared = lookup(lines, _shared_lines(documents, limits), _LINE)
+    marked = shared.groupBy(*_DOCUMENT, "size").agg(
+        F.sum("line_size").alias("shared_size"),
+        F.collect_list(F.when(F.col("is_frequent"), F.struct("at", "line", "line_size", "count"))).alias("frequent"),
+    )
+    marked = materialize(marked.where(F.size("frequent") > 0))
+    near_copies = marked.where(F.col("size") - F.col("shared_size") < limits.min_share_left * F.col("size"))
+    removed = F.sort_array(F.array_except("frequent.at", F.coalesce("spared", F.array())))
+    return lookup(marked, _spared_lines(near_copies), _DOCUMENT, "left").select(*_DOCUMENT, removed.alias("removed"))
+
 
+def _shared_lines(documents: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The lines in two or more documents of a host, with that ``count`` and whether it is above the limits."""
     lines = documents.select("host", F.explode(F.array_distinct("lines")).alias("line")).dropna()
-    frequent = materialize(lines.groupBy("host", "line").count().where(F.col("count") > limits.line_documents))
-    above = lookup(frequent, sizes, ["host"]).where(F.col("count") > limits.line_share * F.col("host_documents"))
-    return _hash_sets(above)
+    shared = lines.groupBy(*_LINE).count().where(F.col("count") > 1)
+    is_frequent = F.col("count") > limits.line_documents
+    if limits.line_share:
+        sizes = materialize(documents.groupBy("host").agg(F.count("*").alias("host_documents")))
+        shared = lookup(materialize(shared), sizes, ["host"])
+        is_frequent &= F.col("count") > limits.line_share * F.col("host_documents")
+    return materialize(shared.select(*_LINE, "count", is_frequent.alias("is_frequent")))
+
+
+def _spared_lines(near_copies: DataFrame) -> DataFrame:
+    """Per document that stands for a group of near copies, the positions of the frequent lines that are ``spared``.
+
+    A line that is mostly found in near copies is their text rather than their host's boilerplate. It falls to the
+    one with the most shared words, or else the largest digest. A document keeps the lines that fall to it if they are
+    at least half of such text in it, so that the rest of its group does not survive as fragments.
+    """
+    lines = near_copies.select(*_DOCUMENT, "shared_size", F.inline("frequent"))
+    owners = lines.groupBy(*_LINE, "count").agg(
+        F.count_distinct("document").alias("near_copies"),
+        F.max(F.struct("shared_size", "document"))["document"].alias("owner"),
+    )
+    owners = materialize(owners.where(2 * F.col("near_copies") > F.col("count")).select(*_LINE, "owner"))
+    is_own = F.col("owner") == F.col("document")
+    claims = lookup(lines, owners, _LINE).groupBy(*_DOCUMENT)
+    claims = claims.agg(
+        F.collect_list(F.when(is_own, F.col("at"))).alias("spared"),
+        (2 * F.sum(F.when(is_own, F.col("line_size"))) >= F.sum("line_size")).alias("stands_for_group"),
+    )
+    return materialize(claims.where("stands_for_group").select(*_DOCUMENT, "spared"))
+
+
+def _mask(positions: Column) -> Column:
+    """True at each of the ascending positions and false between them; it ends with the last one."""
 
+    def up_to(position, index):
+        gap = position - F.coalesce(F.get(positions, index - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(False), gap), True)
 
-def _hash_sets(lines: DataFrame) -> DataFrame:
-    """Each host's n lines as ``boilerplate``: an array of √n buckets, so that a probe reads only √n of them."""
-    sized = lines.withColumn("buckets", F.ceil(F.sqrt(F.count("*").over(Window.partitionBy("host")))))
-    buckets = sized.groupBy("host", "buckets", F.pmod("line", "buckets").alias("bucket"))
-    hosts = buckets.agg(F.collect_list("line").alias("lines")).groupBy("host", "buckets")
-    filled = hosts.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "lines"))).alias("filled"))
-    in_order = F.transform(F.sequence(F.lit(0), F.col("buckets") - 1), lambda n: F.try_element_at("filled", n))
-    return filled.select("host", in_order.alias("boilerplate"))
+    return F.flatten(F.transform(positions, up_to))
 
 
-def _holds(hash_set: Column, line: Column) -> Column:
-    """False, too, if the set, the line or its bucket is null."""
-    return F.array_contains(F.get(hash_set, F.pmod(line, F.array_size(hash_set)).cast("int")), line).eqNullSafe(True)
+def _normalised_lines(texts: Texts) -> list[bytes]:
+    """The lines of all texts without ASCII case, punctuation, spacing and digits' values."""
+    return texts.raw.translate(_FOLDED, _IGNORED).split(b"\n")[:-1]
 
 
-def _line_hashes(texts: Texts) -> pa.Array:
-    """Per line, a hash that ignores ASCII case, punctuation, spacing and digits' values; null if that is all."""
-    lines = texts.raw.translate(_FOLDED, _IGNORED).split(b"\n")[:-1]
-    hashes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines))
-    return lists(pa.array(hashes.view(np.int64), mask=hashes == xxh3_64_intdigest(b"")), Lines(texts).bounds)
+def _digests(lines: list[bytes], bounds: np.ndarray) -> pa.Array:
+    """Per text, sixteen bytes that stand for its lines."""
+    joined = (b"\n".join(lines[first:end]) for first, end in pairwise(bounds.tolist()))
+    return pa.array(map(xxh3_128_digest, joined), pa.binary())
+
+
+def _hash_lines(texts: Texts) -> pa.Array:
+    """Each text's digest, the hashes of its normalised lines (null for an empty one) and their sizes in words."""
+    normalised, lines = _normalised_lines(texts), Lines(texts)
+    hashes = np.fromiter(map(xxh3_64_intdigest, normalised), np.uint64, len(normalised))
+    return structs(
+        document=_digests(normalised, lines.bounds),
+        lines=lists(pa.array(hashes.view(np.int64), mask=hashes == xxh3_64_intdigest(b"")), lines.bounds),
+        sizes=lists(np.diff(lines.word_bounds(Words(texts, WHITE_SPACE, lower=False))), lines.bounds),
+    )
 
 
 def _measure(texts: Texts) -> pa.Array:
@@ -145,6 +201,6 @@ def _measure(texts: Texts) -> pa.Array:
         n_symbols=count_within(texts.is_any_of(SYMBOLS), texts.bounds),
         n_dup_lines=count_within(seen_before(lines.codes) & (line_words > 0), lines.bounds),
         n_repeat_words=count_within(words.in_repeated_window(REPEAT_WINDOW), words.bounds),
-        line_hashes=_line_hashes(texts),
+        document=_digests(_normalised_lines(texts), lines.bounds),
         line_words=lists(line_words, lines.bounds),
     )

@@ -2,6 +2,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh3_128_digest
 
 from hazemart.llm.quality_rules import QualityLimits, apply_quality_rules, judge_quality
 from hazemart.llm.queries import quality_verdicts
@@ -13,11 +14,33 @@ def normalised(line):
     return re.sub("[0-9]", "0", re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]", "", lowered(line)))
 
 
+def spared_lines(distinct, limits):
+    """From the words per line of one host's distinct documents, the lines that each keeps for its near copies."""
+
+    def words_in(lines, wanted):
+        return sum(words for line, words in zip(lines, distinct[lines]) if line in wanted)
+
+    spread = Counter(line for lines in distinct for line in set(lines) if line)
+    claims, repeated = defaultdict(list), {line for line in spread if spread[line] > 1}
+    for lines, words in distinct.items():
+        shared = words_in(lines, repeated)
+        if sum(words) - shared < limits.min_share_left * sum(words):
+            for line in set(lines):
+                claims[line].append((shared, xxh3_128_digest("\n".join(lines).encode()), lines))
+    limit = max(limits.line_documents, limits.line_share * len(distinct))
+    owners = {line: max(made)[-1] for line, made in claims.items() if limit < spread[line] < 2 * len(made)}
+    for lines in distinct:
+        own = {line for line in lines if owners.get(line) == lines}
+        yield lines, own if 2 * words_in(lines, own) >= words_in(lines, owners) else set()
+
+
 def brute_force(texts, hosts, limits=QualityLimits()):
-    distinct = defaultdict(set)
+    distinct = defaultdict(dict)
     for text, host in zip(texts, hosts):
-        distinct[host].add(tuple(map(normalised, (text or "").split("\n"))))
+        lines, words = zip(*[(normalised(line), len(spaced_words(line))) for line in (text or "").split("\n")])
+        distinct[host][lines] = max(words, distinct[host].get(lines, ()))
     spread = Counter((host, line) for host in distinct for lines in distinct[host] for line in set(lines) if line)
+    spared = {host: dict(spared_lines(distinct[host], limits)) for host in distinct}
     for text, host in zip(texts, hosts):
         words, lines = spaced_words(text), (text or "").split("\n")
         windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
@@ -25,7 +48,8 @@ def brute_force(texts, hosts, limits=QualityLimits()):
         repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
         filled = [line for line in lines if spaced_words(line)]
         limit = max(limits.line_documents, limits.line_share * len(distinct[host]))
-        staying = [line for line in lines if spread[host, normalised(line)] <= limit]
+        own = spared[host][tuple(map(normalised, lines))]
+        staying = [line for line in lines if spread[host, normalised(line)] <= limit or normalised(line) in own]
         left = len(spaced_words("\n".join(staying)))
         failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
         yield {
@@ -80,7 +104,32 @@ def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
 
 def test_a_line_has_to_be_common_for_the_size_of_its_host(spark):
     docs = documents(spark, [prose(n, 20) + "\nshared line" * (n < 8) for n in range(40)])
-    for share, removed in [(0.1, 8), (0.2, 0)]:
+    for share, removed in [(0, 8), (0.1, 8), (0.2, 0)]:
         assert judge_quality(docs, QualityLimits(line_share=share)).where("n_removed_lines > 0").count() == removed
     with pytest.raises(ValueError, match="line_share"):
-        QualityLimits(line_share=0)
+        QualityLimits(line_share=-0.1)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_six_documents_make_boilerplate_on_a_host_of_thousands(spark, settings):
+    own, footer, quote = [prose(n, 30) for n in range(4000)], prose(5000, 50), prose(5001, 8)
+    expected = [f"{text}\n{quote}" if 10 <= n < 15 else text for n, text in enumerate(own)]
+    texts = [f"{text}\n{footer}" if n < 5 else text for n, text in enumerate(expected)] + [f"{footer}\nread on"]
+    kept = apply_quality_rules(documents(session_with(spark, settings), texts))
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_each_group_of_near_copies_keeps_one_whole_text_without_boilerplate(spark):
+    passage = [f"{prose(100, 80)}\n{prose(n, 3)}" for n in range(30)]
+    edited = ["\n".join(prose(200 + line, 20) + " too" * (line == n) for line in range(12)) for n in range(12)]
+    others = [prose(300 + n, 30) for n in range(50)]
+    kept = apply_quality_rules(documents(spark, [f"Home | About\n{text}" for text in passage + edited + others]))
+    one, another, *rest = [row.text for row in in_order(kept)]
+    assert one in passage and another in edited and rest == others
+
+
+def test_texts_that_differ_in_blank_lines_each_lose_the_right_line(spark):
+    body = prose(0, 20)
+    texts = [f"Menu\n\n{body}", f"\nMenu\n{body}", *[f"Menu\n{prose(n, 20)}" for n in range(1, 7)]]
+    kept = apply_quality_rules(documents(spark, texts))
+    assert [row.text for row in in_order(kept)] == [text.replace("Menu\n", "") for text in texts]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazemart.models.field import AodField, cell_days
+from hazemart.models.field import GRID_DEGREES, AodField, cell_days
 from hazemart.models.forecast import forecast_next_day
 from hazemart.models.imputation import impute_standard_band
 from hazemart.models.particle_classifier import classify_particles
@@ -37,7 +37,7 @@ def extreme_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_events(daily_obs(spark, data_dir), country_shapes(spark, data_dir))
 
 
-def gap_free_aod_field(spark: SparkSession, data_dir: str, grid_degrees: int = 10) -> DataFrame:
+def gap_free_aod_field(spark: SparkSession, data_dir: str, grid_degrees: int = GRID_DEGREES) -> DataFrame:
     """AOD with a 95 percent interval for every grid cell of the globe, on every day of the data's span."""
     field = AodField(cell_days(daily_obs(spark, data_dir), grid_degrees), grid_degrees)
     return field.estimate(field.grid())

@@ -201,7 +201,7 @@ def test_the_field_has_every_cell_on_every_day(spark, tables_dir):
     estimated = F.count_if(F.expr("aod_low < aod AND aod < aod_high"))
     day_numbers = F.sum(F.unix_date("obs_date"))
     cells = field.groupBy("latitude", "longitude").agg(F.count("*"), estimated, day_numbers).collect()
-    assert len(cells) == 18 * 36 and {cell[2:] for cell in cells} == {(days, days, cells[0][-1])}
+    assert len(cells) == 36 * 72 and {cell[2:] for cell in cells} == {(days, days, cells[0][-1])}
 
 
 def test_zero_and_negative_values_are_evidence_for_the_field(spark):
